@@ -37,6 +37,10 @@ class Inbox:
     def __exit__(self, *error: object) -> None:
         Location(self._spark, self._root).remove()
 
+    def waiting(self) -> list[int]:
+        """The waves that have yet to land, in order."""
+        return sorted(self._waiting)
+
     def land(self, wave: int) -> str:
         """Let one wave arrive, and return the folder that holds it alone. Without rows, it is an empty file."""
         folder = f"{self._root}/landed/{wave}"
@@ -48,7 +52,7 @@ class Inbox:
 
     def feed(self, *readers: RunningQueries) -> None:
         """Land the remaining waves in order, each as a micro-batch of its own for all the readers."""
-        for wave in sorted(self._waiting) or [0]:
+        for wave in self.waiting() or [0]:
             self.land(wave)
             for reader in readers:
                 reader.catch_up()
