@@ -14,7 +14,7 @@ from tillstream.operators import offsets, retail
 from tillstream.operators.aggregates import top_per_group
 from tillstream.operators.messages import invoice_lines_in, word_numbers_in
 from tillstream.operators.rows import filter_rows, project, to_pairs
-from tillstream.operators.skew import broadcast_if_small, with_preceding
+from tillstream.operators.skew import broadcast_if_small, join_lookup, with_preceding
 from tillstream.operators.windows import window_agg
 from tillstream.operators.words import tokenize
 from tillstream.schemas import MESSAGES, TEXT_LINES
@@ -115,6 +115,26 @@ def test_only_a_counted_small_side_is_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of(left.join(broadcast_if_small(right, max_rows=9), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 1, nullif(id % 40, 2)) AS key", "id")
+    lookup = spark.range(30).selectExpr("id AS key", "-id AS found")
+
+    salted = join_lookup(rows, lookup, ["key"], how, max_broadcast_rows=5, rows_per_task=10)
+
+    assert_rows(salted, rows.join(lookup, "key", how).collect())
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    rows, lookup = spark.range(4000).selectExpr("0L AS key", "id"), spark.range(30).toDF("key")
+    by_shuffle = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, by_shuffle):
+        joined = join_lookup(rows, lookup, ["key"], max_broadcast_rows=5, rows_per_task=50)
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+
+    assert max(count for _, count in per_task) < 1200
+
+
 def test_an_aggregate_prunes_filters_and_combines_before_its_one_shuffle(spark, odd_archive, plan_of):
     plan = plan_of(retail.bulk_price_per_day(read_table(spark, odd_archive, "invoice_lines")))
 

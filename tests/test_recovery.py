@@ -46,6 +46,7 @@ def run_with_crashes(replay, inbox, job_type, **settings):
         (customers.CustomerUnitsChangelog, customer_sql.CUSTOMER_UNITS_CHANGELOG_SQL),
         (customers.CustomerSessions, customer_sql.CUSTOMER_SESSIONS_SQL),
         (customers.CustomerVolumeAlerts, customer_sql.CUSTOMER_VOLUME_ALERTS_SQL),
+        (customers.ReturnsMatchedToSales, customer_sql.RETURNS_MATCHED_TO_SALES_SQL),
         (event_time.ClosedHourlyWindows, event_sql.CLOSED_HOURLY_WINDOWS_SQL),
         (serving.CountryCountSnapshots, serving_sql.COUNTRY_COUNT_SNAPSHOTS_SQL),
         (serving.DailyCountryRevenue, serving_sql.DAILY_COUNTRY_REVENUE_TABLE_SQL),

@@ -52,7 +52,7 @@ def test_a_half_written_micro_batch_is_not_read(spark, tmp_path):
         log.write(frame(spark, PAIRS, [("a", 1)]), batch_no)
     (tmp_path / "batch_no=1" / "_SUCCESS").unlink()
 
-    assert_rows(log.read(), [("a", 1, 0)])
+    assert_rows(log.history(), [("a", 1, 0)])
 
 
 def test_revenue_restates_only_the_dates_that_got_lines(spark, folders):

@@ -43,19 +43,10 @@ def typed_fields(layout: CsvLayout) -> list[Column]:
     return [typed(F.col(name), kind).alias(name) for name, kind in layout.items()]
 
 
-def ill_typed_fields(layout: CsvLayout) -> Column:
-    """The comma-joined names of the text columns that hold no value of their type; null if all do."""
-    names = [
-        F.when(F.col(name).isNotNull() & typed(F.col(name), kind).isNull(), name)
-        for name, kind in layout.items()
-        if kind != "string"
-    ]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
-
-
 def field_count(line: Column) -> Column:
     """The number of fields in a line. Commas inside quotes do not separate."""
-    return F.length(F.regexp_replace(line, '"[^"]*"|[^,"]+|"', "")) + 1
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def is_blank(line: Column) -> Column:

@@ -13,7 +13,7 @@ from tillstream.operators import customers, sketches
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.sessions import join_slots, session_slots
 from tillstream.storage import cut_lineage
-from tillstream.streaming.tables import BATCH_NO, BatchLog, KeyedTable, Table
+from tillstream.streaming.tables import BatchLog, KeyedTable, Table
 
 
 class CustomerUnitsChangelog(FromParquet, TableJob):
@@ -32,9 +32,6 @@ class CustomerUnitsChangelog(FromParquet, TableJob):
     def open_table(self, schema: StructType) -> Table:
         return BatchLog(self.spark, self.target, schema, mode="update")
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH_NO)
-
 
 @dataclass(kw_only=True)
 class CustomerSessions(FromParquet, ToKeyedTable):
@@ -90,23 +87,38 @@ class CustomerVolumeAlerts(FromParquet, TableJob):
     def open_table(self, schema: StructType) -> Table:
         return _AlertLog(self.spark, self.target, f"{self.checkpoint}/counters", self.threshold)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH_NO)
+
+class _MatchedReturns(KeyedTable):
+    """Upserts the returns that a micro-batch affects.
+
+    Lines may come at any time, so every sale must be remembered. A columnar ledger holds them far
+    more cheaply than the state of a stream-to-stream join, which would also emit every pair.
+    """
+
+    mode = "append"
+
+    def __init__(self, spark: SparkSession, path: str, ledger: str, days: int):
+        keys = [*customers.PURCHASE, "returned_at"]
+        super().__init__(spark, path, keys, StructType.fromDDL(customers.MATCHED_RETURN))
+        self.ledger = BatchLog(spark, ledger)
+        self.days = days
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        self.ledger.write(customers.trades(rows), batch_no)
+        super().write(customers.match_returns(self.ledger.read(), self.ledger.written(batch_no), self.days), batch_no)
 
 
 @dataclass(kw_only=True)
-class ReturnsMatchedToSales(FromParquet, ToKeyedTable):
+class ReturnsMatchedToSales(FromParquet, TableJob):
     """Match returns to the customer's purchases of the product in the ``days`` before, whichever came first."""
 
     days: int = 14
 
-    keys = (*customers.PURCHASE, "traded_at")
-
     def stream(self) -> DataFrame:
-        return customers.trades(self.read_source())
+        return self.read_source().select(*customers.PURCHASE, "invoice_timestamp", "quantity")
 
-    def result(self) -> DataFrame:
-        return customers.match_returns(self.table.read(), self.days)
+    def open_table(self, schema: StructType) -> Table:
+        return _MatchedReturns(self.spark, self.target, f"{self.checkpoint}/ledger", self.days)
 
 
 class RollingCustomers(FromParquet, ToKeyedTable):

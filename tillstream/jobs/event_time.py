@@ -13,7 +13,7 @@ from tillstream.operators.aggregates import sum_by, top_per_group
 from tillstream.operators.lateness import late_lines
 from tillstream.operators.windows import window_agg
 from tillstream.storage import Location
-from tillstream.streaming.tables import BATCH_NO, BatchLog, KeyedTable, Table, no_rows
+from tillstream.streaming.tables import BatchLog, KeyedTable, Table, no_rows
 
 # The start of the year 1 in microseconds since the epoch: no hour has ended by then.
 _NO_WATERMARK = -719_162 * clock.DAY
@@ -68,9 +68,6 @@ class LateLines(FromParquet, TableJob):
         marks = f"{self.checkpoint}/newest_event"
         return _LateLineLog(self.spark, self.target, schema, marks, self.delay_seconds * clock.SECOND)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH_NO)
-
 
 class _RevisedHours(KeyedTable):
     """Hourly figures whose upserts are compared with the version before and logged as ``revisions``."""
@@ -95,7 +92,7 @@ class HourlyWindowRevisions(FromParquet, TableJob):
         return _RevisedHours(self.spark, self.target, schema)
 
     def revisions(self) -> DataFrame:
-        return self.table.revisions.read().drop(BATCH_NO)
+        return self.table.revisions.read()
 
 
 class HourlyToDailyRollup(FromParquet, ToKeyedTable):

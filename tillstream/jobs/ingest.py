@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.jobs.base import BranchedJob, FromParquet, TableJob, ToAppendTable
+from tillstream.jobs.base import FromParquet, TableJob, ToAppendTable
 from tillstream.operators import csv_files
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import parse_csv, stamp_processing_time
 from tillstream.schemas import INVOICE_LINES, NINE_FIELDS, NUMBERED_LINES, TEN_FIELDS, CsvLayout
 from tillstream.sources.files import csv_stream, located_line_stream, parquet_stream
-from tillstream.streaming.sinks import Sink
-from tillstream.streaming.tables import BATCH_NO, AppendTable, BatchLog, PartitionedTable, Table
+from tillstream.streaming.sinks import persisted
+from tillstream.streaming.tables import AppendTable, BatchLog, PartitionedTable, Table
 
 
 class _NumberedLineLog(BatchLog):
@@ -30,9 +30,6 @@ class NumberCsvLines(TableJob):
     def open_table(self, schema: StructType) -> Table:
         return _NumberedLineLog(self.spark, self.target, StructType.fromDDL(NUMBERED_LINES))
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH_NO)
-
 
 @dataclass(kw_only=True)
 class LoadInvoiceTable(ToAppendTable):
@@ -61,28 +58,38 @@ class LoadInvoiceTable(ToAppendTable):
         return records.select(F.lit(feed).alias("feed"), "*")
 
 
+class _JudgedLines(BatchLog):
+    """Accepted lines, with the ``rejected`` ones beside them. Both come from one parse of the micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, quarantine: str, judged: StructType):
+        accepted = ["file_id", "line_no", *TEN_FIELDS]
+        rejected = ["file_id", "line_no", "raw_line", "field_count", "reason", "bad_fields"]
+        super().__init__(spark, path, StructType([judged[name] for name in accepted]))
+        self.rejected = BatchLog(spark, quarantine, StructType([judged[name] for name in rejected]))
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        is_rejected = F.col("reason").isNotNull()
+        with persisted(rows.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))) as judged:
+            super().write(judged.where(~is_rejected).select(self.schema.names), batch_no)
+            self.rejected.write(judged.where(is_rejected).select(self.rejected.schema.names), batch_no)
+
+
 @dataclass(kw_only=True)
-class QuarantineCsvLines(FromParquet, BranchedJob):
+class QuarantineCsvLines(FromParquet, TableJob):
     """Type the numbered lines that fit the ten-field layout, and set aside those that would lose data."""
 
     quarantine: str
 
     source_schema = NUMBERED_LINES
 
-    def branches(self) -> dict[str, tuple[DataFrame, Sink]]:
-        lines = self.read_source()
-        accepted = csv_files.accepted_lines(lines, TEN_FIELDS)
-        rejected = csv_files.rejected_lines(lines, TEN_FIELDS)
-        return {
-            "accepted": (accepted, AppendTable(self.spark, self.target, accepted.schema)),
-            "rejected": (rejected, AppendTable(self.spark, self.quarantine, rejected.schema)),
-        }
+    def stream(self) -> DataFrame:
+        return csv_files.judge_lines(self.read_source(), TEN_FIELDS)
 
-    def result(self) -> DataFrame:
-        return self.branch["accepted"].sink.read()
+    def open_table(self, schema: StructType) -> Table:
+        return _JudgedLines(self.spark, self.target, self.quarantine, schema)
 
     def rejected(self) -> DataFrame:
-        return self.branch["rejected"].sink.read()
+        return self.table.rejected.read()
 
 
 class StampLines(FromParquet, ToAppendTable):
@@ -104,17 +111,18 @@ class ExportLinesToJson(FromParquet, ToAppendTable):
 def compact_json_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Compact a stream's JSON invoice lines into a table partitioned by date, and return control figures.
 
-    Only files that the stream has committed are read. Each date is replaced whole, so compacting
-    again adds no rows.
+    Only files that the stream has committed are read, and the table's rows are checked against
+    their lines. Each date is replaced whole, so compacting again adds no rows.
     """
     schema = StructType.fromDDL(INVOICE_LINES)
     lines = AppendTable(spark, source, schema, file_format="json").read()
+    raw_lines = AppendTable(spark, source, file_format="text").read()
     table = PartitionedTable(spark, target, "invoice_date", schema)
     # Rebalancing gives a small date one file and splits a large one among several tasks.
     table.replace(lines.hint("rebalance", "invoice_date"))
 
     compacted = table.read()
-    expected, found = lines.count(), compacted.count()
+    expected, found = raw_lines.count(), compacted.count()
     if expected != found:
         raise RuntimeError(f"{source} has {expected} rows, but {target} has {found}")
     return aggregate(

@@ -11,9 +11,8 @@ from tillstream.jobs.base import FromParquet, TableJob, ToKeyedTable
 from tillstream.operators import retail
 from tillstream.operators.aggregates import aggregate
 from tillstream.streaming.keyed_store import KeyedStore, to_entries
-from tillstream.streaming.sinks import BatchSink
+from tillstream.streaming.sinks import BatchSink, persisted
 from tillstream.streaming.tables import (
-    BATCH_NO,
     BatchLog,
     KeyedTable,
     PartitionedTable,
@@ -41,9 +40,6 @@ class DeduplicateInvoiceLines(FromParquet, TableJob):
     def open_table(self, schema: StructType) -> Table:
         return BatchLog(self.spark, self.target, schema, mode="update")
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH_NO)
-
 
 class _RestatedTable(PartitionedTable, BatchSink, Table):
     """A partitioned table as a sink. A micro-batch that runs again replaces the same partitions."""
@@ -87,12 +83,9 @@ class _DeliverySnapshots(_RestatedTable):
     mode = "complete"
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.persist()
-        try:
+        with persisted(rows):
             (newest,) = rows.select(F.max("delivery_no")).first()
             self.replace(rows.withColumn("delivery_no", F.lit(newest).cast("int")))
-        finally:
-            rows.unpersist()
 
 
 class CountryCountSnapshots(FromParquet, TableJob):

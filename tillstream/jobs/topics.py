@@ -114,7 +114,7 @@ class PublishKeyCounts(FromTopic, TableJob):
 
     def result(self) -> DataFrame:
         """The last record published for each key."""
-        return latest_by(self.table.read(), ["topic", "msg_key"], [BATCH_NO], ["msg_value"]).drop(BATCH_NO)
+        return latest_by(self.table.history(), ["topic", "msg_key"], [BATCH_NO], ["msg_value"]).drop(BATCH_NO)
 
 
 class PartitionKeyCounts(FromTopic, ToKeyedTable):

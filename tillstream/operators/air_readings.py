@@ -10,7 +10,7 @@ from tillstream.operators.proximity import proximity_clusters
 from tillstream.operators.sessions import join_slots, session_slots
 from tillstream.operators.skew import with_preceding
 from tillstream.operators.windows import window_agg
-from tillstream.storage import cut_lineage
+from tillstream.storage import stage
 
 STATION = ["country", "city", "location_name"]
 SENSOR = [*STATION, "pollutant", "unit"]
@@ -76,7 +76,7 @@ def pollution_episodes(
     High readings that follow the same low one form a stretch, and its sessions are the episodes.
     """
     wanted = (F.col("pollutant") == pollutant) & (F.col("unit") == MICROGRAMS)
-    readings = cut_lineage(distinct_readings(reports).where(wanted).drop("pollutant", "unit"))
+    readings = stage(distinct_readings(reports).where(wanted).drop("pollutant", "unit"))
     is_high = F.col("reading") > limit
     marked = with_preceding(
         readings,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.aggregates import aggregate, count_by, sum_by
 from tillstream.operators.skew import broadcast_if_small
-from tillstream.storage import cut_lineage
+from tillstream.storage import cut_lineage, stage
 
 _COUNTS = "products array<bigint>, basket_count bigint"
 # The most cells, baskets times products, of the matrix that a task works on at a time.
@@ -97,14 +97,14 @@ def frequent_sets(
     of products can be frequent, and that bounds every list made here, however large the table is.
     """
     sold = lines.where("invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0")
-    contents = cut_lineage(sold.select("invoice_no", "stock_code").distinct())
+    contents = stage(sold.select("invoice_no", "stock_code").distinct())
     all_baskets = contents.select("invoice_no").distinct().count()
     needed = max(min_baskets, math.ceil(all_baskets / one_in))
 
     popular = cut_lineage(count_by(contents, ["stock_code"], "basket_count").where(F.col("basket_count") >= needed))
     kept = contents.join(broadcast_if_small(popular), "stock_code", "left_semi")
     lists = aggregate(kept, ["invoice_no"], products=F.collect_list("stock_code"))
-    baskets = cut_lineage(lists.where("size(products) > 1").select("products"))
+    baskets = stage(lists.where("size(products) > 1").select("products"))
 
     by_size = [popular.select(F.array("stock_code").alias("products"), "basket_count")]
     while len(by_size) < max_size:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_fields import field_count, ill_typed_fields, is_blank, split_fields, typed, typed_fields
+from tillstream.functions.csv_fields import field_count, is_blank, split_fields, typed, typed_fields
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import with_computed_once, with_csv_fields
-from tillstream.operators.skew import with_preceding
+from tillstream.operators.skew import join_lookup, with_preceding
 from tillstream.schemas import TEN_FIELDS, CsvLayout
 from tillstream.storage import cut_lineage
 
@@ -30,27 +30,28 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & ~is_blank(F.col("raw_line"))
 
 
-def _judged(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Each record with its typed fields, and the ``reason`` if typing it would lose data.
+
+    The reason is ``field_count``, or else ``bad_type`` with the names of the ``bad_fields``.
+    """
+    typed_lines = with_csv_fields(lines.where(is_record()), F.col("raw_line"), layout).select(
+        "file_id",
+        "line_no",
+        "raw_line",
+        field_count(F.col("raw_line")).alias("field_count"),
+        *typed_fields(layout),
+        *[F.col(name).isNotNull().alias(f"has_{name}") for name in layout],
+    )
     fits = F.col("field_count") == len(layout)
+    lost = F.concat_ws(",", *[F.expr(f"IF(has_{name} AND {name} IS NULL, '{name}', NULL)") for name in layout])
     return (
-        with_csv_fields(lines.where(is_record()), F.col("raw_line"), layout)
-        .withColumn("field_count", field_count(F.col("raw_line")))
-        .withColumn("bad_fields", F.when(fits, ill_typed_fields(layout)))
+        typed_lines.withColumn("bad_fields", F.when(fits, F.nullif(lost, F.lit(""))))
         .withColumn("reason", F.when(~fits, "field_count").when(F.col("bad_fields").isNotNull(), "bad_type"))
+        .drop(*[f"has_{name}" for name in layout])
     )
 
 
-def accepted_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The records that fit the layout without loss, typed, with the place they came from."""
-    return _judged(lines, layout).where("reason IS NULL").select("file_id", "line_no", *typed_fields(layout))
-
-
-def rejected_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The other records, unchanged, with the ``reason``: ``field_count``, or ``bad_type`` in ``bad_fields``."""
-    rejected = _judged(lines, layout).where("reason IS NOT NULL")
-    return rejected.select("file_id", "line_no", "raw_line", "field_count", "reason", "bad_fields")
-
-
 def _fingerprint(position: Column) -> Column:
     """A 192-bit hash of a file's lines in order, which tasks can build from any parts of the file."""
     return F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), position, "raw_line")) for seed in range(3)])
@@ -96,7 +97,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
 
     originals = aggregate(files, ["fingerprint"], original=F.min_by("file_id", F.struct("landed_at", "file_id")))
     return (
-        files.join(originals, "fingerprint")
+        join_lookup(files, originals, ["fingerprint"])
         .withColumn("copy_of", F.nullif("original", "file_id"))
         .drop("fingerprint", "has_gaps", "original")
     )

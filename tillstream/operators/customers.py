@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import clock
 from tillstream.functions.numbers import is_positive
-from tillstream.operators.aggregates import aggregate
-from tillstream.operators.skew import with_preceding
-from tillstream.storage import cut_lineage
+from tillstream.operators.aggregates import aggregate, sum_by
+from tillstream.operators.skew import join_lookup, with_preceding
+from tillstream.storage import stage
 
 PURCHASE = ["customer_id", "stock_code"]
 COUNTER = "customer_id bigint, alert_no int, delivery_no int, units bigint, alerted boolean"
+MATCHED_RETURN = (
+    "customer_id bigint, stock_code bigint, returned_at timestamp_ntz, returned_units bigint,"
+    " sold_units bigint, last_sold_at timestamp_ntz"
+)
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
@@ -54,28 +58,38 @@ def trades(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(traded: DataFrame, days: int) -> DataFrame:
-    """Each return in :func:`trades` with the sales from ``days`` before it up to it, both ends included.
+def match_returns(ledger: DataFrame, fresh: DataFrame, days: int) -> DataFrame:
+    """The returns that the ``fresh`` trades can affect, with the sales from ``days`` before each up to it.
 
-    Returns are never paired with sales. Each reads the running total of sales at the two ends of its
-    period and takes the difference, so the work is linear even for a busy customer and product.
+    ``ledger`` holds all :func:`trades` so far, the fresh ones included. Only its part from ``days``
+    before the oldest fresh trade on is read.
     """
+    (oldest_micros,) = fresh.select(clock.to_micros(F.min("traded_at"))).first()
+    oldest = clock.from_micros(F.lit(oldest_micros).cast("bigint"))
+    sent_back = ledger.where(F.col("returned").isNotNull() & (F.col("traded_at") >= oldest))
+    returns = sum_by(sent_back, [*PURCHASE, "traded_at"], "returned", "returned")
+    sales = ledger.where(F.col("sold").isNotNull() & (F.col("traded_at") >= oldest - F.make_dt_interval(F.lit(days))))
+    affected = returns.select(PURCHASE).distinct().join(fresh.select(PURCHASE).distinct(), PURCHASE)
+    return _sales_before_returns(stage(join_lookup(_timeline(sales, returns, days), affected, PURCHASE)))
+
+
+def _timeline(sales: DataFrame, returns: DataFrame, days: int) -> DataFrame:
+    """The sales, and for each return two readings: one at its moment, one just before its period begins."""
     moment = clock.to_micros(F.col("traded_at"))
-    returns = traded.where("returned IS NOT NULL")
-    sales = (
-        traded.where("sold IS NOT NULL")
-        .join(returns.select(PURCHASE).distinct(), PURCHASE, "left_semi")
-        .select(*PURCHASE, moment.alias("moment"), "sold", F.col("traded_at").alias("sold_at"))
-    )
     period_ends = F.array(
         F.struct(moment.alias("moment"), F.lit(1).alias("sign")),
         F.struct((moment - days * clock.DAY - 1).alias("moment"), F.lit(-1).alias("sign")),
     )
     readings = returns.select(*PURCHASE, F.col("traded_at").alias("returned_at"), "returned", F.inline(period_ends))
+    sold = sales.select(*PURCHASE, moment.alias("moment"), "sold", F.col("traded_at").alias("sold_at"))
+    return sold.unionByName(readings, allowMissingColumns=True)
+
 
+def _sales_before_returns(timeline: DataFrame) -> DataFrame:
+    """A return's sales are the difference of the running total at its readings, so no pairs are formed."""
     is_reading = F.col("sign").isNotNull()
-    timeline = with_preceding(
-        cut_lineage(sales.unionByName(readings, allowMissingColumns=True)),
+    totalled = with_preceding(
+        timeline,
         PURCHASE,
         order=["moment", is_reading],
         block=F.expr(f"moment div {clock.HOUR}"),
@@ -84,7 +98,7 @@ def match_returns(traded: DataFrame, days: int) -> DataFrame:
     )
     sold_units = F.sum(F.col("sign") * F.col("sold_so_far"))
     return aggregate(
-        timeline.where(is_reading),
+        totalled.where(is_reading),
         [*PURCHASE, "returned_at"],
         returned_units=F.max("returned"),
         sold_units=sold_units,

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import after_first, before_first
-from tillstream.operators.aggregates import aggregate, count_by, sum_by
+from tillstream.operators.aggregates import count_by, sum_by
 from tillstream.operators.rows import parse_csv, with_json_object
+from tillstream.operators.skew import join_lookup
 from tillstream.schemas import TEN_FIELDS
 
 
@@ -73,7 +74,7 @@ def word_numbers_in(records: DataFrame) -> DataFrame:
 
 
 def with_window_share(rates: DataFrame) -> DataFrame:
-    """Add each key's share of the messages in its window. A join spreads a busy window; a window would not."""
+    """Add each key's share of the messages in its window."""
     totals = sum_by(rates, ["window_start"], "message_count", "window_total")
     share = F.col("message_count") / F.col("window_total")
-    return rates.join(totals, "window_start").select(*rates.columns, share.alias("window_share"))
+    return join_lookup(rates, totals, ["window_start"]).select(*rates.columns, share.alias("window_share"))

@@ -2,8 +2,8 @@
 
 Prices farther from a product's mean than a few standard deviations are removed, again and again,
 until none is left to remove. Lines are first reduced to a count per distinct price. A product with a
-short price list is then finished inside one row. Longer lists stay spread over the cluster and take
-one pass of aggregate and join per repetition.
+short price list is then finished inside one row. The lines of the other products stay spread over
+the cluster and are scanned once per repetition.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_positive
 from tillstream.operators.aggregates import aggregate, count_by
-from tillstream.storage import cut_lineage
+from tillstream.operators.skew import broadcast_if_small
+from tillstream.storage import cut_lineage, stage
 
 MAX_DEVIATIONS = 3
 # Half a cent of slack keeps rounding noise from removing anything when all prices are alike.
@@ -71,43 +72,44 @@ def _clip_in_rows(prices: DataFrame) -> DataFrame:
     )
 
 
-def _mark_outliers(prices: DataFrame) -> DataFrame:
-    """Add each product's ``mean`` and whether the price ``stays``."""
-    price, lines = F.col("unit_price"), F.col("lines")
-    centred = prices.join(aggregate(prices, ["stock_code"], mean=F.sum(price * lines) / F.sum(lines)), "stock_code")
-    spreads = aggregate(centred, ["stock_code"], variance=F.sum((price - F.col("mean")) ** 2 * lines) / F.sum(lines))
-    return centred.join(spreads, "stock_code").withColumn("stays", _is_close(price, F.col("mean"), F.col("variance")))
+def _clip_in_passes(lines: DataFrame) -> DataFrame:
+    """The lines are scanned where they lie. A pass changes only each product's range of remaining prices."""
+    price = F.col("unit_price")
+    figures = {
+        "kept_lines": F.count("*"),
+        "avg_unit_price": F.avg(price),
+        "variance": F.var_pop(price),
+        "lowest": F.min(price),
+        "highest": F.max(price),
+    }
+    remains = price.between(F.col("lowest"), F.col("highest"))
+    stays = remains & _is_close(price, F.col("avg_unit_price"), F.col("variance"))
 
-
-def _clip_in_passes(prices: DataFrame) -> DataFrame:
-    totals = aggregate(prices, ["stock_code"], all_lines=F.sum("lines"))
     finished = []
-    while not prices.isEmpty():
-        marked = cut_lineage(_mark_outliers(prices))
-        products = aggregate(
-            marked, ["stock_code"], settled=F.every("stays"), kept_lines=F.sum("lines"), avg_unit_price=F.max("mean")
-        )
-        finished.append(products.where("settled").withColumn("rounds", F.lit(len(finished))))
-        unsettled = marked.where("stays").join(products.where("NOT settled"), "stock_code", "left_semi")
-        prices = cut_lineage(unsettled.select(prices.columns))
-    return (
-        reduce(DataFrame.unionByName, finished)
-        .join(totals, "stock_code")
-        .selectExpr("stock_code", "kept_lines", "all_lines - kept_lines AS removed_lines", "rounds", "avg_unit_price")
+    unsettled = cut_lineage(aggregate(lines, ["stock_code"], all_lines=F.count("*"), **figures))
+    while not unsettled.isEmpty():
+        kept = lines.join(broadcast_if_small(unsettled), "stock_code").where(stays)
+        products = cut_lineage(aggregate(kept, ["stock_code", "all_lines", F.col("kept_lines").alias("before")], **figures))
+        finished.append(products.where("kept_lines = before").withColumn("rounds", F.lit(len(finished))))
+        unsettled = products.where("kept_lines < before").drop("before")
+    return reduce(DataFrame.unionByName, finished).selectExpr(
+        "stock_code", "kept_lines", "all_lines - kept_lines AS removed_lines", "rounds", "avg_unit_price"
     )
 
 
-def clipped_prices(lines: DataFrame, max_list_length: int = 50_000) -> DataFrame:
+def clipped_prices(lines: DataFrame, max_list_length: int = 20_000) -> DataFrame:
     """Per product, the mean of the positive prices that survive clipping, and what the clipping did.
 
     ``rounds`` counts the repetitions that removed something. ``max_list_length`` chooses between the
     two ways of working and has no effect on the result.
     """
-    priced = lines.where(F.col("stock_code").isNotNull() & is_positive(F.col("unit_price")))
-    prices = cut_lineage(count_by(priced, ["stock_code", "unit_price"], "lines"))
-    crowded = count_by(prices, ["stock_code"], "list_length").where(F.col("list_length") > max_list_length)
+    usable = F.col("stock_code").isNotNull() & is_positive(F.col("unit_price"))
+    priced = lines.where(usable).select("stock_code", "unit_price")
+    prices = stage(count_by(priced, ["stock_code", "unit_price"], "lines"))
+    crowded = cut_lineage(count_by(prices, ["stock_code"]).where(F.col("count") > max_list_length))
     if crowded.isEmpty():
         return _clip_in_rows(prices)
+    crowded = broadcast_if_small(crowded)
     return _clip_in_rows(prices.join(crowded, "stock_code", "left_anti")).unionByName(
-        _clip_in_passes(prices.join(crowded, "stock_code", "left_semi"))
+        _clip_in_passes(stage(priced.join(crowded, "stock_code", "left_semi")))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.aggregates import aggregate, latest_by, sum_by
 from tillstream.operators.rows import with_json_object
-from tillstream.operators.skew import with_preceding
+from tillstream.operators.skew import join_lookup, with_preceding
 from tillstream.storage import cut_lineage
 
 RUN = ["query_id", "run_id"]
@@ -54,7 +54,7 @@ def batch_progress(events: DataFrame) -> DataFrame:
 
 def _replayed_batches(batches: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, its micro-batches less those that it was the first of its query to process."""
-    dated = batches.join(runs.select(*RUN, "first_seen"), RUN)
+    dated = join_lookup(batches, runs.select(*RUN, "first_seen"), RUN)
     firsts = aggregate(dated, ["query_id", "batch_no"], run_id=F.min(F.struct("first_seen", "run_id"))["run_id"])
     tally = batches.select(*RUN, F.lit(1).alias("n")).unionByName(firsts.select(*RUN, F.lit(-1).alias("n")))
     return sum_by(tally, RUN, "n", "replayed_batches")

@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.aggregates import aggregate, sum_by, top_per_group
+from tillstream.operators.aggregates import aggregate, count_by, top_per_group
 from tillstream.operators.components import connected_components
+from tillstream.operators.skew import join_lookup
 from tillstream.storage import cut_lineage
 
 EARTH_RADIUS_KM = 6371.0
@@ -107,7 +108,7 @@ def _linked_cells(cells: DataFrame, places: DataFrame, probes: int) -> DataFrame
         if undecided.isEmpty():
             return reduce(DataFrame.unionByName, links)
         boxes = undecided.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct()
-        places = cut_lineage(places.join(boxes, _box(level) == F.col("box"), "left_semi"))
+        places = cut_lineage(join_lookup(places.withColumn("box", _box(level)), boxes, ["box"]).drop("box"))
         pairs = _cut(undecided, places, level)
 
 
@@ -117,9 +118,10 @@ def proximity_clusters(points: DataFrame, id_column: str, radius_km: float, prob
     Ids must be unique. ``probes`` changes only how much work each level does, never the result.
     """
     located = cut_lineage(points.withColumns(_positions(radius_km)).withColumn("cell", _box(0)))
-    cells = cut_lineage(aggregate(located, ["cell"], cell_id=F.min(id_column), cell_size=F.count("*")))
+    cells = cut_lineage(aggregate(located, ["cell"], cell_id=F.min(id_column)))
     links = _linked_cells(cells, located.select(*_AXES).distinct(), probes)
     components = connected_components(links, "cell_a", "cell_b").withColumnRenamed("node", "cell_id")
     labelled = cells.join(components, "cell_id", "left").withColumn("cluster_id", F.coalesce("component", "cell_id"))
-    sized = labelled.join(sum_by(labelled, ["cluster_id"], "cell_size", "cluster_size"), "cluster_id")
-    return located.join(sized, "cell").select(*points.columns, "cluster_id", "cluster_size")
+    members = join_lookup(located, labelled.select("cell", "cluster_id"), ["cell"])
+    sized = join_lookup(members, count_by(members, ["cluster_id"], "cluster_size"), ["cluster_id"])
+    return sized.select(*points.columns, "cluster_id", "cluster_size")

@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.aggregates import aggregate
+from tillstream.operators.aggregates import aggregate, count_by
+from tillstream.storage import cut_lineage
 
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 2_000_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -15,6 +17,33 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Join rows to a narrow table with one row per key, without bringing a hot key's rows together.
+
+    A lookup that proves small is broadcast. Otherwise each hot key is salted into as many parts as its
+    rows need, and only those keys' lookup rows are copied. Equal rows get equal salt, so collapse
+    masses of copies first. ``how`` is ``inner`` or any left join.
+    """
+    keys, lookup = list(keys), cut_lineage(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    sizes = count_by(rows, keys).select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_parts"))
+    hot = broadcast_if_small(cut_lineage(sizes.where("_parts > 1")))
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_parts")
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

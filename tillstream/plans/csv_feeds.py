@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.jobs import csv_feeds as jobs
 from tillstream.jobs.base import StreamingJob
-from tillstream.plans.replay import HALFWAY, Replay, halves
+from tillstream.plans.replay import HALFWAY, Replay, backlog, halves
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED, sliding_windows
 from tillstream.sources.files import ARRIVAL_FOLDER
 from tillstream.storage import save_table
-from tillstream.streaming.inbox import WAVE, Inbox
+from tillstream.streaming.inbox import Inbox
 from tillstream.streaming.state import read_state, state_info
 
 log = logging.getLogger(__name__)
@@ -136,9 +136,8 @@ FROM {sliding_windows(LONG_FEED, "invoice_timestamp", 60, 1)} GROUP BY ALL
 def sliding_price_sums_drain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every country's one-hour price sums, sliding by 15 minutes, from a backlog worked off in one run."""
     replay = Replay(spark, sf_dir, "invoice_csv_short")
-    with replay.text_inbox(F.lit(0).alias(WAVE)) as inbox:
-        inbox.land(0)
-        return replay.job(jobs.SlidingPriceSums, inbox.path).drain().result()
+    with replay.text_inbox(backlog()) as inbox:
+        return replay.job(jobs.SlidingPriceSums, inbox.land(0)).drain().result()
 
 
 SLIDING_PRICE_SUMS_DRAIN_SQL = f"""
@@ -158,10 +157,10 @@ SPAIN_SLIDING_PRICE_SUMS_SQL = f"SELECT * FROM ({SLIDING_PRICE_SUMS_DRAIN_SQL})
 def arrival_window_prices_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The closed 10-second arrival windows, read back from JSON. The last window is still open and absent."""
     replay = Replay(spark, sf_dir, "invoice_csv")
-    lines = replay.rows.select("raw_line", halves(), clock.to_micros(F.col("arrived_at")).alias(ARRIVAL_FOLDER))
+    lines = replay.rows.select("raw_line", backlog(), clock.to_micros(F.col("arrived_at")).alias(ARRIVAL_FOLDER))
     # Rebalancing keeps each arrival in few files, and splits a large one among several tasks.
-    inbox = Inbox(lines.hint("rebalance", ARRIVAL_FOLDER), "text", [ARRIVAL_FOLDER])
-    return replay.feed(jobs.ArrivalWindowPrices, inbox).result()
+    with Inbox(lines.hint("rebalance", ARRIVAL_FOLDER), "text", [ARRIVAL_FOLDER]) as inbox:
+        return replay.job(jobs.ArrivalWindowPrices, inbox.land(0)).drain().result()
 
 
 ARRIVAL_WINDOW_PRICES_TO_JSON_SQL = f"""
@@ -176,8 +175,7 @@ WHERE window_end <= watermark GROUP BY ALL
 def wall_clock_window_prices(spark: SparkSession, sf_dir: str, seconds: int = 10) -> DataFrame:
     """Mean prices per invoice date and window of the real clock. Waits until the last window has closed."""
     replay = Replay(spark, sf_dir, "invoice_csv")
-    with replay.text_inbox(F.lit(0).alias(WAVE)) as inbox:
-        inbox.land(0)
-        job = replay.job(jobs.WallClockWindowPrices, inbox.path, window=f"{seconds} seconds").drain()
+    with replay.text_inbox(backlog()) as inbox:
+        job = replay.job(jobs.WallClockWindowPrices, inbox.land(0), window=f"{seconds} seconds").drain()
         time.sleep(seconds - time.time() % seconds)
         return job.drain().result()

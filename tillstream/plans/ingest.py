@@ -61,7 +61,7 @@ FROM files LEFT JOIN records USING (file_id)
 def json_output_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control figures per date, after streaming the invoice lines to JSON and compacting that folder."""
     replay = Replay(spark, sf_dir, "invoice_lines")
-    export = replay.feed(jobs.ExportLinesToJson, replay.inbox(halves()))
+    export = replay.drain_in_halves(jobs.ExportLinesToJson, "arrived_at")
     return jobs.compact_json_lines(spark, export.target, replay.folder("compacted"))
 
 

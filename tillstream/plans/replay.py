@@ -22,6 +22,11 @@ _BYTES_WORTH_A_CORE = 512 * 1024
 _BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
+def backlog() -> Column:
+    """All rows in wave 0."""
+    return F.lit(0).alias(WAVE)
+
+
 def halves(time: str = "arrived_at") -> Column:
     """Wave 0 for the rows before :data:`HALFWAY`, and wave 1 for the others."""
     return (F.col(time) >= F.lit(HALFWAY).cast("timestamp_ntz")).cast("int").alias(WAVE)
@@ -80,6 +85,13 @@ class Replay:
                 inbox.feed(running)
         return job
 
+    def drain_in_halves(self, job_type: type[Job], time: str, columns: Sequence[str] = ("*",)) -> Job:
+        """Run the job in two micro-batches. Only a table that is a single file is copied, cut by ``time``."""
+        files = len(self.rows.inputFiles())
+        if files > 1:
+            return self.drain(job_type, max_files=math.ceil(files / 2))
+        return self.feed(job_type, self.inbox(halves(time), columns))
+
     def inbox(self, wave: Column, columns: Sequence[str] = ("*",)) -> Inbox:
         """The table as Parquet files. Only ``columns`` are copied; a job reads the others as null."""
         return Inbox(self.rows.select(*columns, wave))

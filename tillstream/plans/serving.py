@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import joined
 from tillstream.jobs import serving as jobs
 from tillstream.operators.retail import is_bulk
-from tillstream.plans.replay import Replay, deliveries, halves, run_deliveries
+from tillstream.plans.replay import Replay, deliveries, run_deliveries
 from tillstream.schemas import TEN_FIELDS
 from tillstream.streaming.keyed_store import KeyedStore
 
@@ -16,8 +16,8 @@ _ORDER_COLUMNS = ["invoice_no", "stock_code", "quantity"]
 def invoice_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of invoice totals, after several micro-batches have been merged into it."""
     replay = Replay(spark, sf_dir, "invoice_lines")
-    inbox = replay.inbox(halves(), ["invoice_no", "quantity", "unit_price", "invoice_timestamp", "arrived_at"])
-    return replay.feed(jobs.InvoiceSummaries, inbox).result()
+    columns = ["invoice_no", "quantity", "unit_price", "invoice_timestamp", "arrived_at"]
+    return replay.drain_in_halves(jobs.InvoiceSummaries, "arrived_at", columns).result()
 
 
 INVOICE_SUMMARY_UPSERT_SQL = """
@@ -32,8 +32,8 @@ FROM invoice_lines WHERE invoice_no IS NOT NULL GROUP BY ALL
 def daily_country_revenue_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The date-partitioned table of sales and refunds, after late lines have restated earlier days."""
     replay = Replay(spark, sf_dir, "invoice_lines")
-    inbox = replay.inbox(halves(), ["invoice_no", "quantity", "unit_price", "invoice_date", "country"])
-    return replay.feed(jobs.DailyCountryRevenue, inbox).result()
+    columns = ["invoice_no", "quantity", "unit_price", "invoice_date", "country"]
+    return replay.drain_in_halves(jobs.DailyCountryRevenue, "arrived_at", columns).result()
 
 
 DAILY_COUNTRY_REVENUE_TABLE_SQL = """

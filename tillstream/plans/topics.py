@@ -73,7 +73,7 @@ MESSAGE_KEY_COUNTS_SQL = f"SELECT msg_key, count(*) AS message_count FROM {_INPU
 def key_counts_to_output_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last count published for each key on topic ``output``."""
     replay = Replay(spark, sf_dir, "topic_messages")
-    return replay.feed(jobs.PublishKeyCounts, replay.inbox(halves("sent_at"), ["topic", "msg_key"])).result()
+    return replay.drain_in_halves(jobs.PublishKeyCounts, "sent_at", ["topic", "msg_key"]).result()
 
 
 KEY_COUNTS_TO_OUTPUT_TOPIC_SQL = f"""

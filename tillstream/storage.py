@@ -94,3 +94,8 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is never replaced."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but as a columnar table, which pays off when many rows are read again."""
+    return save_table(rows, f"{scratch_dir(rows.sparkSession)}/staged")

@@ -1,6 +1,8 @@
 """Where a streaming query sends its rows. A sink also decides the query's output mode."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,6 +45,15 @@ class BatchSink(Sink):
         return rows.writeStream.outputMode(self.mode).foreachBatch(on_batch)
 
 
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch that is used twice. Each use would otherwise read its input and state again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class FormatSink(Sink):
     """One of Spark's built-in sinks."""
 

@@ -138,9 +138,13 @@ class BatchLog(BatchSink, Table):
     def written(self, batch_no: int) -> DataFrame:
         return self.read_batches([batch_no]).drop(BATCH_NO)
 
-    def read(self) -> DataFrame:
+    def history(self) -> DataFrame:
+        """All rows, each with its ``batch_no``."""
         return self.read_batches(self.batches())
 
+    def read(self) -> DataFrame:
+        return self.history().drop(BATCH_NO)
+
     def retire(self, before: int) -> None:
         """Remove superseded micro-batches, as far as this object wrote them. Those of earlier runs stay."""
         for number in [number for number in self._made_here if number < before]:
