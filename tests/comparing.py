@@ -35,7 +35,8 @@ def sql_rows(archive_dir: str, sql: str) -> list[tuple]:
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise cannot change the order of rows with different keys."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(place, math.isnan(v), 0 if math.isnan(v) else v) for place, v in enumerate(row) if isinstance(v, float)]
+    floats = [(place, value) for place, value in enumerate(row) if isinstance(value, float)]
+    return exact, [(place,) if math.isnan(value) else (place, value) for place, value in floats]
 
 
 def _same(actual: object, expected: object) -> bool:

@@ -225,7 +225,8 @@ def air_reports(rng: random.Random) -> list[dict]:
         }
         return None if rng.random() < 0.05 else members
 
-    places = [None, (None, 0.0), (91.0, 0.0), (math.nan, 0.0), (10.0, 179.99), (10.0, -179.99), (90.0, 0.0), (89.95, 120.0)]
+    nowhere = [None, (None, 0.0), (91.0, 0.0), (math.nan, 0.0)]
+    places = [*nowhere, (10.0, 179.99), (10.0, -179.99), (90.0, 0.0), (89.95, 120.0)]
     rows = []
     for report_id in range(400):
         place = rng.choice(places)

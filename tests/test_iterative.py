@@ -117,7 +117,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 def clusters_by_hand(points):
     def kilometres(one, other):
         (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, one[1:]), map(math.radians, other[1:])
-        half = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+        north, east = math.sin((lat_a - lat_b) / 2), math.sin((lon_a - lon_b) / 2)
+        half = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
         return 2 * 6371 * math.asin(math.sqrt(min(half, 1)))
 
     links = [(one[0], other[0]) for one, other in combinations(points, 2) if kilometres(one, other) <= 10]

@@ -95,8 +95,11 @@ def test_preceding_totals_do_not_depend_on_the_blocks(spark, block_size):
         maxima={"greatest": F.col("amount")},
     )
 
-    earlier = [[amount for key, _, amount in rows[:n] if key == row[0] and amount is not None] for n, row in enumerate(rows)]
-    assert_rows(found, [(*row, sum(amounts), max(amounts, default=None)) for row, amounts in zip(rows, earlier)])
+    expected = []
+    for key, place, amount in rows:
+        earlier = [row[2] for row in rows if row[0] == key and row[1] < place and row[2] is not None]
+        expected.append((key, place, amount, sum(earlier), max(earlier, default=None)))
+    assert_rows(found, expected)
 
 
 def test_gaps_can_fail_the_job(spark):

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,7 +21,24 @@ PLANS = [
 ]
 
 
-@pytest.mark.parametrize(("plan", "sql"), PLANS)
-def test_plan_matches_its_sql(spark, archive, plan, sql):
-    assert_matches_sql(plan(spark, archive), archive, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Small streaming queries mostly wait, so the selected cases run side by side in the one session."""
+
+    def compare(archive, plan, sql):
+        assert_matches_sql(plan(spark, archive), archive, sql)
+
+    cases = {item.name: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(compare, request.getfixturevalue(case["tables"]), case["plan"], case["sql"])
+        for name, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(("plan", "sql"), PLANS)
+@pytest.mark.parametrize("tables", ["odd_archive", "sample_archive"])
+def test_plan_matches_its_sql(request, comparisons, tables, plan, sql):
+    comparisons[request.node.name].result()

@@ -99,7 +99,8 @@ def test_the_invoice_table_is_loaded_once(spark, odd_archive):
 
 def test_every_record_is_either_accepted_or_quarantined_once(spark, odd_archive):
     replay = Replay(spark, odd_archive, "invoice_csv")
-    job = run_with_crashes(replay, replay.inbox(halves()), ingest.QuarantineCsvLines, quarantine=replay.folder("bad"))
+    settings = {"quarantine": replay.folder("bad"), "numbered": True}
+    job = run_with_crashes(replay, replay.inbox(halves()), ingest.QuarantineCsvLines, **settings)
 
     places = ["file_id", "line_no"]
     records = replay.rows.where("line_no > 1 AND trim(raw_line) != ''").select(places)

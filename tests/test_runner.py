@@ -13,13 +13,12 @@ from tillstream.jobs.csv_feeds import ConcurrentRetailAggregates
 from tillstream.jobs.serving import LiveCountryBoard
 from tillstream.jobs.words import WordCounts
 from tillstream.operators.progress import run_history
-from tillstream.operators.words import word_count
 from tillstream.schemas import INVOICE_LINES
 from tillstream.session import session_settings
 from tillstream.sources.files import line_stream
 from tillstream.streaming.monitor import read_event_log
 from tillstream.streaming.runner import CHECKPOINT_ROOT_SETTING, DRAIN, Query, start
-from tillstream.streaming.sinks import console_sink, memory_sink, state_only_sink
+from tillstream.streaming.sinks import state_only_sink
 
 
 @pytest.fixture
@@ -44,17 +43,21 @@ def test_the_whole_result_and_a_preview_follow_every_micro_batch(spark, folders,
     assert all(event in caplog.text for event in ("started", "finished batch 1", "terminated"))
 
 
-def test_built_in_sinks(spark, lines, tmp_path):
-    counts = word_count(lines)
-    queries = [
-        Query("in_memory", counts, memory_sink(), str(tmp_path / "one")),
-        Query("printed", counts, console_sink(truncate=False), str(tmp_path / "two")),
-    ]
-    running = start(queries, trigger=DRAIN)
+def test_a_job_can_be_tried_out_in_memory(spark, folders, lines):
+    land_lines(folders["source"], "tea")
+
+    job = WordCounts(spark, **folders | {"target": "memory"}, max_files=1).drain()
+
+    assert_rows(job.result(), [("tea", 3), ("cake", 1)])
+
+
+def test_the_console_gets_the_whole_result_of_each_micro_batch(spark, folders, lines):
+    land_lines(folders["source"], "tea")
+
+    running = WordCounts(spark, **folders | {"target": "console"}, max_files=1).start(DRAIN)
     running.wait()
 
-    assert_rows(spark.table("in_memory"), [("tea", 2), ("cake", 1)])
-    assert running.queries[1].lastProgress.sink.numOutputRows == 2
+    assert [progress.sink.numOutputRows for progress in running.queries[0].recentProgress] == [2, 2]
 
 
 def test_three_named_queries_are_active_together_and_leave_the_session_as_it_was(spark, folders):

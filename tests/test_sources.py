@@ -79,12 +79,31 @@ def test_lines_of_a_file_split_among_tasks_are_numbered_and_published_in_place(s
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         numbered = ingest.NumberCsvLines(spark, **folders).drain()
 
-    publisher = topics.PublishCsvLines(spark, numbered.target, str(tmp_path / "topic"), str(tmp_path / "second"))
+    topic, checkpoint = str(tmp_path / "topic"), str(tmp_path / "second")
+    publisher = topics.PublishCsvLines(spark, numbered.target, topic, checkpoint, numbered=True)
 
     expected = [(line_no, "input", None, line.encode()) for line_no, line in enumerate(lines, 1)]
     assert_rows(publisher.drain().result().drop("file_id"), expected)
 
 
+def test_csv_files_are_published_line_by_line(spark, folders):
+    land_lines(folders["source"], HEADER, "", LINE)
+
+    published = topics.PublishCsvLines(spark, **folders).drain().result()
+
+    assert_rows(published.select("msg_key", "msg_value"), [(None, line.encode()) for line in (HEADER, "", LINE)])
+
+
+def test_csv_files_are_quarantined_with_line_numbers(spark, folders, tmp_path):
+    land_lines(folders["source"], HEADER, "", LINE, LINE.replace("85123A", ""), "1,2")
+
+    job = ingest.QuarantineCsvLines(spark, **folders, quarantine=str(tmp_path / "bad")).drain()
+
+    assert_rows(job.result().drop("file_id"), [(4, *TYPED)])
+    rejected = [(3, LINE, 10, "bad_type", "stock_code"), (5, "1,2", 2, "field_count", None)]
+    assert_rows(job.rejected().drop("file_id"), rejected)
+
+
 def test_json_files_are_read_whole_and_the_broken_ones_quarantined(spark, folders, tmp_path):
     measurement = {"value": -99, "lastUpdated": "2025-03-09T03:30:00+01:00"}
     land_lines(folders["source"], json.dumps({"results": [{"measurements": [measurement]}]}, indent=2))

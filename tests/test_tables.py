@@ -36,6 +36,14 @@ def test_upserts_survive_merging_and_a_repeated_micro_batch(spark, tmp_path):
     assert BatchLog(spark, f"{tmp_path}/merged").batches() == [3, 5]
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_every=1)
+    for batch_no, size in enumerate([50_000, 1, 1, 30_000]):
+        table.write(spark.range(size).selectExpr("id", f"hash(id, {batch_no}) AS amount"), batch_no)
+
+    assert BatchLog(spark, f"{tmp_path}/merged").batches() == [0, 3]
+
+
 def test_only_snapshots_of_the_same_run_are_retired(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).write(frame(spark, PAIRS, [("a", 0)]), 0)
     table = SnapshotTable(spark, str(tmp_path), keep=2)
@@ -53,6 +61,17 @@ def test_a_half_written_micro_batch_is_not_read(spark, tmp_path):
     (tmp_path / "batch_no=1" / "_SUCCESS").unlink()
 
     assert_rows(log.history(), [("a", 1, 0)])
+    log.write(frame(spark, PAIRS, [("a", 1)]), 1)
+    assert_rows(log.history(), [("a", 1, 0), ("a", 1, 1)])
+
+
+def test_a_committed_micro_batch_keeps_its_files_when_it_runs_again(spark, tmp_path):
+    BatchLog(spark, str(tmp_path)).write(frame(spark, PAIRS, [("a", 1)]), 0)
+    files = data_files(tmp_path)
+
+    BatchLog(spark, str(tmp_path)).write(frame(spark, PAIRS, [("a", 1)]), 0)
+
+    assert data_files(tmp_path) == files
 
 
 def test_revenue_restates_only_the_dates_that_got_lines(spark, folders):
@@ -103,7 +122,8 @@ def test_reading_state_leaves_the_checkpoint_unchanged_and_fit_for_a_restart(spa
     before = data_files(checkpoint)
 
     assert_rows(state.state_sizes(spark, checkpoint), [(0, "stateStoreSave", 3, 0, 2)])
-    assert_rows(state.state_changes(spark, checkpoint, ["invoice_no"]), [(1, "added", None, 2), (2, "added", None, None)])
+    added = [(1, "added", None, 2), (2, "added", None, None)]
+    assert_rows(state.state_changes(spark, checkpoint, ["invoice_no"]), added)
     handover.save_invoice_state(spark, checkpoint, str(tmp_path / "seed"))
     assert data_files(checkpoint) == before
 

@@ -45,6 +45,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "arrival-delay-quantiles": lateness.arrival_delay_quantiles,
     "keyed-values": serving.keyed_values,
     "state-sizes": state.state_sizes,
+    "state-balance": state.state_balance,
     "read-state": state.read_state,
     "state-changes": state.state_changes,
     "save-history-totals": handover.save_history_totals,
@@ -102,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation is not SparkSession:
                 _add_option(command, parameter)
         if name in STREAMING_JOBS:
+            command.add_argument("--until-idle", action="store_true", help="stop once the input is used up")
             command.add_argument("--result", action="store_true", help="read the result so far; do not run")
         command.add_argument("--save-to", metavar="PATH", help="write the result to a new Parquet table")
     return parser
@@ -124,7 +126,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     outcome = job(**{name: _argument(spark, parameter, options) for name, parameter in parameters.items()})
     if isinstance(outcome, StreamingJob):
-        if not options.result:
+        if options.until_idle:
+            outcome.run_until_idle()
+        elif not options.result:
             outcome.start().wait()
         outcome = outcome.result() if options.result or options.save_to else None
 

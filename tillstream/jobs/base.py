@@ -10,13 +10,13 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.schemas import INVOICE_LINES, TEN_FIELDS, CsvLayout
-from tillstream.sources.files import csv_stream, parquet_stream
+from tillstream.schemas import INVOICE_LINES, NUMBERED_LINES, TEN_FIELDS, CsvLayout
+from tillstream.sources.files import csv_stream, located_line_stream, parquet_stream
 from tillstream.sources.topics import Subscription, open_broker
 from tillstream.streaming import runner
 from tillstream.streaming.runner import Query, RunningQueries
 from tillstream.streaming.sinks import Sink
-from tillstream.streaming.tables import AppendTable, KeyedTable, SnapshotTable, Table
+from tillstream.streaming.tables import AppendTable, Display, KeyedTable, SnapshotTable, Table
 
 
 @dataclass
@@ -73,6 +73,12 @@ class StreamingJob(ABC):
         self.start(runner.DRAIN).wait()
         return self
 
+    def run_until_idle(self) -> Self:
+        """Run on the job's own trigger, also taking input that arrives meanwhile, and stop once none is left."""
+        with self.start() as running:
+            running.catch_up()
+        return self
+
 
 @dataclass(kw_only=True)
 class FromCsv(StreamingJob):
@@ -95,6 +101,18 @@ class FromCsv(StreamingJob):
         )
 
 
+@dataclass(kw_only=True)
+class FromRawLines(StreamingJob):
+    """``source`` is a folder of CSV files, read unparsed, or with ``numbered`` an archive of numbered lines."""
+
+    numbered: bool = False
+
+    def read_source(self) -> DataFrame:
+        if self.numbered:
+            return parquet_stream(self.spark, self.source, NUMBERED_LINES, max_files=self.max_files)
+        return located_line_stream(self.spark, self.source, max_files=self.max_files)
+
+
 class FromParquet(StreamingJob):
     """``source`` is a folder of Parquet files, by default of typed invoice lines."""
 
@@ -131,7 +149,13 @@ class FromTopic(StreamingJob):
 
 
 class TableJob(StreamingJob):
-    """A job of one query that writes one table."""
+    """A job of one query that writes one table.
+
+    To try a job out on small input, ``target`` may be ``console`` or ``memory``, if its stream is its
+    output as it stands. ``display_mode`` is then the output mode.
+    """
+
+    display_mode: ClassVar[str | None] = None
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -147,7 +171,11 @@ class TableJob(StreamingJob):
 
     @cached_property
     def table(self) -> Table:
-        return self.open_table(self.rows.schema)
+        if self.target not in Display.KINDS:
+            return self.open_table(self.rows.schema)
+        if self.display_mode is None:
+            raise ValueError(f"{self.name} cannot write to {self.target}; it needs a lasting target")
+        return Display(self.spark, self.target, self.name, self.display_mode)
 
     def queries(self) -> Sequence[Query]:
         return [Query(self.name, self.rows, self.table, self.checkpoint)]
@@ -159,6 +187,7 @@ class TableJob(StreamingJob):
 class ToAppendTable(TableJob):
     """Appends each row once."""
 
+    display_mode = "append"
     file_format: ClassVar[str] = "parquet"
     partition_by: ClassVar[Sequence[str]] = ()
 
@@ -171,6 +200,8 @@ class ToAppendTable(TableJob):
 class ToSnapshotTable(TableJob):
     """Writes the whole result after each micro-batch. For results with few groups."""
 
+    display_mode = "complete"
+
     def open_table(self, schema: StructType) -> Table:
         return SnapshotTable(self.spark, self.target, schema)
 
@@ -178,6 +209,7 @@ class ToSnapshotTable(TableJob):
 class ToKeyedTable(TableJob):
     """Upserts the groups that each micro-batch changed. For results that grow with the data."""
 
+    display_mode = "complete"
     keys: ClassVar[Sequence[str]]
 
     def open_table(self, schema: StructType) -> Table:

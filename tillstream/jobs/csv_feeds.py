@@ -1,7 +1,8 @@
 """Filters, running aggregates and time windows over folders of arriving invoice CSV files."""
 
+import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from tillstream.operators import retail
 from tillstream.operators.rows import filter_rows, project
 from tillstream.operators.windows import processing_time_agg, window_agg
 from tillstream.schemas import NINE_FIELDS, TEN_FIELDS_TIMED
-from tillstream.streaming.runner import DRAIN
+from tillstream.streaming import state
+from tillstream.streaming.runner import DRAIN, RunningQueries
 from tillstream.streaming.sinks import Sink
 from tillstream.streaming.tables import KeyedTable, SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(kw_only=True)
 class CountryInvoiceLines(FromCsv, ToAppendTable):
@@ -48,6 +52,25 @@ class CountryLineCounts(FromCsv, ToSnapshotTable):
         return retail.lines_per_country(self.read_source())
 
 
+class ResumeCountryLineCounts(CountryLineCounts):
+    """Restart a stopped country count, after logging its stateful operators and noting the counts it saved."""
+
+    @cached_property
+    def _counts_at_stop(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.checkpoint}/counts_at_stop")
+
+    def start(self, trigger: str | None = None) -> RunningQueries:
+        saved = state.read_state(self.spark, self.checkpoint).toDF("saved_country", "saved_count")
+        log.info("resuming from the operators %s", state.state_info(self.spark, self.checkpoint).collect())
+        self._counts_at_stop.write(saved, state.last_committed_batch(self.spark, self.checkpoint))
+        return super().start(trigger)
+
+    def result(self) -> DataFrame:
+        """Each country's ``count_at_stop`` beside its count now."""
+        both = self.table.read().join(self._counts_at_stop.read(), F.expr("country <=> saved_country"), "left")
+        return both.select("country", F.zeroifnull("saved_count").alias("count_at_stop"), "line_count")
+
+
 class InvoiceQuantityTotals(FromCsv, ToKeyedTable):
     """Keep a running total of quantity per invoice."""
 
@@ -127,7 +150,8 @@ class ArrivalWindowPrices(FromCsv, ToAppendTable):
     """Append to JSON the mean unit price per invoice date and window of the files' arrival times.
 
     A window is written, and its state freed, once a file arrives after its end. Unlike the
-    processing clock, arrival times give the same windows when a backlog is worked off later.
+    processing clock, arrival times give the same windows when a backlog is worked off later. A file
+    that claims an arrival time in a closed window is late, and dropped.
     """
 
     window: str = "10 seconds"

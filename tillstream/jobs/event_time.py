@@ -29,7 +29,7 @@ class ClosedHourlyWindows(FromParquet, ToAppendTable):
 
     delay: str = "0 seconds"
 
-    # To allow for chained aggregates, Spark would judge lateness by the watermark of one batch before.
+    # To allow for chained aggregates, Spark would test lateness against the watermark of one batch before.
     settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def stream(self) -> DataFrame:

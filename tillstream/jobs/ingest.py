@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.jobs.base import FromParquet, TableJob, ToAppendTable
+from tillstream.jobs.base import FromParquet, FromRawLines, TableJob, ToAppendTable
 from tillstream.operators import csv_files
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import parse_csv, stamp_processing_time
 from tillstream.schemas import INVOICE_LINES, NINE_FIELDS, NUMBERED_LINES, TEN_FIELDS, CsvLayout
 from tillstream.sources.files import csv_stream, located_line_stream, parquet_stream
 from tillstream.streaming.sinks import persisted
-from tillstream.streaming.tables import AppendTable, BatchLog, PartitionedTable, Table
+from tillstream.streaming.tables import AppendTable, BatchLog, PartitionedTable, Table, no_rows
 
 
 class _NumberedLineLog(BatchLog):
@@ -22,7 +22,7 @@ class _NumberedLineLog(BatchLog):
 
 
 class NumberCsvLines(TableJob):
-    """Archive arriving files as numbered lines, for the jobs that must say where a line came from."""
+    """Archive arriving files as a table of numbered lines, from which they can be loaded or published again."""
 
     def stream(self) -> DataFrame:
         return located_line_stream(self.spark, self.source, max_files=self.max_files)
@@ -58,35 +58,35 @@ class LoadInvoiceTable(ToAppendTable):
         return records.select(F.lit(feed).alias("feed"), "*")
 
 
-class _JudgedLines(BatchLog):
+class _CheckedLines(BatchLog):
     """Accepted lines, with the ``rejected`` ones beside them. Both come from one parse of the micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, quarantine: str, judged: StructType):
-        accepted = ["file_id", "line_no", *TEN_FIELDS]
-        rejected = ["file_id", "line_no", "raw_line", "field_count", "reason", "bad_fields"]
-        super().__init__(spark, path, StructType([judged[name] for name in accepted]))
-        self.rejected = BatchLog(spark, quarantine, StructType([judged[name] for name in rejected]))
+    def __init__(self, spark: SparkSession, path: str, quarantine: str):
+        checked = csv_files.check_lines(no_rows(spark, StructType.fromDDL(NUMBERED_LINES)), TEN_FIELDS)
+        rejected = checked.select("file_id", "line_no", "raw_line", "field_count", "reason", "bad_fields")
+        super().__init__(spark, path, checked.select("file_id", "line_no", *TEN_FIELDS).schema)
+        self.rejected = BatchLog(spark, quarantine, rejected.schema)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
+        lines = rows if "line_no" in rows.columns else csv_files.number_lines(rows)
         is_rejected = F.col("reason").isNotNull()
-        with persisted(rows.withColumn("raw_line", F.when(is_rejected, F.col("raw_line")))) as judged:
-            super().write(judged.where(~is_rejected).select(self.schema.names), batch_no)
-            self.rejected.write(judged.where(is_rejected).select(self.rejected.schema.names), batch_no)
+        raw_if_rejected = F.when(is_rejected, F.col("raw_line"))
+        with persisted(csv_files.check_lines(lines, TEN_FIELDS).withColumn("raw_line", raw_if_rejected)) as checked:
+            super().write(checked.where(~is_rejected).select(self.schema.names), batch_no)
+            self.rejected.write(checked.where(is_rejected).select(self.rejected.schema.names), batch_no)
 
 
 @dataclass(kw_only=True)
-class QuarantineCsvLines(FromParquet, TableJob):
-    """Type the numbered lines that fit the ten-field layout, and set aside those that would lose data."""
+class QuarantineCsvLines(FromRawLines, TableJob):
+    """Type the lines that fit the ten-field layout, and set aside those that would silently lose data."""
 
     quarantine: str
 
-    source_schema = NUMBERED_LINES
-
     def stream(self) -> DataFrame:
-        return csv_files.judge_lines(self.read_source(), TEN_FIELDS)
+        return self.read_source()
 
     def open_table(self, schema: StructType) -> Table:
-        return _JudgedLines(self.spark, self.target, self.quarantine, schema)
+        return _CheckedLines(self.spark, self.target, self.quarantine)
 
     def rejected(self) -> DataFrame:
         return self.table.rejected.read()

@@ -10,6 +10,7 @@ from tillstream.functions.text import before_first
 from tillstream.jobs.base import (
     BranchedJob,
     FromParquet,
+    FromRawLines,
     FromTopic,
     TableJob,
     ToAppendTable,
@@ -20,7 +21,7 @@ from tillstream.operators import messages
 from tillstream.operators.aggregates import aggregate, latest_by
 from tillstream.operators.sketches import CountMin
 from tillstream.operators.windows import window_agg
-from tillstream.schemas import NUMBERED_LINES, TEXT_LINES
+from tillstream.schemas import TEXT_LINES
 from tillstream.sources.topics import open_broker
 from tillstream.streaming.sinks import Sink
 from tillstream.streaming.tables import BATCH_NO, AppendTable, SnapshotTable, Table
@@ -29,15 +30,15 @@ _KEY_SKETCH = CountMin()
 
 
 @dataclass(kw_only=True)
-class PublishCsvLines(FromParquet, TableJob):
-    """Publish every numbered line, unparsed, as an unkeyed record on the broker at ``target``."""
+class PublishCsvLines(FromRawLines, TableJob):
+    """Publish every line, unparsed, as an unkeyed record on the broker at ``target``."""
 
     topic: str = "input"
 
-    source_schema = NUMBERED_LINES
-
     def stream(self) -> DataFrame:
-        return messages.to_messages(self.read_source().select("file_id", "line_no", "raw_line"), self.topic)
+        lines = self.read_source()
+        origin = ["file_id", "line_no"] if self.numbered else ["file_id"]
+        return messages.to_messages(lines.select(*origin, "raw_line"), self.topic)
 
     def open_table(self, schema: StructType) -> Table:
         return open_broker(self.spark, self.target).outbox(schema)

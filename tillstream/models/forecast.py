@@ -34,7 +34,7 @@ def hourly_volumes(lines: DataFrame) -> DataFrame:
 def forecast_week(lines: DataFrame, start: datetime, weeks: int = 7) -> DataFrame:
     """Forecast the 168 hours from the whole hour ``start``, using only the ``weeks`` weeks before it.
 
-    For judging the forecast, each row also has the volume that really came, and the country's flat
+    For scoring the forecast, each row also has the volume that really came, and the country's flat
     hourly mean as a baseline.
     """
     first_hour = (start - datetime(1970, 1, 1)) // timedelta(hours=1)

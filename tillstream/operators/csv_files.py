@@ -30,7 +30,7 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & ~is_blank(F.col("raw_line"))
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Each record with its typed fields, and the ``reason`` if typing it would lose data.
 
     The reason is ``field_count``, or else ``bad_type`` with the names of the ``bad_fields``.

@@ -28,7 +28,7 @@ def delay_tradeoff(lines: DataFrame, delay_hours: Sequence[int] = CANDIDATE_DELA
     """How many lines hourly windows would drop, write and leave pending under each watermark delay.
 
     A delivery meets the watermark that the earlier deliveries have set. One scan reduces the lines to
-    a row per delivery and hour, and all delays are judged from those.
+    a row per delivery and hour, and all delays are worked out from those.
     """
     time = F.col("invoice_timestamp")
     hours = cut_lineage(

@@ -42,8 +42,10 @@ def _mean(prices: Column, term: Callable[[Column], Column] = lambda price: price
 
 def _without_outliers(prices: Column) -> Column:
     def around(mean: Column) -> Column:
-        variance = _mean(prices, lambda price: (price - mean) ** 2)
-        return _given(variance, lambda spread: F.filter(prices, lambda entry: _is_close(entry.unit_price, mean, spread)))
+        return _given(
+            _mean(prices, lambda price: (price - mean) ** 2),
+            lambda variance: F.filter(prices, lambda entry: _is_close(entry.unit_price, mean, variance)),
+        )
 
     return _given(_mean(prices), around)
 
@@ -89,7 +91,8 @@ def _clip_in_passes(lines: DataFrame) -> DataFrame:
     unsettled = cut_lineage(aggregate(lines, ["stock_code"], all_lines=F.count("*"), **figures))
     while not unsettled.isEmpty():
         kept = lines.join(broadcast_if_small(unsettled), "stock_code").where(stays)
-        products = cut_lineage(aggregate(kept, ["stock_code", "all_lines", F.col("kept_lines").alias("before")], **figures))
+        carried = ["stock_code", "all_lines", F.col("kept_lines").alias("before")]
+        products = cut_lineage(aggregate(kept, carried, **figures))
         finished.append(products.where("kept_lines = before").withColumn("rounds", F.lit(len(finished))))
         unsettled = products.where("kept_lines < before").drop("before")
     return reduce(DataFrame.unionByName, finished).selectExpr(

@@ -3,7 +3,7 @@
 Points are placed in a three-dimensional grid, which has no seam at the date line or the poles. Its
 cells are so small that the points of one cell are all linked, so only cells need to be joined. Two
 nearby cells are linked if any one pair of their points is. A few points of each, and their bounding
-boxes, nearly always settle that. Where they do not, both sides are cut into smaller boxes and judged
+boxes, nearly always settle that. Where they do not, both sides are cut into smaller boxes and compared
 again, until every case is decided.
 """
 
@@ -73,7 +73,7 @@ def _within_reach(differences: list[Column]) -> Column:
     return sum(difference * difference for difference in differences) <= _REACH**2
 
 
-def _judge(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
     """The pairs of boxes that are ``linked`` or still undecided. Those proven apart are dropped."""
     a, b = F.col("a"), F.col("b")
     linked = F.exists(
@@ -102,9 +102,9 @@ def _linked_cells(cells: DataFrame, places: DataFrame, probes: int) -> DataFrame
     links = []
     pairs = _neighbouring_cells(cells)
     for level in itertools.count():
-        judged = cut_lineage(_judge(pairs, _summaries(places, level, probes)))
-        links.append(judged.where("linked").select("cell_a", "cell_b"))
-        undecided = judged.where("NOT linked").join(links[-1], ["cell_a", "cell_b"], "left_anti")
+        compared = cut_lineage(_compare(pairs, _summaries(places, level, probes)))
+        links.append(compared.where("linked").select("cell_a", "cell_b"))
+        undecided = compared.where("NOT linked").join(links[-1], ["cell_a", "cell_b"], "left_anti")
         if undecided.isEmpty():
             return reduce(DataFrame.unionByName, links)
         boxes = undecided.select(F.explode(F.array("box_a", "box_b")).alias("box")).distinct()

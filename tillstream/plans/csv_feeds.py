@@ -1,6 +1,5 @@
 """The CSV jobs, run over archived lines that are landed as files again."""
 
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,7 @@ from tillstream.jobs.base import StreamingJob
 from tillstream.plans.replay import HALFWAY, Replay, backlog, halves
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED, sliding_windows
 from tillstream.sources.files import ARRIVAL_FOLDER
-from tillstream.storage import save_table
 from tillstream.streaming.inbox import Inbox
-from tillstream.streaming.state import read_state, state_info
-
-log = logging.getLogger(__name__)
 
 
 def _run(spark: SparkSession, sf_dir: str, table: str, job_type: type[StreamingJob], **settings: str) -> DataFrame:
@@ -106,14 +101,10 @@ def country_counts_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(spark, sf_dir, "invoice_csv")
     with replay.text_inbox(halves()) as inbox:
         inbox.land(0)
-        job = replay.job(jobs.CountryLineCounts, inbox.path).drain()
-        log.info("stateful operators at the stop: %s", state_info(spark, job.checkpoint).collect())
-        saved = save_table(read_state(spark, job.checkpoint), replay.folder("state_at_stop"))
+        stopped = replay.job(jobs.CountryLineCounts, inbox.path).drain()
         inbox.land(1)
-        final = job.drain().result()
-    return final.join(saved.toDF("saved_country", "saved_count"), F.expr("country <=> saved_country"), "left").select(
-        "country", F.zeroifnull("saved_count").alias("count_at_stop"), "line_count"
-    )
+        same_folders = {"target": stopped.target, "checkpoint": stopped.checkpoint}
+        return replay.job(jobs.ResumeCountryLineCounts, inbox.path, **same_folders).drain().result()
 
 
 COUNTRY_COUNTS_RESUME_SQL = f"""

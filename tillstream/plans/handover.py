@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs import handover as jobs
 from tillstream.plans.replay import HALFWAY, Replay, halves, run_deliveries
 from tillstream.streaming.inbox import Inbox
-from tillstream.streaming.state import read_state, state_changes
+from tillstream.streaming.state import read_state, state_balance, state_changes
 
 _SUM_COLUMNS = ["invoice_no", "quantity"]
 
@@ -44,6 +44,12 @@ GROUP BY invoice_no HAVING change_kind = 'added' OR quantity_before IS DISTINCT
 """
 
 
+def checkpoint_partition_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many invoice totals each state partition of the stopped sum holds: the case for or against a rescale."""
+    job = Replay(spark, sf_dir, "invoice_lines").drain(jobs.RetailState, only="sum")
+    return state_balance(spark, job.branch["sum"].checkpoint)
+
+
 def product_totals_backfill_then_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Product totals that start from a batch load of the first half and carry on with a stream of the rest."""
     replay = Replay(spark, sf_dir, "invoice_lines")
@@ -69,7 +75,8 @@ def invoice_state_rescale(spark: SparkSession, sf_dir: str) -> DataFrame:
     with replay.inbox(halves(), _SUM_COLUMNS) as inbox:
         old = replay.job(jobs.RetailState, inbox.land(0), only="sum").drain()
         jobs.save_invoice_state(spark, old.branch["sum"].checkpoint, seed)
-        new = replay.job(jobs.RescaledInvoiceTotals, inbox.land(1), seed=seed, state_partitions=2 * old.state_partitions)
+        partitions = 2 * old.state_partitions
+        new = replay.job(jobs.RescaledInvoiceTotals, inbox.land(1), seed=seed, state_partitions=partitions)
         return new.drain().result()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs import ingest as jobs
 from tillstream.operators.csv_files import file_manifest
 from tillstream.operators.rows import to_pairs
-from tillstream.plans.replay import Replay, drain_table, halves, run_deliveries
+from tillstream.plans.replay import Replay, drain_table, run_deliveries
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED
 from tillstream.schemas import NINE_FIELDS, TEN_FIELDS
 from tillstream.sources.archive import read_table, table_path
@@ -26,7 +26,7 @@ UNION ALL SELECT 'invoice_csv_short', NULL, {", ".join(NINE_FIELDS)} FROM {SHORT
 def csv_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines that were set aside for their number of fields or for ill-typed fields."""
     replay = Replay(spark, sf_dir, "invoice_csv")
-    return replay.drain(jobs.QuarantineCsvLines, quarantine=replay.folder("quarantine")).rejected()
+    return replay.drain(jobs.QuarantineCsvLines, quarantine=replay.folder("quarantine"), numbered=True).rejected()
 
 
 _ILL_TYPED = ", ".join(

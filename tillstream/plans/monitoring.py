@@ -16,8 +16,8 @@ _EVENTS = f"(SELECT *, {json_object('payload')} AS j FROM (SELECT DISTINCT * FRO
 def batch_progress_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Input, state growth and duration of each micro-batch of the sum per invoice, from its own reports."""
     folder = scratch_dir(spark)
-    job = run_deliveries(spark, sf_dir, RetailState, ["invoice_no", "quantity"], only="sum", event_log=f"{folder}/events")
-    batches = progress.batch_progress(read_event_log(spark, job.event_log))
+    run_deliveries(spark, sf_dir, RetailState, ["invoice_no", "quantity"], only="sum", event_log=f"{folder}/events")
+    batches = progress.batch_progress(read_event_log(spark, f"{folder}/events"))
     return save_table(batches, f"{folder}/progress").drop("query_id")
 
 

@@ -19,7 +19,8 @@ Job = TypeVar("Job", bound=StreamingJob)
 HALFWAY = "2025-03-03"
 
 _BYTES_WORTH_A_CORE = 512 * 1024
-_BYTES_PER_PARTITION = 128 * 1024 * 1024
+_BYTES_PER_PARTITION = 128 * 1024**2
+_BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
 def backlog() -> Column:
@@ -54,7 +55,8 @@ class Replay:
         self.spark = spark
         self.source = table_path(archive_dir, table)
         self.rows = read_table(spark, archive_dir, table)
-        self.state_partitions = state_partitions_for(spark, Location(spark, self.source).size_in_bytes())
+        self._files = len(self.rows.inputFiles())
+        self._bytes = Location(spark, self.source).size_in_bytes()
         self._root = scratch_dir(spark)
         self._tag = uuid.uuid4().hex[:8]
 
@@ -68,14 +70,20 @@ class Replay:
             "target": self.folder(f"{name}/output"),
             "checkpoint": self.folder(f"{name}/checkpoint"),
             "max_files": None,
-            "state_partitions": self.state_partitions,
+            "state_partitions": state_partitions_for(self.spark, self._bytes),
             "preview_rows": 0,
         }
         return job_type(self.spark, source or self.source, name=name, **(defaults | settings))
 
-    def drain(self, job_type: type[Job], **settings: Any) -> Job:
-        """Stream the table's files where they lie. For results that do not depend on micro-batches."""
-        return self.job(job_type, **settings).drain()
+    def drain(self, job_type: type[Job], min_batches: int = 1, **settings: Any) -> Job:
+        """Stream the table's files where they lie. For results that do not depend on micro-batches.
+
+        A large table is taken in parts, so that a failure costs one micro-batch and not the whole run.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        batches = max(min_batches, math.ceil(self._bytes / (cores * _BATCH_BYTES_PER_CORE)))
+        max_files = math.ceil(self._files / batches) if batches > 1 else None
+        return self.job(job_type, max_files=max_files, **settings).drain()
 
     def feed(self, job_type: type[Job], inbox: Inbox, **settings: Any) -> Job:
         """Run the job while the inbox fills, one micro-batch per wave, and then discard the inbox."""
@@ -86,10 +94,9 @@ class Replay:
         return job
 
     def drain_in_halves(self, job_type: type[Job], time: str, columns: Sequence[str] = ("*",)) -> Job:
-        """Run the job in two micro-batches. Only a table that is a single file is copied, cut by ``time``."""
-        files = len(self.rows.inputFiles())
-        if files > 1:
-            return self.drain(job_type, max_files=math.ceil(files / 2))
+        """Run the job in two micro-batches or more. Only a table of a single file is copied, cut by ``time``."""
+        if self._files > 1:
+            return self.drain(job_type, min_batches=2)
         return self.feed(job_type, self.inbox(halves(time), columns))
 
     def inbox(self, wave: Column, columns: Sequence[str] = ("*",)) -> Inbox:

@@ -70,9 +70,7 @@ GROUP BY ALL
 def live_country_board(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the board shows once the input is used up. The replay refreshes it faster than a live run would."""
     job = Replay(spark, sf_dir, "invoice_lines").job(jobs.LiveCountryBoard, trigger="200 milliseconds")
-    with job.start() as running:
-        running.catch_up()
-    return job.result()
+    return job.run_until_idle().result()
 
 
 LIVE_COUNTRY_BOARD_SQL = """

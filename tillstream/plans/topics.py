@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import topics as jobs
 from tillstream.operators import offsets
-from tillstream.plans.replay import Replay, drain_table, halves
+from tillstream.plans.replay import Replay, drain_table
 from tillstream.plans.shared_sql import json_object, parsed_csv, sliding_windows
 from tillstream.schemas import TEN_FIELDS
 from tillstream.sources.archive import read_table
@@ -18,7 +18,7 @@ _POSITIONS = """(
 
 def csv_lines_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unkeyed records published for the CSV lines, one per line."""
-    return drain_table(spark, sf_dir, "invoice_csv", jobs.PublishCsvLines)
+    return drain_table(spark, sf_dir, "invoice_csv", jobs.PublishCsvLines, numbered=True)
 
 
 CSV_LINES_TO_TOPIC_SQL = """
@@ -109,7 +109,8 @@ FROM topic_messages WINDOW w AS (PARTITION BY topic, partition_no ORDER BY msg_o
 
 def consumer_group_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each consumer group is behind on each partition that it has committed to."""
-    return offsets.consumer_lag(read_table(spark, sf_dir, "topic_messages"), read_table(spark, sf_dir, "offset_commits"))
+    records = read_table(spark, sf_dir, "topic_messages")
+    return offsets.consumer_lag(records, read_table(spark, sf_dir, "offset_commits"))
 
 
 CONSUMER_GROUP_LAG_SQL = f"""

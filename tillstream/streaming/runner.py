@@ -1,5 +1,6 @@
 """Starting streaming queries side by side, waiting for them and stopping them."""
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -148,4 +149,8 @@ def _start_one(
     defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if Location(spark, checkpoint).is_local() else {})
     chosen = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     with session_settings(spark, chosen | overrides):
-        return writer.start()
+        started = writer.start()
+        # Sources are opened a moment later, on the query's thread, and read the session itself.
+        while started.isActive and started.status["message"].startswith("Initializing"):
+            time.sleep(_POLL_SECONDS / 10)
+    return started

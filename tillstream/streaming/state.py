@@ -60,6 +60,12 @@ def state_sizes(spark: SparkSession, checkpoint: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
+def state_balance(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The rows of state in each non-empty partition, to tell when a query has outgrown its partitions."""
+    rows = _state_rows(spark, checkpoint, None, operator_id)
+    return rows.groupBy(F.col("partition_id").alias("partition_no")).agg(F.count("*").alias("state_rows"))
+
+
 def state_changes(spark: SparkSession, checkpoint: str, keys: Sequence[str], buffer: str = "sum") -> DataFrame:
     """The groups whose ``buffer`` differs between the last two versions of the state.
 

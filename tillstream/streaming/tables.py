@@ -22,10 +22,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillstream.storage import Location
-from tillstream.streaming.sinks import BatchSink, Sink
+from tillstream.streaming.sinks import BatchSink, Sink, console_sink, memory_sink
 
 BATCH_NO = "batch_no"
 
+# Beyond this many folders of changes, listing them costs readers more than a merge would.
+_MAX_PENDING_CHANGES = 1000
+
 # Spark's default patterns stop at milliseconds.
 _JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -71,6 +74,28 @@ class Table(Sink):
         """The content as of the last committed micro-batch."""
 
 
+class Display(Table):
+    """The console, or a table in memory under the query's name, in place of a lasting table."""
+
+    KINDS = ("console", "memory")
+
+    def __init__(self, spark: SparkSession, kind: str, query_name: str, mode: str):
+        self.spark = spark
+        self.kind = kind
+        self.query_name = query_name
+        self.mode = mode
+
+    def writer(self, rows: DataFrame, preview_rows: int = 0) -> DataStreamWriter:
+        if self.kind == "memory":
+            return memory_sink(self.mode).writer(rows)
+        return console_sink(self.mode, preview_rows, truncate=False).writer(rows)
+
+    def read(self) -> DataFrame:
+        if self.kind != "memory":
+            raise ValueError("what went to the console cannot be read back")
+        return self.spark.table(self.query_name)
+
+
 class AppendTable(Table):
     """A folder written by Spark's file sink, whose commit log hides the files of failed attempts."""
 
@@ -105,7 +130,11 @@ class AppendTable(Table):
 
 
 class BatchLog(BatchSink, Table):
-    """One folder ``batch_no=N`` per micro-batch. A folder counts once its success marker is there."""
+    """One folder ``batch_no=N`` per micro-batch.
+
+    A folder counts once its success marker is there, and is never written again, so another stream
+    can follow the log without meeting a micro-batch twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, *, mode: str = "append"):
         self.spark = spark
@@ -115,6 +144,10 @@ class BatchLog(BatchSink, Table):
         self._made_here: set[int] = set()
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
+        if Location(self.spark, f"{self._folder(batch_no)}/_SUCCESS").exists():
+            # The rows must still be computed, for that is when a stateful query saves its state.
+            rows.write.format("noop").mode("append").save()
+            return
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_no), mode="overwrite")
         self._made_here.add(batch_no)
@@ -145,6 +178,9 @@ class BatchLog(BatchSink, Table):
     def read(self) -> DataFrame:
         return self.history().drop(BATCH_NO)
 
+    def size_in_bytes(self, numbers: Sequence[int]) -> int:
+        return sum(Location(self.spark, self._folder(number)).size_in_bytes() for number in numbers)
+
     def retire(self, before: int) -> None:
         """Remove superseded micro-batches, as far as this object wrote them. Those of earlier runs stay."""
         for number in [number for number in self._made_here if number < before]:
@@ -185,10 +221,11 @@ class SnapshotTable(BatchSink, Table):
 class KeyedTable(BatchSink, Table):
     """One row per key, kept current by upserts. Null is a key value like any other.
 
-    A micro-batch writes only the rows it inserts or updates, so its cost does not grow with the
-    table. Every ``fold_every`` micro-batches these changes are merged into a new full copy. Reading
-    takes each key's newest row from the last copy and the changes since; a key has at most one row
-    in each, so no key is hot there, however many input rows it had.
+    A micro-batch writes only the rows it inserts or updates. Reading takes each key's newest row from
+    the last full copy and the changes since; a key has at most one row in each, so none is hot.
+
+    Every ``fold_every`` micro-batches the changes are merged into a new copy, provided that they have
+    grown to a quarter of the old one. The cost of merging thus follows the changes, not the table.
     """
 
     mode = "update"
@@ -211,7 +248,7 @@ class KeyedTable(BatchSink, Table):
         """Upsert ``rows``, which must hold each key at most once."""
         self._changes.write(rows, batch_no)
         copy_no, pending = self._parts()
-        if len(pending) >= self.fold_every:
+        if self._is_worth_merging(copy_no, pending):
             self._copies.write(self.read(), batch_no)
             if copy_no is not None:
                 # The generation just superseded stays for the readers that are still on it.
@@ -238,6 +275,13 @@ class KeyedTable(BatchSink, Table):
         newest = [F.max_by(name, BATCH_NO).alias(name) for name in columns if name not in self.keys]
         return versions.groupBy(self.keys).agg(*newest).select(columns)
 
+    def _is_worth_merging(self, copy_no: int | None, pending: list[int]) -> bool:
+        if not pending or len(pending) % self.fold_every:
+            return False
+        if copy_no is None or len(pending) >= _MAX_PENDING_CHANGES:
+            return True
+        return 4 * self._changes.size_in_bytes(pending) >= self._copies.size_in_bytes([copy_no])
+
     def _parts(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The newest full copy, if any, and the micro-batches that came after it."""
         copy_no = max(self._copies.batches(before), default=None)
