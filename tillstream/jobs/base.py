@@ -189,7 +189,7 @@ class ToAppendTable(TableJob):
 
     display_mode = "append"
     file_format: ClassVar[str] = "parquet"
-    partition_by: ClassVar[Sequence[str]] = ()
+    partition_by: ClassVar[str | None] = None
 
     def open_table(self, schema: StructType) -> Table:
         return AppendTable(

@@ -42,7 +42,7 @@ class LoadInvoiceTable(ToAppendTable):
     short_source: str
     numbered: bool = False
 
-    partition_by = ("invoice_date",)
+    partition_by = "invoice_date"
 
     def stream(self) -> DataFrame:
         long_feed = self._feed("invoice_csv", self.source, TEN_FIELDS)
@@ -118,8 +118,7 @@ def compact_json_lines(spark: SparkSession, source: str, target: str) -> DataFra
     lines = AppendTable(spark, source, schema, file_format="json").read()
     raw_lines = AppendTable(spark, source, file_format="text").read()
     table = PartitionedTable(spark, target, "invoice_date", schema)
-    # Rebalancing gives a small date one file and splits a large one among several tasks.
-    table.replace(lines.hint("rebalance", "invoice_date"))
+    table.replace(lines)
 
     compacted = table.read()
     expected, found = raw_lines.count(), compacted.count()

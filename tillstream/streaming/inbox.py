@@ -10,6 +10,9 @@ from tillstream.streaming.runner import RunningQueries
 
 WAVE = "wave"
 
+# Small row groups let many tasks read a wave that one task wrote.
+_WRITE_OPTIONS = {"parquet.block.size": 4 * 1024**2}
+
 
 class Inbox:
     """A source folder, ``path``, that fills up in the order of the rows' whole-number column ``wave``.
@@ -26,7 +29,7 @@ class Inbox:
         self._nothing = rows.drop(WAVE, *subfolders).limit(0)
         self.path = f"{self._root}/landed/*"
 
-        rows.write.partitionBy(WAVE, *subfolders).save(f"{self._root}/waiting", file_format)
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(WAVE, *subfolders).save(f"{self._root}/waiting", file_format)
         folders = Location(self._spark, f"{self._root}/waiting/{WAVE}=*").matches()
         self._waiting = {int(folder.rpartition("=")[2]): folder for folder in folders}
         Location(self._spark, f"{self._root}/landed").make_dir()

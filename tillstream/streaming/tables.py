@@ -43,6 +43,11 @@ def no_rows(spark: SparkSession, schema: StructType | None) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+def _in_few_files(rows: DataFrame, column: str) -> DataFrame:
+    """Give a small partition to one task and split a large one. Else every task writes to every partition."""
+    return rows.hint("rebalance", column)
+
+
 class PartitionedTable:
     """A plain Parquet table, readable by any tool, whose partitions are replaced one at a time."""
 
@@ -54,8 +59,8 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Rewrite the partitions that ``rows`` has values for, and leave the others as they are."""
-        writer = rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        writer = _in_few_files(rows, self.column).write.partitionBy(self.column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def exists(self) -> bool:
         return bool(Location(self.spark, f"{self.path}/{self.column}=*").matches())
@@ -106,7 +111,7 @@ class AppendTable(Table):
         schema: StructType | None = None,
         *,
         file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -116,8 +121,10 @@ class AppendTable(Table):
         self._options = _JSON_OPTIONS if file_format == "json" else {}
 
     def writer(self, rows: DataFrame, preview_rows: int = 0) -> DataStreamWriter:
-        writer = rows.writeStream.format(self.file_format).options(path=self.path, **self._options)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+        writer = rows.writeStream
+        if self.partition_by:
+            writer = _in_few_files(rows, self.partition_by).writeStream.partitionBy(self.partition_by)
+        return writer.format(self.file_format).options(path=self.path, **self._options)
 
     def has_output(self) -> bool:
         return bool(Location(self.spark, f"{self.path}/_spark_metadata/[0-9]*").matches())
