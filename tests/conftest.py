@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.made_up import write_archive
+from tests.made_up import land_rows, write_archive
+from tillstream.schemas import ARCHIVED_TABLES
 from tillstream.session import build_session
 
 
@@ -37,6 +38,17 @@ def odd_archive(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -
     return write_archive(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
+    """Tables without rows, each a folder of two files."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in ARCHIVED_TABLES.items():
+        (folder / f"{name}.parquet").mkdir()
+        for _ in range(2):
+            land_rows(str(folder / f"{name}.parquet"), schema, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["odd", "sample"])
 def archive(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_archive")

@@ -39,6 +39,6 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize(("plan", "sql"), PLANS)
-@pytest.mark.parametrize("tables", ["odd_archive", "sample_archive"])
+@pytest.mark.parametrize("tables", ["odd_archive", "sample_archive", "empty_archive"])
 def test_plan_matches_its_sql(request, comparisons, tables, plan, sql):
     comparisons[request.node.name].result()

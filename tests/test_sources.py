@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.made_up import HEADER, frame, land_lines, land_rows
-from tillstream.jobs import csv_feeds, ingest, topics
+from tillstream.jobs import csv_feeds, ingest, serving, topics
 from tillstream.jobs.air import check_documents, load_measurements
 from tillstream.schemas import MESSAGES, TEXT_LINES
 from tillstream.session import session_settings
@@ -86,6 +86,33 @@ def test_lines_of_a_file_split_among_tasks_are_numbered_and_published_in_place(s
     assert_rows(publisher.drain().result().drop("file_id"), expected)
 
 
+def test_a_job_can_follow_an_archive_that_is_still_empty(spark, folders, tmp_path):
+    Path(folders["target"]).mkdir()
+    topic, checkpoint = str(tmp_path / "topic"), str(tmp_path / "second")
+    follower = topics.PublishCsvLines(spark, folders["target"], topic, checkpoint, numbered=True)
+
+    with follower.start() as running:
+        land_lines(folders["source"], LINE)
+        ingest.NumberCsvLines(spark, **folders).drain()
+        running.catch_up()
+
+    assert_rows(follower.result().select("line_no", "msg_value"), [(1, LINE.encode())])
+
+
+def test_the_loaded_table_feeds_the_jobs_for_typed_lines(spark, folders, tmp_path):
+    for empty in (tmp_path / "short", Path(folders["target"])):
+        empty.mkdir()
+    loader = ingest.LoadInvoiceTable(spark, **folders, short_source=str(tmp_path / "short"))
+    revenue = serving.DailyCountryRevenue(spark, loader.target, str(tmp_path / "revenue"), str(tmp_path / "second"))
+
+    with revenue.start() as running:
+        land_lines(folders["source"], HEADER, LINE)
+        loader.drain()
+        running.catch_up()
+
+    assert_rows(revenue.result(), [(date(2025, 3, 9), "Spain", 1, 1, 27.5, 0.0)])
+
+
 def test_csv_files_are_published_line_by_line(spark, folders):
     land_lines(folders["source"], HEADER, "", LINE)
 
@@ -140,7 +167,7 @@ def test_the_checkpoint_overrides_new_starting_offsets(spark, folders):
 
 
 def test_kafka_options(spark):
-    broker = open_broker(spark, "kafka://one.invalid:9092,two.invalid:9092")
+    broker = open_broker(spark, "kafka://one.invalid:9092,two.invalid:9092?kafka.max.poll.records=10")
     positions = frame(spark, POSITIONS, [(1, 2**33), (2, None)])
 
     options = broker.reader_options(Subscription("input", positions, max_records=10, fail_on_data_loss=False))
@@ -148,12 +175,15 @@ def test_kafka_options(spark):
     assert json.loads(options.pop("startingOffsets")) == {"input": {"0": -2, "1": 2**33, "2": -2}}
     assert options == {
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
+        "kafka.max.poll.records": "10",
         "subscribe": "input",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "10",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     assert broker.reader_options(Subscription("input"))["startingOffsets"] == "earliest"
+    from_now = open_broker(spark, "kafka://one.invalid:9092?startingOffsets=latest")
+    assert from_now.reader_options(Subscription("input"))["startingOffsets"] == "latest"
 
 
 def test_kafka_columns_map_to_the_message_layout_and_back(spark):

@@ -88,6 +88,15 @@ def test_revenue_restates_only_the_dates_that_got_lines(spark, folders):
     assert untouched and data_files(f"{job.target}/invoice_date=2025-03-01") == untouched
 
 
+def test_a_lookup_opens_only_the_files_of_its_keys(spark, folders):
+    land_rows(folders["source"], INVOICE_LINES, [{"country": "Spain", "id": 1}, {"country": "France", "id": 2}])
+    job = serving.AppendToKeyedStore(spark, **folders, key="country", value="id * 10").drain()
+    (french_file,) = job.result().where("store_key = 'France'").selectExpr("input_file_name()").first()
+    Path(french_file.removeprefix("file://")).write_text("made unreadable for the test")
+
+    assert_rows(serving.keyed_values(spark, job.target, ["Spain", "Nowhere"]), [("Spain", "10")])
+
+
 def test_a_backlog_meets_the_same_watermarks_as_a_live_run(spark, folders, tmp_path):
     for times in (["00:10", "00:20", "03:10"], ["00:30", "02:30"], [], ["05:00"]):
         lines = [{"invoice_timestamp": datetime.fromisoformat(f"2025-03-09 {time}")} for time in times]

@@ -10,8 +10,8 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.schemas import INVOICE_LINES, NUMBERED_LINES, TEN_FIELDS, CsvLayout
-from tillstream.sources.files import csv_stream, located_line_stream, parquet_stream
+from tillstream.schemas import INVOICE_LINES, TEN_FIELDS, CsvLayout
+from tillstream.sources.files import csv_stream, located_line_stream, numbered_line_stream, parquet_stream
 from tillstream.sources.topics import Subscription, open_broker
 from tillstream.streaming import runner
 from tillstream.streaming.runner import Query, RunningQueries
@@ -109,7 +109,7 @@ class FromRawLines(StreamingJob):
 
     def read_source(self) -> DataFrame:
         if self.numbered:
-            return parquet_stream(self.spark, self.source, NUMBERED_LINES, max_files=self.max_files)
+            return numbered_line_stream(self.spark, self.source, max_files=self.max_files)
         return located_line_stream(self.spark, self.source, max_files=self.max_files)
 
 

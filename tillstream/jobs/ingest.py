@@ -11,7 +11,7 @@ from tillstream.operators import csv_files
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import parse_csv, stamp_processing_time
 from tillstream.schemas import INVOICE_LINES, NINE_FIELDS, NUMBERED_LINES, TEN_FIELDS, CsvLayout
-from tillstream.sources.files import csv_stream, located_line_stream, parquet_stream
+from tillstream.sources.files import csv_stream, located_line_stream, numbered_line_stream
 from tillstream.streaming.sinks import persisted
 from tillstream.streaming.tables import AppendTable, BatchLog, PartitionedTable, Table, no_rows
 
@@ -51,7 +51,7 @@ class LoadInvoiceTable(ToAppendTable):
 
     def _feed(self, feed: str, path: str, layout: CsvLayout) -> DataFrame:
         if self.numbered:
-            lines = parquet_stream(self.spark, path, NUMBERED_LINES, max_files=self.max_files)
+            lines = numbered_line_stream(self.spark, path, max_files=self.max_files)
             records = parse_csv(lines.where(csv_files.is_record()), F.col("raw_line"), layout)
         else:
             records = csv_stream(self.spark, path, layout, max_files=self.max_files, header=True)

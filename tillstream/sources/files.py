@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
 from tillstream.functions.csv_fields import CSV_DIALECT, text_schema, typed_fields
-from tillstream.schemas import CsvLayout
+from tillstream.schemas import NUMBERED_LINES, CsvLayout
 from tillstream.storage import Location
 
 ARRIVAL_FOLDER = "arrived_micros"
@@ -73,15 +73,28 @@ def located_line_stream(spark: SparkSession, path: str, *, max_files: int | None
     )
 
 
+def _as_pattern(spark: SparkSession, path: str) -> str:
+    """A stream needs a folder or a pattern, so name a single file by a pattern that only it matches."""
+    if not Location(spark, path).is_file():
+        return path
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
+def numbered_line_stream(spark: SparkSession, path: str, *, max_files: int | None = None) -> DataFrame:
+    """The rows of an archive of numbered lines, however its Parquet files are arranged in subfolders."""
+    reader = file_reader(spark, max_files).schema(NUMBERED_LINES)
+    return reader.parquet(_as_pattern(spark, path), recursiveFileLookup=True)
+
+
 def parquet_stream(
     spark: SparkSession, path: str, schema: str | StructType, *, max_files: int | None = None
 ) -> DataFrame:
-    """The rows of a folder of Parquet files, or of a single one."""
-    if Location(spark, path).is_file():
-        # A stream needs a folder or a pattern, so name the file by a pattern that only it matches.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return file_reader(spark, max_files).schema(schema).parquet(path)
+    """The rows of a folder of Parquet files, which may be partitioned by invoice date, or of a single file."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Spark moves a partition column to the end, and fails if that first happens while a query runs.
+    stored = StructType(sorted(declared, key=lambda field: field.name == "invoice_date"))
+    return file_reader(spark, max_files).schema(stored).parquet(_as_pattern(spark, path)).select(declared.names)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

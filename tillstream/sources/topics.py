@@ -5,7 +5,9 @@ other by a change of address. Kafka needs Spark's ``spark-sql-kafka-0-10`` packa
 """
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +70,14 @@ class FolderBroker:
 
 
 class KafkaBroker:
-    """A Kafka cluster, named by its bootstrap servers."""
+    """A Kafka cluster. ``options`` go to Spark's connector as they are, and override those made here."""
 
-    def __init__(self, spark: SparkSession, servers: str):
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self.servers = servers
+        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         options = {
-            "kafka.bootstrap.servers": self.servers,
             "subscribe": subscription.topic,
             "startingOffsets": self._starting_offsets(subscription),
             "failOnDataLoss": str(subscription.fail_on_data_loss).lower(),
@@ -85,18 +86,18 @@ class KafkaBroker:
         }
         if subscription.max_records:
             options["maxOffsetsPerTrigger"] = str(subscription.max_records)
-        return options
+        return options | self.options
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(subscription))
         return from_kafka_layout(reader.load())
 
     def outbox(self, schema: StructType, mode: str = "append") -> Table:
-        return KafkaOutbox(self.servers, mode)
+        return KafkaOutbox(self.options, mode)
 
     @staticmethod
     def _starting_offsets(subscription: Subscription) -> str:
-        """The connector wants every partition named, so list those without a position as null."""
+        """One number per partition. The connector wants all named, so list the last even if its offset is null."""
         positions = subscription.starting_offsets
         rows = [] if positions is None else positions.select("partition_no", "next_offset").collect()
         if not rows:
@@ -109,13 +110,12 @@ class KafkaBroker:
 class KafkaOutbox(Table):
     """Publishes each row to the topic that it names. Kafka delivers at least once."""
 
-    def __init__(self, servers: str, mode: str):
-        self.servers = servers
+    def __init__(self, options: Mapping[str, str], mode: str):
+        self.options = options
         self.mode = mode
 
     def writer(self, rows: DataFrame, preview_rows: int = 0) -> DataStreamWriter:
-        writer = to_kafka_layout(rows).writeStream.format("kafka").outputMode(self.mode)
-        return writer.option("kafka.bootstrap.servers", self.servers)
+        return to_kafka_layout(rows).writeStream.format("kafka").outputMode(self.mode).options(**self.options)
 
     def read(self) -> DataFrame:
         raise ValueError("records published to Kafka are read by subscribing to their topic")
@@ -139,7 +139,8 @@ def to_kafka_layout(records: DataFrame) -> DataFrame:
 
 
 def open_broker(spark: SparkSession, address: str) -> FolderBroker | KafkaBroker:
-    """``kafka://host:port[,host:port]`` names a Kafka cluster, and any other address a folder."""
+    """``kafka://host:port[,host:port][?option=value&...]`` names a Kafka cluster, any other address a folder."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME))
+        servers, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+        return KafkaBroker(spark, servers, dict(parse_qsl(options)))
     return FolderBroker(spark, address)

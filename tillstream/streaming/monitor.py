@@ -57,10 +57,12 @@ class Monitor(StreamingQueryListener):
                 log.error("query %s failed: %s", event.id, event.exception)
             else:
                 log.info("query %s terminated", event.id)
-            self._record("terminated", event.id, event.runId, json.dumps({"exception": event.exception}))
-            with self._changed:
-                self._open_runs.remove(str(event.runId))
-                self._changed.notify_all()
+            try:
+                self._record("terminated", event.id, event.runId, json.dumps({"exception": event.exception}))
+            finally:
+                with self._changed:
+                    self._open_runs.remove(str(event.runId))
+                    self._changed.notify_all()
 
     def flush(self, timeout: float = 60.0) -> None:
         """Wait until every stopped query has reported its end. Spark delivers events asynchronously."""

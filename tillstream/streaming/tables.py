@@ -9,7 +9,8 @@ Table              Output mode  Use
 ``KeyedTable``     update       a running result of any size; only changed rows are written
 =================  ===========  ==============================================================
 
-A table's ``schema`` may be left out by readers once something has been written.
+``PartitionedTable`` is for output that other tools must read as plain Parquet. Readers may leave out
+the ``schema`` of the other tables once something has been written.
 """
 
 import re
