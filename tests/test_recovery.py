@@ -84,6 +84,12 @@ def test_the_seed_counts_once_and_history_in_the_live_folder_not_at_all(spark, o
     assert_matches_sql(job.result(), odd_archive, handover_sql.PRODUCT_TOTALS_BACKFILL_THEN_STREAM_SQL)
 
 
+def test_a_store_writer_appends_each_value_once(spark, odd_archive):
+    replay = Replay(spark, odd_archive, "invoice_lines")
+    job = run_with_crashes(replay, replay.inbox(halves()), serving.AppendToKeyedStore, key="country", value="id")
+    assert_rows(job.result(), replay.rows.selectExpr("country", "delivery_no", "string(id)").collect())
+
+
 def test_concurrent_queries_recover_each_from_its_own_checkpoint(spark, odd_archive):
     replay = Replay(spark, odd_archive, "invoice_csv")
     job = run_with_crashes(replay, replay.text_inbox(halves()), csv_feeds.ConcurrentRetailAggregates)

@@ -1,6 +1,7 @@
 """Reading real files and topics."""
 
 import json
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -62,6 +63,19 @@ def test_arrival_windows_follow_modification_times_and_free_their_state(spark, f
     assert read_state(spark, job.checkpoint).count() == 1
 
 
+def test_a_live_wall_clock_job_closes_the_window_that_its_last_run_left_open(spark, folders):
+    land_lines(folders["source"], LINE)
+    job = csv_feeds.WallClockWindowPrices(spark, **folders, window="1 second", trigger="200 milliseconds")
+    assert job.run_until_idle().result().isEmpty()
+
+    deadline = time.monotonic() + 120
+    with job.start():
+        while job.result().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    assert_rows(job.result().select("invoice_date", "avg_unit_price"), [(date(2025, 3, 9), 2.5)])
+
+
 def test_both_csv_folders_are_loaded_into_date_partitions(spark, folders, tmp_path):
     (tmp_path / "short").mkdir()
     land_lines(folders["source"], HEADER, LINE)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
@@ -88,13 +89,17 @@ def test_revenue_restates_only_the_dates_that_got_lines(spark, folders):
     assert untouched and data_files(f"{job.target}/invoice_date=2025-03-01") == untouched
 
 
-def test_a_lookup_opens_only_the_files_of_its_keys(spark, folders):
+def test_a_lookup_is_pushed_down_to_files_sorted_by_key(spark, folders, capsys):
     land_rows(folders["source"], INVOICE_LINES, [{"country": "Spain", "id": 1}, {"country": "France", "id": 2}])
     job = serving.AppendToKeyedStore(spark, **folders, key="country", value="id * 10").drain()
-    (french_file,) = job.result().where("store_key = 'France'").selectExpr("input_file_name()").first()
-    Path(french_file.removeprefix("file://")).write_text("made unreadable for the test")
 
-    assert_rows(serving.keyed_values(spark, job.target, ["Spain", "Nowhere"]), [("Spain", "10")])
+    found = serving.keyed_values(spark, job.target, ["Spain", "Nowhere"])
+
+    assert_rows(found, [("Spain", "10")])
+    found.explain("formatted")
+    assert "PushedFilters: [In(store_key" in capsys.readouterr().out
+    (file,) = Path(job.target).rglob("*.parquet")
+    assert pq.read_table(file)["store_key"].to_pylist() == ["France", "Spain"]
 
 
 def test_a_backlog_meets_the_same_watermarks_as_a_live_run(spark, folders, tmp_path):

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,3 +184,7 @@ class WallClockWindowPrices(FromCsv, ToAppendTable):
         return processing_time_agg(
             self.read_source(), self.window, ["invoice_date"], avg_unit_price=F.avg("unit_price")
         )
+
+    def run_until_idle(self) -> Self:
+        """Heartbeats never run out, so this is a drain. The next run writes the windows left open."""
+        return self.drain()

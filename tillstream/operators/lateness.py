@@ -38,6 +38,7 @@ def delay_tradeoff(lines: DataFrame, delay_hours: Sequence[int] = CANDIDATE_DELA
             line_count=F.count("*"),
         )
     )
+    # These windows have no partitions, but see just one row per delivery.
     in_order = Window.orderBy("delivery_no")
     deliveries = aggregate(hours, ["delivery_no"], newest=F.max("hour_no")).select(
         "delivery_no",

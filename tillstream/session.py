@@ -13,6 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # With a class loader of its own, every streaming query would compile its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,56 +8,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from tillstream.storage import Location
-from tillstream.streaming.tables import AppendTable, no_rows
+from tillstream.streaming.tables import BatchLog, Table, no_rows
 
-ENTRY_COLUMNS = ["store_key", "delivery_no", "stored_value"]
-
-# Part of the layout on disk: a store must be read with the number it was written with.
-_BUCKETS = 32
-
-_STORED = (
-    StructType()
-    .add("store_key", StringType())
-    .add("delivery_no", IntegerType())
-    .add("stored_value", StringType())
-    .add("bucket", IntegerType())
-)
-
-
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.hash(key), F.lit(_BUCKETS))
+ENTRY = StructType().add("store_key", StringType()).add("delivery_no", IntegerType()).add("stored_value", StringType())
 
 
 def to_entries(rows: DataFrame, key: Column, value: Column, order: str = "delivery_no") -> DataFrame:
     """Render each row as ``value`` under ``key``. The column ``order`` places it in the key's list."""
-    entries = rows.select(key.cast("string"), F.col(order).cast("int"), value.cast("string")).toDF(*ENTRY_COLUMNS)
-    return entries.withColumn("bucket", _bucket(F.col("store_key")))
+    return rows.select(key.cast("string"), F.col(order).cast("int"), value.cast("string")).toDF(*ENTRY.names)
+
+
+class _Section(BatchLog):
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        super().write(rows.sortWithinPartitions("store_key"), batch_no)
 
 
 class KeyedStore:
     """Each writer appends to a section of its own, so none can overwrite another's values.
 
-    Values are stored one per row, partitioned by a hash of the key. A lookup opens only its keys'
-    partitions, and a hot key's values are spread over as many files as they need.
+    Values are stored one per row and never shuffled, so a hot key costs nothing extra. Each file is
+    sorted by key, which lets Parquet's statistics skip the pages that a lookup does not need.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def section(self, writer_name: str) -> AppendTable:
+    def section(self, writer_name: str) -> Table:
         """The sink for one writer's :func:`to_entries`."""
-        return AppendTable(self.spark, f"{self.path}/{writer_name}", _STORED, partition_by="bucket")
+        return _Section(self.spark, f"{self.path}/{writer_name}", ENTRY)
 
     def entries(self) -> DataFrame:
         """Every committed value of every writer."""
-        return self._stored().select(ENTRY_COLUMNS)
+        folders = Location(self.spark, f"{self.path}/*").matches()
+        sections = [self.section(folder.rpartition("/")[2]).read() for folder in folders]
+        return reduce(DataFrame.unionByName, sections) if sections else no_rows(self.spark, ENTRY)
 
     def lookup(self, keys: Sequence[str]) -> DataFrame:
         """One row per value of the given keys. An unknown key has none."""
-        in_buckets = F.col("bucket").isin([_bucket(F.lit(key)) for key in keys])
-        found = self._stored().where(in_buckets & F.col("store_key").isin(list(keys)))
-        return found.select("store_key", "stored_value")
+        return self.entries().where(F.col("store_key").isin(list(keys))).select("store_key", "stored_value")
 
     def all_values(self) -> DataFrame:
         """Each key with the list of its values, ordered by delivery and then by value.
@@ -65,15 +54,10 @@ class KeyedStore:
         Equal values cross the shuffle once, with a count. A list must still fit into one row; read
         keys that are too large for that with :meth:`lookup` or :meth:`entries`.
         """
-        runs = self.entries().groupBy(ENTRY_COLUMNS).agg(F.count("*").alias("copies"))
+        runs = self.entries().groupBy(ENTRY.names).agg(F.count("*").alias("copies"))
         per_key = runs.groupBy("store_key").agg(
             F.sum("copies").alias("value_count"),
             F.sort_array(F.collect_list(F.struct("delivery_no", "stored_value", "copies"))).alias("runs"),
         )
         repeated = F.transform("runs", lambda run: F.array_repeat(run.stored_value, run.copies.cast("int")))
         return per_key.select("store_key", "value_count", F.flatten(repeated).alias("stored_values"))
-
-    def _stored(self) -> DataFrame:
-        logs = Location(self.spark, f"{self.path}/*/_spark_metadata").matches()
-        sections = [self.section(log.split("/")[-2]).read() for log in logs]
-        return reduce(DataFrame.unionByName, sections) if sections else no_rows(self.spark, _STORED)
