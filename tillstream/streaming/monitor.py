@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 class Monitor(StreamingQueryListener):
-    """Logs the events of the named queries and, given a folder, keeps each as a JSON file.
+    """Logs the events of the named queries at level INFO and, given a folder, keeps each as a JSON file.
 
     The folder outlives the process. :func:`read_event_log` turns it into the table that
     :mod:`tillstream.operators.progress` analyses.
@@ -30,6 +30,23 @@ class Monitor(StreamingQueryListener):
         self._event_log = event_log
         self._open_runs: set[str] = set()
         self._changed = threading.Condition()
+        self._attached = False
+
+    def attach(self) -> None:
+        """Begin to listen, unless the reports would go nowhere: each costs hundreds of calls into the JVM."""
+        self._attached = self._event_log is not None or log.isEnabledFor(logging.INFO)
+        if self._attached:
+            self._spark.streams.addListener(self)
+
+    def detach(self, timeout: float = 60.0) -> None:
+        """Stop listening once the stopped queries have reported their end, which they do asynchronously."""
+        if not self._attached:
+            return
+        with self._changed:
+            if not self._changed.wait_for(lambda: not self._open_runs, timeout):
+                log.warning("no termination report for the runs %s", sorted(self._open_runs))
+        self._spark.streams.removeListener(self)
+        self._attached = False
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         if event.name in self._names:
@@ -64,12 +81,6 @@ class Monitor(StreamingQueryListener):
                     self._open_runs.remove(str(event.runId))
                     self._changed.notify_all()
 
-    def flush(self, timeout: float = 60.0) -> None:
-        """Wait until every stopped query has reported its end. Spark delivers events asynchronously."""
-        with self._changed:
-            if not self._changed.wait_for(lambda: not self._open_runs, timeout):
-                log.warning("no termination report for the runs %s", sorted(self._open_runs))
-
     def _record(self, kind: str, query_id: object, run_id: object, payload: str) -> None:
         if self._event_log is None:
             return

@@ -62,11 +62,10 @@ def is_new(spark: SparkSession, checkpoint: str) -> bool:
 class RunningQueries:
     """Queries that were started together. Leaving a ``with`` block stops them."""
 
-    def __init__(self, spark: SparkSession, monitor: Monitor):
+    def __init__(self, monitor: Monitor):
         self.queries: list[StreamingQuery] = []
-        self._spark = spark
         self._monitor = monitor
-        spark.streams.addListener(monitor)
+        monitor.attach()
 
     def __enter__(self) -> Self:
         return self
@@ -90,9 +89,8 @@ class RunningQueries:
         try:
             for query in self.queries:
                 query.stop()
-            self._monitor.flush()
         finally:
-            self._spark.streams.removeListener(self._monitor)
+            self._monitor.detach()
 
 
 def start(
@@ -121,7 +119,7 @@ def start(
     if state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
 
-    running = RunningQueries(spark, Monitor(spark, [query.name for query in queries], event_log))
+    running = RunningQueries(Monitor(spark, [query.name for query in queries], event_log))
     try:
         for query, checkpoint in zip(queries, checkpoints):
             running.queries.append(_start_one(query, checkpoint, trigger, preview_rows, overrides))
