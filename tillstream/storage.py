@@ -39,13 +39,16 @@ class Location:
         if not self._fs.rename(self._path, Location(self._spark, path)._path):
             raise OSError(f"cannot move {self._path} to {path}")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
