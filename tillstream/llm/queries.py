@@ -1,13 +1,19 @@
 """Each operator applied to a whole table in a folder, with production settings, as ``(spark, folder)`` functions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.line_chunks import remove_repeated_chunks
 from tillstream.llm.minhash import MinHash
 from tillstream.llm.near_duplicates import near_duplicate_groups
+from tillstream.llm.neighbours import VectorIndex
 from tillstream.llm.packing import cut_pieces, pack
+from tillstream.llm.pii.detector import Detector
+from tillstream.llm.pii.examples import invented_examples
 from tillstream.llm.repeats import remove_repeats
+from tillstream.llm.sentence_pieces import PieceCodec
+from tillstream.llm.site_templates import extract_articles
+from tillstream.llm.toxicity import ToxicityModel, ToxicityTrainer
 from tillstream.sources.archive import table_path
 
 
@@ -20,6 +26,53 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, sf_dir), MinHash(percent=85))
 
 
+def fit_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    return ToxicityTrainer().fit(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels"))
+
+
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The expected severity of every document, by a model fitted on the labelled ones."""
+    assessment = fit_toxicity(spark, sf_dir).assess(F.col("text")).alias("assessment")
+    return read_corpus_table(spark, sf_dir).select("doc_id", assessment).select("doc_id", "assessment.*")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return VectorIndex(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that are certain by their form."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("found", lambda span: span.certain)
+    found = Detector.fit(invented_examples(spark)).spans(F.col("text")).alias("found")
+    counts = map(count, ("email", "ip", "card", "phone"))
+    digests = F.sha2(listed(certain), 256).alias("base_sha256"), listed("found").alias("spans")
+    return read_corpus_table(spark, sf_dir).select("doc_id", found).select("doc_id", *counts, *digests)
+
+
+def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives back its text."""
+    codec = PieceCodec()
+    encoded = read_corpus_table(spark, sf_dir).select("doc_id", "text", codec.encode(F.col("text")).alias("ids"))
+    restored = codec.decode(encoded.ids) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), restored.alias("restored"))
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    articles = extract_articles(read_corpus_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_template_subtrees")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the chunks of lines that came earlier in the corpus, and how much went."""
     docs = read_corpus_table(spark, sf_dir).select("doc_id", "text", F.octet_length("text").alias("n_bytes"))

@@ -11,6 +11,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """Each of an array's integers combined with all before it, by an associative function for which 0 is neutral.
+
+    Appending to an array copies it, so blocks are scanned on their own and then joined by their totals.
+    """
+
+    def scan(items: Column) -> Column:
+        """0, and then the result after each item."""
+        zero = F.array(F.lit(0))
+        return F.aggregate(items, zero, lambda done, item: F.array_append(done, combine(F.element_at(done, -1), item)))
+
+    def scanned_blocks(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(block))
+        return F.transform(firsts, lambda first: scan(F.slice(items, first, block)))
+
+    def joined(blocks: Column, carried: Column) -> Column:
+        def raised(own: Column, place: Column) -> Column:
+            return F.transform(F.slice(own, 2, block), lambda result: combine(carried[place], result))
+
+        return F.flatten(F.transform(blocks, raised))
+
+    def with_totals(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda own: F.element_at(own, -1))
+        return let(scan(totals), lambda carried: joined(blocks, carried))
+
+    return let(let(values, scanned_blocks), with_totals)
+
+
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,15 +67,33 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str, max_bytes
     return _map(rows, cut, function, schema)
 
 
+def map_column(
+    column: Column, function: Callable[[pa.Array], pa.Array], kind: str, max_bytes: int = BATCH_BYTES
+) -> Column:
+    """Like :func:`map_batches`, as an expression: the function returns one value of type ``kind`` per value."""
+    ship_package(SparkSession.active())
+
+    def run(values: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch([values], ["value"]), np.arange(len(values)), max_bytes)
+        return pa.concat_arrays([function(part["value"]) for part in parts])
+
+    return F.arrow_udf(run, kind)(column)
+
+
 def map_groups(
-    rows: DataFrame, key: str, function: BatchFunction, schema: str, max_bytes: int = BATCH_BYTES
+    rows: DataFrame,
+    key: str,
+    function: BatchFunction,
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`map_batches`, with each batch made of whole groups, one after the other.
+    """Like :func:`map_batches`, with each batch made of whole groups, one after the other and each in ``order``.
 
     ``key`` is a column of non-null integers, and the caller must bound the size of a group. Small
     groups share a call, which makes them far cheaper than with ``applyInArrow``.
     """
-    together = rows.repartition(key).sortWithinPartitions(key)
+    together = rows.repartition(key).sortWithinPartitions(key, *order)
     return _map(together, lambda batches: _whole_groups(batches, key, max_bytes), function, schema)
 
 
