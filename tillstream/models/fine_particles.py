@@ -1,5 +1,6 @@
 """Estimating the fine-particle level (PM2.5) of a station report from its other pollutants."""
 
+import sys
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,57 +15,67 @@ from tillstream.operators.air_readings import MICROGRAMS
 from tillstream.storage import cut_lineage
 
 GASES = ("no2", "so2", "o3", "co")
+POLLUTANTS = ("pm10", "pm25", *GASES)
 
-# Levels are capped here, far above any real air, so that a faulty sensor cannot overflow the model.
-MAX_LEVEL = 100_000.0
+# The ridge penalty, for features and a label that vary by one.
+_PENALTY = 0.0025
 
 
 def _level(pollutant: str) -> Column:
     usable = F.filter(
         "measurements", lambda m: (m.pollutant == pollutant) & (m.unit == MICROGRAMS) & is_non_negative(m.reading)
     )
-    return F.try_divide(F.aggregate(usable, F.lit(0.0), lambda total, m: total + m.reading), F.array_size(usable))
+    count = F.array_size(usable)
+    return F.when(count > 0, F.aggregate(usable, F.lit(0.0), lambda mean, m: mean + m.reading / count))
 
 
 def report_levels(reports: DataFrame) -> DataFrame:
     """The mean usable reading of each pollutant, as ``<pollutant>_level``, for the reports that have PM10."""
-    levels = [_level(pollutant).alias(f"{pollutant}_level") for pollutant in ("pm10", "pm25", *GASES)]
+    levels = [_level(pollutant).alias(f"{pollutant}_level") for pollutant in POLLUTANTS]
     return reports.select("report_id", *levels).where("pm10_level IS NOT NULL")
 
 
-def _capped(level: Column) -> Column:
-    return F.least(F.greatest(level, F.lit(0.0)), F.lit(MAX_LEVEL))
+def _scaled(pollutant: str, scales: dict[str, float]) -> Column:
+    return F.zeroifnull(F.col(f"{pollutant}_level")) / scales[pollutant]
 
 
-def _features() -> dict[str, Column]:
+def _features(scales: dict[str, float]) -> dict[str, Column]:
     """Few stations measure every gas. A missing one counts as 0 and has a weight of its own."""
-    levels = {pollutant: _capped(F.col(f"{pollutant}_level")) for pollutant in ("pm10", *GASES)}
+    levels = {pollutant: _scaled(pollutant, scales) for pollutant in ("pm10", *GASES)}
     return levels | {f"no_{gas}": F.col(f"{gas}_level").isNull().cast("double") for gas in GASES}
 
 
 @dataclass(frozen=True)
 class FineParticleModel(SavedModel):
-    """A ridge regression on :func:`report_levels`."""
+    """A ridge regression on :func:`report_levels`.
+
+    Levels enter as shares of ``scales``, the greatest ones seen in training. So the fit cannot overflow,
+    and is the same in any unit.
+    """
 
     intercept: float
     weights: dict[str, float]
+    scales: dict[str, float]
 
     @classmethod
     def fit(cls, levels: DataFrame) -> Self:
         """Learn from the reports that have a PM2.5 level. Without any, the estimate is 0."""
-        features = _features()
-        examples = cut_lineage(
-            levels.where("pm25_level IS NOT NULL").select(
-                array_to_vector(F.array(*features.values())).alias("features"),
-                _capped(F.col("pm25_level")).alias("label"),
-            )
+        measured = cut_lineage(levels.where("pm25_level IS NOT NULL"))
+        greatest = measured.select([F.max(f"{pollutant}_level") for pollutant in POLLUTANTS]).first()
+        scales = {pollutant: level or 1.0 for pollutant, level in zip(POLLUTANTS, greatest)}
+        features = _features(scales)
+        examples = measured.select(
+            array_to_vector(F.array(*features.values())).alias("features"), _scaled("pm25", scales).alias("label")
         )
-        if examples.isEmpty():
-            return cls(0.0, dict.fromkeys(features, 0.0))
-        fitted = LinearRegression(solver="normal", regParam=0.05).fit(examples)
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        mean, spread = examples.select(F.avg("label"), F.stddev_pop("label")).first()
+        if not spread:
+            return cls(mean or 0.0, dict.fromkeys(features, 0.0), scales)
+        fitted = LinearRegression(solver="normal", regParam=_PENALTY * spread).fit(examples)
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), scales)
 
     def score(self, levels: DataFrame) -> DataFrame:
-        """Each report's measured levels beside ``pm25_estimate``, in a table or a stream."""
-        estimate = self.intercept + sum(self.weights[name] * feature for name, feature in _features().items())
-        return levels.select("report_id", "pm10_level", "pm25_level", _capped(estimate).alias("pm25_estimate"))
+        """Each report's measured levels beside ``pm25_estimate``, which is finite and at least 0."""
+        terms = (self.weights[name] * feature for name, feature in _features(self.scales).items())
+        estimate = F.nanvl((self.intercept + sum(terms)) * self.scales["pm25"], F.lit(0.0))
+        finite = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(sys.float_info.max))
+        return levels.select("report_id", "pm10_level", "pm25_level", finite.alias("pm25_estimate"))

@@ -31,11 +31,11 @@ def hourly_volumes(lines: DataFrame) -> DataFrame:
     )
 
 
-def forecast_week(lines: DataFrame, start: datetime, weeks: int = 7) -> DataFrame:
-    """Forecast the 168 hours from the whole hour ``start``, using only the ``weeks`` weeks before it.
+def forecast_week(lines: DataFrame, start: datetime, baseline_weeks: int = 7) -> DataFrame:
+    """Forecast the 168 hours from the whole hour ``start``, from all the weeks before it that saw any trade.
 
     For scoring the forecast, each row also has the volume that really came, and the country's flat
-    hourly mean as a baseline.
+    hourly mean over the last ``baseline_weeks`` as a baseline.
     """
     first_hour = (start - datetime(1970, 1, 1)) // timedelta(hours=1)
     volumes = cut_lineage(hourly_volumes(lines)).select(
@@ -44,13 +44,9 @@ def forecast_week(lines: DataFrame, start: datetime, weeks: int = 7) -> DataFram
         F.pmod(F.col("hour_no") - first_hour, F.lit(WEEK_HOURS)).alias("slot"),
         "invoices",
     )
-    recent = F.when(F.col("week") >= -weeks, F.col("invoices")).otherwise(0)
-    history = aggregate(
-        volumes.where("week < 0"),
-        ["country", "slot"],
-        plain=F.sum(recent),
-        weighted=F.sum(recent * F.pow(_DECAY, -1 - F.col("week"))),
-    )
+    recent = F.when(F.col("week") >= -baseline_weeks, F.col("invoices")).otherwise(0)
+    past, weight = volumes.where("week < 0"), F.pow(_DECAY, -1 - F.col("week"))
+    history = aggregate(past, ["country", "slot"], plain=F.sum(recent), weighted=F.sum(F.col("invoices") * weight))
     countries = aggregate(history, ["country"], plain_total=F.sum("plain"), weighted_total=F.sum("weighted"))
     common = sum_by(history, ["slot"], "weighted", "slot_total").select(
         "slot", F.try_divide("slot_total", history.select(F.sum("weighted")).scalar()).alias("common_share")
@@ -58,7 +54,7 @@ def forecast_week(lines: DataFrame, start: datetime, weeks: int = 7) -> DataFram
 
     total = F.col("weighted_total")
     share = (F.zeroifnull("weighted") + _BLEND_INVOICES * F.zeroifnull("common_share")) / (total + _BLEND_INVOICES)
-    weekly_volume = total / sum(_DECAY**age for age in range(weeks))
+    weekly_volume = F.zeroifnull(F.try_divide(total, past.select("week").distinct().select(F.sum(weight)).scalar()))
     return (
         countries.withColumn("slot", F.explode(F.expr(f"sequence(0L, {WEEK_HOURS - 1}L)")))
         .join(history, ["country", "slot"], "left")
@@ -68,7 +64,7 @@ def forecast_week(lines: DataFrame, start: datetime, weeks: int = 7) -> DataFram
             "country",
             clock.from_micros((F.col("slot") + first_hour) * clock.HOUR).alias("window_start"),
             F.zeroifnull("invoices").alias("actual_invoices"),
-            (F.col("plain_total") / (weeks * WEEK_HOURS)).alias("baseline_invoices"),
+            (F.col("plain_total") / (baseline_weeks * WEEK_HOURS)).alias("baseline_invoices"),
             (weekly_volume * share).alias("forecast_invoices"),
         )
     )
