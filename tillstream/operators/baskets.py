@@ -2,8 +2,8 @@
 
 The search goes size by size and counts only candidates made from the frequent sets of the size
 before (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996). Each task counts the
-candidates in its own baskets, and only those counts are shuffled. A basket is never expanded into
-its subsets, of which one invoice with a thousand products would have forty billion.
+candidates in its own baskets, and only those counts are shuffled. Pairs are counted by Spark itself. A
+basket is never expanded into larger subsets, of which one invoice with a thousand products would have forty billion.
 """
 
 import math
@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +23,13 @@ from tillstream.storage import cut_lineage, stage
 _COUNTS = "products array<bigint>, basket_count bigint"
 # The most cells, baskets times products, of the matrix that a task works on at a time.
 _MATRIX_CELLS = 32_000_000
+_SETS_AT_A_TIME = 2048
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def _candidates(frequent: DataFrame) -> DataFrame:
-    """Each frequent set as a ``stem``, with the greater products that can take the place of its last one."""
+    """Each frequent set, extended by each greater product that can take the place of its last one."""
     families = aggregate(
         frequent,
         [F.expr("slice(products, 1, size(products) - 1)").alias("shared")],
@@ -36,55 +38,58 @@ def _candidates(frequent: DataFrame) -> DataFrame:
     return (
         families.select("*", F.posexplode("members").alias("place", "member"))
         .selectExpr("array_append(shared, member) AS stem", "slice(members, place + 2, size(members)) AS endings")
-        .where("size(endings) > 0")
+        .selectExpr("stem", "explode(endings) AS ending")
+        .selectExpr("array_append(stem, ending) AS products")
     )
 
 
-def _counter(candidates: pa.Table) -> Callable[[Batches], Batches]:
-    """A task function that counts the baskets holding each stem together with each of its endings."""
-    stems = np.stack(candidates["stem"].to_numpy())
-    endings = list(candidates["endings"].to_numpy())
-    products = np.union1d(stems, np.concatenate(endings))
-    baskets_at_a_time = max(1, _MATRIX_CELLS // len(products))
+def _frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Every pair of frequent products is a candidate, so there is no list to make or to send."""
+    members = baskets.select("products", F.posexplode("products").alias("place", "one"))
+    pairs = members.selectExpr("one", "explode(slice(products, place + 2, size(products))) AS other")
+    counts = count_by(pairs, ["one", "other"], "basket_count").where(F.col("basket_count") >= min_baskets)
+    return cut_lineage(counts.select(F.array("one", "other").alias("products"), "basket_count"))
 
-    def as_matrix(baskets: pa.ListArray) -> np.ndarray:
-        bought = baskets.flatten().to_numpy()
-        buyer = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-        wanted = np.isin(bought, products)
-        matrix = np.zeros((len(baskets), len(products)), dtype=bool)
-        matrix[buyer[wanted], products.searchsorted(bought[wanted])] = True
-        return matrix
+
+def _counter(candidates: Broadcast) -> Callable[[Batches], Batches]:
+    """A task function that counts the baskets holding each set, by intersecting one bit set per product."""
 
     def count(batches: Batches) -> Batches:
-        columns = [(products.searchsorted(stem), products.searchsorted(ends)) for stem, ends in zip(stems, endings)]
-        totals = [np.zeros(len(ends), dtype=np.int64) for ends in endings]
-        for batch in batches:
-            for start in range(0, len(batch), baskets_at_a_time):
-                by_basket = as_matrix(batch["products"].slice(start, baskets_at_a_time))
-                by_product = np.ascontiguousarray(by_basket.T)
-                for (stem, ends), total in zip(columns, totals):
-                    total += by_basket[by_product[stem].all(axis=0)][:, ends].sum(axis=0)
-        counts = np.concatenate(totals)
+        products, sets = candidates.value
+        counts, step = np.zeros(len(sets), np.int64), max(1, _MATRIX_CELLS // len(products))
+        for baskets in (batch["products"].slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+            bought, buyers = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
+            wanted = np.isin(bought, products)
+            matrix = np.zeros((len(products), math.ceil(len(baskets) / 64) * 64), bool)
+            matrix[products.searchsorted(bought[wanted]), buyers[wanted]] = True
+            holders = np.packbits(matrix, axis=1).view(np.uint64)
+            for at in range(0, len(sets), _SETS_AT_A_TIME):
+                common = np.bitwise_and.reduce(holders[sets[at : at + _SETS_AT_A_TIME]], axis=1)
+                counts[at : at + _SETS_AT_A_TIME] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
         seen = np.flatnonzero(counts)
-        stem_no = np.repeat(np.arange(len(stems)), [len(ends) for ends in endings])[seen]
-        sets = np.column_stack([stems[stem_no], np.concatenate(endings)[seen]])
-        lists = pa.FixedSizeListArray.from_arrays(sets.ravel(), sets.shape[1]).cast(pa.list_(pa.int64()))
-        yield pa.record_batch({"products": lists, "basket_count": counts[seen]})
+        lists = pa.FixedSizeListArray.from_arrays(products[sets[seen]].ravel(), sets.shape[1])
+        yield pa.record_batch({"products": lists.cast(pa.list_(pa.int64())), "basket_count": counts[seen]})
 
     return count
 
 
 def _next_size(baskets: DataFrame, frequent: DataFrame, min_baskets: int, candidates_per_pass: int) -> DataFrame:
-    """The frequent sets with one product more. Candidates beyond what one pass may hold get further passes."""
+    """The frequent sets with one product more.
+
+    The candidates are counted first, and broadcast ``candidates_per_pass`` at a time, once per executor.
+    """
     candidates = cut_lineage(_candidates(frequent))
-    total = candidates.select(F.zeroifnull(F.sum(F.size("endings")))).first()[0]
-    passes = math.ceil(total / candidates_per_pass)
+    passes = math.ceil(candidates.count() / candidates_per_pass)
     found = frequent.limit(0)
     for pass_no in range(passes):
-        share = candidates.where(F.pmod(F.xxhash64("stem"), F.lit(passes)) == pass_no).toArrow()
+        share = candidates.where(F.pmod(F.xxhash64("products"), F.lit(passes)) == pass_no).toArrow()
         if len(share):
-            counts = sum_by(baskets.mapInArrow(_counter(share), _COUNTS), ["products"], "basket_count", "basket_count")
+            products, places = np.unique(share["products"].combine_chunks().flatten(), return_inverse=True)
+            sets = places.astype(np.int32).reshape(len(share), -1)
+            sent = baskets.sparkSession.sparkContext.broadcast((products, sets))
+            counts = sum_by(baskets.mapInArrow(_counter(sent), _COUNTS), ["products"], "basket_count", "basket_count")
             found = found.unionByName(cut_lineage(counts.where(F.col("basket_count") >= min_baskets)))
+            sent.unpersist()
     return found
 
 
@@ -103,15 +108,14 @@ def frequent_sets(
 
     popular = cut_lineage(count_by(contents, ["stock_code"], "basket_count").where(F.col("basket_count") >= needed))
     kept = contents.join(broadcast_if_small(popular), "stock_code", "left_semi")
-    lists = aggregate(kept, ["invoice_no"], products=F.collect_list("stock_code"))
+    lists = aggregate(kept, ["invoice_no"], products=F.sort_array(F.collect_list("stock_code")))
     baskets = stage(lists.where("size(products) > 1").select("products"))
 
-    by_size = [popular.select(F.array("stock_code").alias("products"), "basket_count")]
-    while len(by_size) < max_size:
+    by_size = [_frequent_pairs(baskets, needed)]
+    for _ in range(2, max_size):
         by_size.append(_next_size(baskets, by_size[-1], needed, candidates_per_pass))
     return (
         reduce(DataFrame.unionByName, by_size)
-        .where("size(products) > 1")
         .select(
             F.concat_ws(",", F.col("products").cast("array<string>")).alias("product_set"),
             F.size("products").alias("set_size"),

@@ -1,7 +1,10 @@
 """Summaries of fixed size for streams with too many distinct values to keep them all."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,10 +56,28 @@ class FrequentTokens:
 
     capacity: int = 2000
 
+    def _task_summaries(self, tokens: DataFrame) -> DataFrame:
+        """One summary per task, so that the shuffle does not grow with the vocabulary. Merging keeps the bound."""
+        capacity = self.capacity
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept, total = pa.schema({"token": pa.string(), "weight": pa.int64()}).empty_table(), 0
+            for batch in batches:
+                fresh = pa.table([batch["token"], np.ones(len(batch), np.int64)], schema=kept.schema)
+                by_token = pa.concat_tables([kept, fresh]).group_by("token", use_threads=False)
+                sums = by_token.aggregate([("weight", "sum")])
+                weights = sums["weight_sum"].to_numpy()
+                toll = np.sort(weights)[-capacity - 1] if len(weights) > capacity else 0
+                kept = pa.table([sums["token"], weights - toll], schema=kept.schema).filter(weights > toll)
+                total += len(batch)
+            yield from kept.to_batches()
+            yield pa.record_batch([[None], [total]], schema=kept.schema)
+
+        return tokens.select(F.make_valid_utf8("token").alias("token")).mapInArrow(summarise, self.SCHEMA)
+
     def add(self, summary: DataFrame, tokens: DataFrame) -> DataFrame:
         """The summary after one more batch of non-null tokens."""
-        occurrences = tokens.selectExpr("explode(array(token, NULL)) AS token", "1L AS weight")
-        weights = sum_by(occurrences.unionByName(summary), ["token"], "weight", "weight")
+        weights = sum_by(self._task_summaries(tokens).unionByName(summary), ["token"], "weight", "weight")
         # The total ranks first, then come the tokens to keep, and then the one whose weight all give up.
         places = self.capacity + 2
         order = [F.desc("weight"), F.asc_nulls_first("token")]
