@@ -85,7 +85,8 @@ def invoice_lines(rng: random.Random) -> list[dict]:
     for row, price in zip(rows, [math.nan, math.inf, -math.inf] * 2):
         row["unit_price"] = price
     resent = [row | {"delivery_no": 10, "arrived_at": arrivals[10]} for row in rows[:40]]
-    return rows + rows[:20] + resent
+    ancient = [row | {"invoice_timestamp": datetime(1969, 12, 31, 22, 30)} for row in rows[40:52]]
+    return rows + rows[:20] + resent + ancient
 
 
 def _csv_line(rng: random.Random, with_id: bool) -> str:
@@ -103,7 +104,8 @@ def _csv_line(rng: random.Random, with_id: bool) -> str:
         rng.choice(["", "2025-03-09 02:00:00", " 2025-03-09 02:14:59 ", "2025-03-09 02:15:00", "2025-03-09 25:00:00"]),
     ]
     shapes = [fields] * 8 + [fields[:3], [*fields, "extra"], [*fields[:3], "a", *fields[3:]], [""], ["   "], ["", ""]]
-    return ",".join(rng.choice(shapes))
+    rare = [["\t"], [*fields[:3], "bare\rreturn", *fields[4:]], fields + ["wide"] * 25_000]
+    return ",".join(rng.choice(shapes * 5 + rare))
 
 
 def numbered_lines(rng: random.Random, with_id: bool) -> list[tuple]:
@@ -149,6 +151,8 @@ def topic_messages(rng: random.Random) -> list[tuple]:
         '{"word":"tea"} and more',
         '{"word":"tea"}{"word":"tea"}',
         '{"word":"tea"},5]',
+        '{"word":"tea"},"end-of-text"] junk',
+        '{"word":"tea","value":4,"note":1,"note":{"a":1,"a":2}}',
         '[{"word":"tea"}]',
         "{'word':'tea'}",
     ]
@@ -211,7 +215,8 @@ def air_documents(rng: random.Random) -> list[tuple]:
     good = [json.dumps({"meta": {}, "results": [entry() for _ in range(n)]}, indent=2) for n in range(12)]
     bad = ["", " ", "<html>", "null", "[]", "{}", good[3][:-9], good[3] + "}", f"[{good[3]}]"]
     no_lists = ['{"results": null}', '{"results": {}}', '{"results": "[]"}', '{"Results": []}']
-    return [(document_id, SKIPPED_HOUR, body) for document_id, body in enumerate(good + bad + no_lists)]
+    repeats = [good[5].replace('"meta": {}', '"meta": {}, "meta": 1')]
+    return [(document_id, SKIPPED_HOUR, body) for document_id, body in enumerate(good + bad + no_lists + repeats)]
 
 
 def air_reports(rng: random.Random) -> list[dict]:
@@ -255,7 +260,7 @@ def listener_events(rng: random.Random) -> list[tuple]:
             "stateOperators": rng.choice([None, [], [{"numRowsTotal": 4}, {}, None, {"numRowsTotal": 5}]]),
         }
         text = json.dumps({name: value for name, value in members.items() if rng.random() < 0.9})
-        return rng.choice([None, "[]", text[:-1], *[text] * 9])
+        return rng.choice([None, "[]", text[:-1], '{"note":1,"note":2,' + text[1:], *[text] * 8])
 
     rows = [
         (
@@ -271,23 +276,55 @@ def listener_events(rng: random.Random) -> list[tuple]:
     return rows + rows[:30]
 
 
+def file_blocks(rng: random.Random) -> list[tuple]:
+    mark = "\ufeff".encode()
+    pieces = [b"a,b", b'"', b"\n", b"\n", b"\r\n", b"\r", b"\x00", b"\xff", b" ", b"\t", "é\u2028".encode(), mark]
+    files = [b"", mark, mark * 2, b"\n", b"\r", mark + b"a\r", mark + b"a\r\n", b"a\r\r\n", b"x," * 25_000]
+    files += [b"".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(30)]
+    rows = [
+        (file_id, 2 * place, SKIPPED_HOUR + rng.randrange(3) * MICROSECOND, content[start : start + size])
+        for file_id, content in enumerate(files, -2)
+        for size in [2 + len(content) // 20]
+        for place, start in enumerate(range(0, len(content) or 1, size), 1)
+    ]
+    return rng.sample(rows, len(rows))
+
+
+def order_tables(rng: random.Random) -> dict[str, list[tuple]]:
+    def some(*values: object) -> object:
+        return rng.choice([None, *values])
+
+    lines = [(some(*range(14)), some(*range(7)), some(1, 2), some(0.0, 2.5), some(SKIPPED_HOUR)) for _ in range(200)]
+    return {
+        "lineitem": lines + lines[:10],
+        "orders": [(key, some(*range(8)), some(SKIPPED_HOUR)) for key in range(12)],
+        "customer": [(key, some(*range(4))) for key in range(7)],
+        "nation": [(0, "Here"), (1, None), (2, "There")],
+        "part": [(key, some("mug", ""), some(1.5)) for key in range(5)],
+    }
+
+
 def write_archive(folder: Path, seed: int = 7) -> str:
-    """Write one made-up table for each archived feed."""
+    """Write one made-up table for each archived feed, each as a folder of three files."""
     rng = random.Random(seed)
-    words = ["a", "A", "é", "é", "\U0001f600", "～", " ", " ", " ", "\t", " ", "\r"]
+    words = ["a", "A", "é", "é", "\U0001f600", "～", " ", " ", " ", "\t", " ", "\r", "\ufeff"]
     tables = {
         "invoice_lines": invoice_lines(rng),
         "invoice_csv": numbered_lines(rng, with_id=True),
         "invoice_csv_short": numbered_lines(rng, with_id=False),
         "text_lines": text_lines(rng, words),
-        "keyed_lines": text_lines(rng, ["a", "A", "é", " ", ":"]),
+        "keyed_lines": text_lines(rng, ["a", "A", "é", " ", ":", ":", "\r", "\n", "\ufeff"]),
         "documents": list(enumerate([None, *_texts(rng, [*words, "\n", "\n"], 200)])),
         "topic_messages": topic_messages(rng),
         "offset_commits": offset_commits(rng),
         "listener_events": listener_events(rng),
         "air_documents": air_documents(rng),
         "air_reports": air_reports(rng),
+        "csv_file_blocks": file_blocks(rng),
+        **order_tables(rng),
     }
     for name, schema in ARCHIVED_TABLES.items():
-        pq.write_table(arrow_table(schema, tables[name]), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            land_rows(str(folder / f"{name}.parquet"), schema, tables[name][part::3])
     return str(folder)

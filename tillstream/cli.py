@@ -13,17 +13,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import air, csv_feeds, customers, event_time, handover, ingest, serving, topics, words
+from tillstream.jobs import air, catalogue, csv_feeds, customers, event_time, handover, ingest, serving, topics, words
 from tillstream.jobs.base import StreamingJob
 from tillstream.models import forecast
 from tillstream.operators import air_readings, baskets, csv_files, lateness, offsets, outliers, progress, rows
 from tillstream.operators.words import tokenize
 from tillstream.session import build_session
+from tillstream.sources.blocks import restore_files
 from tillstream.sources.files import read_documents
 from tillstream.streaming import state
 from tillstream.streaming.monitor import read_event_log
 
-_JOB_MODULES = (csv_feeds, ingest, words, topics, event_time, customers, serving, handover, air)
+_JOB_MODULES = (csv_feeds, ingest, words, topics, event_time, customers, serving, catalogue, handover, air)
 
 STREAMING_JOBS: dict[str, type[StreamingJob]] = {
     job.default_name().replace("_", "-"): job
@@ -50,6 +51,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "state-changes": state.state_changes,
     "save-history-totals": handover.save_history_totals,
     "save-invoice-state": handover.save_invoice_state,
+    "save-state-before": handover.save_state_before,
+    "restore-files": restore_files,
     "read-event-log": read_event_log,
     "batch-progress": progress.batch_progress,
     "progress-reports": progress.progress_reports,
@@ -105,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         if name in STREAMING_JOBS:
             command.add_argument("--until-idle", action="store_true", help="stop once the input is used up")
             command.add_argument("--result", action="store_true", help="read the result so far; do not run")
+            command.add_argument("--superseded", action="store_true", help="list folders that may go; do not run")
         command.add_argument("--save-to", metavar="PATH", help="write the result to a new Parquet table")
     return parser
 
@@ -126,7 +130,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     outcome = job(**{name: _argument(spark, parameter, options) for name, parameter in parameters.items()})
     if isinstance(outcome, StreamingJob):
-        if options.until_idle:
+        if options.superseded:
+            print(*outcome.superseded(), sep="\n")
+        elif options.until_idle:
             outcome.run_until_idle()
         elif not options.result:
             outcome.start().wait()

@@ -13,6 +13,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The start of the year 1, in microseconds since the epoch.
+EARLIEST = -719_162 * DAY
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -26,9 +29,9 @@ def from_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
-def to_instant(time: Column) -> Column:
-    """A zoneless timestamp as the ``timestamp`` type that watermarks require."""
-    return F.timestamp_micros(to_micros(time))
+def to_instant(time: Column, shift: Column | int = 0) -> Column:
+    """A zoneless timestamp, ``shift`` microseconds later, as the ``timestamp`` type that watermarks require."""
+    return F.timestamp_micros(to_micros(time) + shift)
 
 
 def from_instant(instant: Column) -> Column:

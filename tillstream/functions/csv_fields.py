@@ -2,6 +2,7 @@
 
 Fields are read as text first and typed afterwards. Spark's own conversions are too forgiving for
 lines whose fields have shifted: they would take the quantity ``1200`` for a date in the year 1200.
+Spark's CSV parser is not used at all, since it fails on a line with very many fields.
 """
 
 from pyspark.sql import Column
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstream.schemas import CsvLayout
 
-CSV_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma and the field after it. A quote that does not enclose a whole field is an ordinary character.
+_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 
 # How a value of each type must be spelt. A timestamp without a time of day means midnight.
 _SPELLINGS = {
@@ -21,14 +23,18 @@ _SPELLINGS = {
 }
 
 
-def text_schema(layout: CsvLayout) -> str:
-    """The layout's fields, all declared as strings."""
-    return ", ".join(f"`{name}` string" for name in layout)
+def split_line(line: Column) -> Column:
+    """All fields of a line, however many, still in their quotes. Commas inside quotes do not separate."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def split_fields(line: Column, layout: CsvLayout) -> Column:
-    """A struct of the line's unquoted fields. Empty and missing fields are null; extra ones are ignored."""
-    return F.from_csv(line, text_schema(layout), CSV_DIALECT)
+def field_at(fields: Column, place: int) -> Column:
+    """The text of one field of :func:`split_line`, counted from 0. An empty or missing field is null."""
+    field = F.get(fields, place)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
 def typed(field: Column, kind: str) -> Column:
@@ -43,12 +49,6 @@ def typed_fields(layout: CsvLayout) -> list[Column]:
     return [typed(F.col(name), kind).alias(name) for name, kind in layout.items()]
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields in a line. Commas inside quotes do not separate."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-
-
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or all spaces, and hence no record."""
     return F.trim(line) == ""

@@ -29,6 +29,12 @@ def after_first(text: Column, separator: str) -> Column:
     return F.when(text.contains(separator), F.substr(text, F.instr(text, separator) + len(separator)))
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at its line feed, without the carriage return before it. No other byte changes."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
 def joined(*columns: str, separator: str = "|") -> Column:
     """The columns as one string. A null is written as nothing but keeps its place, as in ``17||-2``."""
     return F.concat_ws(separator, *[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns])

@@ -45,6 +45,7 @@ class StreamingJob(ABC):
     def __post_init__(self) -> None:
         self.name = self.name or self.default_name()
         self.checkpoint = runner.checkpoint_folder(self.spark, self.name, self.checkpoint)
+        self.event_log = self.event_log or f"{self.checkpoint}/{runner.EVENTS_FOLDER}"
 
     @classmethod
     def default_name(cls) -> str:
@@ -58,6 +59,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far, read back from storage."""
 
+    def superseded(self) -> list[str]:
+        """The folders of old versions that earlier runs left. A job never removes them; their owner safely may."""
+        return [folder for query in self.queries() for folder in query.sink.superseded()]
+
     def start(self, trigger: str | None = None) -> RunningQueries:
         return runner.start(
             self.queries(),
@@ -134,10 +139,11 @@ class FromTopic(StreamingJob):
     starting_offsets: DataFrame | None = None
     max_records: int | None = None
     fail_on_data_loss: bool = True
+    partitions: int | None = None
 
     def read_source(self) -> DataFrame:
         subscription = Subscription(
-            self.topic, self._first_offsets(), self.max_files, self.max_records, self.fail_on_data_loss
+            self.topic, self._first_offsets(), self.max_files, self.max_records, self.fail_on_data_loss, self.partitions
         )
         return open_broker(self.spark, self.source).subscribe(subscription)
 

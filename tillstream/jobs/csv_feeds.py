@@ -1,24 +1,25 @@
 """Filters, running aggregates and time windows over folders of arriving invoice CSV files."""
 
-import logging
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.jobs.base import BranchedJob, FromCsv, ToAppendTable, ToKeyedTable, ToSnapshotTable
+from tillstream.functions import clock
+from tillstream.jobs.base import BranchedJob, FromCsv, TableJob, ToAppendTable, ToKeyedTable, ToSnapshotTable
 from tillstream.operators import retail
+from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import filter_rows, project
 from tillstream.operators.windows import processing_time_agg, window_agg
 from tillstream.schemas import NINE_FIELDS, TEN_FIELDS_TIMED
+from tillstream.sources.files import waiting_files
 from tillstream.streaming import state
 from tillstream.streaming.runner import DRAIN, RunningQueries
 from tillstream.streaming.sinks import Sink
-from tillstream.streaming.tables import KeyedTable, SnapshotTable
-
-log = logging.getLogger(__name__)
+from tillstream.streaming.tables import BatchLog, KeyedTable, SnapshotTable, Table
 
 
 @dataclass(kw_only=True)
@@ -54,16 +55,23 @@ class CountryLineCounts(FromCsv, ToSnapshotTable):
 
 
 class ResumeCountryLineCounts(CountryLineCounts):
-    """Restart a stopped country count, after logging its stateful operators and noting the counts it saved."""
+    """Restart a stopped country count, after noting its stateful operators and the counts it saved."""
 
     @cached_property
     def _counts_at_stop(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.checkpoint}/counts_at_stop")
 
+    @cached_property
+    def operators_at_stop(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.checkpoint}/operators_at_stop")
+
     def start(self, trigger: str | None = None) -> RunningQueries:
         saved = state.read_state(self.spark, self.checkpoint).toDF("saved_country", "saved_count")
-        log.info("resuming from the operators %s", state.state_info(self.spark, self.checkpoint).collect())
-        self._counts_at_stop.write(saved, state.last_committed_batch(self.spark, self.checkpoint))
+        batch_no = state.last_committed_batch(self.spark, self.checkpoint)
+        self.operators_at_stop.write(state.state_info(self.spark, self.checkpoint), batch_no)
+        self._counts_at_stop.write(saved, batch_no)
+        if self.preview_rows:
+            self.operators_at_stop.written(batch_no).show(truncate=False)
         return super().start(trigger)
 
     def result(self) -> DataFrame:
@@ -146,29 +154,65 @@ class SlidingPriceSums(FromCsv, ToSnapshotTable):
         return retail.hourly_price_sums(lines, slide=self.slide)
 
 
+class _ArrivalWindows(BatchLog):
+    """Closed windows as JSON. The open ones are a small table in the checkpoint, with the watermark in each row.
+
+    Spark takes files by modification time, which for restored files is not the order of their arrival,
+    and its own watermark would run past those still waiting. This one stops at the earliest of them.
+    """
+
+    _KEYS = ("window_start", "window_end", "invoice_date")
+    _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz, invoice_date date"
+    _SUMS = "price_sum double, price_count bigint, newest timestamp_ntz, watermark timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, path: str, source: str, checkpoint: str, window: str):
+        super().__init__(spark, path, StructType.fromDDL(f"{self._WINDOW}, avg_unit_price double"), file_format="json")
+        sums = StructType.fromDDL(f"{self._WINDOW}, {self._SUMS}")
+        self._sums = SnapshotTable(spark, f"{checkpoint}/window_sums", sums, keep=2)
+        self.source, self.checkpoint, self.window = source, checkpoint, window
+
+    def open_windows(self, before: int | None = None) -> DataFrame:
+        return self._sums.read(before).where("window_end > watermark")
+
+    def superseded(self) -> list[str]:
+        return self._sums.superseded()
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        prices = {"price_sum": F.sum("unit_price"), "price_count": F.count("unit_price")}
+        fresh = window_agg(rows, "arrived_at", self.window, ["invoice_date"], **prices, newest=F.max("arrived_at"))
+        both = self.open_windows(before=batch_no).unionByName(fresh, allowMissingColumns=True)
+        totals = {name: F.sum(name) for name in prices} | {name: F.max(name) for name in ("newest", "watermark")}
+
+        # There are only as many rows as open windows and dates, so one task can look at them all.
+        everything = Window.partitionBy()
+        waiting = waiting_files(self.spark, self.source, self.checkpoint).select(F.min("arrived_at")).scalar()
+        before = F.coalesce(F.max("watermark").over(everything), clock.from_micros(F.lit(clock.EARLIEST)))
+        now = F.greatest(before, F.least(F.max("newest").over(everything), waiting))
+        sums = aggregate(both, self._KEYS, **totals).withColumns({"before": before, "watermark": now})
+        self._sums.write(sums.where("window_end > before").drop("before"), batch_no)
+
+        closed = self._sums.written(batch_no).where("window_end <= watermark")
+        super().write(closed.select(*self._KEYS, F.try_divide(*prices).alias("avg_unit_price")), batch_no)
+
+
 @dataclass(kw_only=True)
-class ArrivalWindowPrices(FromCsv, ToAppendTable):
+class ArrivalWindowPrices(FromCsv, TableJob):
     """Append to JSON the mean unit price per invoice date and window of the files' arrival times.
 
-    A window is written, and its state freed, once a file arrives after its end. Unlike the
-    processing clock, arrival times give the same windows when a backlog is worked off later. A file
-    that claims an arrival time in a closed window is late, and dropped.
+    A window is written, and its state freed, once a file has arrived after its end and none of its own
+    is waiting. So a backlog gives the same windows whenever it is worked off, and however many files at a
+    time. A file that lands later, yet claims an arrival time in a closed window, is late and dropped.
     """
 
     window: str = "10 seconds"
 
     with_arrival = True
-    file_format = "json"
 
     def stream(self) -> DataFrame:
-        return window_agg(
-            self.read_source(),
-            "arrived_at",
-            self.window,
-            ["invoice_date"],
-            watermark="0 seconds",
-            avg_unit_price=F.avg("unit_price"),
-        )
+        return self.read_source().select("arrived_at", "invoice_date", "unit_price")
+
+    def open_table(self, schema: StructType) -> Table:
+        return _ArrivalWindows(self.spark, self.target, self.source, self.checkpoint, self.window)
 
 
 @dataclass(kw_only=True)

@@ -13,7 +13,7 @@ from tillstream.operators import customers, sketches
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.sessions import join_slots, session_slots
 from tillstream.storage import cut_lineage
-from tillstream.streaming.tables import BatchLog, KeyedTable, Table
+from tillstream.streaming.tables import DAY_NO, BatchLog, DatedLedger, KeyedTable, Table
 
 
 class CustomerUnitsChangelog(FromParquet, TableJob):
@@ -61,14 +61,18 @@ class _AlertLog(BatchLog):
     def __init__(self, spark: SparkSession, path: str, counters: str, threshold: int):
         schema = StructType.fromDDL(customers.COUNTER)
         super().__init__(spark, path, StructType([field for field in schema if field.name != "alerted"]))
-        self.counters = KeyedTable(spark, counters, ["customer_id"], schema)
+        self.counters = KeyedTable(spark, counters, ["customer_id"], schema, ordered=True)
         self.threshold = threshold
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        advanced = customers.advance_counters(self.counters.read(before=batch_no), rows, self.threshold)
-        self.counters.write(advanced, batch_no)
+        bought = cut_lineage(customers.units_bought(rows))
+        counters = self.counters.read(before=batch_no, keys=bought.select("customer_id"))
+        self.counters.write(customers.advance_counters(counters, bought, self.threshold), batch_no)
         super().write(self.counters.written(batch_no).where("alerted").drop("alerted"), batch_no)
 
+    def superseded(self) -> list[str]:
+        return self.counters.superseded()
+
 
 @dataclass(kw_only=True)
 class CustomerVolumeAlerts(FromParquet, TableJob):
@@ -92,7 +96,8 @@ class _MatchedReturns(KeyedTable):
     """Upserts the returns that a micro-batch affects.
 
     Lines may come at any time, so every sale must be remembered. A columnar ledger holds them far
-    more cheaply than the state of a stream-to-stream join, which would also emit every pair.
+    more cheaply than the state of a stream-to-stream join, which would also emit every pair. A micro-batch
+    reads only the days around its own trades.
     """
 
     mode = "append"
@@ -100,12 +105,14 @@ class _MatchedReturns(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, ledger: str, days: int):
         keys = [*customers.PURCHASE, "returned_at"]
         super().__init__(spark, path, keys, StructType.fromDDL(customers.MATCHED_RETURN))
-        self.ledger = BatchLog(spark, ledger)
+        self.ledger = DatedLedger(spark, ledger, customers.TRADE, customers.PURCHASE)
         self.days = days
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        self.ledger.write(customers.trades(rows), batch_no)
-        super().write(customers.match_returns(self.ledger.read(), self.ledger.written(batch_no), self.days), batch_no)
+        fresh = cut_lineage(customers.trades(rows).withColumn(DAY_NO, F.unix_date(F.col("traded_at").cast("date"))))
+        near = {day + step for day in self.ledger.days_of(fresh) for step in range(-self.days, self.days + 1)}
+        super().write(customers.match_returns(self.ledger.read(near, before=batch_no), fresh, self.days), batch_no)
+        self.ledger.write(fresh, batch_no)
 
 
 @dataclass(kw_only=True)

@@ -9,15 +9,12 @@ from pyspark.sql.types import StructType
 from tillstream.functions import clock
 from tillstream.jobs.base import FromParquet, TableJob, ToAppendTable, ToKeyedTable
 from tillstream.operators import retail
-from tillstream.operators.aggregates import sum_by, top_per_group
+from tillstream.operators.aggregates import aggregate, sum_by, top_per_group
 from tillstream.operators.lateness import late_lines
 from tillstream.operators.windows import window_agg
 from tillstream.storage import Location
 from tillstream.streaming.tables import BatchLog, KeyedTable, Table, no_rows
 
-# The start of the year 1 in microseconds since the epoch: no hour has ended by then.
-_NO_WATERMARK = -719_162 * clock.DAY
-
 
 @dataclass(kw_only=True)
 class ClosedHourlyWindows(FromParquet, ToAppendTable):
@@ -40,12 +37,12 @@ class _LateLineLog(BatchLog):
     """Spark drops late rows unseen, so this log keeps a watermark of its own, one small file per micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str, lines: StructType, marks: str, delay: int):
-        super().__init__(spark, path, late_lines(no_rows(spark, lines), _NO_WATERMARK).schema)
+        super().__init__(spark, path, late_lines(no_rows(spark, lines), clock.EARLIEST).schema)
         self.marks = marks
         self.delay = delay
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        newest_before = int(self._mark(batch_no - 1).read_text()) if batch_no else _NO_WATERMARK
+        newest_before = int(self._mark(batch_no - 1).read_text()) if batch_no else clock.EARLIEST
         seen = Observation()
         newest = F.greatest(clock.to_micros(F.max("invoice_timestamp")), F.lit(newest_before))
         super().write(late_lines(rows.observe(seen, newest.alias("newest")), newest_before - self.delay), batch_no)
@@ -73,13 +70,15 @@ class _RevisedHours(KeyedTable):
     """Hourly figures whose upserts are compared with the version before and logged as ``revisions``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, f"{path}/figures", ["window_start", "country"], schema)
+        super().__init__(spark, f"{path}/figures", ["window_start", "country"], schema, ordered=True)
         hours = no_rows(spark, schema)
         self.revisions = BatchLog(spark, f"{path}/revisions", retail.hourly_revisions(hours, hours).schema)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         super().write(rows, batch_no)
-        self.revisions.write(retail.hourly_revisions(self.read(before=batch_no), self.written(batch_no)), batch_no)
+        changed = self.written(batch_no)
+        published = self.read(before=batch_no, keys=changed.select(self.keys))
+        self.revisions.write(retail.hourly_revisions(published, changed), batch_no)
 
 
 class HourlyWindowRevisions(FromParquet, TableJob):
@@ -107,15 +106,42 @@ class HourlyToDailyRollup(FromParquet, ToKeyedTable):
         return retail.days_from_hours(self.table.read())
 
 
-class ProductWeekUnits(FromParquet, ToKeyedTable):
-    """Track units sold per product in seven-day windows that slide daily."""
+def _weeks(days: DataFrame) -> DataFrame:
+    """The seven-day windows that hold a changed day, summed from their days."""
+    sums = {"units": F.sum("units"), "line_count": F.sum("line_count"), "is_changed": F.some("is_changed")}
+    weeks = window_agg(days, "day", "7 days", ["stock_code"], slide="1 day", **sums)
+    return weeks.where("is_changed").drop("is_changed")
+
+
+class _WeekWindows(KeyedTable):
+    """Takes sums per day and product, so that a line is counted once and not in each of its seven windows."""
+
+    def __init__(self, spark: SparkSession, path: str, ledger: str, days: StructType):
+        weeks = _weeks(no_rows(spark, days).withColumn("is_changed", F.lit(True))).schema
+        super().__init__(spark, path, ["window_start", "stock_code"], weeks)
+        self.days = KeyedTable(spark, ledger, ["day", "stock_code"], days, ordered=True)
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        self.days.write(rows, batch_no)
+        changed = self.days.written(batch_no).select(*self.days.keys, F.lit(True).alias("is_changed"))
+        near = changed.selectExpr("*", "explode(sequence(-6, 6)) AS step")
+        days = self.days.read(keys=near.selectExpr("day + make_dt_interval(step) AS day", "stock_code"))
+        super().write(_weeks(days.join(changed, self.days.keys, "left")), batch_no)
+
+    def superseded(self) -> list[str]:
+        return super().superseded() + self.days.superseded()
+
 
-    keys = ("window_start", "stock_code")
+class ProductWeekUnits(FromParquet, TableJob):
+    """Track units sold per product in seven-day windows that slide daily, upserting those that change."""
 
     def stream(self) -> DataFrame:
+        day = F.col("invoice_timestamp").cast("date").cast("timestamp_ntz").alias("day")
         sales = retail.product_sales(self.read_source())
-        figures = {"units": F.sum("quantity"), "line_count": F.count("*")}
-        return window_agg(sales, "invoice_timestamp", "7 days", ["stock_code"], slide="1 day", **figures)
+        return aggregate(sales, [day, "stock_code"], units=F.sum("quantity"), line_count=F.count("*"))
+
+    def open_table(self, schema: StructType) -> Table:
+        return _WeekWindows(self.spark, self.target, f"{self.checkpoint}/days", schema)
 
 
 @dataclass(kw_only=True)

@@ -1,5 +1,6 @@
 """Jobs whose saved state is the point: building it, seeding it from history, and moving it."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +12,7 @@ from tillstream.operators import retail
 from tillstream.operators.aggregates import aggregate
 from tillstream.sources.files import parquet_stream
 from tillstream.streaming.sinks import Sink, state_only_sink
-from tillstream.streaming.state import read_state, state_sizes
+from tillstream.streaming.state import committed_batches, read_state, state_sizes
 
 _AGGREGATES = {
     "sum": retail.quantity_per_invoice,
@@ -97,3 +98,53 @@ class RescaledInvoiceTotals(FromParquet, ToKeyedTable):
         live = self.read_source().select(saved.columns)
         both = saved.withColumn("is_saved", F.lit(True)).unionByName(live.withColumn("is_saved", F.lit(False)))
         return aggregate(both, self.keys, carried_over=F.some("is_saved"), total_quantity=F.sum("quantity"))
+
+
+class InvoiceLineTotals(FromParquet, ToKeyedTable):
+    """Keep a count and a sum per invoice, in a checkpoint from which a faulty delivery can be withdrawn.
+
+    The state notes each invoice's newest delivery, so every saved version tells how far it had come.
+    """
+
+    keys = ("invoice_no",)
+
+    def stream(self) -> DataFrame:
+        figures = {"line_count": F.count("*"), "total_quantity": F.sum("quantity")}
+        return aggregate(self.read_source(), self.keys, **figures, delivery_no=F.max("delivery_no"))
+
+
+def save_state_before(spark: SparkSession, checkpoint: str, withdrawn: int, seed: str) -> None:
+    """Copy the totals that a stopped :class:`InvoiceLineTotals` had saved before the delivery ``withdrawn``.
+
+    The job must have taken its deliveries in order, no two in one micro-batch. Its checkpoint stays unchanged.
+    """
+
+    def holds_withdrawn(batch_no: int) -> bool:
+        return not read_state(spark, checkpoint, batch_no).where(F.col("max") >= withdrawn).isEmpty()
+
+    versions = committed_batches(spark, checkpoint)
+    clean = versions[: bisect_left(versions, True, key=holds_withdrawn)]
+    if not clean and 0 not in versions:
+        raise FileNotFoundError(f"{checkpoint} no longer holds the state from before delivery {withdrawn}")
+    state = read_state(spark, checkpoint, clean[-1]) if clean else read_state(spark, checkpoint).limit(0)
+    state.selectExpr("invoice_no", "count AS lines", "sum AS quantity").write.parquet(seed)
+
+
+@dataclass(kw_only=True)
+class CorrectedInvoiceTotals(FromParquet, ToKeyedTable):
+    """Carry on from the ``seed`` that :func:`save_state_before` made, with the deliveries after ``withdrawn``.
+
+    Files of other deliveries need not be in ``source``. If they are, their statistics let the scan skip them.
+    """
+
+    seed: str
+    withdrawn: int
+
+    keys = ("invoice_no",)
+
+    def stream(self) -> DataFrame:
+        saved = parquet_stream(self.spark, self.seed, "invoice_no bigint, lines bigint, quantity bigint")
+        later = self.read_source().where(F.col("delivery_no") > self.withdrawn)
+        replayed = later.selectExpr("invoice_no", "1L AS lines", "quantity", "0L AS restored")
+        figures = {"restored_lines": F.sum("restored"), "line_count": F.sum("lines"), "total_quantity": F.sum("quantity")}
+        return aggregate(saved.withColumn("restored", saved.lines).unionByName(replayed), self.keys, **figures)

@@ -1,34 +1,47 @@
 """Getting raw CSV files into tables, and keeping output folders in shape."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.jobs.base import FromParquet, FromRawLines, TableJob, ToAppendTable
-from tillstream.operators import csv_files
+from tillstream.jobs.base import FromParquet, FromRawLines, TableJob, ToAppendTable, ToKeyedTable
+from tillstream.operators import csv_files, json_shapes
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import parse_csv, stamp_processing_time
-from tillstream.schemas import INVOICE_LINES, NINE_FIELDS, NUMBERED_LINES, TEN_FIELDS, CsvLayout
-from tillstream.sources.files import csv_stream, located_line_stream, numbered_line_stream
+from tillstream.schemas import (
+    AIR_DOCUMENTS,
+    INVOICE_LINES,
+    NINE_FIELDS,
+    NUMBERED_LINES,
+    TEN_FIELDS,
+    TEN_FIELDS_LETTERED,
+    CsvLayout,
+)
+from tillstream.sources.files import csv_stream, located_line_stream, numbered_line_stream, parquet_stream
+from tillstream.sources.topics import Subscription, open_broker
+from tillstream.streaming.runner import RunningQueries
 from tillstream.streaming.sinks import persisted
+from tillstream.streaming.state import last_committed_batch
 from tillstream.streaming.tables import AppendTable, BatchLog, PartitionedTable, Table, no_rows
 
 
-class _NumberedLineLog(BatchLog):
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        super().write(csv_files.number_lines(rows), batch_no)
-
-
 class NumberCsvLines(TableJob):
-    """Archive arriving files as a table of numbered lines, from which they can be loaded or published again."""
+    """Archive arriving files as a table of numbered lines, from which they can be loaded or published again.
+
+    Any number of tasks can share a large file. A line that is not UTF-8 is kept as ``bad_bytes``.
+    """
 
     def stream(self) -> DataFrame:
         return located_line_stream(self.spark, self.source, max_files=self.max_files)
 
     def open_table(self, schema: StructType) -> Table:
-        return _NumberedLineLog(self.spark, self.target, StructType.fromDDL(NUMBERED_LINES))
+        def numbered(lines: DataFrame) -> DataFrame:
+            return csv_files.with_bad_bytes(csv_files.number_lines(lines))
+
+        return BatchLog(self.spark, self.target, numbered(no_rows(self.spark, schema)).schema, prepare=numbered)
 
 
 @dataclass(kw_only=True)
@@ -61,19 +74,25 @@ class LoadInvoiceTable(ToAppendTable):
 class _CheckedLines(BatchLog):
     """Accepted lines, with the ``rejected`` ones beside them. Both come from one parse of the micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, quarantine: str):
-        checked = csv_files.check_lines(no_rows(spark, StructType.fromDDL(NUMBERED_LINES)), TEN_FIELDS)
+    def __init__(self, spark: SparkSession, path: str, quarantine: str, layout: CsvLayout):
+        self.layout = layout
+        checked = csv_files.check_lines(no_rows(spark, StructType.fromDDL(NUMBERED_LINES)), layout)
         rejected = checked.select("file_id", "line_no", "raw_line", "field_count", "reason", "bad_fields")
-        super().__init__(spark, path, checked.select("file_id", "line_no", *TEN_FIELDS).schema)
+        super().__init__(spark, path, self._accepted(checked).schema)
         self.rejected = BatchLog(spark, quarantine, rejected.schema)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         lines = rows if "line_no" in rows.columns else csv_files.number_lines(rows)
-        is_rejected = F.col("reason").isNotNull()
-        raw_if_rejected = F.when(is_rejected, F.col("raw_line"))
-        with persisted(csv_files.check_lines(lines, TEN_FIELDS).withColumn("raw_line", raw_if_rejected)) as checked:
-            super().write(checked.where(~is_rejected).select(self.schema.names), batch_no)
-            self.rejected.write(checked.where(is_rejected).select(self.rejected.schema.names), batch_no)
+        raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw_line"))
+        with persisted(csv_files.check_lines(lines, self.layout).withColumn("raw_line", raw_if_rejected)) as checked:
+            super().write(self._accepted(checked), batch_no)
+            self._reject(checked, batch_no)
+
+    def _accepted(self, checked: DataFrame) -> DataFrame:
+        return checked.where("reason IS NULL").select("file_id", "line_no", *self.layout)
+
+    def _reject(self, checked: DataFrame, batch_no: int) -> None:
+        self.rejected.write(checked.where("reason IS NOT NULL").select(self.rejected.schema.names), batch_no)
 
 
 @dataclass(kw_only=True)
@@ -82,16 +101,80 @@ class QuarantineCsvLines(FromRawLines, TableJob):
 
     quarantine: str
 
+    layout: ClassVar[CsvLayout] = TEN_FIELDS
+
     def stream(self) -> DataFrame:
         return self.read_source()
 
     def open_table(self, schema: StructType) -> Table:
-        return _CheckedLines(self.spark, self.target, self.quarantine)
+        return _CheckedLines(self.spark, self.target, self.quarantine, self.layout)
 
     def rejected(self) -> DataFrame:
         return self.table.rejected.read()
 
 
+class _UpgradedLines(_CheckedLines):
+    """Checked lines with their ``origin``, whose first micro-batch is what an older table held."""
+
+    def take_over(self, old: _CheckedLines, last_batch_no: int) -> None:
+        """Migrate the old rows, and judge the old quarantine again. Later micro-batches were never committed."""
+        if not all(last_batch_no in log.batches() for log in (old, old.rejected)):
+            raise FileNotFoundError(f"{old.path} and {old.rejected.path} are not what the stopped job wrote")
+        loaded, rejected = (log.read_batches(log.batches(before=last_batch_no + 1)) for log in (old, old.rejected))
+        retyped = loaded.withColumns({name: F.col(name).cast(kind) for name, kind in self.layout.items()})
+        judged = csv_files.check_lines(rejected, self.layout)
+        self._reject(judged, last_batch_no)
+        migrated = self._accepted(retyped.withColumn("reason", F.lit(None)), "migrated")
+        BatchLog.write(self, migrated.union(self._accepted(judged, "recovered")), last_batch_no)
+
+    def _accepted(self, checked: DataFrame, origin: str = "streamed") -> DataFrame:
+        return super()._accepted(checked).select("file_id", "line_no", F.lit(origin).alias("origin"), *self.layout)
+
+
+@dataclass(kw_only=True)
+class UpgradeCsvLoad(QuarantineCsvLines):
+    """Carry a stopped quarantine job on with invoice and stock codes as text, recovering the lines that then fit.
+
+    It takes the stopped job's ``source`` and ``checkpoint``, so no file is read again. That job's table and
+    quarantine, ``old_target`` and ``old_quarantine``, are read at the first start and stay unchanged.
+    """
+
+    old_target: str
+    old_quarantine: str
+
+    layout = TEN_FIELDS_LETTERED
+
+    def open_table(self, schema: StructType) -> Table:
+        return _UpgradedLines(self.spark, self.target, self.quarantine, self.layout)
+
+    def start(self, trigger: str | None = None) -> RunningQueries:
+        if {self.target, self.quarantine} & {self.old_target, self.old_quarantine}:
+            raise ValueError("the upgraded table and quarantine need folders of their own")
+        stopped_at = last_committed_batch(self.spark, self.checkpoint)
+        if stopped_at is not None and not self.table.has_output():
+            old = _CheckedLines(self.spark, self.old_target, self.old_quarantine, QuarantineCsvLines.layout)
+            self.table.take_over(old, stopped_at)
+        return super().start(trigger)
+
+
+@dataclass(kw_only=True)
+class JsonSchemaDrift(ToKeyedTable):
+    """Keep a census of the members and types in both JSON feeds, to declare their schemas by and to notice drift.
+
+    ``source`` holds the fetched air-quality documents, and all topics of ``broker`` are the other feed.
+    """
+
+    broker: str
+
+    keys = json_shapes.MEMBER
+
+    def stream(self) -> DataFrame:
+        responses = parquet_stream(self.spark, self.source, AIR_DOCUMENTS, max_files=self.max_files)
+        records = open_broker(self.spark, self.broker).subscribe(Subscription(None, max_files=self.max_files))
+        air = responses.selectExpr("'air' AS feed", "fetched_at AS seen_at", "binary(body) AS body")
+        return json_shapes.member_census(air.union(records.selectExpr("'topic'", "sent_at", "msg_value")))
+
+
 class StampLines(FromParquet, ToAppendTable):
     """Tag every typed invoice line with the time at which its micro-batch was processed."""
 

@@ -13,7 +13,9 @@ from tillstream.operators.aggregates import aggregate
 from tillstream.streaming.keyed_store import KeyedStore, to_entries
 from tillstream.streaming.sinks import BatchSink, persisted
 from tillstream.streaming.tables import (
+    DAY_NO,
     BatchLog,
+    DatedLedger,
     KeyedTable,
     PartitionedTable,
     SnapshotTable,
@@ -31,14 +33,31 @@ class InvoiceSummaries(FromParquet, ToKeyedTable):
         return retail.invoice_summaries(self.read_source())
 
 
+class _FirstOccurrences(BatchLog):
+    """A line is new if no earlier micro-batch has filed its digest.
+
+    Copies share their invoice date, so digests are filed by it and a micro-batch reads only its own dates.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ledger: str, lines: StructType):
+        self.seen = DatedLedger(spark, ledger, "digest binary")
+        super().__init__(spark, path, retail.first_occurrences(no_rows(spark, lines), self.seen.read([], 0)).schema)
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        day = F.zeroifnull(F.unix_date("invoice_date")).alias(DAY_NO)
+        seen = self.seen.read(self.seen.days_of(rows.select(day)), before=batch_no)
+        super().write(retail.first_occurrences(rows, seen), batch_no)
+        self.seen.write(self.written(batch_no).select(retail.line_digest().alias("digest"), day), batch_no)
+
+
 class DeduplicateInvoiceLines(FromParquet, TableJob):
-    """Pass each line on once, however late it or its whole file is sent again."""
+    """Pass each line on once, however late it or its whole file is sent again. Each costs 32 bytes to remember."""
 
     def stream(self) -> DataFrame:
-        return retail.first_occurrences(self.read_source())
+        return self.read_source().drop("arrived_at")
 
     def open_table(self, schema: StructType) -> Table:
-        return BatchLog(self.spark, self.target, schema, mode="update")
+        return _FirstOccurrences(self.spark, self.target, f"{self.checkpoint}/seen", schema)
 
 
 class _RestatedTable(PartitionedTable, BatchSink, Table):
@@ -58,13 +77,15 @@ class _RevenueTable(_RestatedTable):
 
     def __init__(self, spark: SparkSession, path: str, ledger: str, invoices: StructType):
         super().__init__(spark, path, "invoice_date", retail.revenue_per_day(no_rows(spark, invoices)).schema)
-        self.ledger = KeyedTable(spark, ledger, ["invoice_date", "country", "invoice_no"], invoices)
+        self.ledger = KeyedTable(spark, ledger, ["invoice_date", "country", "invoice_no"], invoices, ordered=True)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        # Sorted files let the filter on dates skip the ledger's other days.
-        self.ledger.write(rows.sortWithinPartitions("invoice_date"), batch_no)
-        touched = [day for (day,) in self.ledger.written(batch_no).select("invoice_date").distinct().collect()]
-        self.replace(retail.revenue_per_day(self.ledger.read().where(F.col("invoice_date").isin(touched))))
+        self.ledger.write(rows, batch_no)
+        touched = self.ledger.written(batch_no).select("invoice_date")
+        self.replace(retail.revenue_per_day(self.ledger.read(keys=touched)))
+
+    def superseded(self) -> list[str]:
+        return self.ledger.superseded()
 
 
 class DailyCountryRevenue(FromParquet, TableJob):

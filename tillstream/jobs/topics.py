@@ -1,12 +1,13 @@
 """Publishing to topics and consuming from them. A broker is ``kafka://host:port`` or a folder of records."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.text import before_first
+from tillstream.functions.text import before_first, without_carriage_return
 from tillstream.jobs.base import (
     BranchedJob,
     FromParquet,
@@ -19,44 +20,66 @@ from tillstream.jobs.base import (
 )
 from tillstream.operators import messages
 from tillstream.operators.aggregates import aggregate, latest_by
+from tillstream.operators.csv_files import number_lines
 from tillstream.operators.sketches import CountMin
 from tillstream.operators.windows import window_agg
 from tillstream.schemas import TEXT_LINES
-from tillstream.sources.topics import open_broker
+from tillstream.sources.files import line_stream
+from tillstream.sources.topics import KAFKA_SCHEME, open_broker
+from tillstream.storage import Location
 from tillstream.streaming.sinks import Sink
-from tillstream.streaming.tables import BATCH_NO, AppendTable, SnapshotTable, Table
+from tillstream.streaming.tables import AppendTable, SnapshotTable, Table, no_rows
 
 _KEY_SKETCH = CountMin()
 
 
 @dataclass(kw_only=True)
 class PublishCsvLines(FromRawLines, TableJob):
-    """Publish every line, unparsed, as an unkeyed record on the broker at ``target``."""
+    """Publish every line, unparsed, as an unkeyed record on the broker at ``target``.
+
+    In a folder, each record also keeps the ``file_id`` and ``line_no`` that it came from.
+    """
 
     topic: str = "input"
 
     def stream(self) -> DataFrame:
-        lines = self.read_source()
-        origin = ["file_id", "line_no"] if self.numbered else ["file_id"]
-        return messages.to_messages(lines.select(*origin, "raw_line"), self.topic)
+        return self._records(self.read_source()) if self.numbered else self.read_source()
 
     def open_table(self, schema: StructType) -> Table:
-        return open_broker(self.spark, self.target).outbox(schema)
+        broker = open_broker(self.spark, self.target)
+        if self.numbered:
+            return broker.outbox(schema)
+        return broker.outbox(self._records(no_rows(self.spark, schema)).schema, prepare=self._records)
+
+    def _records(self, lines: DataFrame) -> DataFrame:
+        numbered = lines if self.numbered else number_lines(lines)
+        return messages.to_messages(numbered.select("file_id", "line_no", "raw_line"), self.topic)
 
 
 @dataclass(kw_only=True)
 class PublishKeyedLines(FromParquet, BranchedJob):
-    """Publish ``key:value`` lines as keyed records, and put lines without a separator in ``rejects``."""
+    """Publish ``key:value`` lines as keyed records, and put lines without a separator in ``rejects``.
+
+    ``source`` holds Parquet files of lines with a ``line_id`` or, with ``plain_text``, text files whose
+    lines end with LF or CRLF.
+    """
 
     rejects: str
     topic: str = "input"
     separator: str = ":"
+    plain_text: bool = False
 
     source_schema = TEXT_LINES
 
+    def read_source(self) -> DataFrame:
+        if not self.plain_text:
+            return super().read_source()
+        lines = line_stream(self.spark, self.source, max_files=self.max_files)
+        return lines.withColumn("raw_line", without_carriage_return(lines.raw_line))
+
     def branches(self) -> dict[str, tuple[DataFrame, Sink]]:
         lines = self.read_source()
-        records = messages.to_messages(lines.select("line_id", "raw_line"), self.topic, self.separator)
+        records = messages.to_messages(lines.drop("received_at"), self.topic, self.separator)
         unkeyed = lines.where(~F.col("raw_line").contains(self.separator))
         return {
             "published": (records, open_broker(self.spark, self.target).outbox(records.schema)),
@@ -101,7 +124,10 @@ class MessageKeyCounts(FromTopic, ToKeyedTable):
 
 @dataclass(kw_only=True)
 class PublishKeyCounts(FromTopic, TableJob):
-    """Count records per key, and publish each count that changes to ``output_topic`` at ``target``."""
+    """Count records per key, and publish each count that changes to ``output_topic`` at ``target``.
+
+    The job's result is the last record published for each key.
+    """
 
     output_topic: str = "output"
 
@@ -113,9 +139,34 @@ class PublishKeyCounts(FromTopic, TableJob):
     def open_table(self, schema: StructType) -> Table:
         return open_broker(self.spark, self.target).outbox(schema, mode="update")
 
+
+@dataclass(kw_only=True)
+class TextFeedThroughTopics(PublishKeyedLines):
+    """Publish ``key:value`` text lines to the broker at ``target``, and their counts per key to that at ``counts``.
+
+    The producer and the counter run at the same time, each from its own checkpoint, and meet only on the topic.
+    """
+
+    counts: str
+    output_topic: str = "output"
+    plain_text: bool = True
+
+    def branches(self) -> dict[str, tuple[DataFrame, Sink]]:
+        if not self.target.startswith(KAFKA_SCHEME):
+            Location(self.spark, self.target).make_dir()
+        topics = {"topic": self.topic, "output_topic": self.output_topic}
+        counter = PublishKeyCounts(self.spark, self.target, self.counts, self.checkpoint, **topics)
+        return super().branches() | {"counted": (counter.rows, counter.table)}
+
+    def drain(self) -> Self:
+        """The counter's input appears only as the producer works, so both run until neither has any left."""
+        return self.run_until_idle()
+
     def result(self) -> DataFrame:
-        """The last record published for each key."""
-        return latest_by(self.table.history(), ["topic", "msg_key"], [BATCH_NO], ["msg_value"]).drop(BATCH_NO)
+        """Each key's last published count, and the size of its values, as read back from the two topics."""
+        sizes = aggregate(super().result(), ["msg_key"], value_bytes=F.sum(messages.value_size()))
+        counts = self.branch["counted"].sink.read().selectExpr("msg_key", "bigint(string(msg_value)) AS message_count")
+        return counts.join(sizes, "msg_key")
 
 
 class PartitionKeyCounts(FromTopic, ToKeyedTable):

@@ -1,9 +1,10 @@
 """Checks on numbered CSV lines: rows of ``file_id``, ``line_no``, ``arrived_at`` and ``raw_line``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.csv_fields import field_count, is_blank, split_fields, typed, typed_fields
+from tillstream.functions.csv_fields import field_at, is_blank, split_line, typed, typed_fields
+from tillstream.functions.text import without_carriage_return
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import with_computed_once, with_csv_fields
 from tillstream.operators.skew import join_lookup, with_preceding
@@ -14,15 +15,32 @@ _LINES_PER_BLOCK = 1_000_000
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines straight from a scan, in which each split of a large file may go to another task."""
-    placed = with_preceding(
-        lines.withColumn("read_order", F.monotonically_increasing_id()),
-        ["file_id"],
-        order=["read_order"],
-        block=F.col("split_start"),
-        sums={"lines_before": F.lit(1)},
+    """Number located lines straight from a scan, in which each split of a large file may go to another task.
+
+    A carriage return before a line feed is taken off. One at the very end of a file stays. The scan does
+    not tell whether a last line was ended, so that is worked out from the file's size.
+    """
+    split = ["file_id", "split_start"]
+    in_file = Window.partitionBy("file_id")
+    sizes = aggregate(lines, [*split, "file_size"], lines=F.count("*"), size=F.sum(F.octet_length("raw_line") + 1))
+    # The line feeds counted are one too many, while the three bytes of a byte order mark go uncounted.
+    breaks_off = (F.sum("size").over(in_file) - F.col("file_size")).isin(1, 1 - 3)
+    splits = sizes.select(
+        *split,
+        (F.sum("lines").over(in_file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
+        F.when(breaks_off, F.sum("lines").over(in_file)).alias("unended_line_no"),
     )
-    return placed.select("file_id", (F.col("lines_before") + 1).alias("line_no"), "arrived_at", "raw_line")
+    placed = lines.withColumn("read_order", F.monotonically_increasing_id()).join(splits, split)
+    line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+    line = F.col("raw_line")
+    text = F.when(F.expr("line_no = unended_line_no"), line).otherwise(without_carriage_return(line))
+    return placed.withColumn("line_no", line_no).select("file_id", "line_no", "arrived_at", text.alias("raw_line"))
+
+
+def with_bad_bytes(lines: DataFrame) -> DataFrame:
+    """Move each line that is not well-formed UTF-8 from ``raw_line`` to ``bad_bytes``."""
+    text = F.try_validate_utf8("raw_line")
+    return lines.withColumns({"raw_line": text, "bad_bytes": F.when(text.isNull(), F.col("raw_line").cast("binary"))})
 
 
 def is_record() -> Column:
@@ -39,7 +57,7 @@ def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         "file_id",
         "line_no",
         "raw_line",
-        field_count(F.col("raw_line")).alias("field_count"),
+        "field_count",
         *typed_fields(layout),
         *[F.col(name).isNotNull().alias(f"has_{name}") for name in layout],
     )
@@ -75,7 +93,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     Of files with the same lines in the same order, the first to land is the original. Files are
     compared by fingerprint, so their lines are never gathered or shuffled.
     """
-    field = split_fields(F.col("raw_line"), TEN_FIELDS)["invoice_timestamp"]
+    field = field_at(split_line(F.col("raw_line")), list(TEN_FIELDS).index("invoice_timestamp"))
     timed = with_computed_once(lines, "time_text", F.when(is_record(), field))
     files = cut_lineage(
         aggregate(

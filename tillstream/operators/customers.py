@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.functions.numbers import is_positive
 from tillstream.operators.aggregates import aggregate, sum_by
-from tillstream.operators.skew import join_lookup, with_preceding
-from tillstream.storage import stage
+from tillstream.operators.skew import join_lookup, rows_with_keys, with_preceding
+from tillstream.storage import cut_lineage
 
 PURCHASE = ["customer_id", "stock_code"]
+TRADE = "customer_id bigint, stock_code bigint, traded_at timestamp_ntz, sold bigint, returned bigint"
 COUNTER = "customer_id bigint, alert_no int, delivery_no int, units bigint, alerted boolean"
 MATCHED_RETURN = (
     "customer_id bigint, stock_code bigint, returned_at timestamp_ntz, returned_units bigint,"
@@ -29,13 +30,16 @@ def customer_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def advance_counters(counters: DataFrame, purchases: DataFrame, threshold: int) -> DataFrame:
-    """The new counters of the customers in one micro-batch of purchases.
+def units_bought(purchases: DataFrame) -> DataFrame:
+    return aggregate(purchases, ["customer_id"], bought=F.sum("quantity"), delivery_no=F.max("delivery_no"))
+
+
+def advance_counters(counters: DataFrame, bought: DataFrame, threshold: int) -> DataFrame:
+    """The new counters of the customers in one micro-batch's :func:`units_bought`.
 
     A counter that reaches the threshold is marked ``alerted`` and starts from 0 the next time.
     ``alert_no`` is the number of the customer's alerts so far.
     """
-    bought = aggregate(purchases, ["customer_id"], bought=F.sum("quantity"), delivery_no=F.max("delivery_no"))
     units = F.col("bought") + F.when(~F.col("alerted"), F.col("units")).otherwise(0)
     alerted = units >= threshold
     return bought.join(counters.drop("delivery_no"), "customer_id", "left").select(
@@ -58,19 +62,19 @@ def trades(lines: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(ledger: DataFrame, fresh: DataFrame, days: int) -> DataFrame:
-    """The returns that the ``fresh`` trades can affect, with the sales from ``days`` before each up to it.
+def match_returns(earlier: DataFrame, fresh: DataFrame, days: int) -> DataFrame:
+    """The returns that the ``fresh`` :func:`trades` can affect, with the sales from ``days`` before each up to it.
 
-    ``ledger`` holds all :func:`trades` so far, the fresh ones included. Only its part from ``days``
-    before the oldest fresh trade on is read.
+    ``earlier`` must hold the other trades that lie within ``days`` of the day of any fresh one. Those of other
+    customers and products are left out before anything is grouped.
     """
-    (oldest_micros,) = fresh.select(clock.to_micros(F.min("traded_at"))).first()
-    oldest = clock.from_micros(F.lit(oldest_micros).cast("bigint"))
-    sent_back = ledger.where(F.col("returned").isNotNull() & (F.col("traded_at") >= oldest))
-    returns = sum_by(sent_back, [*PURCHASE, "traded_at"], "returned", "returned")
-    sales = ledger.where(F.col("sold").isNotNull() & (F.col("traded_at") >= oldest - F.make_dt_interval(F.lit(days))))
-    affected = returns.select(PURCHASE).distinct().join(fresh.select(PURCHASE).distinct(), PURCHASE)
-    return _sales_before_returns(stage(join_lookup(_timeline(sales, returns, days), affected, PURCHASE)))
+    day = F.col("traded_at").cast("date")
+    nearby = rows_with_keys(earlier, fresh.select(PURCHASE)).unionByName(fresh)
+    nearby = cut_lineage(join_lookup(nearby, aggregate(fresh, PURCHASE, fresh_days=F.collect_set(day)), PURCHASE))
+    affected = nearby.where(F.exists("fresh_days", lambda fresh_day: F.datediff(day, fresh_day).between(0, days)))
+    returns = sum_by(affected.where("returned IS NOT NULL"), [*PURCHASE, "traded_at"], "returned", "returned")
+    sales = join_lookup(nearby.where("sold IS NOT NULL"), returns.select(PURCHASE).distinct(), PURCHASE)
+    return _sales_before_returns(_timeline(sales, returns, days))
 
 
 def _timeline(sales: DataFrame, returns: DataFrame, days: int) -> DataFrame:

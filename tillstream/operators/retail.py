@@ -115,19 +115,28 @@ def add_subtotals(subtotals: DataFrame) -> DataFrame:
     return aggregate(subtotals, ["stock_code"], **sums)
 
 
-def first_occurrences(lines: DataFrame) -> DataFrame:
-    """Each distinct line once, with ``first_delivery_no``. On a stream, run it in update mode.
+def line_digest() -> Column:
+    """256 bits that stand for a line's ten fields. Each enters with its length, so null and empty differ."""
+    # Adding zero turns a price of -0.0 into the 0.0 that it equals.
+    values = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in TEN_FIELDS.items()]
+    fields = [F.concat_ws(":", F.octet_length(value.cast("string")), value.cast("string")) for value in values]
+    return F.unhex(F.sha2(F.concat_ws(",", *fields), 256))
 
-    ``dropDuplicates`` would send every copy of a line to one task. An aggregate collapses copies
-    where they are read. A line is new if all its copies so far bear one micro-batch's time.
+
+def first_occurrences(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct line once, with ``first_delivery_no``, unless ``seen`` holds its ``digest``.
+
+    An aggregate collapses copies where they are read, so a line sent a million times is no hot key.
     """
-    seen = aggregate(
-        lines.withColumn("batch_time", F.current_timestamp()),
-        list(TEN_FIELDS),
+    fresh = lines.select(line_digest().alias("digest"), F.struct(*TEN_FIELDS).alias("line"), "delivery_no")
+    distinct = aggregate(
+        fresh.unionByName(seen.select("digest"), allowMissingColumns=True),
+        ["digest"],
+        line=F.any_value("line"),
         first_delivery_no=F.min("delivery_no"),
-        is_new=F.min("batch_time") == F.max("batch_time"),
+        is_new=F.every(F.isnotnull("line")),
     )
-    return seen.where("is_new").drop("is_new")
+    return distinct.where("is_new").select("line.*", "first_delivery_no")
 
 
 def hourly_revisions(before: DataFrame, changed: DataFrame) -> DataFrame:

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions import clock
-from tillstream.functions.csv_fields import split_fields, typed_fields
+from tillstream.functions import clock, json_text
+from tillstream.functions.csv_fields import field_at, split_line, typed_fields
 from tillstream.schemas import CsvLayout
 
-_END_MARK = "end-of-text"
-
 
 def filter_rows(rows: DataFrame, *predicates: Column | str) -> DataFrame:
     """The rows for which every predicate is true. A null fails."""
@@ -42,23 +40,23 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_csv_fields(rows: DataFrame, line: Column, layout: CsvLayout) -> DataFrame:
-    """Add one text column per field of the CSV ``line``."""
-    return rows.select("*", F.inline(F.array(split_fields(line, layout))))
+    """Add one text column per field of the layout, and the CSV ``line``'s ``field_count``."""
+    fields = {name: field_at(F.col("_fields"), place) for place, name in enumerate(layout)}
+    split = with_computed_once(rows, "_fields", split_line(line))
+    return split.withColumns(fields | {"field_count": F.array_size("_fields")}).drop("_fields")
 
 
-def parse_csv(rows: DataFrame, line: Column, layout: CsvLayout) -> DataFrame:
-    """The typed fields of each row's CSV ``line``. An empty, missing or ill-typed field is null."""
-    return with_csv_fields(rows, line, layout).select(typed_fields(layout))
+def parse_csv(rows: DataFrame, line: Column, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed fields of each CSV ``line``, then the columns to ``keep``. Empty, missing and ill-typed are null."""
+    return with_csv_fields(rows, line, layout).select(*typed_fields(layout), *keep)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
     """Add ``text`` as a struct of the declared ``members``; null unless it is one well-formed JSON object.
 
-    An absent or unusable member is null, and member names are case-sensitive. An object that names a
-    member twice has no single meaning and counts as malformed.
+    An absent or unusable member is null, and member names are case-sensitive. Of members with one name
+    the last counts, which Spark offers only as a setting; it is switched on in the rows' session.
     """
-    # Spark stops reading after the first value. It reaches the mark only if nothing else follows.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parsed = with_computed_once(rows, name, F.when(text.rlike(r"\A\s*\{"), wrapped))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return with_computed_once(parsed, name, F.when(is_whole, F.try_variant_get(name, "$[0]", f"struct<{members}>")))
+    rows.sparkSession.conf.set(json_text.REPEATED_MEMBERS_SETTING, "true")
+    parsed = with_computed_once(rows, name, json_text.parse_sealed(text))
+    return with_computed_once(parsed, name, json_text.whole_object(F.col(name), text, members))

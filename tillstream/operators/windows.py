@@ -9,6 +9,9 @@ from tillstream.functions import clock
 from tillstream.operators.aggregates import aggregate
 from tillstream.operators.rows import stamp_processing_time
 
+# Spark's first watermark is the start of 1970. Moved on by this much, even the year 1 lies after it.
+_HEAD_START = 2000 * 365 * clock.DAY
+
 
 def window_agg(
     rows: DataFrame,
@@ -25,12 +28,14 @@ def window_agg(
     :param time: a zoneless UTC timestamp column.
     :param slide: how far apart windows start; by default they do not overlap.
     :param watermark: how long a stream waits for late rows. In append mode a window is then emitted
-        once and its state is freed. Without it, a late row always revises its window.
+        once and its state is freed. Without it, a late row always revises its window. State and
+        progress reports then show times about 2,000 years ahead, so that none begins as late.
     """
     start, end = F.col("window.start"), F.col("window.end")
     if watermark is not None:
-        rows = rows.withColumn(time, clock.to_instant(F.col(time))).withWatermark(time, watermark)
-        start, end = clock.from_instant(start), clock.from_instant(end)
+        shift = _HEAD_START - _HEAD_START % F.expr(f"INTERVAL {slide or size} div INTERVAL 1 MICROSECOND")
+        rows = rows.withColumn(time, clock.to_instant(F.col(time), shift)).withWatermark(time, watermark)
+        start, end = (clock.from_micros(F.unix_micros(bound) - shift) for bound in (start, end))
     windows = aggregate(rows, [F.window(time, size, slide), *keys], **figures)
     return windows.select(start.alias("window_start"), end.alias("window_end"), *keys, *figures)
 

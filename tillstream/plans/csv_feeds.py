@@ -146,12 +146,15 @@ SPAIN_SLIDING_PRICE_SUMS_SQL = f"SELECT * FROM ({SLIDING_PRICE_SUMS_DRAIN_SQL})
 
 
 def arrival_window_prices_to_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The closed 10-second arrival windows, read back from JSON. The last window is still open and absent."""
-    replay = Replay(spark, sf_dir, "invoice_csv")
-    lines = replay.rows.select("raw_line", backlog(), clock.to_micros(F.col("arrived_at")).alias(ARRIVAL_FOLDER))
-    # Rebalancing keeps each arrival in few files, and splits a large one among several tasks.
-    with Inbox(lines.hint("rebalance", ARRIVAL_FOLDER), "text", [ARRIVAL_FOLDER]) as inbox:
-        return replay.job(jobs.ArrivalWindowPrices, inbox.land(0)).drain().result()
+    """The closed 10-second arrival windows, read back from JSON. The last window is still open and absent.
+
+    The lines are restored to one folder per window, and that backlog is worked off in several micro-batches.
+    """
+    replay, window = Replay(spark, sf_dir, "invoice_csv"), 10 * clock.SECOND
+    arrival = (clock.period_no(F.col("arrived_at"), window) * window).alias(ARRIVAL_FOLDER)
+    with Inbox(replay.rows.select("raw_line", backlog(), arrival), "text", [ARRIVAL_FOLDER]) as inbox:
+        max_files = replay.file_cap(inbox.files, inbox.size_in_bytes, min_batches=2)
+        return replay.job(jobs.ArrivalWindowPrices, inbox.land(0), max_files=max_files).drain().result()
 
 
 ARRIVAL_WINDOW_PRICES_TO_JSON_SQL = f"""

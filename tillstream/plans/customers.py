@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import customers as jobs
-from tillstream.plans.replay import drain_table, run_deliveries
+from tillstream.operators.customers import PURCHASE
+from tillstream.plans.replay import Replay, drain_table, run_deliveries
 from tillstream.sources.archive import read_table
 from tillstream.storage import scratch_dir
 
@@ -61,7 +62,8 @@ GROUP BY customer_id, session_no
 
 def returns_matched_to_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each return with what the customer had bought of that product in the 14 days before."""
-    return drain_table(spark, sf_dir, "invoice_lines", jobs.ReturnsMatchedToSales)
+    replay, columns = Replay(spark, sf_dir, "invoice_lines"), [*PURCHASE, "invoice_timestamp", "quantity"]
+    return replay.feed_halves(jobs.ReturnsMatchedToSales, "arrived_at", columns).result()
 
 
 RETURNS_MATCHED_TO_SALES_SQL = """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import handover as jobs
-from tillstream.plans.replay import HALFWAY, Replay, halves, run_deliveries
+from tillstream.plans.replay import HALFWAY, Replay, deliveries, halves, run_deliveries
 from tillstream.streaming.inbox import Inbox
 from tillstream.streaming.state import read_state, state_balance, state_changes
 
@@ -44,9 +44,9 @@ GROUP BY invoice_no HAVING change_kind = 'added' OR quantity_before IS DISTINCT
 """
 
 
-def checkpoint_partition_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def checkpoint_partition_balance(spark: SparkSession, sf_dir: str, state_partitions: int = 8) -> DataFrame:
     """How many invoice totals each state partition of the stopped sum holds: the case for or against a rescale."""
-    job = Replay(spark, sf_dir, "invoice_lines").drain(jobs.RetailState, only="sum")
+    job = Replay(spark, sf_dir, "invoice_lines").drain(jobs.RetailState, only="sum", state_partitions=state_partitions)
     return state_balance(spark, job.branch["sum"].checkpoint)
 
 
@@ -84,3 +84,20 @@ INVOICE_STATE_RESCALE_SQL = f"""
 SELECT invoice_no, bool_or(arrived_at < '{HALFWAY}') AS carried_over, sum(quantity)::BIGINT AS total_quantity
 FROM invoice_lines GROUP BY ALL
 """
+
+
+def checkpoint_rollback_replay(spark: SparkSession, sf_dir: str, withdrawn: int = 6) -> DataFrame:
+    """Invoice totals without one delivery: a finished run is rolled back to before it, and the later ones replayed."""
+    finished = run_deliveries(spark, sf_dir, jobs.InvoiceLineTotals, [*_SUM_COLUMNS, "delivery_no"])
+    replay = Replay(spark, sf_dir, "invoice_lines")
+    seed = replay.folder("restored_totals")
+    jobs.save_state_before(spark, finished.checkpoint, withdrawn, seed)
+    later = replay.rows.where(replay.rows.delivery_no > withdrawn).select(*_SUM_COLUMNS, "delivery_no", deliveries())
+    return replay.feed(jobs.CorrectedInvoiceTotals, Inbox(later), seed=seed, withdrawn=withdrawn).result()
+
+
+CHECKPOINT_ROLLBACK_REPLAY_SQL = """
+SELECT invoice_no, count(*) FILTER (delivery_no < 6) AS restored_lines, count(*) AS line_count,
+       sum(quantity)::BIGINT AS total_quantity
+FROM invoice_lines WHERE delivery_no <> 6 GROUP BY ALL
+"""

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs import ingest as jobs
 from tillstream.operators.csv_files import file_manifest
 from tillstream.operators.rows import to_pairs
-from tillstream.plans.replay import Replay, drain_table, run_deliveries
+from tillstream.plans.replay import HALFWAY, Replay, drain_table, halves, run_deliveries
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED
 from tillstream.schemas import NINE_FIELDS, TEN_FIELDS
 from tillstream.sources.archive import read_table, table_path
+from tillstream.sources.blocks import restore_files
+from tillstream.storage import Location
 
 
 def csv_ingest_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +42,50 @@ FROM {LONG_FEED} WHERE line_no <> 1 AND bad_fields IS DISTINCT FROM ''
 """
 
 
+def csv_schema_upgrade_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of a load that stopped halfway, and went on with text in place of numbers for its two codes."""
+    replay = Replay(spark, sf_dir, "invoice_csv")
+    with replay.inbox(halves()) as inbox:
+        inbox.land(0)
+        old = replay.job(jobs.QuarantineCsvLines, inbox.path, quarantine=replay.folder("old_bad"), numbered=True).drain()
+        inbox.land(1)
+        handover = {"checkpoint": old.checkpoint, "old_target": old.target, "old_quarantine": old.quarantine}
+        new = replay.job(jobs.UpgradeCsvLoad, inbox.path, quarantine=replay.folder("bad"), numbered=True, **handover)
+        return new.drain().result()
+
+
+CSV_SCHEMA_UPGRADE_REPLAY_SQL = f"""
+SELECT file_id, line_no,
+       CASE WHEN arrived_at >= '{HALFWAY}' THEN 'streamed' WHEN faults = [] THEN 'migrated' ELSE 'recovered' END AS origin,
+       id, IF(origin = 'migrated', invoice_no::VARCHAR, nullif(fields[2], '')) AS invoice_no,
+       IF(origin = 'migrated', stock_code::VARCHAR, nullif(fields[3], '')) AS stock_code, {", ".join([*TEN_FIELDS][3:])}
+FROM (SELECT *, list_distinct([{_ILL_TYPED}]) AS faults FROM {LONG_FEED})
+WHERE line_no <> 1 AND len(fields) = 10 AND list_has_all(['invoice_no', 'stock_code'], faults)
+"""
+
+
+def csv_line_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive of numbered lines that is made from real files, restored byte for byte from their blocks."""
+    replay = Replay(spark, sf_dir, "csv_file_blocks")
+    restore_files(replay.rows, replay.folder("files"))
+    max_files = replay.file_cap(*Location(spark, replay.folder("files")).contents())
+    return replay.job(jobs.NumberCsvLines, replay.folder("files"), max_files=max_files).drain().result()
+
+
+# DuckDB cannot split bytes, so each is spelt as two hexadecimal digits and a space.
+CSV_LINE_NUMBERING_SQL = r"""
+WITH files AS (
+    SELECT file_id, max(modified_at) AS arrived_at,
+           string_agg(regexp_replace(hex(content), '(..)', '\1 ', 'g'), '' ORDER BY block_no) AS bytes
+    FROM csv_file_blocks GROUP BY ALL),
+lines AS (
+    SELECT file_id, arrived_at, unnest(parts) AS part, generate_subscripts(parts, 1) AS line_no, len(parts) AS last_no
+    FROM (SELECT *, regexp_split_to_array(regexp_replace(bytes, '^EF BB BF ', ''), '(0D )?0A ') AS parts FROM files))
+SELECT file_id, line_no, arrived_at, try(decode(line)) AS raw_line, IF(raw_line IS NULL, line, NULL) AS bad_bytes
+FROM (SELECT *, unhex(replace(part, ' ', '')) AS line FROM lines) WHERE part <> '' OR line_no < last_no
+"""
+
+
 def csv_file_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landed file with its size and event times, and the file of which it is a copy."""
     return file_manifest(read_table(spark, sf_dir, "invoice_csv"))
@@ -61,10 +107,15 @@ FROM files LEFT JOIN records USING (file_id)
 def json_output_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control figures per date, after streaming the invoice lines to JSON and compacting that folder."""
     replay = Replay(spark, sf_dir, "invoice_lines")
-    export = replay.drain_in_halves(jobs.ExportLinesToJson, "arrived_at")
+    export = replay.feed_halves(jobs.ExportLinesToJson, "arrived_at")
     return jobs.compact_json_lines(spark, export.target, replay.folder("compacted"))
 
 
+def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members and types that the air-quality responses and the topics' records really carry."""
+    return drain_table(spark, sf_dir, "air_documents", jobs.JsonSchemaDrift, broker=table_path(sf_dir, "topic_messages"))
+
+
 def stock_price_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each invoice line as its stock code in digits and its unit price."""
     return to_pairs(read_table(spark, sf_dir, "invoice_lines"), "stock_code", "unit_price")

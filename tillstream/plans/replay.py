@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ HALFWAY = "2025-03-03"
 _BYTES_WORTH_A_CORE = 512 * 1024
 _BYTES_PER_PARTITION = 128 * 1024**2
 _BATCH_BYTES_PER_CORE = 512 * 1024**2
+_ROW_IDS_PER_TASK = 2**33
 
 
 def backlog() -> Column:
@@ -71,32 +73,32 @@ class Replay:
             "checkpoint": self.folder(f"{name}/checkpoint"),
             "max_files": None,
             "state_partitions": state_partitions_for(self.spark, self._bytes),
-            "preview_rows": 0,
         }
         return job_type(self.spark, source or self.source, name=name, **(defaults | settings))
 
+    def file_cap(self, files: int, size_in_bytes: int, min_batches: int = 1) -> int:
+        """How many of these files a micro-batch may take, so that a failure costs a part of the run and not all."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        return max(math.ceil(files / max(min_batches, math.ceil(size_in_bytes / batch_bytes))), 1)
+
     def drain(self, job_type: type[Job], min_batches: int = 1, **settings: Any) -> Job:
-        """Stream the table's files where they lie. For results that do not depend on micro-batches.
+        """Stream the table's files where they lie. For results that do not depend on micro-batches."""
+        return self.job(job_type, max_files=self.file_cap(self._files, self._bytes, min_batches), **settings).drain()
 
-        A large table is taken in parts, so that a failure costs one micro-batch and not the whole run.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        batches = max(min_batches, math.ceil(self._bytes / (cores * _BATCH_BYTES_PER_CORE)))
-        max_files = math.ceil(self._files / batches) if batches > 1 else None
-        return self.job(job_type, max_files=max_files, **settings).drain()
+    def feed(self, job_type: type[Job], inbox: Inbox, *, whole_waves: bool = False, **settings: Any) -> Job:
+        """Run the job while the inbox fills, and then discard the inbox.
 
-    def feed(self, job_type: type[Job], inbox: Inbox, **settings: Any) -> Job:
-        """Run the job while the inbox fills, one micro-batch per wave, and then discard the inbox."""
+        A wave is one micro-batch with ``whole_waves``, and otherwise as many as its size calls for.
+        """
+        max_files = None if whole_waves else self.file_cap(inbox.files, inbox.size_in_bytes)
         with inbox:
-            job = self.job(job_type, inbox.path, **settings)
+            job = self.job(job_type, inbox.path, max_files=max_files, **settings)
             with job.start() as running:
                 inbox.feed(running)
         return job
 
-    def drain_in_halves(self, job_type: type[Job], time: str, columns: Sequence[str] = ("*",)) -> Job:
-        """Run the job in two micro-batches or more. Only a table of a single file is copied, cut by ``time``."""
-        if self._files > 1:
-            return self.drain(job_type, min_batches=2)
+    def feed_halves(self, job_type: type[Job], time: str, columns: Sequence[str] = ("*",)) -> Job:
+        """Run the job on the rows before :data:`HALFWAY` by ``time``, and then on the others."""
         return self.feed(job_type, self.inbox(halves(time), columns))
 
     def inbox(self, wave: Column, columns: Sequence[str] = ("*",)) -> Inbox:
@@ -104,8 +106,15 @@ class Replay:
         return Inbox(self.rows.select(*columns, wave))
 
     def text_inbox(self, wave: Column) -> Inbox:
-        """The table's raw lines as text files."""
-        return Inbox(self.rows.select("raw_line", wave), "text")
+        """The table's raw lines as text files, in the waves 0 and 1.
+
+        Each file begins with a byte order mark. Readers drop one, which would otherwise be the first line's own.
+        """
+        opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+        waves = (self.rows.select("raw_line", wave).where(F.col(WAVE) == number) for number in (0, 1))
+        lines = reduce(DataFrame.union, (rows.withColumn("opens_file", opens_file) for rows in waves))
+        marked = F.concat(F.when(lines.opens_file, "\ufeff").otherwise(""), "raw_line").alias("raw_line")
+        return Inbox(lines.sortWithinPartitions(WAVE, ~lines.opens_file).select(marked, WAVE), "text")
 
 
 def drain_table(spark: SparkSession, archive_dir: str, table: str, job_type: type[Job], **settings: Any) -> DataFrame:
@@ -118,4 +127,4 @@ def run_deliveries(
 ) -> Job:
     """A job that has read the named columns of the invoice lines, one micro-batch per delivery."""
     replay = Replay(spark, archive_dir, "invoice_lines")
-    return replay.feed(job_type, replay.inbox(deliveries(), columns), **settings)
+    return replay.feed(job_type, replay.inbox(deliveries(), columns), whole_waves=True, **settings)

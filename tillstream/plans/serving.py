@@ -17,7 +17,7 @@ def invoice_summary_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of invoice totals, after several micro-batches have been merged into it."""
     replay = Replay(spark, sf_dir, "invoice_lines")
     columns = ["invoice_no", "quantity", "unit_price", "invoice_timestamp", "arrived_at"]
-    return replay.drain_in_halves(jobs.InvoiceSummaries, "arrived_at", columns).result()
+    return replay.feed_halves(jobs.InvoiceSummaries, "arrived_at", columns).result()
 
 
 INVOICE_SUMMARY_UPSERT_SQL = """
@@ -33,7 +33,7 @@ def daily_country_revenue_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The date-partitioned table of sales and refunds, after late lines have restated earlier days."""
     replay = Replay(spark, sf_dir, "invoice_lines")
     columns = ["invoice_no", "quantity", "unit_price", "invoice_date", "country"]
-    return replay.drain_in_halves(jobs.DailyCountryRevenue, "arrived_at", columns).result()
+    return replay.feed_halves(jobs.DailyCountryRevenue, "arrived_at", columns).result()
 
 
 DAILY_COUNTRY_REVENUE_TABLE_SQL = """

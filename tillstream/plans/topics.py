@@ -1,10 +1,12 @@
 """The topic jobs, with the archived records standing in for the broker."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.jobs import topics as jobs
 from tillstream.operators import offsets
-from tillstream.plans.replay import Replay, drain_table
+from tillstream.operators.aggregates import aggregate
+from tillstream.plans.replay import Replay, drain_table, halves
 from tillstream.plans.shared_sql import json_object, parsed_csv, sliding_windows
 from tillstream.schemas import TEN_FIELDS
 from tillstream.sources.archive import read_table
@@ -42,9 +44,13 @@ FROM keyed_lines WHERE contains(raw_line, ':')
 def live_broker_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of topic ``input`` as relayed to ``output``, with the place each came from.
 
-    Here both brokers are folders. Given ``kafka://`` addresses, the same job relays between live ones.
+    The relay starts at each partition's first offset, limits its rate, and fails if input is lost. Here both
+    brokers are folders. Given ``kafka://`` addresses, the same job relays between live ones.
     """
-    return drain_table(spark, sf_dir, "topic_messages", jobs.RelayTopic)
+    replay = Replay(spark, sf_dir, "topic_messages")
+    firsts = aggregate(replay.rows.where("topic = 'input'"), ["partition_no"], next_offset=F.min("msg_offset"))
+    options = {"starting_offsets": firsts, "max_records": 1_000_000, "fail_on_data_loss": True}
+    return replay.drain(jobs.RelayTopic, min_batches=2, **options).result()
 
 
 LIVE_BROKER_RELAY_SQL = f"SELECT 'output' AS topic, partition_no, msg_offset, sent_at, msg_key, msg_value FROM {_INPUT}"
@@ -73,7 +79,7 @@ MESSAGE_KEY_COUNTS_SQL = f"SELECT msg_key, count(*) AS message_count FROM {_INPU
 def key_counts_to_output_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last count published for each key on topic ``output``."""
     replay = Replay(spark, sf_dir, "topic_messages")
-    return replay.drain_in_halves(jobs.PublishKeyCounts, "sent_at", ["topic", "msg_key"]).result()
+    return replay.feed_halves(jobs.PublishKeyCounts, "sent_at", ["topic", "msg_key"]).result()
 
 
 KEY_COUNTS_TO_OUTPUT_TOPIC_SQL = f"""
@@ -81,6 +87,21 @@ SELECT 'output' AS topic, msg_key, encode(message_count::VARCHAR) AS msg_value F
 """
 
 
+def text_feed_through_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each key's count and bytes, after the keyed lines have gone from text files through both topics."""
+    replay = Replay(spark, sf_dir, "keyed_lines")
+    folders = {name: replay.folder(name) for name in ("rejects", "counts")}
+    return replay.feed(jobs.TextFeedThroughTopics, replay.text_inbox(halves("received_at")), **folders).result()
+
+
+TEXT_FEED_THROUGH_TOPICS_SQL = r"""
+SELECT encode(split_part(line, ':', 1)) AS msg_key, count(*) AS message_count,
+       sum(strlen(substr(line, strpos(line, ':') + 1)))::BIGINT AS value_bytes
+FROM (SELECT unnest(regexp_split_to_array(raw_line || chr(10), '\r?\n')) AS line FROM keyed_lines)
+WHERE contains(line, ':') GROUP BY ALL
+"""
+
+
 def topic_resume_from_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts per partition and key of the records that the group ``key_counter`` has not read."""
     positions = offsets.group_positions(read_table(spark, sf_dir, "offset_commits"), "key_counter", "input")

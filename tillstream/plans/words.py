@@ -80,4 +80,4 @@ FROM compared WHERE token_count > previous_count QUALIFY rank_no <= 10
 def heavy_hitter_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that make up half a percent or more of the text feed, from a summary of fixed size."""
     replay = Replay(spark, sf_dir, "text_lines")
-    return replay.drain_in_halves(jobs.HeavyHitterWords, "received_at", ["raw_line"]).result()
+    return replay.feed_halves(jobs.HeavyHitterWords, "received_at", ["raw_line"]).result()

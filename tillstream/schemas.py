@@ -18,6 +18,7 @@ TEN_FIELDS: CsvLayout = {
     "invoice_timestamp": "timestamp_ntz",
 }
 TEN_FIELDS_TIMED: CsvLayout = {**TEN_FIELDS, "invoice_date": "timestamp_ntz"}
+TEN_FIELDS_LETTERED: CsvLayout = {**TEN_FIELDS, "invoice_no": "string", "stock_code": "string"}
 NINE_FIELDS: CsvLayout = {name: kind for name, kind in TEN_FIELDS.items() if name != "id"}
 
 INVOICE_LINES = (
@@ -27,6 +28,8 @@ INVOICE_LINES = (
 
 NUMBERED_LINES = "file_id bigint, line_no bigint, arrived_at timestamp_ntz, raw_line string"
 
+FILE_BLOCKS = "file_id bigint, block_no bigint, modified_at timestamp_ntz, content binary"
+
 TEXT_LINES = "line_id bigint, received_at timestamp_ntz, raw_line string"
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -57,6 +60,8 @@ AIR_REPORTS = """
     coordinates struct<latitude double, longitude double>
 """
 
+ORDER_LINES = "l_orderkey bigint, l_partkey bigint, l_linenumber int, l_quantity double, l_shipdate timestamp_ntz"
+
 ARCHIVED_TABLES = {
     "invoice_lines": INVOICE_LINES,
     "invoice_csv": NUMBERED_LINES,
@@ -69,4 +74,10 @@ ARCHIVED_TABLES = {
     "listener_events": LISTENER_EVENTS,
     "air_documents": AIR_DOCUMENTS,
     "air_reports": AIR_REPORTS,
+    "csv_file_blocks": FILE_BLOCKS,
+    "lineitem": ORDER_LINES,
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
+    "customer": "c_custkey bigint, c_nationkey int",
+    "nation": "n_nationkey int, n_name string",
+    "part": "p_partkey bigint, p_name string, p_retailprice double",
 }

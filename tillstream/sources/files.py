@@ -1,16 +1,23 @@
 """Folders of arriving files as streams. Each file is read once, oldest first."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
-from tillstream.functions.csv_fields import CSV_DIALECT, text_schema, typed_fields
+from tillstream.functions.csv_fields import is_blank
+from tillstream.functions.text import without_carriage_return
+from tillstream.operators.rows import parse_csv
 from tillstream.schemas import NUMBERED_LINES, CsvLayout
 from tillstream.storage import Location
 
 ARRIVAL_FOLDER = "arrived_micros"
+FILE_ID_FOLDER = "file_id"
 
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -22,15 +29,43 @@ def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStream
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
+def _stated(name: str) -> Column:
+    """The number in a parent folder ``<name>=<number>`` of the row's file, if there is one."""
+    return F.regexp_extract("_metadata.file_path", rf"/{name}=(-?\d+)/", 1).try_cast("bigint")
+
+
 def arrival_time() -> Column:
     """When the row's file landed: its modification time.
 
     Copying a file loses that time, so files restored from an archive can state it in a parent
     folder named ``arrived_micros=<microseconds since the epoch>``.
     """
-    stated = F.regexp_extract("_metadata.file_path", rf"/{ARRIVAL_FOLDER}=(-?\d+)/", 1)
-    modified = F.unix_micros("_metadata.file_modification_time")
-    return clock.from_micros(F.coalesce(F.nullif(stated, F.lit("")).cast("bigint"), modified))
+    return clock.from_micros(F.coalesce(_stated(ARRIVAL_FOLDER), F.unix_micros("_metadata.file_modification_time")))
+
+
+def waiting_files(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """``arrived_at`` of each file that a query has yet to take from the folder which is its only source."""
+
+    def plain(column: str) -> Column:
+        return F.regexp_replace(column, "^[^/]*:/+", "").alias("path")
+
+    present = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, ignoreMissingFiles=True)
+    taken = spark.read.schema("path string").json(f"{checkpoint}/sources/0", mode="DROPMALFORMED")
+    listed = present.select(plain("_metadata.file_path"), arrival_time().alias("arrived_at"))
+    return listed.join(taken.select(plain("path")), "path", "left_anti").drop("path")
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line. A stream has no line numbers, but a task reads each split in order."""
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = [0, -1]
+        for batch in filter(len, batches):
+            splits = np.vstack([previous, np.column_stack([batch["file_id"], batch["split_start"]])])
+            previous = splits[-1]
+            yield batch.filter((splits[1:] == splits[:-1]).all(axis=1) | (splits[1:, 1] > 0))
+
+    return lines.mapInArrow(drop_first_lines, lines.schema)
 
 
 def csv_stream(
@@ -44,28 +79,36 @@ def csv_stream(
 ) -> DataFrame:
     """Typed rows from a folder of CSV files, fields taken by position.
 
-    Blank lines are skipped. An empty, missing or ill-typed field is null and its line stays. Unless
-    ``header`` is set, a file's first line is a record like any other. ``with_arrival`` adds the
-    column ``arrived_at``.
+    A line ends with LF or CRLF and is one record, unless it is empty or all spaces. An empty, missing or
+    ill-typed field is null and its line stays. Unless ``header`` is set, a file's first line is a record
+    like any other. ``with_arrival`` adds the column ``arrived_at``.
     """
-    reader = file_reader(spark, max_files).options(header=header, recursiveFileLookup=True, **CSV_DIALECT)
-    extras = [arrival_time().alias("arrived_at")] if with_arrival else []
-    return reader.schema(text_schema(layout)).csv(path).select(*typed_fields(layout), *extras)
+    lines = located_line_stream(spark, path, max_files=max_files)
+    line = without_carriage_return(F.col("raw_line"))
+    records = (_without_headers(lines) if header else lines).where(~is_blank(line))
+    return parse_csv(records, line, layout, ["arrived_at"] if with_arrival else [])
 
 
 def line_stream(spark: SparkSession, path: str, *, max_files: int | None = None) -> DataFrame:
-    """The lines of a folder of text files, as ``raw_line``. Only a line feed ends a line."""
+    """The lines of a folder of text files, as ``raw_line``.
+
+    Only a line feed ends a line. One byte order mark at the start of a file is not part of its text.
+    """
     lines = file_reader(spark, max_files).text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.withColumnRenamed("value", "raw_line")
 
 
 def located_line_stream(spark: SparkSession, path: str, *, max_files: int | None = None) -> DataFrame:
-    """Lines with a ``file_id`` made from the path, ``arrived_at``, and the start of their split of the file."""
+    """Like :func:`line_stream`, with each line's ``file_id``, ``file_size``, ``split_start`` and ``arrived_at``.
+
+    The id is a hash of the path, unless the file lies alone in a folder named ``file_id=<number>``.
+    """
     return (
         file_reader(spark, max_files)
-        .text(path, recursiveFileLookup=True)
+        .text(path, lineSep="\n", recursiveFileLookup=True)
         .select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.coalesce(_stated(FILE_ID_FOLDER), F.xxhash64("_metadata.file_path")).alias("file_id"),
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split_start"),
             arrival_time().alias("arrived_at"),
             F.col("value").alias("raw_line"),
@@ -83,8 +126,9 @@ def _as_pattern(spark: SparkSession, path: str) -> str:
 
 def numbered_line_stream(spark: SparkSession, path: str, *, max_files: int | None = None) -> DataFrame:
     """The rows of an archive of numbered lines, however its Parquet files are arranged in subfolders."""
-    reader = file_reader(spark, max_files).schema(NUMBERED_LINES)
-    return reader.parquet(_as_pattern(spark, path), recursiveFileLookup=True)
+    reader = file_reader(spark, max_files).schema(f"{NUMBERED_LINES}, bad_bytes binary")
+    lines = reader.parquet(_as_pattern(spark, path), recursiveFileLookup=True)
+    return lines.withColumn("raw_line", F.coalesce("raw_line", lines.bad_bytes.cast("string"))).drop("bad_bytes")
 
 
 def parquet_stream(

@@ -18,7 +18,7 @@ from tillstream.functions import clock
 from tillstream.operators.skew import broadcast_if_small
 from tillstream.schemas import MESSAGES
 from tillstream.sources.files import file_reader
-from tillstream.streaming.tables import AppendTable, BatchLog, Table
+from tillstream.streaming.tables import AppendTable, BatchLog, ChangeLog, Preparation, Table
 
 KAFKA_SCHEME = "kafka://"
 
@@ -28,18 +28,20 @@ EARLIEST = -2
 
 @dataclass(frozen=True)
 class Subscription:
-    """What to read from a broker.
+    """What to read from a broker: one ``topic``, or without one all of them.
 
     ``starting_offsets`` has a ``next_offset`` per ``partition_no``; other partitions start at their
-    earliest record. A micro-batch is capped by ``max_files`` in a folder and by ``max_records`` on
+    earliest record. Kafka must be told a start for each, and so needs the topic's number of ``partitions``
+    along with any offsets. A micro-batch is capped by ``max_files`` in a folder and by ``max_records`` on
     Kafka. ``fail_on_data_loss`` stops the query if input vanishes before it has been read.
     """
 
-    topic: str
+    topic: str | None
     starting_offsets: DataFrame | None = None
     max_files: int | None = None
     max_records: int | None = None
     fail_on_data_loss: bool = True
+    partitions: int | None = None
 
 
 class FolderBroker:
@@ -53,7 +55,9 @@ class FolderBroker:
         reader = file_reader(self.spark, subscription.max_files).options(
             recursiveFileLookup=True, ignoreMissingFiles=not subscription.fail_on_data_loss
         )
-        records = reader.schema(MESSAGES).parquet(self.path).where(F.col("topic") == subscription.topic)
+        records = reader.schema(MESSAGES).parquet(self.path)
+        if subscription.topic is not None:
+            records = records.where(F.col("topic") == subscription.topic)
         if subscription.starting_offsets is None:
             return records
         return (
@@ -62,11 +66,16 @@ class FolderBroker:
             .select(records.columns)
         )
 
-    def outbox(self, schema: StructType, mode: str = "append") -> Table:
-        """Where a stream publishes its records. Columns beyond topic, key and value are kept."""
-        if mode == "append":
-            return AppendTable(self.spark, self.path, schema)
-        return BatchLog(self.spark, self.path, schema, mode=mode)
+    def outbox(self, schema: StructType, mode: str = "append", prepare: Preparation | None = None) -> Table:
+        """Where a stream publishes its records, or those that ``prepare`` makes of each micro-batch.
+
+        Columns beyond topic, key and value are kept.
+        """
+        if mode == "update":
+            return ChangeLog(self.spark, self.path, ["topic", "msg_key"], schema, prepare=prepare)
+        if prepare:
+            return BatchLog(self.spark, self.path, schema, prepare=prepare)
+        return AppendTable(self.spark, self.path, schema)
 
 
 class KafkaBroker:
@@ -78,7 +87,7 @@ class KafkaBroker:
 
     def reader_options(self, subscription: Subscription) -> dict[str, str]:
         options = {
-            "subscribe": subscription.topic,
+            **({"subscribePattern": ".*"} if subscription.topic is None else {"subscribe": subscription.topic}),
             "startingOffsets": self._starting_offsets(subscription),
             "failOnDataLoss": str(subscription.fail_on_data_loss).lower(),
             # Lets several tasks share the offset range of one busy partition.
@@ -92,17 +101,19 @@ class KafkaBroker:
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(subscription))
         return from_kafka_layout(reader.load())
 
-    def outbox(self, schema: StructType, mode: str = "append") -> Table:
-        return KafkaOutbox(self.options, mode)
+    def outbox(self, schema: StructType, mode: str = "append", prepare: Preparation | None = None) -> Table:
+        return KafkaOutbox(self.options, mode, prepare)
 
     @staticmethod
     def _starting_offsets(subscription: Subscription) -> str:
-        """One number per partition. The connector wants all named, so list the last even if its offset is null."""
+        """One number per partition. The connector wants every partition of the topic named."""
         positions = subscription.starting_offsets
         rows = [] if positions is None else positions.select("partition_no", "next_offset").collect()
         if not rows:
             return "earliest"
-        offsets = dict.fromkeys(range(max(row.partition_no for row in rows) + 1), EARLIEST)
+        if not all(0 <= row.partition_no < (subscription.partitions or 0) for row in rows):
+            raise ValueError("starting offsets on Kafka need the topic's number of partitions, and must lie within it")
+        offsets = dict.fromkeys(range(subscription.partitions), EARLIEST)
         offsets.update(row for row in rows if row.next_offset is not None)
         return json.dumps({subscription.topic: offsets})
 
@@ -110,11 +121,17 @@ class KafkaBroker:
 class KafkaOutbox(Table):
     """Publishes each row to the topic that it names. Kafka delivers at least once."""
 
-    def __init__(self, options: Mapping[str, str], mode: str):
+    def __init__(self, options: Mapping[str, str], mode: str, prepare: Preparation | None = None):
         self.options = options
         self.mode = mode
+        self.prepare = prepare
 
     def writer(self, rows: DataFrame, preview_rows: int = 0) -> DataStreamWriter:
+        def publish(batch: DataFrame, _batch_no: int) -> None:
+            to_kafka_layout(self.prepare(batch)).write.format("kafka").options(**self.options).save()
+
+        if self.prepare:
+            return rows.writeStream.outputMode(self.mode).foreachBatch(publish)
         return to_kafka_layout(rows).writeStream.format("kafka").outputMode(self.mode).options(**self.options)
 
     def read(self) -> DataFrame:

@@ -16,6 +16,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -25,8 +28,13 @@ class Location:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def contents(self) -> tuple[int, int]:
+        """The number of files here and below, and their size in bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+        return self.contents()[1]
 
     def matches(self) -> list[str]:
         """The paths that match this location, read as a glob pattern."""

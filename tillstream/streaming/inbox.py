@@ -30,6 +30,7 @@ class Inbox:
         self.path = f"{self._root}/landed/*"
 
         rows.write.options(**_WRITE_OPTIONS).partitionBy(WAVE, *subfolders).save(f"{self._root}/waiting", file_format)
+        self.files, self.size_in_bytes = Location(self._spark, f"{self._root}/waiting").contents()
         folders = Location(self._spark, f"{self._root}/waiting/{WAVE}=*").matches()
         self._waiting = {int(folder.rpartition("=")[2]): folder for folder in folders}
         Location(self._spark, f"{self._root}/landed").make_dir()

@@ -18,13 +18,13 @@ log = logging.getLogger(__name__)
 
 
 class Monitor(StreamingQueryListener):
-    """Logs the events of the named queries at level INFO and, given a folder, keeps each as a JSON file.
+    """Logs the events of the named queries at level INFO, and keeps each as a JSON file in a folder.
 
     The folder outlives the process. :func:`read_event_log` turns it into the table that
     :mod:`tillstream.operators.progress` analyses.
     """
 
-    def __init__(self, spark: SparkSession, names: Collection[str], event_log: str | None = None):
+    def __init__(self, spark: SparkSession, names: Collection[str], event_log: str):
         self._spark = spark
         self._names = set(names)
         self._event_log = event_log
@@ -33,10 +33,8 @@ class Monitor(StreamingQueryListener):
         self._attached = False
 
     def attach(self) -> None:
-        """Begin to listen, unless the reports would go nowhere: each costs hundreds of calls into the JVM."""
-        self._attached = self._event_log is not None or log.isEnabledFor(logging.INFO)
-        if self._attached:
-            self._spark.streams.addListener(self)
+        self._spark.streams.addListener(self)
+        self._attached = True
 
     def detach(self, timeout: float = 60.0) -> None:
         """Stop listening once the stopped queries have reported their end, which they do asynchronously."""
@@ -82,8 +80,6 @@ class Monitor(StreamingQueryListener):
                     self._changed.notify_all()
 
     def _record(self, kind: str, query_id: object, run_id: object, payload: str) -> None:
-        if self._event_log is None:
-            return
         event = {
             "event_id": secrets.randbits(63),
             "logged_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),

@@ -14,6 +14,7 @@ from tillstream.streaming.monitor import Monitor
 from tillstream.streaming.sinks import Sink
 
 DRAIN = "drain"
+EVENTS_FOLDER = "events"
 CHECKPOINT_ROOT_SETTING = "spark.sql.streaming.checkpointLocation"
 
 _POLL_SECONDS = 0.1
@@ -26,7 +27,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system, Spark's default manager starts several processes for every rename.
+# On a mounted file system, Spark's default manager starts several processes for every rename. Both managers
+# write the same files, and a session that names one keeps it.
 _MOUNTED_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -108,7 +110,8 @@ def start(
         ``"drain"`` to work off the waiting input and stop.
     :param state_partitions: how many ways state is split. A checkpoint keeps its first value.
     :param preview_rows: how many rows of a running result to print after each micro-batch.
-    :param event_log: a folder in which to keep the start, progress and termination events.
+    :param event_log: the folder in which to keep the start, progress and termination events; by
+        default ``events`` in the first query's checkpoint.
     :param settings: further SQL settings for these queries alone.
     """
     spark = queries[0].rows.sparkSession
@@ -119,7 +122,8 @@ def start(
     if state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
 
-    running = RunningQueries(Monitor(spark, [query.name for query in queries], event_log))
+    names = [query.name for query in queries]
+    running = RunningQueries(Monitor(spark, names, event_log or f"{checkpoints[0]}/{EVENTS_FOLDER}"))
     try:
         for query, checkpoint in zip(queries, checkpoints):
             running.queries.append(_start_one(query, checkpoint, trigger, preview_rows, overrides))

@@ -17,6 +17,10 @@ class Sink(ABC):
         """Whether some query has already committed micro-batches here."""
         return False
 
+    def superseded(self) -> list[str]:
+        """The folders of old versions that neither a reader nor a repeated micro-batch can need any more."""
+        return []
+
 
 class BatchSink(Sink):
     """A sink that handles each micro-batch with batch code.
@@ -35,12 +39,16 @@ class BatchSink(Sink):
     def written(self, batch_no: int) -> DataFrame:
         """What that micro-batch stored."""
 
+    def preview(self, batch_no: int, size: int) -> DataFrame:
+        """Rows to show after the newest micro-batch: at least ``size``, if there are so many."""
+        return self.written(batch_no)
+
     def writer(self, rows: DataFrame, preview_rows: int = 0) -> DataStreamWriter:
         def on_batch(batch: DataFrame, batch_no: int) -> None:
             self.write(batch, batch_no)
             if preview_rows:
                 print(f"Batch: {batch_no}")
-                self.written(batch_no).show(preview_rows, truncate=False)
+                self.preview(batch_no, preview_rows + 1).show(preview_rows, truncate=False)
 
         return rows.writeStream.outputMode(self.mode).foreachBatch(on_batch)
 

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from tillstream.storage import Location
 
 
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The finished micro-batches whose state is still saved, ascending. Spark keeps the last hundred by default."""
+    commits = Location(spark, f"{checkpoint}/commits/[0-9]*").matches()
+    return sorted(int(path.rpartition("/")[2]) for path in commits)
+
+
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     """The number of the last micro-batch that the query finished, if there is one."""
-    commits = Location(spark, f"{checkpoint}/commits/[0-9]*").matches()
-    return max((int(path.rpartition("/")[2]) for path in commits), default=None)
+    return max(committed_batches(spark, checkpoint), default=None)
 
 
 def state_info(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -5,27 +5,34 @@ Table              Output mode  Use
 =================  ===========  ==============================================================
 ``AppendTable``    append       rows that never change: filtered lines, closed windows
 ``BatchLog``       any          the history of what each micro-batch emitted
+``ChangeLog``      update       every version of each key, for other streams to follow
 ``SnapshotTable``  complete     a running result with few groups, rewritten every micro-batch
 ``KeyedTable``     update       a running result of any size; only changed rows are written
 =================  ===========  ==============================================================
 
-``PartitionedTable`` is for output that other tools must read as plain Parquet. Readers may leave out
-the ``schema`` of the other tables once something has been written.
+Readers may leave out the ``schema`` of these once something has been written. ``PartitionedTable`` is for
+output that other tools must read as plain Parquet, and ``DatedLedger`` for what a job must remember.
 """
 
 import re
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstream.operators.skew import rows_with_keys
 from tillstream.storage import Location
 from tillstream.streaming.sinks import BatchSink, Sink, console_sink, memory_sink
 
 BATCH_NO = "batch_no"
+DAY_NO = "day_no"
+
+Preparation = Callable[[DataFrame], DataFrame]
+"""Batch code that turns a micro-batch into the rows to store."""
 
 # Beyond this many folders of changes, listing them costs readers more than a merge would.
 _MAX_PENDING_CHANGES = 1000
@@ -72,6 +79,38 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
 
+class DatedLedger:
+    """Rows filed by their whole-number column ``day_no``, so that reading some days does not even list the rest.
+
+    Within a day they are filed by micro-batch and sorted by ``order``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(f"{schema}, {DAY_NO} int, {BATCH_NO} int")
+        self.order = order
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """File a micro-batch. If it runs again, it takes the place of its first attempt."""
+        filed = _in_few_files(rows.withColumn(BATCH_NO, F.lit(batch_no)).select(self.schema.names), DAY_NO)
+        writer = filed.sortWithinPartitions(DAY_NO, BATCH_NO, *self.order).write.partitionBy(DAY_NO, BATCH_NO)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self, days: Collection[int], before: int) -> DataFrame:
+        """What the micro-batches before this one filed under those days."""
+        folders = [folder for day in days if Location(self.spark, folder := f"{self.path}/{DAY_NO}={day}").exists()]
+        if not folders:
+            return no_rows(self.spark, self.schema).drop(BATCH_NO)
+        rows = self.spark.read.load(folders, "parquet", self.schema, basePath=self.path)
+        return rows.where(F.col(BATCH_NO) < before).drop(BATCH_NO)
+
+    @staticmethod
+    def days_of(rows: DataFrame) -> list[int]:
+        """The distinct days of some rows, of which the calendar allows only so many."""
+        return [day for (day,) in rows.select(DAY_NO).distinct().collect()]
+
+
 class Table(Sink):
     """A sink whose content can be read back, also while the query runs."""
 
@@ -144,11 +183,23 @@ class BatchLog(BatchSink, Table):
     can follow the log without meeting a micro-batch twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, *, mode: str = "append"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        *,
+        mode: str = "append",
+        file_format: str = "parquet",
+        prepare: Preparation | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.mode = mode
+        self.file_format = file_format
+        self.prepare = prepare
+        self._options = _JSON_OPTIONS if file_format == "json" else {}
         self._made_here: set[int] = set()
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
@@ -156,8 +207,9 @@ class BatchLog(BatchSink, Table):
             # The rows must still be computed, for that is when a stateful query saves its state.
             rows.write.format("noop").mode("append").save()
             return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_no), mode="overwrite")
+        stored = self.prepare(rows) if self.prepare else rows
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(self._folder(batch_no), self.file_format, "overwrite", **self._options)
         self._made_here.add(batch_no)
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -174,7 +226,7 @@ class BatchLog(BatchSink, Table):
         if not numbers:
             return no_rows(self.spark, self.schema).withColumn(BATCH_NO, F.lit(0))
         folders = [self._folder(number) for number in numbers]
-        return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path)
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self._options)
 
     def written(self, batch_no: int) -> DataFrame:
         return self.read_batches([batch_no]).drop(BATCH_NO)
@@ -195,10 +247,70 @@ class BatchLog(BatchSink, Table):
             Location(self.spark, self._folder(number)).remove()
             self._made_here.remove(number)
 
+    def folders(self, before: int) -> list[str]:
+        return [self._folder(number) for number in self.batches(before)]
+
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/{BATCH_NO}={batch_no}"
 
 
+def _newest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [name for name in versions.columns if name != BATCH_NO]
+    newest = [F.max_by(name, BATCH_NO).alias(name) for name in columns if name not in keys]
+    return versions.groupBy(*keys).agg(*newest).select(columns)
+
+
+class _Upserts(BatchSink):
+    """A sink that stores changed rows by their ``keys``, and yet previews the whole result."""
+
+    keys: list[str]
+    _previewed: tuple[int | None, DataFrame | None] = None, None
+
+    @abstractmethod
+    def _newest_first(self) -> Iterator[DataFrame]:
+        """The stored parts, each of which holds a key at most once."""
+
+    def preview(self, batch_no: int, size: int) -> DataFrame:
+        """The changed rows, filled up with unchanged ones, without merging the table.
+
+        An older part is looked at only when all newer ones have been read whole, so a row of it whose key
+        has not come up is current. The preview of the micro-batch before stands in for all older parts.
+        """
+        last_no, last = self._previewed
+        current = {}
+        for part in (self.written(batch_no), last) if last_no == batch_no - 1 else self._newest_first():
+            rows = part.limit(size).toArrow()
+            for place in range(len(rows)):
+                current.setdefault(tuple(rows[key][place] for key in self.keys), rows.slice(place, 1))
+            if len(current) >= size:
+                break
+        shown = part.sparkSession.createDataFrame(pa.concat_tables([*current.values()] or [rows]), part.schema)
+        self._previewed = batch_no, shown
+        return shown
+
+
+class ChangeLog(_Upserts, BatchLog):
+    """Every version of each key, none ever merged or retired. Reading gives the newest."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        *,
+        prepare: Preparation | None = None,
+    ):
+        super().__init__(spark, path, schema, mode="update", prepare=prepare)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        return _newest_versions(self.history(), self.keys)
+
+    def _newest_first(self) -> Iterator[DataFrame]:
+        return map(self.written, reversed(self.batches()))
+
+
 class SnapshotTable(BatchSink, Table):
     """The whole result, written anew by every micro-batch.
 
@@ -221,12 +333,15 @@ class SnapshotTable(BatchSink, Table):
     def has_output(self) -> bool:
         return self._snapshots.has_output()
 
+    def superseded(self) -> list[str]:
+        return self._snapshots.folders(before=max(self._snapshots.batches(), default=0) + 1 - self.keep)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the one that micro-batch ``before`` started from."""
         return self._snapshots.read_batches(self._snapshots.batches(before)[-1:]).drop(BATCH_NO)
 
 
-class KeyedTable(BatchSink, Table):
+class KeyedTable(_Upserts, Table):
     """One row per key, kept current by upserts. Null is a key value like any other.
 
     A micro-batch writes only the rows it inserts or updates. Reading takes each key's newest row from
@@ -234,6 +349,9 @@ class KeyedTable(BatchSink, Table):
 
     Every ``fold_every`` micro-batches the changes are merged into a new copy, provided that they have
     grown to a quarter of the old one. The cost of merging thus follows the changes, not the table.
+
+    A table that is searched with ``read(keys=...)`` should be ``ordered``: its files are then sorted by key,
+    and a copy's files each hold a range of keys, so that a search skips the others.
     """
 
     mode = "update"
@@ -246,11 +364,12 @@ class KeyedTable(BatchSink, Table):
         schema: StructType | None = None,
         *,
         fold_every: int = 20,
+        ordered: bool = False,
     ):
         self.keys = list(keys)
         self.fold_every = fold_every
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._copies = BatchLog(spark, f"{path}/merged", schema)
+        self._changes = BatchLog(spark, f"{path}/changes", schema, prepare=self._sorted if ordered else None)
+        self._copies = BatchLog(spark, f"{path}/merged", schema, prepare=self._in_ranges if ordered else None)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Upsert ``rows``, which must hold each key at most once."""
@@ -269,19 +388,39 @@ class KeyedTable(BatchSink, Table):
     def has_output(self) -> bool:
         return self._changes.has_output()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole table now, or as micro-batch ``before`` found it."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table now, or as micro-batch ``before`` found it.
+
+        ``keys`` holds values of the key columns, or of the first few. Only their rows are then read and merged.
+        """
         copy_no, pending = self._parts(before)
-        if copy_no is not None and not pending:
-            return self._copies.written(copy_no)
-        versions = self._changes.read_batches(pending)
+        versions = self._changes.read_batches(pending) if pending or copy_no is None else None
         if copy_no is not None:
-            versions = versions.unionByName(self._copies.read_batches([copy_no]))
-        elif len(pending) <= 1:
+            copy = self._copies.read_batches([copy_no])
+            versions = copy if versions is None else versions.unionByName(copy)
+        if keys is not None:
+            versions = rows_with_keys(versions, keys)
+        if len(pending) + (copy_no is not None) <= 1:
             return versions.drop(BATCH_NO)
-        columns = [name for name in versions.columns if name != BATCH_NO]
-        newest = [F.max_by(name, BATCH_NO).alias(name) for name in columns if name not in self.keys]
-        return versions.groupBy(self.keys).agg(*newest).select(columns)
+        return _newest_versions(versions, self.keys)
+
+    def superseded(self) -> list[str]:
+        copies = self._copies.batches()
+        if len(copies) < 2:
+            return []
+        return self._copies.folders(before=copies[-2]) + self._changes.folders(before=copies[-2] + 1)
+
+    def _newest_first(self) -> Iterator[DataFrame]:
+        copy_no, pending = self._parts()
+        yield from map(self._changes.written, reversed(pending))
+        if copy_no is not None:
+            yield self._copies.written(copy_no)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return self._sorted(rows.repartitionByRange(*self.keys))
 
     def _is_worth_merging(self, copy_no: int | None, pending: list[int]) -> bool:
         if not pending or len(pending) % self.fold_every:
