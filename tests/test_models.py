@@ -80,6 +80,14 @@ def test_forecast_beats_the_flat_mean_without_seeing_the_week(spark, sample_arch
     assert_rows(blind.drop("actual_invoices"), forecast.drop("actual_invoices").collect())
 
 
+def test_the_forecast_learns_from_weeks_older_than_its_baseline(spark):
+    lines = frame(spark, INVOICE_LINES, [{"country": "Spain", "invoice_no": 1, "invoice_timestamp": datetime(2024, 12, 2)}])
+
+    busy_hours = forecast_week(lines, datetime(2025, 3, 24)).where("forecast_invoices > 0")
+
+    assert_rows(busy_hours, [("Spain", datetime(2025, 3, 24), 0, 0.0, 1.0)])
+
+
 def test_every_streamed_report_with_pm10_gets_an_estimate(spark, archive):
     estimates = air.air_pm25_estimates(spark, archive)
 
@@ -92,8 +100,10 @@ def test_every_streamed_report_with_pm10_gets_an_estimate(spark, archive):
     assert all(0 <= row.pm25_estimate < math.inf for row in estimates.collect())
 
 
-def test_fine_particle_estimates_beat_the_training_mean_without_seeing_the_answer(spark, sample_archive):
-    reports = read_table(spark, sample_archive, "air_reports")
+@pytest.mark.parametrize("factor", [1, 10_000])
+def test_fine_particle_estimates_beat_the_training_mean_without_seeing_the_answer(spark, sample_archive, factor):
+    scaled = F.transform("measurements", lambda m: m.withField("reading", m.reading * factor))
+    reports = read_table(spark, sample_archive, "air_reports").withColumn("measurements", scaled)
     is_early = F.expr("fetched_at < TIMESTAMP_NTZ '2025-03-17'")
     training, held_out = report_levels(reports.where(is_early)), report_levels(reports.where(~is_early))
     model = FineParticleModel.fit(training)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.made_up import land_rows
-from tillstream.jobs import air, csv_feeds, customers, event_time, handover, ingest, serving, topics, words
+from tests.crashing import crash, run_with_crashes
+from tests.made_up import HEADER, land_lines, land_rows
+from tillstream.jobs import air, catalogue, csv_feeds, customers, event_time, handover, ingest, serving, topics, words
 from tillstream.plans import air as air_sql
+from tillstream.plans import catalogue as catalogue_sql
 from tillstream.plans import csv_feeds as csv_sql
 from tillstream.plans import customers as customer_sql
 from tillstream.plans import event_time as event_sql
@@ -17,27 +19,10 @@ from tillstream.plans import ingest as ingest_sql
 from tillstream.plans import serving as serving_sql
 from tillstream.plans import topics as topic_sql
 from tillstream.plans.replay import HALFWAY, Replay, deliveries, halves
-from tillstream.schemas import TEXT_LINES
-from tillstream.sources.archive import table_path
+from tillstream.schemas import INVOICE_LINES, TEXT_LINES
+from tillstream.session import session_settings
+from tillstream.sources.archive import read_table, table_path
 from tillstream.streaming.inbox import WAVE
-from tillstream.streaming.state import last_committed_batch
-
-
-def crash(job):
-    """Leave the checkpoints as they are when the process dies just before the last commit."""
-    for query in job.queries():
-        last = last_committed_batch(job.spark, query.checkpoint)
-        for name in (str(last), f".{last}.crc"):
-            Path(query.checkpoint.removeprefix("file:"), "commits", name).unlink(missing_ok=True)
-
-
-def run_with_crashes(replay, inbox, job_type, **settings):
-    """Start the job anew for every wave, each time after a crash."""
-    for wave in inbox.waiting():
-        inbox.land(wave)
-        job = replay.job(job_type, inbox.path, **settings).drain()
-        crash(job)
-    return job
 
 
 @pytest.mark.parametrize(
@@ -48,6 +33,10 @@ def run_with_crashes(replay, inbox, job_type, **settings):
         (customers.CustomerVolumeAlerts, customer_sql.CUSTOMER_VOLUME_ALERTS_SQL),
         (customers.ReturnsMatchedToSales, customer_sql.RETURNS_MATCHED_TO_SALES_SQL),
         (event_time.ClosedHourlyWindows, event_sql.CLOSED_HOURLY_WINDOWS_SQL),
+        (event_time.DailyTopProducts, event_sql.DAILY_TOP_PRODUCTS_SQL),
+        (event_time.HourlyToDailyRollup, event_sql.HOURLY_TO_DAILY_ROLLUP_SQL),
+        (event_time.ProductWeekUnits, event_sql.PRODUCT_SLIDING_WEEK_UNITS_SQL),
+        (catalogue.ProductPriceHistory, catalogue_sql.PRODUCT_PRICE_HISTORY_SQL),
         (serving.CountryCountSnapshots, serving_sql.COUNTRY_COUNT_SNAPSHOTS_SQL),
         (serving.DailyCountryRevenue, serving_sql.DAILY_COUNTRY_REVENUE_TABLE_SQL),
         (serving.DeduplicateInvoiceLines, serving_sql.DEDUPLICATE_INVOICE_LINES_SQL),
@@ -118,6 +107,10 @@ def test_every_record_is_either_accepted_or_quarantined_once(spark, odd_archive)
     ("job_type", "sql"),
     [
         (topics.LatestMessagePerKey, topic_sql.LATEST_MESSAGE_PER_KEY_SQL),
+        (topics.MessageKeyCounts, topic_sql.MESSAGE_KEY_COUNTS_SQL),
+        (topics.TopicCountryTotals, topic_sql.TOPIC_INVOICE_COUNTRY_TOTALS_SQL),
+        (topics.JsonWordSums, topic_sql.TOPIC_JSON_WORD_SUMS_SQL),
+        (topics.MessageRateWindows, topic_sql.MESSAGE_RATE_WINDOWS_SQL),
         (topics.PublishKeyCounts, topic_sql.KEY_COUNTS_TO_OUTPUT_TOPIC_SQL),
         (topics.RelayTopic, topic_sql.LIVE_BROKER_RELAY_SQL),
     ],
@@ -141,3 +134,115 @@ def test_the_word_summary_takes_each_micro_batch_once(spark, folders):
     land_rows(folders["source"], TEXT_LINES, [{"raw_line": "tea"}])
 
     assert_rows(words.HeavyHitterWords(spark, **folders).drain().result(), [("tea", 3, 4), ("cake", 1, 4)])
+
+
+@pytest.mark.parametrize(
+    ("table", "time", "job_type"),
+    [("topic_messages", "sent_at", topics.MessageKeySketch), ("invoice_lines", "arrived_at", customers.RollingCustomers)],
+)
+def test_sketches_merged_over_micro_batches_equal_those_of_one(spark, odd_archive, table, time, job_type):
+    replay = Replay(spark, odd_archive, table)
+    merged = run_with_crashes(replay, replay.inbox(halves(time)), job_type)
+    assert_rows(merged.result(), replay.drain(job_type, name="at_once").result().collect())
+
+
+def test_csv_lines_are_published_once(spark, odd_archive):
+    replay = Replay(spark, odd_archive, "invoice_csv")
+    job = run_with_crashes(replay, replay.inbox(halves()), topics.PublishCsvLines, numbered=True)
+    assert_matches_sql(job.result(), odd_archive, topic_sql.CSV_LINES_TO_TOPIC_SQL)
+
+
+def test_keyed_lines_are_published_or_rejected_once(spark, odd_archive):
+    replay = Replay(spark, odd_archive, "keyed_lines")
+    inbox = replay.inbox(halves("received_at"))
+    job = run_with_crashes(replay, inbox, topics.PublishKeyedLines, rejects=replay.folder("rejects"))
+
+    assert_matches_sql(job.result(), odd_archive, topic_sql.KEYED_LINES_TO_TOPIC_SQL)
+    assert_rows(job.rejected(), replay.rows.where("NOT contains(raw_line, ':')").collect())
+
+
+def test_producer_and_counter_recover_together(spark, odd_archive):
+    replay = Replay(spark, odd_archive, "keyed_lines")
+    places = {name: replay.folder(name) for name in ("rejects", "counts")}
+    job = run_with_crashes(replay, replay.text_inbox(halves("received_at")), topics.TextFeedThroughTopics, **places)
+    assert_matches_sql(job.result(), odd_archive, topic_sql.TEXT_FEED_THROUGH_TOPICS_SQL)
+
+
+def test_order_lines_are_enriched_once(spark, odd_archive):
+    replay = Replay(spark, odd_archive, "lineitem")
+    tables = {"orders": "orders", "customers": "customer", "nations": "nation", "parts": "part"}
+    master = {name: read_table(spark, odd_archive, table) for name, table in tables.items()}
+    inbox = replay.inbox(F.pmod(F.hash("l_partkey"), F.lit(2)).alias(WAVE))
+    job = run_with_crashes(replay, inbox, catalogue.EnrichOrderLines, **master)
+    assert_matches_sql(job.result(), odd_archive, catalogue_sql.ENRICH_ORDER_LINES_SQL)
+
+
+@pytest.mark.parametrize("manager", ["FileContextBased", "FileSystemBased"])
+def test_rescaled_totals_take_their_seed_once_under_either_checkpoint_manager(spark, folders, tmp_path, manager):
+    setting = f"org.apache.spark.sql.execution.streaming.checkpointing.{manager}CheckpointFileManager"
+    (seed := tmp_path / "seed").mkdir()
+    land_rows(seed, "invoice_no bigint, quantity bigint", [(1, 100)])
+    for invoice_no in (1, 2):
+        land_rows(folders["source"], INVOICE_LINES, [{"invoice_no": invoice_no, "quantity": 5}])
+        with session_settings(spark, {"spark.sql.streaming.checkpointFileManagerClass": setting}):
+            job = handover.RescaledInvoiceTotals(spark, **folders, seed=str(seed), state_partitions=2).drain()
+        crash(job)
+
+    assert_rows(job.result(), [(1, True, 105), (2, False, 5)])
+
+
+def deliver(folder, *deliveries):
+    for number in deliveries:
+        lines = [{"invoice_no": invoice_no, "quantity": 10**number, "delivery_no": number} for invoice_no in (0, number)]
+        land_rows(folder, INVOICE_LINES, lines)
+
+
+@pytest.mark.parametrize(
+    ("withdrawn", "expected"),
+    [
+        (1, [(0, 0, 3, 11_100), (2, 0, 1, 100), (3, 0, 1, 1000), (4, 0, 1, 10_000)]),
+        (2, [(0, 1, 3, 11_010), (1, 1, 1, 10), (3, 0, 1, 1000), (4, 0, 1, 10_000)]),
+    ],
+)
+def test_a_rollback_leaves_the_old_checkpoint_alone_and_can_itself_resume(spark, folders, tmp_path, withdrawn, expected):
+    deliver(folders["source"], 1, 2, 3)
+    finished = handover.InvoiceLineTotals(spark, **folders, max_files=1, state_partitions=2).drain()
+    saved = {path: path.stat().st_mtime_ns for path in Path(finished.checkpoint).rglob("*") if path.is_file()}
+    seed, *places = (str(tmp_path / name) for name in ("seed", "corrected", "second"))
+
+    handover.save_state_before(spark, finished.checkpoint, withdrawn, seed)
+    job = handover.CorrectedInvoiceTotals(spark, finished.source, *places, seed=seed, withdrawn=withdrawn)
+    crash(job.drain())
+    deliver(folders["source"], 4)
+
+    assert_rows(job.drain().result(), expected)
+    assert saved == {path: path.stat().st_mtime_ns for path in Path(finished.checkpoint).rglob("*") if path.is_file()}
+
+
+def test_a_rollback_to_state_that_is_no_longer_saved_is_refused(spark, folders, tmp_path):
+    deliver(folders["source"], 1, 2, 3, 4, 5)
+    with session_settings(spark, {"spark.sql.streaming.minBatchesToRetain": "1"}):
+        finished = handover.InvoiceLineTotals(spark, **folders, max_files=1, state_partitions=2).drain()
+
+    with pytest.raises(FileNotFoundError, match="before delivery 2"):
+        handover.save_state_before(spark, finished.checkpoint, 2, str(tmp_path / "seed"))
+
+
+def test_an_upgrade_takes_each_line_once_whichever_run_crashes(spark, folders, tmp_path):
+    def land(*invoices):
+        land_lines(folders["source"], HEADER, *(f"1,{invoice},,,,,,,," for invoice in invoices))
+
+    old = {"old_target": folders["target"], "old_quarantine": str(tmp_path / "old_bad")}
+    new = folders | {"target": str(tmp_path / "upgraded"), "quarantine": str(tmp_path / "bad")}
+    land("+007", '"C1"', "too,many")
+    ingest.QuarantineCsvLines(spark, **folders, quarantine=old["old_quarantine"]).drain()
+    land("008")
+    crash(ingest.QuarantineCsvLines(spark, **folders, quarantine=old["old_quarantine"]).drain())
+    land("C2", "more,than,ten")
+    crash(ingest.UpgradeCsvLoad(spark, **new, **old).drain())
+
+    job = ingest.UpgradeCsvLoad(spark, **new, **old).drain()
+
+    expected = [("migrated", "7"), ("recovered", "C1"), ("streamed", "008"), ("streamed", "C2")]
+    assert_rows(job.result().select("origin", "invoice_no"), expected)
+    assert_rows(job.rejected().select("field_count"), [(11,), (12,)])

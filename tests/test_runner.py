@@ -1,6 +1,7 @@
 """Starting, watching and stopping queries."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,10 @@ from tests.comparing import assert_rows
 from tests.made_up import land_lines, land_rows
 from tillstream.jobs.csv_feeds import ConcurrentRetailAggregates
 from tillstream.jobs.serving import LiveCountryBoard
+from tillstream.jobs.topics import MessageKeyCounts
 from tillstream.jobs.words import WordCounts
 from tillstream.operators.progress import run_history
+from tillstream.plans.replay import Replay
 from tillstream.schemas import INVOICE_LINES
 from tillstream.session import session_settings
 from tillstream.sources.files import line_stream
@@ -43,6 +46,34 @@ def test_the_whole_result_and_a_preview_follow_every_micro_batch(spark, folders,
     assert all(event in caplog.text for event in ("started", "finished batch 1", "terminated"))
 
 
+def test_a_preview_shows_unchanged_rows_too_also_after_a_restart(spark, folders, capsys):
+    def last_preview():
+        return set(re.findall(r"\|(\w+) *\|(\d+)", capsys.readouterr().out.rpartition("Batch: ")[2]))
+
+    for line in ("tea cake", "tea", "jam"):
+        land_lines(folders["source"], line)
+    WordCounts(spark, **folders, max_files=1).drain()
+    assert last_preview() == {("tea", "2"), ("cake", "1"), ("jam", "1")}
+
+    land_lines(folders["source"], "jam")
+    WordCounts(spark, **folders).drain()
+    assert last_preview() == {("tea", "2"), ("cake", "1"), ("jam", "2")}
+
+
+def test_events_are_kept_without_any_setting(spark, folders, lines):
+    WordCounts(spark, **folders).drain()
+
+    events = read_event_log(spark, f"{folders['checkpoint']}/events")
+    assert_rows(events.select("event_kind"), [("started",), ("progress",), ("terminated",)])
+
+
+def test_a_replay_previews_and_reports_like_any_other_run(spark, odd_archive, capsys):
+    job = Replay(spark, odd_archive, "topic_messages").drain(MessageKeyCounts)
+
+    assert "message_count" in capsys.readouterr().out
+    assert read_event_log(spark, job.event_log).select("event_kind").distinct().count() == 3
+
+
 def test_a_job_can_be_tried_out_in_memory(spark, folders, lines):
     land_lines(folders["source"], "tea")
 

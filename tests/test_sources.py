@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from tests.crashing import crash
 from tests.made_up import HEADER, frame, land_lines, land_rows
+from tillstream.functions import clock
 from tillstream.jobs import csv_feeds, ingest, serving, topics
 from tillstream.jobs.air import check_documents, load_measurements
 from tillstream.schemas import MESSAGES, TEXT_LINES
 from tillstream.session import session_settings
 from tillstream.sources.files import read_documents
 from tillstream.sources.topics import Subscription, from_kafka_layout, open_broker, to_kafka_layout
-from tillstream.streaming.state import last_committed_batch, read_state
+from tillstream.streaming.state import last_committed_batch
 
 LINE = '1,17,85123A,"MUG, RED",11,2025-03-09,2.5,4,Spain,2025-03-09 02:30:00'
 TYPED = (1, 17, None, "MUG, RED", 11, date(2025, 3, 9), 2.5, 4, "Spain", datetime(2025, 3, 9, 2, 30))
@@ -60,7 +62,24 @@ def test_arrival_windows_follow_modification_times_and_free_their_state(spark, f
     job = csv_feeds.ArrivalWindowPrices(spark, **folders).drain()
 
     assert_rows(job.result(), [(datetime(2025, 3, 9), datetime(2025, 3, 9, 0, 0, 10), date(2025, 3, 9), 1.5)])
-    assert read_state(spark, job.checkpoint).count() == 1
+    assert job.table.open_windows().count() == 1
+
+
+@pytest.mark.parametrize("max_files", [1, 2, None])
+def test_restored_files_give_the_same_windows_in_any_order_and_under_any_cap(spark, folders, max_files):
+    def restore(*arrivals):
+        for seconds in arrivals:
+            folder = Path(folders["source"], "from tape é", f"arrived_micros={seconds * 1_000_000}")
+            folder.mkdir(parents=True)
+            land_lines(folder, LINE.replace("2.5", str(seconds)) if seconds != 15 else "")
+        return csv_feeds.ArrivalWindowPrices(spark, **folders, max_files=max_files).drain()
+
+    crash(restore(21, -3, 15, 4, 2))
+    job = restore(45, 25, 33, 7)
+
+    windows = job.result().select(clock.period_no(F.col("window_start"), clock.SECOND), "avg_unit_price")
+    assert_rows(windows, [(-10, -3.0), (0, 3.0), (20, 23.0), (30, 33.0)])
+    assert job.table.open_windows().count() == 1
 
 
 def test_a_live_wall_clock_job_closes_the_window_that_its_last_run_left_open(spark, folders):
@@ -100,6 +119,21 @@ def test_lines_of_a_file_split_among_tasks_are_numbered_and_published_in_place(s
     assert_rows(publisher.drain().result().drop("file_id"), expected)
 
 
+def test_line_ends_and_marks_do_not_depend_on_how_files_are_split(spark, folders):
+    # The stray bytes are made up for the test.
+    mark = "\ufeff".encode()
+    Path(folders["source"], "first.csv").write_bytes(mark + b"a\r\n" * 20 + mark + b"b\r\r\n\xff\r\n\nlast\r")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
+        ingest.NumberCsvLines(spark, **folders).drain()
+    land_lines(folders["source"], "later\r")
+
+    archive = ingest.NumberCsvLines(spark, **folders).drain().result()
+
+    texts = [*["a"] * 20, "\ufeffb\r", None, "", "last\r"]
+    expected = [(line_no, text, b"\xff" if text is None else None) for line_no, text in enumerate(texts, 1)]
+    assert_rows(archive.select("line_no", "raw_line", "bad_bytes"), [*expected, (1, "later", None)])
+
+
 def test_a_job_can_follow_an_archive_that_is_still_empty(spark, folders, tmp_path):
     Path(folders["target"]).mkdir()
     topic, checkpoint = str(tmp_path / "topic"), str(tmp_path / "second")
@@ -132,7 +166,8 @@ def test_csv_files_are_published_line_by_line(spark, folders):
 
     published = topics.PublishCsvLines(spark, **folders).drain().result()
 
-    assert_rows(published.select("msg_key", "msg_value"), [(None, line.encode()) for line in (HEADER, "", LINE)])
+    expected = [(line_no, None, line.encode()) for line_no, line in enumerate([HEADER, "", LINE], 1)]
+    assert_rows(published.select("line_no", "msg_key", "msg_value"), expected)
 
 
 def test_csv_files_are_quarantined_with_line_numbers(spark, folders, tmp_path):
@@ -183,10 +218,11 @@ def test_the_checkpoint_overrides_new_starting_offsets(spark, folders):
 def test_kafka_options(spark):
     broker = open_broker(spark, "kafka://one.invalid:9092,two.invalid:9092?kafka.max.poll.records=10")
     positions = frame(spark, POSITIONS, [(1, 2**33), (2, None)])
+    subscription = Subscription("input", positions, max_records=10, fail_on_data_loss=False, partitions=4)
 
-    options = broker.reader_options(Subscription("input", positions, max_records=10, fail_on_data_loss=False))
+    options = broker.reader_options(subscription)
 
-    assert json.loads(options.pop("startingOffsets")) == {"input": {"0": -2, "1": 2**33, "2": -2}}
+    assert json.loads(options.pop("startingOffsets")) == {"input": {"0": -2, "1": 2**33, "2": -2, "3": -2}}
     assert options == {
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "kafka.max.poll.records": "10",
@@ -200,6 +236,19 @@ def test_kafka_options(spark):
     assert from_now.reader_options(Subscription("input"))["startingOffsets"] == "latest"
 
 
+@pytest.mark.parametrize("partitions", [None, 1])
+def test_kafka_offsets_that_may_not_cover_the_topic_are_refused(spark, partitions):
+    subscription = Subscription("input", frame(spark, POSITIONS, [(1, 5)]), partitions=partitions)
+
+    with pytest.raises(ValueError, match="number of partitions"):
+        open_broker(spark, "kafka://one.invalid:9092").reader_options(subscription)
+
+
+def test_counts_published_to_kafka_say_where_to_read_them(spark, folders):
+    with pytest.raises(ValueError, match="by subscribing"):
+        topics.PublishKeyCounts(spark, **folders | {"target": "kafka://one.invalid:9092"}).result()
+
+
 def test_kafka_columns_map_to_the_message_layout_and_back(spark):
     connector_rows = frame(
         spark, "key binary, value binary, topic string, partition int, offset bigint", [(None, b"\xff", "input", 3, 9)]

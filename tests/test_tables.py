@@ -1,5 +1,6 @@
 """What the lasting tables and checkpoints hold on disk."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -53,6 +54,31 @@ def test_only_snapshots_of_the_same_run_are_retired(spark, tmp_path):
 
     assert BatchLog(spark, str(tmp_path)).batches() == [0, 9, 10]
     assert_rows(table.read(), [("a", 10)])
+    assert table.superseded() == [f"{tmp_path}/batch_no=0"]
+
+
+def test_a_table_needs_none_of_the_folders_that_it_calls_superseded(spark, tmp_path):
+    for batch_no in range(7):
+        table = KeyedTable(spark, str(tmp_path), ["name"], fold_every=2, ordered=True)
+        table.write(frame(spark, PAIRS, [("abc"[batch_no % 3], batch_no)]), batch_no)
+        for folder in table.superseded():
+            shutil.rmtree(folder)
+
+    assert len(list(tmp_path.glob("*/batch_no=*"))) == 5
+    assert_rows(table.read(), [("a", 6), ("b", 4), ("c", 5)])
+    assert_rows(table.read(before=5), [("a", 3), ("b", 4), ("c", 2)])
+
+
+def test_a_search_by_key_is_pushed_down_and_finds_null_too(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ordered=True)
+    for batch_no in (0, 1):
+        table.write(spark.range(batch_no, 9).selectExpr("nullif(id, 0) AS id", f"{batch_no} AS amount"), batch_no)
+
+    found = table.read(keys=frame(spark, "id bigint", [(None,), (3,), (5,), (5,)]))
+
+    assert_rows(found, [(None, 0), (3, 1), (5, 1)])
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,3),LessThanOrEqual(id,5)" in capsys.readouterr().out
 
 
 def test_a_half_written_micro_batch_is_not_read(spark, tmp_path):
