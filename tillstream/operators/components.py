@@ -2,27 +2,28 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a component's size, not with the length of its chains, and no pass adds
-edges. Neighbours are reduced by aggregates and joins, so a hub's edges are never held in one list.
+edges. Neighbours are reduced by aggregates and lookups, so a hub's edges never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.aggregates import aggregate
+from tillstream.operators.skew import join_lookup
 from tillstream.storage import cut_lineage
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
     least = aggregate(edges, [F.col("high").alias("low")], least=F.min("low"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_lookup(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = aggregate(edges, ["high"], least=F.min("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return join_lookup(edges, least, ["high"]).select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
