@@ -155,7 +155,9 @@ def near_duplicate_groups(
 
     def connect(tiles: DataFrame) -> DataFrame:
         schema = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
-        plausible = map_groups(tiles.join(signatures, "doc_id"), "tile", partial(_screen, minhash), schema)
+        # The order decides which side of a pair lists the other, and must be the same if a task runs again.
+        seated = tiles.join(signatures, "doc_id")
+        plausible = map_groups(seated, "tile", partial(_screen, minhash), schema, order=["doc_id"])
         links = map_groups(plausible.join(texts, "doc_id"), "tile", partial(_confirm, minhash), "a bigint, b bigint")
         return connected_components(links, "a", "b")
 
