@@ -29,8 +29,9 @@ def test_fingerprints_equal_brute_force(spark):
 def test_order_does_not_matter_and_number_does(spark):
     docs = numbered(spark, ["a\nb\nc", "c\n\na\nb\n", "a\nb\nc\nc", "a\nbc", "a\nb\nC"])
 
-    first, reordered, *others = (row[1] for row in sorted(docs.select("doc_id", as_hex(fingerprint(docs.text))).collect()))
+    found = sorted(docs.select("doc_id", as_hex(fingerprint(docs.text))).collect())
 
+    first, reordered, *others = (digits for _, digits in found)
     assert first == reordered == struct.pack(f">{LANES}i", *brute_force("a\nb\nc")).hex()
     assert len({first, *others}) == 4
 
@@ -43,14 +44,16 @@ def test_insertions_and_deletions_need_only_the_changed_paragraphs(spark):
 
 
 def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
-    docs = frame(spark, [(1, "a\nb"), (1, "c"), (1, None), (None, "d")]).withColumn("fingerprint", fingerprint(F.col("text")))
+    docs = frame(spark, [(1, "a\nb"), (1, "c"), (1, None), (None, "d")])
+    docs = docs.withColumn("fingerprint", fingerprint(docs.text))
 
     assert_rows(combined_fingerprints(docs, ["doc_id"]), [(1, brute_force("c\nb\na")), (None, brute_force("d"))])
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     paragraphs = [f"paragraph {number}" for number in range(200)]
-    pairs = [("\n".join(paragraphs[:100]), "\n".join(paragraphs[shift : shift + 100])) for shift in (0, 10, 33, 66, 100)]
+    texts = ["\n".join(paragraphs[shift : shift + 100]) for shift in (0, 10, 33, 66, 100)]
+    pairs = [(texts[0], text) for text in texts]
     rows = [(at, *pair) for at, pair in enumerate([*pairs, (None, ""), ("a", None)])]
     compared = frame(spark, rows, "at int, one string, other string")
 

@@ -35,7 +35,9 @@ RULES = {
 
 
 def certain_spans(text: str) -> list[tuple]:
-    found = [(kind, *it.span()) for kind, (form, rule) in RULES.items() for it in re.finditer(form, text) if rule(it[0])]
+    found = []
+    for kind, (pattern, rule) in RULES.items():
+        found += [(kind, *match.span()) for match in re.finditer(pattern, text) if rule(match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -61,7 +63,7 @@ def test_trees_learn_an_interaction_and_calibration_undoes_overconfidence(spark)
     trees = boosting.fit_trees(rows[:3000], labels[:3000], np.ones(3000), count=15)
     held_out = frame(spark, enumerate(rows[3000:].tolist()), "at int, features array<double>")
 
-    margins = np.array([it for _, it in sorted(held_out.select("at", boosting.margin(trees, held_out.features)).collect())])
+    margins = np.array(sorted(held_out.select("at", boosting.margin(trees, held_out.features)).collect()))[:, 1]
     slope, intercept = boosting.fit_calibration(5 * margins, labels[3000:], np.ones(1000))
 
     assert ((margins > 0) == truth[3000:]).mean() > 0.96
@@ -70,7 +72,8 @@ def test_trees_learn_an_interaction_and_calibration_undoes_overconfidence(spark)
 
 def test_certain_spans_equal_plain_pattern_matching(spark, detector):
     chance = random.Random(2)
-    bits = [*"a1.@+- (_😀é\n", "10.", "255", "256", "007", "4111 1111 1111 1111", "x@y.org", "+44 20 7946 0958", "1.2.3.4"]
+    bits = [*"a1.@+- (_😀é\n", "10.", "255", "256", "007"]
+    bits += ["4111 1111 1111 1111", "x@y.org", "+44 20 7946 0958", "1.2.3.4"]
     texts = ["a@b.c_d@e.f", *("".join(chance.choices(bits, k=25)) for _ in range(1500))]
     docs = numbered(spark, texts)
 

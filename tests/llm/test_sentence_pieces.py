@@ -96,6 +96,7 @@ def test_ids_without_text_decode_to_nothing(spark, library, codec):
 
 
 def test_the_query_gives_the_librarys_ids(spark, sample_archive, library):
-    expected = [(key, ids := library.encode(text), len(ids), True) for key, text in sample_texts(sample_archive).items()]
+    encoded = {doc_id: library.encode(text) for doc_id, text in sample_texts(sample_archive).items()}
+    expected = [(doc_id, ids, len(ids), True) for doc_id, ids in encoded.items()]
 
     assert_rows(queries.sentence_piece_ids(spark, sample_archive), expected)

@@ -19,16 +19,17 @@ SCHEMA = "page_id bigint, url string, html string"
     [
         ("", ""),
         ("just text", "just text"),
-        ("<p>a<b>b</b>c<br>d \n\t e<p>f&amp;g &lt;i&gt; &#233;&#x1F600;&nbsp;&bogus; 1 < 2", "abc d e f&g <i> é😀 &bogus; 1 < 2"),
+        ("<p>a<b>b</b>c<br>d \n\t e<p>f", "abc d e f"),
+        ("<p>f&amp;g &lt;i&gt; &#233;&#x1F600;&nbsp;&bogus; 1 < 2", "f&g <i> é😀 &bogus; 1 < 2"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept', "kept"),
         ("<nav>menu</nav><article><h1>Head</h1><p>body</article><footer>foot", "Head body"),
         ("<header><h1>Site</h1></header><ARTICLE><header><h1>Head</h1></header><p>body</ARTICLE>", "Head body"),
         ('<main><p>one<div class="ad-slot">buy</div><p>two <button>share</button><p hidden>no</main>', "one two"),
         ('<article><p>short</p></article><div id="comments"><article><p>a much longer remark</article></div>', "short"),
-        ('<form><div class="has-sidebar"><h1>Head</h1><p>long enough</p><aside>side</aside></div></form>', "Head long enough"),
-        ("<article><p>see <a href=x>this</a><ul><li>one<li>two</ul><ul><li><a>next</a><li><a>last</a></ul>", "see this one two"),
+        ('<form><div class="has-sidebar"><h1>Head</h1><p>long</p><aside>side</aside></div></form>', "Head long"),
+        ("<article><p>see <a href=x>this</a><ul><li>one<li>two</ul><ul><li><a>next</a></ul>", "see this one two"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></span></div><p>cut <a href='", "a b c cut"),
-        ("<div><section><p>first part, the longest</section><section><p>second</section></div>", "first part, the longest second"),
+        ("<div><section><p>the longest</section><section><p>second</section></div>", "the longest second"),
         ("<nav>only a menu</nav>", ""),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deep"),
         pytest.param("<p>" + "<" * 100_000, "<" * 100_000, id="brackets"),
@@ -76,7 +77,8 @@ def test_every_odd_row_gets_a_result(spark):
 def test_the_query_finds_what_the_sample_marks_as_articles(spark, larger_archive):
     expected = []
     for page_id, page in sample_column(larger_archive, "pages", "page_id", "html").items():
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0])).split())
+        marked = re.search("<article>.*</article>", page, re.DOTALL)[0]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", marked)).split())
         expected.append((page_id, text, len(text)))
 
     articles = queries.page_articles(spark, larger_archive)

@@ -71,7 +71,8 @@ def test_clean_rows_stay_as_they_are(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 0), (1, 1), (2, 0)]])
 def test_labels_that_teach_nothing_find_everything_clean(spark, labels):
-    fitted = ToxicityTrainer().fit(numbered(spark, ["a", "zorg", None]), frame(spark, labels, "doc_id bigint, toxic int"))
+    docs = numbered(spark, ["a", "zorg", None])
+    fitted = ToxicityTrainer().fit(docs, frame(spark, labels, "doc_id bigint, toxic int"))
 
     assert not any(it.toxic for it in assessed(spark, fitted, ["zorg", None]))
 

@@ -92,7 +92,8 @@ def article_text(page: Outline, template: Mapping[int, bool]) -> tuple[str, int]
     the article's own text and is not on nearly all pages.
     """
     recurring = [element for element in page.elements if element.digest in template]
-    furnished, templated = _covered(page, _furniture(page)), _covered(page, recurring)
+    furniture = _furniture(page)
+    furnished, templated = _covered(page, furniture), _covered(page, recurring)
     weights = [
         0 if furnished[place] or templated[place] else len(block.text) - block.link_chars
         for place, block in enumerate(page.blocks)
@@ -109,6 +110,6 @@ def article_text(page: Outline, template: Mapping[int, bool]) -> tuple[str, int]
         return holds_article or element.tag not in BOXES or (element.tag, element.style) in own_looks
 
     deleted = [element for element in recurring if not is_written(element)]
-    gone = _covered(page, deleted)
-    kept = (block.text for place, block in enumerate(page.blocks) if inside[place] and not furnished[place] + gone[place])
+    gone = _covered(page, deleted + furniture)
+    kept = (block.text for place, block in enumerate(page.blocks) if inside[place] and not gone[place])
     return " ".join(kept), len(deleted)

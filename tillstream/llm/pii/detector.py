@@ -4,6 +4,7 @@ Both are column expressions over one row, so a corpus is read once, nothing is s
 runs on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,7 +24,8 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 def _labelled_candidates(examples: DataFrame, max_candidates: int) -> DataFrame:
     """A candidate is true if it overlaps a labelled span of its kind. A quarter of the texts is ``held_out``."""
-    proposed = examples.select("spans", F.xxhash64("text").alias("order"), F.explode(candidates(examples.text)).alias("it"))
+    proposed = examples.select("spans", "text", F.xxhash64("text").alias("order"))
+    proposed = proposed.withColumn("it", F.explode(candidates(proposed.text))).drop("text")
     it = proposed.it
     sample = proposed.where(~it.certain).orderBy("order", "it").limit(max_candidates)
     is_true = F.exists("spans", lambda true: (true.kind == it.kind) & (true.start < it.end) & (it.start < true.end))
@@ -48,13 +50,23 @@ def _reach_before(spans: Column) -> Column:
     return F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
 
 
-def _sorted_by(spans: Column, *keys) -> Column:
+def _sorted_by(spans: Column, *keys: Callable[[Column], Column]) -> Column:
     def keyed(span: Column) -> Column:
         return F.struct(*(key(span).alias(f"key{place}") for place, key in enumerate(keys)), span.alias("span"))
 
     return F.sort_array(F.transform(spans, keyed))["span"]
 
 
+def _outermost(spans: Column) -> Column:
+    """The spans that are certain, or lie within no other."""
+
+    def unenclosed(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda span, place: span.certain | (span.end > reach[place]))
+
+    widest_first = _sorted_by(spans, lambda it: it.start, lambda it: -it.end, lambda it: ~it.certain)
+    return let(widest_first, lambda ordered: let(_reach_before(ordered), lambda reach: unenclosed(ordered, reach)))
+
+
 @dataclass(frozen=True)
 class Detector(SavedModel):
     """Boosted trees, the line that calibrates their margin, and the least probability to redact each kind."""
@@ -98,13 +110,8 @@ class Detector(SavedModel):
         bars = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))
         judged = F.transform(candidates(text.cast("string")), lambda candidate: self._judged(candidate))
         accepted = F.filter(judged, lambda span: span.probability >= bars[span.kind])
-        widest_first = _sorted_by(accepted, lambda it: it.start, lambda it: -it.end, lambda it: ~it.certain)
-
-        def outermost(spans: Column) -> Column:
-            return let(_reach_before(spans), lambda reach: F.filter(spans, lambda it, at: it.certain | (it.end > reach[at])))
-
         kinds = F.lit(list(KINDS))
-        return _sorted_by(let(widest_first, outermost), lambda it: it.start, lambda it: F.array_position(kinds, it.kind))
+        return _sorted_by(_outermost(accepted), lambda it: it.start, lambda it: F.array_position(kinds, it.kind))
 
 
 def redacted(text: Column, spans: Column) -> Column:

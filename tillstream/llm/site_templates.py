@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 from tillstream.llm.articles import article_text, unfurnished_text
 from tillstream.llm.html_outline import Outline
 from tillstream.llm.tasks import map_batches
-from tillstream.operators.aggregates import aggregate
+from tillstream.operators.aggregates import aggregate, count_by
 from tillstream.operators.skew import MAX_BROADCAST_ROWS, join_lookup
 from tillstream.storage import stage
 
@@ -64,8 +64,8 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
     hosted = _with_hosts(pages).where("host != ''").select("host", "html")
     hashed = map_batches(hosted, _hash_subtrees, "host string, content bigint, digests array<bigint>")
     distinct = stage(aggregate(hashed, ["host", "content"], digests=F.min("digests")))
-    subtrees = aggregate(distinct.select("host", F.explode("digests").alias("digest")), ["host", "digest"], pages=F.count("*"))
-    totals = aggregate(distinct, ["host"], total=F.count("*"))
+    subtrees = count_by(distinct.select("host", F.explode("digests").alias("digest")), ["host", "digest"], "pages")
+    totals = count_by(distinct, ["host"], "total")
     counted = join_lookup(subtrees.where(F.col("pages") >= recurrence.min_pages), totals, ["host"])
     share = F.col("pages") / F.col("total")
     site_wide = (share >= recurrence.site_wide_share) & (F.col("pages") >= 2 * recurrence.min_pages)
