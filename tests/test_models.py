@@ -81,7 +81,8 @@ def test_forecast_beats_the_flat_mean_without_seeing_the_week(spark, sample_arch
 
 
 def test_the_forecast_learns_from_weeks_older_than_its_baseline(spark):
-    lines = frame(spark, INVOICE_LINES, [{"country": "Spain", "invoice_no": 1, "invoice_timestamp": datetime(2024, 12, 2)}])
+    sale = {"country": "Spain", "invoice_no": 1, "invoice_timestamp": datetime(2024, 12, 2)}
+    lines = frame(spark, INVOICE_LINES, [sale])
 
     busy_hours = forecast_week(lines, datetime(2025, 3, 24)).where("forecast_invoices > 0")
 

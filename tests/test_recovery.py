@@ -138,7 +138,10 @@ def test_the_word_summary_takes_each_micro_batch_once(spark, folders):
 
 @pytest.mark.parametrize(
     ("table", "time", "job_type"),
-    [("topic_messages", "sent_at", topics.MessageKeySketch), ("invoice_lines", "arrived_at", customers.RollingCustomers)],
+    [
+        ("topic_messages", "sent_at", topics.MessageKeySketch),
+        ("invoice_lines", "arrived_at", customers.RollingCustomers),
+    ],
 )
 def test_sketches_merged_over_micro_batches_equal_those_of_one(spark, odd_archive, table, time, job_type):
     replay = Replay(spark, odd_archive, table)
@@ -193,8 +196,8 @@ def test_rescaled_totals_take_their_seed_once_under_either_checkpoint_manager(sp
 
 def deliver(folder, *deliveries):
     for number in deliveries:
-        lines = [{"invoice_no": invoice_no, "quantity": 10**number, "delivery_no": number} for invoice_no in (0, number)]
-        land_rows(folder, INVOICE_LINES, lines)
+        line = {"quantity": 10**number, "delivery_no": number}
+        land_rows(folder, INVOICE_LINES, [line | {"invoice_no": 0}, line | {"invoice_no": number}])
 
 
 @pytest.mark.parametrize(
@@ -204,7 +207,7 @@ def deliver(folder, *deliveries):
         (2, [(0, 1, 3, 11_010), (1, 1, 1, 10), (3, 0, 1, 1000), (4, 0, 1, 10_000)]),
     ],
 )
-def test_a_rollback_leaves_the_old_checkpoint_alone_and_can_itself_resume(spark, folders, tmp_path, withdrawn, expected):
+def test_a_rollback_leaves_the_old_checkpoint_alone_and_can_resume(spark, folders, tmp_path, withdrawn, expected):
     deliver(folders["source"], 1, 2, 3)
     finished = handover.InvoiceLineTotals(spark, **folders, max_files=1, state_partitions=2).drain()
     saved = {path: path.stat().st_mtime_ns for path in Path(finished.checkpoint).rglob("*") if path.is_file()}

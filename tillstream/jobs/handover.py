@@ -146,5 +146,6 @@ class CorrectedInvoiceTotals(FromParquet, ToKeyedTable):
         saved = parquet_stream(self.spark, self.seed, "invoice_no bigint, lines bigint, quantity bigint")
         later = self.read_source().where(F.col("delivery_no") > self.withdrawn)
         replayed = later.selectExpr("invoice_no", "1L AS lines", "quantity", "0L AS restored")
-        figures = {"restored_lines": F.sum("restored"), "line_count": F.sum("lines"), "total_quantity": F.sum("quantity")}
-        return aggregate(saved.withColumn("restored", saved.lines).unionByName(replayed), self.keys, **figures)
+        both = saved.withColumn("restored", saved.lines).unionByName(replayed)
+        figures = {"line_count": F.sum("lines"), "total_quantity": F.sum("quantity")}
+        return aggregate(both, self.keys, restored_lines=F.sum("restored"), **figures)

@@ -21,9 +21,9 @@ class MasterData(NamedTuple):
     parts: DataFrame
 
 
-def _referred(table: DataFrame, key: str, referrers: DataFrame, reference: str, *columns: str) -> DataFrame:
-    """The rows of a table that some referrer names, with their key also under the name of the ``reference``."""
-    return rows_with_keys(table.select(F.col(key).alias(reference), key, *columns), referrers.select(reference))
+def _referred(table: DataFrame, key: str, referrers: DataFrame, foreign_key: str, *columns: str) -> DataFrame:
+    """The rows of a table that some referrer names, with their key also under the name ``foreign_key``."""
+    return rows_with_keys(table.select(F.col(key).alias(foreign_key), key, *columns), referrers.select(foreign_key))
 
 
 def enrich_order_lines(lines: DataFrame, master: MasterData) -> DataFrame:

@@ -47,7 +47,8 @@ def csv_schema_upgrade_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = Replay(spark, sf_dir, "invoice_csv")
     with replay.inbox(halves()) as inbox:
         inbox.land(0)
-        old = replay.job(jobs.QuarantineCsvLines, inbox.path, quarantine=replay.folder("old_bad"), numbered=True).drain()
+        old = replay.job(jobs.QuarantineCsvLines, inbox.path, quarantine=replay.folder("old_bad"), numbered=True)
+        old.drain()
         inbox.land(1)
         handover = {"checkpoint": old.checkpoint, "old_target": old.target, "old_quarantine": old.quarantine}
         new = replay.job(jobs.UpgradeCsvLoad, inbox.path, quarantine=replay.folder("bad"), numbered=True, **handover)
@@ -56,7 +57,7 @@ def csv_schema_upgrade_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CSV_SCHEMA_UPGRADE_REPLAY_SQL = f"""
 SELECT file_id, line_no,
-       CASE WHEN arrived_at >= '{HALFWAY}' THEN 'streamed' WHEN faults = [] THEN 'migrated' ELSE 'recovered' END AS origin,
+       IF(arrived_at >= '{HALFWAY}', 'streamed', IF(faults = [], 'migrated', 'recovered')) AS origin,
        id, IF(origin = 'migrated', invoice_no::VARCHAR, nullif(fields[2], '')) AS invoice_no,
        IF(origin = 'migrated', stock_code::VARCHAR, nullif(fields[3], '')) AS stock_code, {", ".join([*TEN_FIELDS][3:])}
 FROM (SELECT *, list_distinct([{_ILL_TYPED}]) AS faults FROM {LONG_FEED})
@@ -113,7 +114,8 @@ def json_output_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members and types that the air-quality responses and the topics' records really carry."""
-    return drain_table(spark, sf_dir, "air_documents", jobs.JsonSchemaDrift, broker=table_path(sf_dir, "topic_messages"))
+    broker = table_path(sf_dir, "topic_messages")
+    return drain_table(spark, sf_dir, "air_documents", jobs.JsonSchemaDrift, broker=broker)
 
 
 def stock_price_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
