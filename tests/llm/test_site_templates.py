@@ -58,6 +58,37 @@ def test_recurring_subtrees_go_although_no_markup_gives_them_away(spark, max_bro
     assert_rows(articles.select("page_id", "text"), [*expected, (30, blurb)])
 
 
+LAYOUTS = {
+    "siblings": "<div class=a>{head}{paragraphs}</div><div class=b>{advert}</div><div class=c>{label}{remarks}</div>",
+    "bare": "<div><div>{head}{paragraphs}</div><div>{advert}</div><div>{label}{remarks}</div></div>",
+    "nested": "<div class=b>{advert}</div><div class=a>{head}{paragraphs}<div class=c>{label}{remarks}</div></div>",
+    "marked": "<article>{head}{paragraphs}<section>{label}{remarks}</section></article><div>{advert}</div>",
+    "main": "<main>{head}<div class=a>{paragraphs}</div><div class=c>{remarks}</div></main><div>{advert}</div>",
+    "table": "<table><tr><td>{advert}<td>{head}{paragraphs}<tr><td><td>{label}{remarks}</table>",
+    "split": "{head}<div class=a>{first}</div><div class=b>{advert}</div><div class=a>{second}</div>{remarks}",
+}
+
+
+def test_adverts_and_long_comments_that_differ_on_every_page_go_too(spark):
+    chance, rows, expected = random.Random(3), [], []
+    for page_id, layout in enumerate([*LAYOUTS] * 8):
+        head, first, second = (prose(chance, count) for count in (5, 40, 30))
+        body = LAYOUTS[layout].format(
+            head=f"<h1>{head}</h1>",
+            first=first,
+            second=second,
+            paragraphs=f"<p>{first}<p>{second}</p>",
+            advert=prose(chance, 20),
+            label="<h3>Your say</h3>",
+            remarks="".join(f"<div class=r><b>{prose(chance, 1)}</b><p>{prose(chance, 50)}</div>" for _ in range(5)),
+        )
+        page = f"<div><h1>The Site</h1><p>Welcome</div>{body}<div>Imprint</div>"
+        rows.append((page_id, f"http://{layout}.example/", page))
+        expected.append((page_id, f"{head} {first} {second}"))
+
+    assert_rows(extract_articles(frame(spark, rows, SCHEMA)).select("page_id", "text"), expected)
+
+
 def test_copies_of_a_page_make_no_template(spark):
     rows = [(number, f"http://a.example/{number}", f"<nav>{number}</nav><p>the same story") for number in range(20)]
 

@@ -6,6 +6,12 @@ from itertools import accumulate
 
 from tillstream.llm.html_outline import BOXES, LISTS, PROSE, Element, Outline
 
+# From this length on, a block is taken for a paragraph and not for a label, byline or date.
+_PARAGRAPH_CHARS = 80
+# How many times more the text counts that a headline leads into, or without one the page's first text.
+_AFTER_HEADLINE, _AT_START = 8, 2
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 
 def _covered(page: Outline, elements: Iterable[Element]) -> list[int]:
     """For each block, how many of the elements hold it."""
@@ -50,32 +56,64 @@ def _furniture(page: Outline) -> list[Element]:
     ]
 
 
-def _densest_box(page: Outline, weights: list[int]) -> Element:
-    """The box with the most weight directly in it or, at half, one level down; with its like-styled siblings."""
-    boxes, credit = {}, Counter()
+def _family(box: Element) -> object:
+    """Equal for sibling boxes that are set alike, such as an article's sections. Lacking a class is no likeness."""
+    is_telling = box.style or box.tag == "section" or box.end - box.first == 1
+    return (box.parent, box.tag, box.style) if is_telling else box
+
+
+def _unmarked_article(page: Outline, weights: list[int]) -> list[Element]:
+    """The family of boxes with the most weight directly in it, and the headline and prose that go with them.
+
+    Comments may be far longer than an article, but they follow it, so the opening paragraph's family is favoured.
+    """
+    boxes, credit, weight_of = {}, Counter(), _summed(weights)
     for element in reversed(page.elements):
         boxes[element] = boxes[element.parent] if element.tag in PROSE or element.tag in LISTS else element
-    for block, weight in zip(page.blocks, weights):
-        box = boxes[block.holder]
-        credit[box] += 2 * weight
-        credit[boxes[box.parent or box]] += weight
+    families = [_family(boxes[block.holder]) for block in page.blocks]
+    for family, weight in zip(families, weights):
+        credit[family] += weight
+    headline = [element for element in page.elements if element.tag == "h1" and weight_of(element)][:1]
+    start = headline[0].end if headline else 0
+    opening = next((families[at] for at in range(start, len(weights)) if weights[at] >= _PARAGRAPH_CHARS), None)
+    credit[opening] *= _AFTER_HEADLINE if headline else _AT_START
+
     best = max(credit, key=credit.get)
-    weight_of, look = _summed(weights), (best.parent, best.tag, best.style)
-    alike = [other for other in page.elements if (other.parent, other.tag, other.style) == look and weight_of(other)]
-    return best.parent if len(alike) > 1 else best
+    chosen = [box for box in page.elements if boxes[box] is box and _family(box) == best and weight_of(box)]
+
+    def goes_with(prose: Element) -> bool:
+        if prose.first < chosen[0].first:
+            return bool(headline) and prose.first >= start and weight_of(prose) >= _PARAGRAPH_CHARS
+        return prose.parent is chosen[0].parent and prose.first < chosen[-1].first
+
+    return chosen + headline + [one for one in page.elements if boxes[one] is not one and goes_with(one)]
 
 
 def _article_parts(page: Outline, weights: list[int], furnished: list[int]) -> list[Element]:
-    """The element that the page marks as its article, or else the densest box and the page's own headline."""
-    weight_of = _summed(weights)
-    for role in ("article", "main"):
-        marked = [one for one in page.elements if one.role == role and not all(furnished[one.first : one.end])]
-        best = max(marked, key=lambda one: (weight_of(one), one.end - one.first), default=None)
-        if best and (len(marked) == 1 or 3 * weight_of(best) >= sum(weights)):
-            return [best]
-    if not any(weights):
-        return []
-    return [_densest_box(page, weights), *(one for one in page.elements if one.tag == "h1" and weight_of(one))]
+    """The element that the page marks as its article, or else those that look like one in its main part."""
+    weight_of, unfurnished = _summed(weights), _summed(not depth for depth in furnished)
+    marked = [element for element in page.elements if element.role == "article" and unfurnished(element)]
+    best = max(marked, key=lambda element: (weight_of(element), element.end - element.first), default=None)
+    if best and (len(marked) == 1 or 3 * weight_of(best) >= sum(weights)):
+        return [best]
+    if main := [element for element in page.elements if element.role == "main" and weight_of(element)]:
+        weights = [weight if depth else 0 for weight, depth in zip(weights, _covered(page, main))]
+    return _unmarked_article(page, weights) if any(weights) else []
+
+
+def _template_sections(page: Outline, templated: list[int], written: list[int]) -> list[Element]:
+    """Boxes after some written text that open with a recurring heading and have no like: comments, say."""
+    text_before = [0, *accumulate(written)]
+    boxes = [element for element in page.elements if element.tag in ("div", "section")]
+    sizes = Counter(map(_family, boxes))
+    return [
+        box
+        for box in boxes
+        if templated[box.first]
+        and page.blocks[box.first].holder.tag in _SUBHEADINGS
+        and sizes[_family(box)] == 1
+        and text_before[box.first] >= 2 * _PARAGRAPH_CHARS
+    ]
 
 
 def unfurnished_text(page: Outline) -> str:
@@ -110,6 +148,7 @@ def article_text(page: Outline, template: Mapping[int, bool]) -> tuple[str, int]
         return holds_article or element.tag not in BOXES or (element.tag, element.style) in own_looks
 
     deleted = [element for element in recurring if not is_written(element)]
-    gone = _covered(page, deleted + furniture)
+    sections = _template_sections(page, templated, [weight * bool(depth) for weight, depth in zip(weights, inside)])
+    gone = _covered(page, deleted + sections + furniture)
     kept = (block.text for place, block in enumerate(page.blocks) if inside[place] and not gone[place])
     return " ".join(kept), len(deleted)
