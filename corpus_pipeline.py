@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES_DIR OUTPUT_DIR
 
 ``TABLES_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one before
-it kept, and is written as Parquet before the next begins. All but the last keep the columns of their input.
-What a stage does with null, empty and repeated rows is stated by the operator that it calls.
+it kept, and is written as Parquet before the next begins. All but the last keep the columns of their input,
+whatever their names. Every stage reads whole texts of any length, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -29,27 +29,39 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's labels finds toxic."""
+    """Drop the documents that a model fitted on the folder's labels finds toxic.
+
+    Each row is judged by its text alone, and a null or empty one like any without abuse.
+    """
     return drop_toxic(docs, fit_toxicity(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that came earlier in the corpus, and drop documents that were nothing else."""
+    """Cut out chunks of lines that came earlier in the corpus, and drop documents that were nothing else.
+
+    Ties go to the smaller id. Null and empty texts stay, and a repeated row is no repeat of itself.
+    """
     return _recounted(remove_repeated_chunks(docs, drop_emptied=True))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are at least 80 percent alike."""
+    """Keep one of each group of documents whose five-word shingles are at least 80 percent alike.
+
+    The smallest id stays, once even if its row is repeated. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks that name its kind."""
+    """Replace personal data by marks that name its kind. Every row stays, and a null text stays null."""
     return _recounted(redact(docs, Detector.fit(invented_examples(spark))))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document: its token ids, and its place in a sequence of 2,048 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is one end token.
+    """
     return pack(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
