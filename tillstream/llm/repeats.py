@@ -128,11 +128,11 @@ class RepeatFinder:
         calm = _fetch(texts, having_key(distinct, F.col("anchor"), crowded, "left_anti"))
         schema = "digest binary, starts array<int>, ends array<int>"
         found = map_groups(calm, "anchor", self._merge_segments, schema, self.merge_bytes)
-        found = found.select("digest", F.zip_with("starts", "ends", span).alias("spans"))
+        found = found.select("digest", merged(F.zip_with("starts", "ends", span)).alias("spans"))
         if not crowded.isEmpty():
             segments = stage(_fetch(texts, having_key(distinct, F.col("anchor"), crowded)).drop("anchor"))
             deeper = self.covered_spans(segments, self.length - (self.length - anchor_size) // 4)
-            found = found.union(deeper.groupBy("key").agg(F.collect_set("item")))
+            found = found.union(deeper.groupBy("key").agg(merged(F.collect_set("item"))))
 
         spans = join_lookup(suspects.select("key", "start", "digest"), found, ["digest"])
         spans = spans.select("key", "start", F.explode("spans").alias("at"))
