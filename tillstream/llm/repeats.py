@@ -110,11 +110,16 @@ class RepeatFinder:
         schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int, anchor bigint, "
         schema += "digest binary, copies bigint, hits bigint"
         places = stage(map_batches(texts, partial(_cut_segments, self.length, anchor_size), schema))
-        shared = aggregate(places, ["anchor"], hits=F.sum("hits")).where("hits > 1").select("anchor")
-        return stage(join_lookup(places.drop("hits"), shared, ["anchor"]))
+        shared = aggregate(places, ["anchor"], hits=F.sum("hits"), places=F.count("*")).where("hits > 1").drop("hits")
+        suspects = join_lookup(places.drop("hits"), shared, ["anchor"], max_broadcast_rows=0, counted_in="places")
+        return stage(suspects.drop("places"))
 
     def covered_spans(self, texts: DataFrame, anchor_size: int | None = None) -> DataFrame:
-        """For texts with a ``key``, their bytes as ``data`` and a number of ``copies``: overlapping spans as ``item``."""
+        """The ``key`` of a text and, as ``item``, a span of it that repeats cover. Spans may overlap.
+
+        ``texts`` has a ``key``, the bytes as ``data`` and a number of ``copies``. Tables of segments grow with
+        the corpus, so they are joined by shuffle at every size, with hot keys salted.
+        """
         anchor_size = anchor_size or -(-self.length * 8 // 25)
         suspects = self._suspects(texts, anchor_size)
         distinct = aggregate(
@@ -134,18 +139,18 @@ class RepeatFinder:
             deeper = self.covered_spans(segments, self.length - (self.length - anchor_size) // 4)
             found = found.union(deeper.groupBy("key").agg(merged(F.collect_set("item"))))
 
-        spans = join_lookup(suspects.select("key", "start", "digest"), found, ["digest"])
+        spans = join_lookup(suspects.select("key", "start", "digest"), found, ["digest"], max_broadcast_rows=0)
         spans = spans.select("key", "start", F.explode("spans").alias("at"))
         return spans.select("key", span(spans.start + spans.at.start, spans.start + spans.at.end).alias("item"))
 
 
 def _fetch(texts: DataFrame, segments: DataFrame) -> DataFrame:
     """Cut segments out of their texts. Each becomes a text of its own, with its digest as the key."""
-    items = segments.select("key", F.struct("start", "end", "anchor", "digest", "copies").alias("item"))
+    lists = aggregate(segments, ["key"], wanted=F.collect_list(F.struct("start", "end", "anchor", "digest", "copies")))
     contents = F.transform(
         "wanted", lambda at: F.struct(at.digest, bytes_between(F.col("data"), at.start, at.end), at.copies, at.anchor)
     )
-    holders = with_list(texts.select("key", "data"), F.col("key"), items, "wanted", "inner")
+    holders = having_key(texts.select("key", "data"), F.col("key"), segments.select("key")).join(lists, "key")
     return holders.select(F.inline(contents).alias("key", "data", "copies", "anchor"))
 
 
