@@ -60,10 +60,10 @@ def test_operator_listing_counts_batches_and_groups(spark, odd_archive):
 
 
 def test_state_partitions_together_hold_every_invoice_once(spark, odd_archive):
-    balance = dict(handover.checkpoint_partition_balance(spark, odd_archive).collect())
+    balance = dict(handover.checkpoint_partition_balance(spark, odd_archive, state_partitions=3).collect())
 
     ((invoices,),) = sql_rows(odd_archive, "SELECT count(DISTINCT [invoice_no]) FROM invoice_lines")
-    assert (sorted(balance), sum(balance.values())) == ([0, 1], invoices)
+    assert (sorted(balance), sum(balance.values())) == ([0, 1, 2], invoices)
 
 
 def test_progress_table_reports_input_and_state_per_delivery(spark, archive):

@@ -154,4 +154,4 @@ def test_filters_do_not_parse_a_message_again(spark, odd_archive, plan_of):
     records = read_table(spark, odd_archive, "topic_messages")
 
     assert plan_of(word_numbers_in(records)).count("parseJson") == 1
-    assert plan_of(invoice_lines_in(records)).count("from_csv") == 1
+    assert plan_of(invoice_lines_in(records)).count("regexp_extract_all") == 1

@@ -11,7 +11,6 @@ from tillstream.jobs.base import StreamingJob
 from tillstream.plans.replay import HALFWAY, Replay, backlog, halves
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED, sliding_windows
 from tillstream.sources.files import ARRIVAL_FOLDER
-from tillstream.streaming.inbox import Inbox
 
 
 def _run(spark: SparkSession, sf_dir: str, table: str, job_type: type[StreamingJob], **settings: str) -> DataFrame:
@@ -152,9 +151,8 @@ def arrival_window_prices_to_json(spark: SparkSession, sf_dir: str) -> DataFrame
     """
     replay, window = Replay(spark, sf_dir, "invoice_csv"), 10 * clock.SECOND
     arrival = (clock.period_no(F.col("arrived_at"), window) * window).alias(ARRIVAL_FOLDER)
-    with Inbox(replay.rows.select("raw_line", backlog(), arrival), "text", [ARRIVAL_FOLDER]) as inbox:
-        max_files = replay.file_cap(inbox.files, inbox.size_in_bytes, min_batches=2)
-        return replay.job(jobs.ArrivalWindowPrices, inbox.land(0), max_files=max_files).drain().result()
+    with replay.inbox_of(replay.rows.select("raw_line", backlog(), arrival), "text", [ARRIVAL_FOLDER]) as inbox:
+        return replay.job(jobs.ArrivalWindowPrices, inbox.land(0), min_batches=2).drain().result()
 
 
 ARRIVAL_WINDOW_PRICES_TO_JSON_SQL = f"""

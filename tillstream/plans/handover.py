@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import handover as jobs
 from tillstream.plans.replay import HALFWAY, Replay, deliveries, halves, run_deliveries
-from tillstream.streaming.inbox import Inbox
 from tillstream.streaming.state import read_state, state_balance, state_changes
 
 _SUM_COLUMNS = ["invoice_no", "quantity"]
@@ -56,7 +55,7 @@ def product_totals_backfill_then_stream(spark: SparkSession, sf_dir: str) -> Dat
     seed = replay.folder("history_totals")
     jobs.save_history_totals(replay.rows, seed, HALFWAY)
     live = replay.rows.where(~jobs.arrived_before(HALFWAY))
-    with Inbox(live.select("stock_code", "quantity", "unit_price", "arrived_at", halves())) as inbox:
+    with replay.inbox_of(live.select("stock_code", "quantity", "unit_price", "arrived_at", halves())) as inbox:
         inbox.land(1)
         return replay.job(jobs.ProductTotals, inbox.path, seed=seed, cutover=HALFWAY).drain().result()
 
@@ -93,7 +92,7 @@ def checkpoint_rollback_replay(spark: SparkSession, sf_dir: str, withdrawn: int
     seed = replay.folder("restored_totals")
     jobs.save_state_before(spark, finished.checkpoint, withdrawn, seed)
     later = replay.rows.where(replay.rows.delivery_no > withdrawn).select(*_SUM_COLUMNS, "delivery_no", deliveries())
-    return replay.feed(jobs.CorrectedInvoiceTotals, Inbox(later), seed=seed, withdrawn=withdrawn).result()
+    return replay.feed(jobs.CorrectedInvoiceTotals, replay.inbox_of(later), seed=seed, withdrawn=withdrawn).result()
 
 
 CHECKPOINT_ROLLBACK_REPLAY_SQL = """

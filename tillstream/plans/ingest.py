@@ -9,8 +9,6 @@ from tillstream.plans.replay import HALFWAY, Replay, drain_table, halves, run_de
 from tillstream.plans.shared_sql import LONG_FEED, SHORT_FEED
 from tillstream.schemas import NINE_FIELDS, TEN_FIELDS
 from tillstream.sources.archive import read_table, table_path
-from tillstream.sources.blocks import restore_files
-from tillstream.storage import Location
 
 
 def csv_ingest_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,9 +66,7 @@ WHERE line_no <> 1 AND len(fields) = 10 AND list_has_all(['invoice_no', 'stock_c
 def csv_line_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archive of numbered lines that is made from real files, restored byte for byte from their blocks."""
     replay = Replay(spark, sf_dir, "csv_file_blocks")
-    restore_files(replay.rows, replay.folder("files"))
-    max_files = replay.file_cap(*Location(spark, replay.folder("files")).contents())
-    return replay.job(jobs.NumberCsvLines, replay.folder("files"), max_files=max_files).drain().result()
+    return replay.job(jobs.NumberCsvLines, replay.restored_files()).drain().result()
 
 
 # DuckDB cannot split bytes, so each is spelt as two hexadecimal digits and a space.

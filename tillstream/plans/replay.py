@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.jobs.base import StreamingJob
 from tillstream.sources.archive import read_table, table_path
+from tillstream.sources.blocks import restore_files
 from tillstream.storage import Location, scratch_dir
 from tillstream.streaming.inbox import WAVE, Inbox
 
@@ -57,42 +58,38 @@ class Replay:
         self.spark = spark
         self.source = table_path(archive_dir, table)
         self.rows = read_table(spark, archive_dir, table)
-        self._files = len(self.rows.inputFiles())
         self._bytes = Location(spark, self.source).size_in_bytes()
+        self._input = len(self.rows.inputFiles()), self._bytes
         self._root = scratch_dir(spark)
         self._tag = uuid.uuid4().hex[:8]
 
     def folder(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def job(self, job_type: type[Job], source: str | None = None, **settings: Any) -> Job:
-        """A job on scratch folders that takes all waiting files at once, by default the table's own."""
+    def job(self, job_type: type[Job], source: str | None = None, min_batches: int = 1, **settings: Any) -> Job:
+        """A job on scratch folders that reads the table's own files, or those last made of it.
+
+        Its micro-batches are bounded by size, so that a failure costs a part of the run and not all.
+        """
+        (files, size), cores = self._input, self.spark.sparkContext.defaultParallelism
+        batches = max(min_batches, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
         name = f"{settings.pop('name', job_type.default_name())}_{self._tag}"
         defaults = {
             "target": self.folder(f"{name}/output"),
             "checkpoint": self.folder(f"{name}/checkpoint"),
-            "max_files": None,
+            "max_files": math.ceil(files / batches),
             "state_partitions": state_partitions_for(self.spark, self._bytes),
         }
         return job_type(self.spark, source or self.source, name=name, **(defaults | settings))
 
-    def file_cap(self, files: int, size_in_bytes: int, min_batches: int = 1) -> int:
-        """How many of these files a micro-batch may take, so that a failure costs a part of the run and not all."""
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        return max(math.ceil(files / max(min_batches, math.ceil(size_in_bytes / batch_bytes))), 1)
-
-    def drain(self, job_type: type[Job], min_batches: int = 1, **settings: Any) -> Job:
+    def drain(self, job_type: type[Job], **settings: Any) -> Job:
         """Stream the table's files where they lie. For results that do not depend on micro-batches."""
-        return self.job(job_type, max_files=self.file_cap(self._files, self._bytes, min_batches), **settings).drain()
-
-    def feed(self, job_type: type[Job], inbox: Inbox, *, whole_waves: bool = False, **settings: Any) -> Job:
-        """Run the job while the inbox fills, and then discard the inbox.
+        return self.job(job_type, **settings).drain()
 
-        A wave is one micro-batch with ``whole_waves``, and otherwise as many as its size calls for.
-        """
-        max_files = None if whole_waves else self.file_cap(inbox.files, inbox.size_in_bytes)
+    def feed(self, job_type: type[Job], inbox: Inbox, **settings: Any) -> Job:
+        """Run the job while the inbox fills, and then discard it. With ``max_files=None``, a wave is one batch."""
         with inbox:
-            job = self.job(job_type, inbox.path, max_files=max_files, **settings)
+            job = self.job(job_type, inbox.path, **settings)
             with job.start() as running:
                 inbox.feed(running)
         return job
@@ -103,7 +100,19 @@ class Replay:
 
     def inbox(self, wave: Column, columns: Sequence[str] = ("*",)) -> Inbox:
         """The table as Parquet files. Only ``columns`` are copied; a job reads the others as null."""
-        return Inbox(self.rows.select(*columns, wave))
+        return self.inbox_of(self.rows.select(*columns, wave))
+
+    def inbox_of(self, rows: DataFrame, file_format: str = "parquet", subfolders: Sequence[str] = ()) -> Inbox:
+        """An inbox of rows derived from the table."""
+        inbox = Inbox(rows, file_format, subfolders)
+        self._input = inbox.files, inbox.size_in_bytes
+        return inbox
+
+    def restored_files(self) -> str:
+        """A folder with the files of which the table holds the blocks."""
+        restore_files(self.rows, folder := self.folder("restored"))
+        self._input = Location(self.spark, folder).contents()
+        return folder
 
     def text_inbox(self, wave: Column) -> Inbox:
         """The table's raw lines as text files, in the waves 0 and 1.
@@ -114,7 +123,7 @@ class Replay:
         waves = (self.rows.select("raw_line", wave).where(F.col(WAVE) == number) for number in (0, 1))
         lines = reduce(DataFrame.union, (rows.withColumn("opens_file", opens_file) for rows in waves))
         marked = F.concat(F.when(lines.opens_file, "\ufeff").otherwise(""), "raw_line").alias("raw_line")
-        return Inbox(lines.sortWithinPartitions(WAVE, ~lines.opens_file).select(marked, WAVE), "text")
+        return self.inbox_of(lines.sortWithinPartitions(WAVE, ~lines.opens_file).select(marked, WAVE), "text")
 
 
 def drain_table(spark: SparkSession, archive_dir: str, table: str, job_type: type[Job], **settings: Any) -> DataFrame:
@@ -127,4 +136,4 @@ def run_deliveries(
 ) -> Job:
     """A job that has read the named columns of the invoice lines, one micro-batch per delivery."""
     replay = Replay(spark, archive_dir, "invoice_lines")
-    return replay.feed(job_type, replay.inbox(deliveries(), columns), whole_waves=True, **settings)
+    return replay.feed(job_type, replay.inbox(deliveries(), columns), max_files=None, **settings)

@@ -83,7 +83,7 @@ FROM invoice_lines GROUP BY country
 def keyed_sink_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A store that two writers have filled at the same time: one with French lines, one with bulk lines."""
     replay = Replay(spark, sf_dir, "invoice_lines")
-    shared = {"target": replay.folder("store"), "value": joined(*_ORDER_COLUMNS)}
+    shared = {"target": replay.folder("store"), "value": joined(*_ORDER_COLUMNS), "max_files": None}
     with replay.inbox(deliveries(), [*_ORDER_COLUMNS, "country", "delivery_no"]) as inbox:
         france, bulk = (
             replay.job(jobs.AppendToKeyedStore, inbox.path, name=key, key=F.lit(key), where=wanted, **shared)

@@ -1,6 +1,7 @@
 """Making this package importable by the executors' Python workers."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 from weakref import WeakSet
@@ -10,6 +11,15 @@ from pyspark.sql import SparkSession
 from tillstream.storage import Location, scratch_dir
 
 _SUPPLIED = WeakSet()
+_LOCK = threading.Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -18,13 +28,9 @@ def ship_package(spark: SparkSession) -> None:
     A package that was itself imported from an archive came with ``--py-files``, and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if context in _SUPPLIED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_dir(spark)}/{package.name}-source.zip"
-    Location(spark, path).write_bytes(content.getvalue())
-    context.addPyFile(path)
-    _SUPPLIED.add(context)
+    with _LOCK:
+        if context not in _SUPPLIED and package.is_dir():
+            path = f"{scratch_dir(spark)}/{package.name}-source.zip"
+            Location(spark, path).write_bytes(_zipped(package))
+            context.addPyFile(path)
+            _SUPPLIED.add(context)

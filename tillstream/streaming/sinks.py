@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+# The most characters of one value that a preview prints.
+_PREVIEW_WIDTH = 200
+
 
 class Sink(ABC):
     @abstractmethod
@@ -48,7 +51,7 @@ class BatchSink(Sink):
             self.write(batch, batch_no)
             if preview_rows:
                 print(f"Batch: {batch_no}")
-                self.preview(batch_no, preview_rows + 1).show(preview_rows, truncate=False)
+                self.preview(batch_no, preview_rows + 1).show(preview_rows, truncate=_PREVIEW_WIDTH)
 
         return rows.writeStream.outputMode(self.mode).foreachBatch(on_batch)
 
