@@ -1,14 +1,14 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never reach from a word into the next space."""
 
 from collections.abc import Callable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstream.llm.arrays import binary_array, flat_bytes
 
-# Larger batches repeat more of their words, and each distinct word of a batch costs one lookup.
+# Larger batches repeat more of their words, and each batch costs one pass over the cache.
 BATCH_BYTES = 1 << 21
 MAX_CACHED_WORDS = 500_000
 MAX_CACHED_WORD_BYTES = 48
@@ -28,31 +28,34 @@ def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordCache:
     """Encodes texts by way of ``encode_words``, which turns UTF-8 words into little-endian 32-bit ids.
 
-    A word comes with the white space before it. The cache is bounded in words and in bytes per word.
-    When it is full the newer half goes, since frequent words are the first to arrive.
+    A word comes with the white space before it. The cache is bounded in words and in bytes per word, and
+    held in Arrow arrays, at a quarter of the memory of a dictionary. When it is full the newer half goes,
+    since frequent words are the first to arrive.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_words: int = MAX_CACHED_WORDS):
         self._encode_words, self._max_words = encode_words, max_words
-        self._known: dict[bytes, bytes] = {}
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                known[words[place]] = ids
-        if len(known) > self._max_words:
-            self._known = dict(islice(known.items(), self._max_words // 2))
-        return encoded
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._words, words)
+        known, is_missing = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_missing[known] = False
+        missing = words.filter(is_missing)
+        fresh = pa.array(self._encode_words(missing.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        encoded = pa.concat_arrays([self._ids.filter(places.is_valid()), fresh])
+
+        kept = len(self._words) if len(self._words) < self._max_words else self._max_words // 2
+        is_short = pc.less_equal(pc.binary_length(missing), MAX_CACHED_WORD_BYTES)
+        self._words = pa.concat_arrays([self._words[:kept], missing.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids[:kept], fresh.filter(is_short)])
+        return encoded.take(np.argsort(np.append(known, np.flatnonzero(is_missing))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text is empty."""
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = binary_array(data, word_offsets).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._look_up(words.dictionary.cast(pa.binary())).take(words.indices))
         return ids.view("<i4"), id_offsets[np.searchsorted(word_offsets, text_offsets)] // 4
