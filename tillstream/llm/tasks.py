@@ -15,11 +15,21 @@ from tillstream.llm.arrays import run_starts
 from tillstream.shipping import ship_package
 
 BATCH_BYTES = 1 << 20
+TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 BatchFunction = Callable[[pa.RecordBatch], Sequence]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the executors with this code and, unless the session says otherwise, have them send small batches.
+
+    By default Spark sends 64 MB at a time, of which each task then holds several copies outside the heap.
+    """
+    ship_package(spark)
+    spark.conf.set(TRANSFER_BYTES_SETTING, spark.conf.get(TRANSFER_BYTES_SETTING, "4m"))
+
+
 def _slices(batch: pa.RecordBatch, starts: np.ndarray, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch at some of the rows in ``starts``, so that each part begins within ``max_bytes`` of text."""
     sizes = np.full(len(batch), 64)
@@ -43,7 +53,7 @@ def _whole_groups(batches: Batches, key: str, max_bytes: int) -> Iterator[pa.Rec
 
 
 def _map(rows: DataFrame, cut: Callable[[Batches], Batches], function: BatchFunction, schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -71,7 +81,7 @@ def map_column(
     column: Column, function: Callable[[pa.Array], pa.Array], kind: str, max_bytes: int = BATCH_BYTES
 ) -> Column:
     """Like :func:`map_batches`, as an expression: the function returns one value of type ``kind`` per value."""
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def run(values: pa.Array) -> pa.Array:
         parts = _slices(pa.record_batch([values], ["value"]), np.arange(len(values)), max_bytes)
