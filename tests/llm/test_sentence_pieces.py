@@ -53,6 +53,13 @@ def test_a_path_by_merges_equals_merging_the_whole_text(scores, text):
     assert list(Segmenter(scores, by_merges=True).segment(text)) == parts
 
 
+@given(SCORES, st.booleans(), st.text("abcd", max_size=50), st.lists(st.tuples(st.integers(0, 50), st.text("abc"))))
+def test_texts_that_begin_alike_are_cut_as_they_would_be_alone(scores, by_merges, stem, endings):
+    segmenter, texts = Segmenter(scores, by_merges), [stem[:size] + ending for size, ending in endings]
+
+    assert dict(segmenter.segment_each(texts)) == {text: list(segmenter.segment(text)) for text in texts}
+
+
 def test_pieces_are_committed_while_an_endless_text_without_spaces_is_read(library):
     read, emitted = count(), 0
     endless = (character for character, _ in zip(cycle("thequickbrownfoxjumpsoverthelazydog"), read))

@@ -58,17 +58,21 @@ class Vocabulary:
 def _encoder(model: bytes) -> word_cache.WordCache:
     """A worker's encoder. All paths converge between words, so the search of a word can be remembered."""
     vocabulary = Vocabulary(model)
-    segment, pack = vocabulary.segmenter().segment, struct.Struct("<i").pack
+    segmenter, pack = vocabulary.segmenter(), struct.Struct("<i").pack
     packed = {piece: pack(number) for piece, number in vocabulary.ids.items()}
 
     def in_bytes(character: str) -> bytes:
         return b"".join(pack(vocabulary.byte_ids[byte]) for byte in character.encode(errors="surrogateescape"))
 
-    def encode_word(word: bytes) -> bytes:
-        pieces = segment(word.decode(errors="surrogateescape"))
-        return b"".join([packed.get(piece) or in_bytes(piece) for piece in pieces])
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        texts = [word.decode(errors="surrogateescape") for word in words]
+        encoded = {
+            text: b"".join([packed.get(piece) or in_bytes(piece) for piece in pieces])
+            for text, pieces in segmenter.segment_each(texts)
+        }
+        return [encoded[text] for text in texts]
 
-    return word_cache.WordCache(lambda words: list(map(encode_word, words)))
+    return word_cache.WordCache(encode_words)
 
 
 def _encode(model: bytes, texts: pa.Array) -> pa.Array:

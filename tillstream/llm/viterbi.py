@@ -12,6 +12,7 @@ not, and the one path that survives is the BPE encoding.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -19,26 +20,34 @@ from math import inf
 # How far below the rarest piece SentencePiece scores a character that the vocabulary lacks.
 UNKNOWN_PENALTY = 10.0
 _CACHED_PAIRS = 1 << 18
+# How far into a text the search can be taken up again for another that begins alike.
+_RESUMABLE_CHARS = 32
 
 
+@dataclass(slots=True, eq=False)
 class _Boundary:
-    """A place between two characters, with the last piece of the best path into it."""
+    """A place between two characters, with the last of the ``count`` pieces on the best path into it."""
 
-    __slots__ = ("place", "score", "piece", "previous")
+    count: int
+    score: float
+    piece: str
+    previous: "_Boundary | None"
 
-    def __init__(self, place: int, score: float, piece: str, previous: "_Boundary | None"):
-        self.place, self.score, self.piece, self.previous = place, score, piece, previous
-
-    def commit(self) -> list[str]:
-        """The pieces of the path that have not been emitted yet. The path is cut here."""
+    def pieces_since(self, earlier: "_Boundary") -> list[str]:
         pieces, boundary = [], self
-        while boundary.previous:
+        while boundary is not earlier:
             pieces.append(boundary.piece)
             boundary = boundary.previous
-        self.previous = None
         return pieces[::-1]
 
 
+# A search between two characters: the newest boundary, the last committed one, and the window, which holds
+# each boundary from which a piece is still growing together with that piece so far.
+_Search = tuple[_Boundary, _Boundary, list[tuple[_Boundary, str]]]
+_ORIGIN = _Boundary(0, 0.0, "", None)
+_START: _Search = _ORIGIN, _ORIGIN, [(_ORIGIN, "")]
+
+
 class Segmenter:
     """``scores`` maps each piece to its log-probability, or with ``by_merges`` to its merge priority."""
 
@@ -63,30 +72,54 @@ class Segmenter:
                 priorities[joint] = score(parts[joint] + parts[joint + 1], -inf)
         return 0.0 if parts[-1] == piece else -inf
 
-    def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield the pieces of the best path. A character that the vocabulary lacks is a piece of its own."""
+    def _search(self, characters: Iterable[str], trail: list[_Search]) -> Iterator[str]:
+        """Carry on the last search of the trail, and add to it those after each of a text's first characters."""
         scores, prefixes, step = self._scores, self._prefixes, self._step
-        newest, window = _Boundary(0, 0.0, "", None), []
-        for place, character in enumerate(characters, 1):
-            window.append((newest, ""))
+        newest, committed, window = trail[-1]
+        for character in characters:
             growing, best = [], -inf
             for origin, prefix in window:
                 piece = prefix + character
                 if best < origin.score and (piece in scores or not prefix):
                     score = origin.score + step(origin.piece, piece)
                     if score > best:
-                        best, newest = score, _Boundary(place, score, piece, origin)
+                        best, newest = score, _Boundary(origin.count + 1, score, piece, origin)
                 if piece in prefixes:
                     growing.append((origin, piece))
-            window, meeting = growing, newest
-            for other, _ in window:
+
+            meeting = newest
+            for other, _ in growing:
                 while other is not meeting:
-                    if other.place > meeting.place:
+                    if other.count > meeting.count:
                         other = other.previous
                     else:
                         meeting = meeting.previous
-                if not meeting.previous:
+                if meeting is committed:
                     break
             else:
-                yield from meeting.commit()
-        yield from newest.commit()
+                yield from meeting.pieces_since(committed)
+                committed = meeting
+                if committed.count > _RESUMABLE_CHARS:
+                    committed.previous = None
+
+            window = growing
+            window.append((newest, ""))
+            if len(trail) <= _RESUMABLE_CHARS:
+                trail.append((newest, committed, window))
+        yield from newest.pieces_since(committed)
+
+    def segment(self, characters: Iterable[str]) -> Iterator[str]:
+        """Yield the pieces of the best path. A character that the vocabulary lacks is a piece of its own."""
+        return self._search(characters, [_START])
+
+    def segment_each(self, texts: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
+        """Each text with its pieces, in sorted order, so that a beginning that texts share is searched once."""
+        trail, before, pieces = [_START], "", []
+        for text in sorted(texts):
+            shared = len(trail) - 1
+            while not text.startswith(before[:shared]):
+                shared -= 1
+            del trail[shared + 1 :]
+            _, committed, _ = trail[-1]
+            before, pieces = text, [*pieces[: committed.count], *self._search(text[shared:], trail)]
+            yield text, pieces
