@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, edited, frame, numbered, prose, sample_texts, with_clashing_columns, words
-from tillstream.llm import queries
+from tillstream.llm import near_duplicates, queries
 from tillstream.llm.arrays import matrix
 from tillstream.llm.minhash import MinHash
 from tillstream.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -51,6 +51,23 @@ def test_groups_equal_brute_force(spark, percent, block_documents):
     assert_rows(groups, brute_force(dict(enumerate(texts)), percent))
 
 
+def test_documents_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    chance = random.Random(5)
+    template = prose(chance, 160)
+    texts = [f"{template} {prose(chance, 35)}" for _ in range(600)]
+    texts += [edited(chance, text, 1) for text in texts[:3]]
+    tiled, make_tiles = [], near_duplicates._remaining_tiles
+
+    def noting_tiles(unsettled, block_documents):
+        tiled.extend(unsettled.select("doc_id").distinct().collect())
+        return make_tiles(unsettled, block_documents)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", noting_tiles)
+
+    assert_rows(near_duplicate_groups(numbered(spark, texts), MinHash(85), 8), brute_force(dict(enumerate(texts)), 85))
+    assert len(tiled) < 60
+
+
 def test_the_threshold_is_exact(spark):
     chance = random.Random(2)
     on, under = words(chance, 104), words(chance, 104)
@@ -83,8 +100,8 @@ def test_a_miss_rate_out_of_reach_is_refused():
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     chance = random.Random(4)
     text, other = prose(chance, 200), prose(chance, 50)
-    rows = [(7, edited(chance, text, 1)), (-3, text), (-3, text), (8, text), (None, text), (9, other), (1, None), (2, None)]
-    docs = with_clashing_columns(frame(spark, rows))
+    rows = [(7, edited(chance, text, 1)), (-3, text), (-3, text), (8, text), (None, text), (9, other)]
+    docs = with_clashing_columns(frame(spark, [*rows, (1, None), (2, None)]))
 
     kept = drop_near_duplicates(docs)
 

@@ -4,8 +4,9 @@
 2. Those that share the bucket of any band are candidates.
 3. Each is compared with the most central member of its largest bucket. This joins a mass of near copies
    with one comparison per copy.
-4. Where a bucket still holds several groups, all their members are compared across groups, so no link
-   that could change the result goes untested.
+4. In a large bucket that still holds several groups, members are ruled out if they have so many shingles
+   of their own that no link is possible. This clears a mass of documents that merely share a template.
+5. All other members are compared across groups, so no link that could change the result goes untested.
 
 Comparisons happen inside tiles of bounded size: first by bit counts on packed signatures, then on whole
 shingle sets for the pairs that pass. No table of all pairs is made, and a tile reports only as many links
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import list_array, matrix
+from tillstream.llm.arrays import list_array, matrix, run_starts
 from tillstream.llm.corpus import having_key, texts_of, unused_name
 from tillstream.llm.minhash import SIGNATURE_SCHEMA, MinHash, shingle_sets
 from tillstream.llm.tasks import group_bounds, map_batches, map_groups
@@ -104,12 +105,43 @@ def _hub_tiles(members: DataFrame, block_documents: int) -> DataFrame:
     return seats.selectExpr("tile", "doc_id", "doc_id AS component", "0 AS band", "leads", "NOT leads AS follows")
 
 
-def _remaining_tiles(members: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles that set the members outside a bucket's largest group against all of its members, block by block."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with the bucket's ``size`` and its ``main`` group."""
     groups = members.groupBy("bucket", "component").count()
-    largest = aggregate(groups, ["bucket"], groups=F.count("*"), main=F.max(F.struct("count", "component")))
-    unsettled = join_lookup(members, largest.where("groups > 1").drop("groups"), ["bucket"])
+    buckets = aggregate(groups, ["bucket"], size=F.sum("count"), main=F.max(F.struct("count", "component")))
+    return join_lookup(members.drop("size", "main"), buckets.where("size > main.count"), ["bucket"])
 
+
+def _count_shingles(minhash: MinHash, batch: pa.RecordBatch) -> tuple:
+    """Each distinct shingle of a batch, its number of holders there, and one of them."""
+    sets = shingle_sets(batch["text"], minhash.words)
+    shingles, holders = np.concatenate(sets).view(np.int64), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    order = np.argsort(shingles)
+    firsts = run_starts(shingles[order])
+    rows = holders[order[firsts]]
+    counts = np.diff(firsts, append=len(order))
+    return shingles[order[firsts]], counts, batch["doc_id"].take(rows), batch["version"].take(rows)
+
+
+def _without_loners(members: DataFrame, crowded: Column, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop the members of crowded buckets that provably reach the threshold with no other member.
+
+    A shingle that no other document of those buckets has lies outside each intersection and inside each union.
+    """
+    holders = having_key(texts, F.col("doc_id"), members.where(crowded).select("doc_id"))
+    schema = "shingle bigint, holders int, doc_id bigint, version bigint"
+    counts = map_batches(holders.withColumn("version", F.xxhash64("text")), partial(_count_shingles, minhash), schema)
+    counts = aggregate(counts, ["shingle"], holders=F.sum("holders"), doc_id=F.max("doc_id"), version=F.max("version"))
+    own = aggregate(counts.where("holders = 1").groupBy("doc_id", "version").count(), ["doc_id"], own=F.min("count"))
+
+    most_shared = F.col("n_shingles") - F.zeroifnull("own")
+    least_union = F.zeroifnull("own") + F.greatest("shortest", most_shared)
+    may_link = 100 * most_shared >= minhash.percent * least_union
+    return join_lookup(members, own, ["doc_id"], "left").where(~crowded | may_link).drop("own")
+
+
+def _remaining_tiles(unsettled: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles that set the members outside a bucket's main group against all of its members, block by block."""
     inside = F.col("component") == F.col("main.component")
     outer = _blocks(F.col("size") - F.col("main.count"), block_documents)
     inner = _blocks(F.col("main.count"), block_documents)
@@ -147,8 +179,9 @@ def near_duplicate_groups(
     distinct = stage(aggregate(signed.where(can_link), same_set, doc_id=F.min("doc_id"), copies=F.count("*")))
 
     banded = distinct.select("doc_id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    shared = aggregate(banded, ["bucket"], size=F.count("*"), longest=F.max("n_shingles")).where("size > 1")
-    members = cut_lineage(join_lookup(banded, shared, ["bucket"]).drop("n_shingles"))
+    sizes = {"size": F.count("*"), "shortest": F.min("n_shingles"), "longest": F.max("n_shingles")}
+    shared = aggregate(banded, ["bucket"], **sizes).where("size > 1")
+    members = cut_lineage(join_lookup(banded, shared, ["bucket"], counted_in="size"))
     candidates = members.select("doc_id")
     signatures = having_key(distinct.select("doc_id", "buckets", "signature"), F.col("doc_id"), candidates)
     texts = stage(having_key(docs, F.col("doc_id"), candidates).distinct())
@@ -162,8 +195,11 @@ def near_duplicate_groups(
         return connected_components(links, "a", "b")
 
     around_hubs = connect(_hub_tiles(members, block_documents))
-    grouped = _relabel(members.withColumn("component", F.col("doc_id")), around_hubs)
-    across_groups = connect(_remaining_tiles(grouped, block_documents))
+    unsettled = _unsettled(_relabel(members.withColumn("component", F.col("doc_id")), around_hubs))
+    crowded = _blocks(F.col("size") - F.col("main.count"), block_documents) > 1
+    if not unsettled.where(crowded).isEmpty():
+        unsettled = _unsettled(_without_loners(unsettled, crowded, texts, minhash))
+    across_groups = connect(_remaining_tiles(unsettled, block_documents))
 
     originals = distinct.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
     rows = join_lookup(signed.select("doc_id", "n_shingles", "digest"), originals, ["digest"], "left")
