@@ -10,7 +10,6 @@ queries is answered by brute force over all vectors.
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -48,7 +47,7 @@ class SearchSettings:
     block_width: int = 16
     caution: float = 2.1
     shard_numbers: int = 1 << 19
-    block_queries: int = 1024
+    block_queries: int = 8192
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -116,9 +115,9 @@ class _Space:
         return batch["vec_id"], batch["embedding"], self.closeness(batch).argmax(axis=1)
 
     def lay_out(self, batch: pa.RecordBatch) -> tuple:
-        """Turn each list's part of a shard into pages."""
-        starts = [start for first, end in group_bounds(batch, "cell") for start in range(first, end, _PAGE_ROWS)]
-        pages = [self.page(batch[start:end]) for start, end in pairwise([*starts, len(batch)])]
+        """One row for the vectors of each page, which all belong to one list and shard."""
+        starts = run_starts(batch["page"].to_numpy())
+        pages = [self.page(batch[start:end]) for start, end in group_bounds(batch, "page")]
         fields = ([field.tobytes() for field in column] for column in zip(*pages))
         return batch["shard"].take(starts), batch["list_no"].take(starts), *fields
 
@@ -178,10 +177,11 @@ class VectorIndex:
         self._shard_spans = np.array([first_shards, (last_shards - first_shards + 1) * (sizes > 0)])
 
         start, size = (F.lit(values)[F.col("list_no")] for values in (bounds, sizes))
-        dealt = self._filed.withColumn("shard", F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / shard_rows))
-        dealt = dealt.withColumn("cell", F.col("shard") * len(sizes) + F.col("list_no"))
+        place = F.pmod(F.xxhash64("vec_id"), size)
+        dealt = self._filed.withColumn("shard", F.floor((start + place) / shard_rows))
+        dealt = dealt.withColumn("page", (dealt.shard + F.floor(place / _PAGE_ROWS)) * len(sizes) + dealt.list_no)
         schema = "shard bigint, list_no int, ids binary, originals binary, norms binary, blocks binary"
-        self.pages = stage(map_groups(dealt, "cell", self._space.lay_out, schema, _BATCH_BYTES, order=["vec_id"]))
+        self.pages = stage(map_groups(dealt, "page", self._space.lay_out, schema, _BATCH_BYTES, order=["vec_id"]))
 
     def _true_neighbours(self, sample: pa.Table, k: int) -> DataFrame:
         search = partial(_brute_force, self._space, self._space.page(sample), k)
