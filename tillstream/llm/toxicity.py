@@ -26,6 +26,8 @@ STEM_BYTES = (4, 6)
 _TERM_BITS = 44
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# How many times a term must raise the odds of being toxic. In a large sample, even common words are significant.
+_MIN_ODDS_RATIO = 3
 
 
 def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +124,7 @@ class ToxicityTrainer:
     top_grade: int = 3
 
     def _telling_terms(self, examples: DataFrame) -> np.ndarray:
-        """The terms that occur significantly more often in toxic examples, by a G-test, in ascending order."""
+        """The terms that are far more common in toxic examples, significantly so by a G-test, in ascending order."""
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
         if toxic in (0, total):
             return np.empty(0, np.int64)
@@ -134,7 +136,8 @@ class ToxicityTrainer:
 
         share = toxic / total
         statistic = surprise(counts.toxic, share) + surprise(counts.holders - counts.toxic, 1 - share)
-        telling = counts.where((counts.toxic > counts.holders * share) & (statistic >= _SIGNIFICANT))
+        leans = counts.toxic * (1 - share) >= _MIN_ODDS_RATIO * share * (counts.holders - counts.toxic)
+        telling = counts.where(leans & (statistic >= _SIGNIFICANT))
         best = telling.orderBy(statistic.desc(), "term").limit(self.max_terms).toArrow()
         return np.sort(best["term"].to_numpy()[np.cumsum(best["holders"].to_numpy()) <= self.max_cells])
 
