@@ -28,7 +28,9 @@ from tillstream.operators.skew import with_preceding
 from tillstream.storage import stage
 
 SEQUENCE_TOKENS = 2048
-PIECES_PER_BLOCK = 1000
+PIECES_PER_BLOCK = 128
+# One task adds up the sizes of all blocks of a length.
+_MAX_BLOCKS = 4_000_000
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOT_FIELDS = ("slot_length", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
 
@@ -122,11 +124,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_block: i
     slots = np.array(list(_slots(plan_bins(histogram, capacity))), np.int64).reshape(-1, len(_SLOT_FIELDS))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=_SLOT_FIELDS))
 
-    most = max(histogram.values(), default=1)
-    blocks = min(-(-most // pieces_per_block), int(most**0.5))
+    blocks = [min(histogram.get(length, 0) // pieces_per_block + 1, _MAX_BLOCKS) for length in range(capacity + 1)]
     row = unused_name(pieces, "row")
     named = pieces.select("length", "doc_id", "piece", F.struct("*").alias(row))
-    block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("doc_id", "piece"), F.from_json(F.lit(json.dumps(blocks)), "array<int>")[named.length])
     ranked = with_preceding(named, ["length"], ["doc_id", "piece", F.xxhash64(row)], block, sums={"rank": F.lit(1)})
     placed = ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
     return placed.selectExpr(
