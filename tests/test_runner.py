@@ -48,7 +48,7 @@ def test_the_whole_result_and_a_preview_follow_every_micro_batch(spark, folders,
 
 def test_a_preview_shows_unchanged_rows_too_also_after_a_restart(spark, folders, capsys):
     def last_preview():
-        return set(re.findall(r"\|(\w+) *\|(\d+)", capsys.readouterr().out.rpartition("Batch: ")[2]))
+        return set(re.findall(r"\| *(\w+)\| *(\d+)", capsys.readouterr().out.rpartition("Batch: ")[2]))
 
     for line in ("tea cake", "tea", "jam"):
         land_lines(folders["source"], line)
