@@ -185,7 +185,7 @@ class _ArrivalWindows(BatchLog):
 
         # There are only as many rows as open windows and dates, so one task can look at them all.
         everything = Window.partitionBy()
-        waiting = waiting_files(self.spark, self.source, self.checkpoint).select(F.min("arrived_at")).scalar()
+        waiting = waiting_files(rows.sparkSession, self.source, self.checkpoint).select(F.min("arrived_at")).scalar()
         before = F.coalesce(F.max("watermark").over(everything), clock.from_micros(F.lit(clock.EARLIEST)))
         now = F.greatest(before, F.least(F.max("newest").over(everything), waiting))
         sums = aggregate(both, self._KEYS, **totals).withColumns({"before": before, "watermark": now})

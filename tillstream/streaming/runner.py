@@ -149,6 +149,8 @@ def _start_one(
         writer = writer.trigger(processingTime=trigger)
 
     defaults = _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if Location(spark, checkpoint).is_local() else {})
+    # Spark would list many files or folders with one task for each.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
     chosen = {key: spark.conf.get(key, value) for key, value in defaults.items()}
     with session_settings(spark, chosen | overrides):
         started = writer.start()
