@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_texts, with_clashi
 from tillstream.llm import queries
 from tillstream.llm.sentence_pieces import SPACE_MARK, PieceCodec, Vocabulary
 from tillstream.llm.viterbi import UNKNOWN_PENALTY, Segmenter
-from tillstream.llm.word_cache import WordCache
+from tillstream.llm.word_cache import WordCache, outside_pieces
 
 SCORES = st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-40, -1).map(float), min_size=1)
 
@@ -80,6 +80,30 @@ def test_a_full_cache_changes_no_result():
         assert [list(part) for part in small.encode(texts)] == [list(part) for part in WordCache(lengths).encode(texts)]
 
 
+@given(st.dictionaries(st.text("a é語😀", min_size=1, max_size=4), st.floats(-9, -1), min_size=1), st.text("ab é語😀"))
+def test_cutting_where_no_piece_can_span_changes_no_piece(scores, text):
+    segmenter = Segmenter(scores, by_merges=True)
+
+    def piece_lengths(words):
+        return [b"".join(len(one).to_bytes(4, "little") for one in segmenter.segment(word.decode())) for word in words]
+
+    lengths, _ = WordCache(piece_lengths, outside_pieces(scores)).encode(pa.array([text]))
+
+    assert list(lengths) == list(map(len, segmenter.segment(text)))
+
+
+def test_text_without_spaces_is_searched_once_per_distinct_stretch():
+    searched = []
+
+    def remember(words):
+        searched.extend(word.decode() for word in words)
+        return [b""] * len(words)
+
+    WordCache(remember, outside_pieces(["ab", "bc"])).encode(pa.array(["abc,語。ab\n" * 1000]))
+
+    assert sorted(searched) == sorted(["abc", ",", "語", "。", "ab", "\n"])
+
+
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, library, codec):
     chance = random.Random(2)
     bits = [*"ab1.=é語😀𝔘\n\t\u00a0\ufeff\x00", " ", " ", "    ", "the", "<s>", "<0x41>", "ing"]

@@ -8,7 +8,6 @@ decoding always gives back the text.
 import base64
 import json
 import os
-import re
 import struct
 from functools import lru_cache, partial
 from pathlib import Path
@@ -28,7 +27,7 @@ SPACE_MARK = "\u2581"
 
 
 class Vocabulary:
-    """The pieces of a model, with plain spaces. It must keep text as it is, split at spaces and fall back on bytes."""
+    """The pieces of a model, with plain spaces. It must keep text as it is, and fall back on bytes."""
 
     def __init__(self, model: bytes):
         reader = SentencePieceProcessor(model_proto=model)
@@ -46,8 +45,8 @@ class Vocabulary:
         probe = "ﬁ  A "
         normalized = reader.normalize(probe).replace(SPACE_MARK, " ")
         self.prefix = normalized.removesuffix(probe)
-        if self.prefix not in ("", " ") or len(self.byte_ids) < 256 or any(re.search("[^ ] ", key) for key in self.ids):
-            raise ValueError("the model must have byte fallback, no normalization, and no piece that spans two words")
+        if self.prefix not in ("", " ") or len(self.byte_ids) < 256:
+            raise ValueError("the model must have byte fallback and no normalization")
 
     def segmenter(self) -> Segmenter:
         """A BPE model is known by its scores, which are whole merge ranks."""
@@ -56,7 +55,7 @@ class Vocabulary:
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> word_cache.WordCache:
-    """A worker's encoder. All paths converge between words, so the search of a word can be remembered."""
+    """A worker's encoder. All paths converge where no piece can span, so the search in between can be remembered."""
     vocabulary = Vocabulary(model)
     segmenter, pack = vocabulary.segmenter(), struct.Struct("<i").pack
     packed = {piece: pack(number) for piece, number in vocabulary.ids.items()}
@@ -72,7 +71,7 @@ def _encoder(model: bytes) -> word_cache.WordCache:
         }
         return [encoded[text] for text in texts]
 
-    return word_cache.WordCache(encode_words)
+    return word_cache.WordCache(encode_words, word_cache.outside_pieces(vocabulary.ids))
 
 
 def _encode(model: bytes, texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
-"""Tokenizing each distinct word once, for tokenizers whose tokens never reach from a word into the next space."""
+"""Tokenizing each distinct word once. A word is the stretch between two places that no token can span."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +13,56 @@ BATCH_BYTES = 1 << 21
 MAX_CACHED_WORDS = 500_000
 MAX_CACHED_WORD_BYTES = 48
 
+Cuts = Callable[[np.ndarray], np.ndarray]
+"""Tells for each byte of UTF-8 text, and for its end, whether a new word begins there."""
 
-def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that follows a character which cannot be white space."""
+
+def before_spaces(data: np.ndarray) -> np.ndarray:
+    """Cut before each space that follows a character which cannot be white space."""
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
     # In UTF-8, white space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
     third = data[spaces - 3]
     doubtful = (data[spaces - 1] <= ord(" ")) | (data[spaces - 2] == 0xC2) | (third >= 0xE1) & (third <= 0xE3)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[~doubtful]] = cuts[offsets] = True
-    return np.flatnonzero(cuts)
+    cuts[spaces[~doubtful]] = True
+    return cuts
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def outside_pieces(pieces: Iterable[str]) -> Cuts:
+    """Cut between any two characters whose adjoining bytes stand side by side in none of the pieces."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    apart = apart.ravel()
+    # The byte FF is not UTF-8, so it keeps the pieces from forming pairs with each other.
+    apart[_byte_pairs(np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8))] = False
+
+    def cuts_of(data: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = apart[_byte_pairs(data)]
+        return cuts
+
+    return cuts_of
 
 
 class WordCache:
     """Encodes texts by way of ``encode_words``, which turns UTF-8 words into little-endian 32-bit ids.
 
-    A word comes with the white space before it. The cache is bounded in words and in bytes per word, and
+    Words end at ``cuts`` and with their text. The cache is bounded in words and in bytes per word, and
     held in Arrow arrays, at a quarter of the memory of a dictionary. When it is full the newer half goes,
     since frequent words are the first to arrive.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_words: int = MAX_CACHED_WORDS):
-        self._encode_words, self._max_words = encode_words, max_words
+    def __init__(
+        self,
+        encode_words: Callable[[list[bytes]], Sequence[bytes]],
+        cuts: Cuts = before_spaces,
+        max_words: int = MAX_CACHED_WORDS,
+    ):
+        self._encode_words, self._cuts, self._max_words = encode_words, cuts, max_words
         self._words = self._ids = pa.array([], pa.binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
@@ -55,7 +83,9 @@ class WordCache:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. A null text is empty."""
         data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
+        cuts = self._cuts(data)
+        cuts[text_offsets] = True
+        word_offsets = np.flatnonzero(cuts)
         words = binary_array(data, word_offsets).dictionary_encode()
         ids, id_offsets = flat_bytes(self._look_up(words.dictionary.cast(pa.binary())).take(words.indices))
         return ids.view("<i4"), id_offsets[np.searchsorted(word_offsets, text_offsets)] // 4
