@@ -1,7 +1,7 @@
 import os
 import random
 from functools import cache
-from itertools import count, cycle, islice
+from itertools import accumulate, count, cycle, islice
 
 import pyarrow as pa
 import pytest
@@ -15,6 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_texts, with_clashi
 from tillstream.llm import queries
 from tillstream.llm.sentence_pieces import SPACE_MARK, PieceCodec, Vocabulary
 from tillstream.llm.viterbi import UNKNOWN_PENALTY, Segmenter
+from tillstream.llm.viterbi_lanes import LANE_CHARS, LaneSegmenter
 from tillstream.llm.word_cache import WordCache, outside_pieces
 
 SCORES = st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-40, -1).map(float), min_size=1)
@@ -54,10 +55,15 @@ def test_a_path_by_merges_equals_merging_the_whole_text(scores, text):
 
 
 @given(SCORES, st.booleans(), st.text("abcd", max_size=50), st.lists(st.tuples(st.integers(0, 50), st.text("abc"))))
-def test_texts_that_begin_alike_are_cut_as_they_would_be_alone(scores, by_merges, stem, endings):
+def test_texts_side_by_side_are_cut_as_they_would_be_alone(scores, by_merges, stem, endings):
     segmenter, texts = Segmenter(scores, by_merges), [stem[:size] + ending for size, ending in endings]
+    texts += [(stem * 2 * LANE_CHARS)[: LANE_CHARS + beyond] for beyond in (-1, 0, 1)]
+    alone, lanes = [piece for text in texts for piece in segmenter.segment(text)], LaneSegmenter(segmenter)
 
-    assert dict(segmenter.segment_each(texts)) == {text: list(segmenter.segment(text)) for text in texts}
+    found = {end: lanes.prefixes[piece] for end, piece in enumerate(lanes.piece_ends(texts), 1) if piece}
+
+    assert list(found) == list(accumulate(map(len, alone)))
+    assert [piece for piece in found.values() if piece in scores] == [piece for piece in alone if piece in scores]
 
 
 def test_pieces_are_committed_while_an_endless_text_without_spaces_is_read(library):
@@ -119,6 +125,14 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, library, codec):
         assert SPACE_MARK in decoded or ids == library.encode(decoded)
 
 
+def test_bytes_that_are_not_utf8_come_back(spark, codec):
+    # Corrupted on purpose: cut characters, a stray continuation byte and an encoded surrogate.
+    broken = [(b"caf\xc3 au \xe8\xaa lait",), (b"\xa9a\xff\xed\xa0\x80 \xc3\xa9",)]
+    rows = frame(spark, broken, "data binary")
+
+    assert_rows(rows.select(codec.decode(codec.encode(rows.data)).cast("binary") == rows.data), [(True,), (True,)])
+
+
 def test_ids_without_text_decode_to_nothing(spark, library, codec):
     rows = frame(spark, [([1, *library.encode("a b"), 2, None, -1, 10**6],), ([],), (None,)], "ids array<int>")
 

@@ -8,20 +8,21 @@ decoding always gives back the text.
 import base64
 import json
 import os
-import struct
 from functools import lru_cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm import word_cache
-from tillstream.llm.arrays import list_array
+from tillstream.llm.arrays import binary_array, list_array, offsets_of
 from tillstream.llm.spans import let
 from tillstream.llm.tasks import map_column
 from tillstream.llm.viterbi import Segmenter
+from tillstream.llm.viterbi_lanes import LaneSegmenter, code_points
 
 SPACE_MARK = "\u2581"
 
@@ -53,23 +54,29 @@ class Vocabulary:
         return Segmenter(self.scores, by_merges=all(score.is_integer() for score in self.scores.values()))
 
 
+def _utf8_sizes(points: np.ndarray) -> np.ndarray:
+    """The bytes of each code point. A surrogate stands for one byte that was not UTF-8."""
+    return np.array([1, 2, 3, 1, 3, 4])[np.searchsorted([0x80, 0x800, 0xD800, 0xE000, 0x10000], points, "right")]
+
+
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> word_cache.WordCache:
     """A worker's encoder. All paths converge where no piece can span, so the search in between can be remembered."""
     vocabulary = Vocabulary(model)
-    segmenter, pack = vocabulary.segmenter(), struct.Struct("<i").pack
-    packed = {piece: pack(number) for piece, number in vocabulary.ids.items()}
-
-    def in_bytes(character: str) -> bytes:
-        return b"".join(pack(vocabulary.byte_ids[byte]) for byte in character.encode(errors="surrogateescape"))
+    segmenter = LaneSegmenter(vocabulary.segmenter())
+    piece_ids = np.array([vocabulary.ids.get(prefix, -1) for prefix in segmenter.prefixes], "<i4")
+    byte_ids = np.array([vocabulary.byte_ids[byte] for byte in range(256)], "<i4")
 
     def encode_words(words: list[bytes]) -> list[bytes]:
+        """A piece gives one id at its last character, and a character outside the vocabulary one at each byte."""
         texts = [word.decode(errors="surrogateescape") for word in words]
-        encoded = {
-            text: b"".join([packed.get(piece) or in_bytes(piece) for piece in pieces])
-            for text, pieces in segmenter.segment_each(texts)
-        }
-        return [encoded[text] for text in texts]
+        pieces, sizes = segmenter.piece_ends(texts), _utf8_sizes(code_points(texts))
+        ids, data = np.repeat(piece_ids[pieces], sizes), np.frombuffer(b"".join(words), np.uint8)
+        gives_id = np.repeat(pieces > 0, sizes) & (ids < 0)
+        gives_id[offsets_of(sizes)[:-1]] = pieces > 0
+        offsets = offsets_of(gives_id)[offsets_of(list(map(len, words)))]
+        encoded = binary_array(np.where(ids < 0, byte_ids[data], ids)[gives_id], offsets)
+        return encoded.to_numpy(zero_copy_only=False).tolist()
 
     return word_cache.WordCache(encode_words, word_cache.outside_pieces(vocabulary.ids))
 

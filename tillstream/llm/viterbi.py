@@ -20,8 +20,6 @@ from math import inf
 # How far below the rarest piece SentencePiece scores a character that the vocabulary lacks.
 UNKNOWN_PENALTY = 10.0
 _CACHED_PAIRS = 1 << 18
-# How far into a text the search can be taken up again for another that begins alike.
-_RESUMABLE_CHARS = 32
 
 
 @dataclass(slots=True, eq=False)
@@ -41,28 +39,21 @@ class _Boundary:
         return pieces[::-1]
 
 
-# A search between two characters: the newest boundary, the last committed one, and the window, which holds
-# each boundary from which a piece is still growing together with that piece so far.
-_Search = tuple[_Boundary, _Boundary, list[tuple[_Boundary, str]]]
-_ORIGIN = _Boundary(0, 0.0, "", None)
-_START: _Search = _ORIGIN, _ORIGIN, [(_ORIGIN, "")]
-
-
 class Segmenter:
     """``scores`` maps each piece to its log-probability, or with ``by_merges`` to its merge priority."""
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool):
-        self._scores = dict(scores)
-        self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
+        self.scores = dict(scores)
+        self.prefixes = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._step = lru_cache(_CACHED_PAIRS)(self._merge_step) if by_merges else self._unigram_step
+        self.step = lru_cache(_CACHED_PAIRS)(self._merge_step) if by_merges else self._unigram_step
 
     def _unigram_step(self, _previous: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
+        return self.scores.get(piece, self._unknown_score)
 
     def _merge_step(self, previous: str, piece: str) -> float:
         """0 if merging the characters of both, best pair first and leftmost among equals, gives these pieces."""
-        parts, score = list(previous + piece), self._scores.get
+        parts, score = list(previous + piece), self.scores.get
         priorities = [score(left + right, -inf) for left, right in pairwise(parts)]
         while priorities and (best := max(priorities)) > -inf:
             place = priorities.index(best)
@@ -72,10 +63,12 @@ class Segmenter:
                 priorities[joint] = score(parts[joint] + parts[joint + 1], -inf)
         return 0.0 if parts[-1] == piece else -inf
 
-    def _search(self, characters: Iterable[str], trail: list[_Search]) -> Iterator[str]:
-        """Carry on the last search of the trail, and add to it those after each of a text's first characters."""
-        scores, prefixes, step = self._scores, self._prefixes, self._step
-        newest, committed, window = trail[-1]
+    def segment(self, characters: Iterable[str]) -> Iterator[str]:
+        """Yield the pieces of the best path. A character that the vocabulary lacks is a piece of its own."""
+        scores, prefixes, step = self.scores, self.prefixes, self.step
+        newest = committed = _Boundary(0, 0.0, "", None)
+        # Each boundary from which a piece is still growing, with that piece so far.
+        window = [(newest, "")]
         for character in characters:
             growing, best = [], -inf
             for origin, prefix in window:
@@ -98,28 +91,7 @@ class Segmenter:
                     break
             else:
                 yield from meeting.pieces_since(committed)
-                committed = meeting
-                if committed.count > _RESUMABLE_CHARS:
-                    committed.previous = None
-
-            window = growing
-            window.append((newest, ""))
-            if len(trail) <= _RESUMABLE_CHARS:
-                trail.append((newest, committed, window))
-        yield from newest.pieces_since(committed)
+                committed, meeting.previous = meeting, None
 
-    def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield the pieces of the best path. A character that the vocabulary lacks is a piece of its own."""
-        return self._search(characters, [_START])
-
-    def segment_each(self, texts: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each text with its pieces, in sorted order, so that a beginning that texts share is searched once."""
-        trail, before, pieces = [_START], "", []
-        for text in sorted(texts):
-            shared = len(trail) - 1
-            while not text.startswith(before[:shared]):
-                shared -= 1
-            del trail[shared + 1 :]
-            _, committed, _ = trail[-1]
-            before, pieces = text, [*pieces[: committed.count], *self._search(text[shared:], trail)]
-            yield text, pieces
+            window = [*growing, (newest, "")]
+        yield from newest.pieces_since(committed)
