@@ -12,7 +12,7 @@ from tests.made_up import frame, land_rows
 from tillstream.jobs import event_time, handover, ingest, serving
 from tillstream.schemas import INVOICE_LINES
 from tillstream.streaming import state
-from tillstream.streaming.tables import BatchLog, KeyedTable, SnapshotTable
+from tillstream.streaming.tables import BatchLog, DatedLedger, KeyedTable, SnapshotTable
 
 PAIRS = "name string, amount bigint"
 
@@ -21,6 +21,18 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def test_a_ledger_files_sorted_weeks_and_reads_only_the_days_asked_for(spark, tmp_path):
+    ledger = DatedLedger(spark, str(tmp_path), "amount bigint")
+    for batch_no in (0, 1, 1, 2):
+        days = spark.range(13, -15, -1, numPartitions=4).selectExpr(f"{batch_no}L AS amount", "int(id) AS day_no")
+        ledger.write(days, batch_no)
+
+    stored = [pq.ParquetFile(path).read()["day_no"].to_pylist() for path in tmp_path.rglob("part-*.parquet")]
+    assert sorted(stored) == [list(range(first, first + 7)) for first in (-14, -7, 0, 7) for _ in range(3)]
+    assert_rows(ledger.read([-8, -1, 0, 6, 99], before=2), [(no, day) for no in (0, 1) for day in (-8, -1, 0, 6)])
+    assert_rows(ledger.read([99], before=2), [])
+
+
 def test_upserts_survive_merging_and_a_repeated_micro_batch(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["name"], frame(spark, PAIRS, []).schema, fold_every=2)
     changes = [{"a": 1, None: 1}, {"a": None}, {}, {"b": 4, None: 4}, {"a": 5}, {"c": 6}, {"b": 7}]

@@ -30,6 +30,7 @@ from tillstream.streaming.sinks import BatchSink, Sink, console_sink, memory_sin
 
 BATCH_NO = "batch_no"
 DAY_NO = "day_no"
+_PERIOD_NO = "period_no"
 
 Preparation = Callable[[DataFrame], DataFrame]
 """Batch code that turns a micro-batch into the rows to store."""
@@ -80,30 +81,36 @@ class PartitionedTable:
 
 
 class DatedLedger:
-    """Rows filed by their whole-number column ``day_no``, so that reading some days does not even list the rest.
+    """Rows filed by their whole-number column ``day_no``, so that reading some days passes over the rest.
 
-    Within a day they are filed by micro-batch and sorted by ``order``.
+    A micro-batch writes one folder for each week that it touches, so a few late lines of many days make few
+    files. These are sorted by day and then by ``order``: other weeks are not listed, and other days are skipped.
     """
 
+    DAYS_PER_FOLDER = 7
+
     def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(f"{schema}, {DAY_NO} int, {BATCH_NO} int")
+        self.schema = StructType.fromDDL(f"{schema}, {DAY_NO} int, {_PERIOD_NO} bigint, {BATCH_NO} int")
         self.order = order
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """File a micro-batch. If it runs again, it takes the place of its first attempt."""
-        filed = _in_few_files(rows.withColumn(BATCH_NO, F.lit(batch_no)).select(self.schema.names), DAY_NO)
-        writer = filed.sortWithinPartitions(DAY_NO, BATCH_NO, *self.order).write.partitionBy(DAY_NO, BATCH_NO)
+        folder = {_PERIOD_NO: F.floor(F.col(DAY_NO) / self.DAYS_PER_FOLDER), BATCH_NO: F.lit(batch_no)}
+        filed = _in_few_files(rows.withColumns(folder).select(self.schema.names), _PERIOD_NO)
+        writer = filed.sortWithinPartitions(*folder, DAY_NO, *self.order).write.partitionBy(*folder)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def read(self, days: Collection[int], before: int) -> DataFrame:
         """What the micro-batches before this one filed under those days."""
-        folders = [folder for day in days if Location(self.spark, folder := f"{self.path}/{DAY_NO}={day}").exists()]
+        wanted = sorted({f"{self.path}/{_PERIOD_NO}={day // self.DAYS_PER_FOLDER}" for day in days})
+        folders = [folder for folder in wanted if Location(self.spark, folder).exists()]
         if not folders:
-            return no_rows(self.spark, self.schema).drop(BATCH_NO)
+            return no_rows(self.spark, self.schema).drop(_PERIOD_NO, BATCH_NO)
         rows = self.spark.read.load(folders, "parquet", self.schema, basePath=self.path)
-        return rows.where(F.col(BATCH_NO) < before).drop(BATCH_NO)
+        on_days = F.expr(f"{DAY_NO} IN ({', '.join(map(str, days))})") & F.col(DAY_NO).between(min(days), max(days))
+        return rows.where(on_days & (F.col(BATCH_NO) < before)).drop(_PERIOD_NO, BATCH_NO)
 
     @staticmethod
     def days_of(rows: DataFrame) -> list[int]:
