@@ -40,6 +40,44 @@ def test_markup_alone_finds_the_article(page, text):
     assert article_text(Outline(page), {}) == (text, 0)
 
 
+# The story and the remarks on it are made up.
+PASSAGES = {
+    "a": "The council met on Monday and agreed after a long debate to rebuild the old bridge by next spring.",
+    "b": "Work will begin in March, and the ferry is to run twice an hour for as long as the road stays closed.",
+    "remarks": 5 * f"<div class=r><p>{'In forty years I have never seen such a waste of money. ' * 2}</div>",
+}
+MISLEADING = {
+    "heading id": ("<article><p>{a}<h2 id=related-work>Related work</h2><p>{b}", "{a} Related work {b}"),
+    "section id": ("<article><section id=social-history><p>{a}</section><section id=comments-area>{remarks}", "{a}"),
+    "coloured code": ('<article><p>{a}<pre>x = 1 <span class="token comment"># one</span></pre>', "{a} x = 1 # one"),
+    "topic class": ('<article class="post category-social tag-cookies"><h2>H</h2><p>{a}</article>{remarks}', "H {a}"),
+    "state class": ('<div class="content has-sidebar"><h2>H</h2><p>{a}<p>{b}</div>', "H {a} {b}"),
+    "numbered class": ("<article><p>{a}<div class=ad2>buy</div><p>{b}<ol class=commentlist><li>no</ol>", "{a} {b}"),
+    "page in a form": ("<form><nav>menu</nav><div><h2>H</h2><p>{a}<p>{b}</div></form>", "H {a} {b}"),
+    "only a form": ("<nav>menu</nav><form><h2>Write to us</h2><p>{a}</form>", ""),
+    "wrapped main": ("<div class=sidebar-layout><main><h2>H</h2><p>{a}</main></div>{remarks}", "H {a}"),
+    "own header": ("<div><div class=entry-header><h1>H</h1></div><div class=e><p>{a}<p>{b}</div></div>", "H {a} {b}"),
+    "header in main": ("<header><h1>Site</h1></header><main><header><h1>H</h1></header><p>{a}</main>", "H {a}"),
+    "headline outside": ("<h1>H</h1><article><p>{a}</article>", "H {a}"),
+    "site name outside": ("<h1>Site</h1><article><h2>H</h2><p>{a}</article>", "H {a}"),
+    "linked cell": ("<article><p>{a}<table><tr><td><a href=x>Paris</a><td>a city</table>", "{a} Paris a city"),
+    "menu cell": ("<table><tr><td><a href=x>Home</a> <a href=y>News</a><td>{a}</table>", "{a}"),
+    "unclosed link": ("<article><div><p><a href=x>see <a href=y>also</a> {a}</div></article>", "see also {a}"),
+    "unclosed anchor": ("<a name=top><div><h1>H</h1></div><div><p>{a}<p>{b}</div>", "H {a} {b}"),
+    "misplaced end tag": ("<b><article><h1>H</b></h1><p>{a}</article>", "H {a}"),
+    "teaser": ("<div><h1>H</h1><p>{a}<p>{b}</div><div><article><h3>Next</h3><p>teaser</article></div>", "H {a} {b}"),
+    "comment as article": ("<article><h1>H</h1><p>{a}</article><section><article>{remarks}</article>", "H {a}"),
+    "nested comments": ("<article><h1>H</h1><p>{a}<article><p>{b}</article><article><p>me too</article>", "H {a}"),
+    "nested body": ("<article><h1>H</h1><article><p>{a}<p>{b}</article></article>", "H {a} {b}"),
+    "self-closed": ("<script src='a.js'/><iframe src=x /><svg><title/></svg><p>{a}", "{a}"),
+}
+
+
+@pytest.mark.parametrize(("page", "text"), MISLEADING.values(), ids=MISLEADING)
+def test_misleading_markup_neither_loses_nor_pads_the_article(page, text):
+    assert article_text(Outline(page.format(**PASSAGES)), {}) == (text.format(**PASSAGES), 0)
+
+
 @pytest.mark.parametrize("max_broadcast_subtrees", [0, 1000])
 def test_recurring_subtrees_go_although_no_markup_gives_them_away(spark, max_broadcast_subtrees):
     chance = random.Random(1)
@@ -95,6 +133,18 @@ def test_copies_of_a_page_make_no_template(spark):
     assert site_templates(frame(spark, rows, SCHEMA)).isEmpty()
 
 
+def test_an_article_reprinted_among_changing_adverts_stays(spark):
+    chance = random.Random(4)
+    stories = [[prose(chance, count) for count in (5, 40, 30)] for _ in range(12)]
+    stories += [stories[0]] * 5
+    layout = "<div class=k>{}</div><div class=x><h1>{}</h1><p>{}<p>{}</div><div>Imprint</div>"
+    rows = [(at, "http://a.example/", layout.format(prose(chance, 20), *story)) for at, story in enumerate(stories)]
+
+    articles = extract_articles(frame(spark, rows, SCHEMA))
+
+    assert_rows(articles.select("page_id", "text"), enumerate(map(" ".join, stories)))
+
+
 def test_every_odd_row_gets_a_result(spark):
     long = prose(random.Random(2), 300_000)
     rows = [(1, None, "<p>a"), (2, "no url", "<p>b"), (3, "http://a.example", None), *[(None, "//b", f"<p>{long}")] * 2]

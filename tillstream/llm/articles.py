@@ -1,16 +1,17 @@
 """Picking the article out of a page's outline, given the subtrees that recur on its host."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 
-from tillstream.llm.html_outline import BOXES, LISTS, PROSE, Element, Outline
+from tillstream.llm.html_outline import BOXES, HEADINGS, LISTS, PROSE, Element, Outline
 
 # From this length on, a block is taken for a paragraph and not for a label, byline or date.
 _PARAGRAPH_CHARS = 80
 # How many times more the text counts that a headline leads into, or without one the page's first text.
 _AFTER_HEADLINE, _AT_START = 8, 2
-_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 
 
 def _covered(page: Outline, elements: Iterable[Element]) -> list[int]:
@@ -28,26 +29,47 @@ def _summed(values: Iterable[int]) -> Callable[[Element], int]:
     return lambda element: totals[element.end] - totals[element.first]
 
 
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.first <= inner.first and inner.end <= outer.end
+
+
+def _headlines(page: Outline) -> Callable[[Element], int]:
+    return _summed(block.holder.tag == "h1" for block in page.blocks)
+
+
+def _first_paragraph(weights: list[int], start: int) -> int:
+    """The place of the first written paragraph from ``start`` on, or the end of the page."""
+    return next((at for at in range(start, len(weights)) if weights[at] >= _PARAGRAPH_CHARS), len(weights))
+
+
 def _furniture(page: Outline) -> list[Element]:
     """The elements that markup gives away: menus by their links, the rest by tag, class or role.
 
-    One that wraps a headline and most of the text is the page's layout, whatever it is called, and so is
-    the header with which an article begins.
+    A box is the page's layout, whatever it is called, if it wraps the main part, the only article with a
+    headline, or a headline and most of the text. So is a form around the menu and most of the text, and the
+    header with which an article begins. A table cell with one link is data.
     """
     chars = _summed(len(block.text) for block in page.blocks)
-    links = _summed(block.link_chars for block in page.blocks)
-    headlines = _summed(block.holder.tag == "h1" for block in page.blocks)
+    link_chars = _summed(block.link_chars for block in page.blocks)
+    links, headlines = _summed(block.links for block in page.blocks), _headlines(page)
+    mains = [element for element in page.elements if element.role == "main"]
+    titled = [element for element in page.elements if "article" in (element.tag, element.role) and headlines(element)]
+    cores = [found[0] for found in (mains, titled) if len(found) == 1]
+    in_content = _covered(page, mains + titled)
+    navigation = _summed(_covered(page, (element for element in page.elements if element.tag == "nav")))
 
     def is_layout(element: Element) -> bool:
-        if element.tag == "header" or "header" in element.style:
-            return element.parent.role == "article" and headlines(element) > 0
-        return element.tag in ("div", "form", "section", "article") and headlines(element) > 0 and is_most(element)
-
-    def is_most(element: Element) -> bool:
-        return 2 * chars(element) > chars(page.elements[-1])
+        is_box = element.tag in ("div", "form", "section", "article")
+        if is_box and any(_holds(element, core) for core in cores):
+            return True
+        if element.tag == "header" or "header" in element.style.lower():
+            return bool(headlines(element) and (in_content[element.first] or _OWN_HEADER.search(element.style)))
+        is_most = 2 * chars(element) > chars(page.elements[-1])
+        return is_box and is_most and bool(headlines(element) or element.tag == "form" and navigation(element))
 
     def is_menu(element: Element) -> bool:
-        return element.tag in ("ul", "ol", "div", "td") and links(element) >= 0.8 * chars(element)
+        may_be = element.tag in ("ul", "ol", "div", "table") or element.tag == "td" and links(element) > 1
+        return may_be and link_chars(element) >= 0.8 * chars(element)
 
     return [
         element
@@ -62,6 +84,12 @@ def _family(box: Element) -> object:
     return (box.parent, box.tag, box.style) if is_telling else box
 
 
+def _headline(page: Outline, weights: list[int]) -> list[Element]:
+    """The first written headline, if there is one."""
+    weight_of = _summed(weights)
+    return [element for element in page.elements if element.tag == "h1" and weight_of(element)][:1]
+
+
 def _unmarked_article(page: Outline, weights: list[int]) -> list[Element]:
     """The family of boxes with the most weight directly in it, and the headline and prose that go with them.
 
@@ -73,10 +101,10 @@ def _unmarked_article(page: Outline, weights: list[int]) -> list[Element]:
     families = [_family(boxes[block.holder]) for block in page.blocks]
     for family, weight in zip(families, weights):
         credit[family] += weight
-    headline = [element for element in page.elements if element.tag == "h1" and weight_of(element)][:1]
+    headline = _headline(page, weights)
     start = headline[0].end if headline else 0
-    opening = next((families[at] for at in range(start, len(weights)) if weights[at] >= _PARAGRAPH_CHARS), None)
-    credit[opening] *= _AFTER_HEADLINE if headline else _AT_START
+    if (opening := _first_paragraph(weights, start)) < len(weights):
+        credit[families[opening]] *= _AFTER_HEADLINE if headline else _AT_START
 
     best = max(credit, key=credit.get)
     chosen = [box for box in page.elements if boxes[box] is box and _family(box) == best and weight_of(box)]
@@ -89,13 +117,32 @@ def _unmarked_article(page: Outline, weights: list[int]) -> list[Element]:
     return chosen + headline + [one for one in page.elements if boxes[one] is not one and goes_with(one)]
 
 
-def _article_parts(page: Outline, weights: list[int], furnished: list[int]) -> list[Element]:
-    """The element that the page marks as its article, or else those that look like one in its main part."""
+def _marked_article(page: Outline, weights: list[int], furnished: list[int]) -> list[Element]:
+    """The element that the page marks as its article, with the headline before it if it has no heading of its own.
+
+    Comments and teasers are marked alike, so one without a headline must hold a third of the text, or be
+    the only one and not trail the text that a headline leads into.
+    """
     weight_of, unfurnished = _summed(weights), _summed(not depth for depth in furnished)
     marked = [element for element in page.elements if element.role == "article" and unfurnished(element)]
-    best = max(marked, key=lambda element: (weight_of(element), element.end - element.first), default=None)
-    if best and (len(marked) == 1 or 3 * weight_of(best) >= sum(weights)):
+    if not marked:
+        return []
+    titled = list(filter(_headlines(page), marked))
+    best = max(titled or marked, key=lambda element: (weight_of(element), element.end - element.first))
+    if titled:
         return [best]
+    headline = [element for element in _headline(page, weights) if element.end <= best.first]
+    trails = any(sum(weights[element.end : best.first]) > 3 * weight_of(best) for element in headline)
+    if 3 * weight_of(best) < sum(weights) and (len(marked) > 1 or trails):
+        return []
+    return [best] if page.blocks[best.first].holder.tag in HEADINGS else [best, *headline]
+
+
+def _article_parts(page: Outline, weights: list[int], furnished: list[int]) -> list[Element]:
+    """The elements that the page marks as its article, or else those that look like one in its main part."""
+    if marked := _marked_article(page, weights, furnished):
+        return marked
+    weight_of = _summed(weights)
     if main := [element for element in page.elements if element.role == "main" and weight_of(element)]:
         weights = [weight if depth else 0 for weight, depth in zip(weights, _covered(page, main))]
     return _unmarked_article(page, weights) if any(weights) else []
@@ -110,12 +157,29 @@ def _template_sections(page: Outline, templated: list[int], written: list[int])
         box
         for box in boxes
         if templated[box.first]
-        and page.blocks[box.first].holder.tag in _SUBHEADINGS
+        and page.blocks[box.first].holder.tag in HEADINGS[1:]
         and sizes[_family(box)] == 1
         and text_before[box.first] >= 2 * _PARAGRAPH_CHARS
     ]
 
 
+def _nested_articles(page: Outline, parts: list[Element], written: list[int]) -> list[Element]:
+    """Articles after the first paragraph of the article around them, which is how HTML marks comments."""
+    if not parts or parts[0].role != "article":
+        return []
+    opening = _first_paragraph(written, parts[0].first)
+    return [element for element in page.elements if element.tag == "article" and element.first > opening]
+
+
+def _reprints(page: Outline, template: Mapping[int, bool], weights: list[int]) -> list[Element]:
+    """On a page without a title of its own, the boxes with a headline and paragraphs that some other pages share."""
+    if any(weight and block.holder.tag in HEADINGS[:2] for block, weight in zip(page.blocks, weights)):
+        return []
+    headlines, paragraphs = _headlines(page), _summed(len(block.text) >= _PARAGRAPH_CHARS for block in page.blocks)
+    shared = [element for element in page.elements if element.digest in template and not template[element.digest]]
+    return [element for element in shared if headlines(element) and paragraphs(element) > 1]
+
+
 def unfurnished_text(page: Outline) -> str:
     """The text that markup alone does not rule out. Pages on which it is equal are copies."""
     return " ".join(block.text for block, out in zip(page.blocks, _covered(page, _furniture(page))) if not out)
@@ -127,15 +191,15 @@ def article_text(page: Outline, template: Mapping[int, bool]) -> tuple[str, int]
     ``template`` tells for the digest of each recurring subtree whether it is on nearly all pages of the
     host. With those subtrees and the furniture deleted, the text that is left locates the article.
     Writers repeat themselves too, so inside the article a recurring subtree is put back if it is set like
-    the article's own text and is not on nearly all pages.
+    the article's own text and is not on nearly all pages. Nor is an article lost that the host prints repeatedly.
     """
     recurring = [element for element in page.elements if element.digest in template]
     furniture = _furniture(page)
     furnished, templated = _covered(page, furniture), _covered(page, recurring)
-    weights = [
-        0 if furnished[place] or templated[place] else len(block.text) - block.link_chars
-        for place, block in enumerate(page.blocks)
-    ]
+    unlinked = [0 if out else len(block.text) - block.link_chars for block, out in zip(page.blocks, furnished)]
+    weights = [0 if depth else weight for weight, depth in zip(unlinked, templated)]
+    if reprints := _reprints(page, template, weights):
+        weights = [full if depth else left for full, left, depth in zip(unlinked, weights, _covered(page, reprints))]
     parts = _article_parts(page, weights, furnished)
     inside = _covered(page, parts)
     blocks_inside = _summed(map(bool, inside))
@@ -144,11 +208,11 @@ def article_text(page: Outline, template: Mapping[int, bool]) -> tuple[str, int]
     def is_written(element: Element) -> bool:
         if template[element.digest] or not blocks_inside(element):
             return False
-        holds_article = element.first <= parts[0].first and parts[0].end <= element.end
-        return holds_article or element.tag not in BOXES or (element.tag, element.style) in own_looks
+        return _holds(element, parts[0]) or element.tag not in BOXES or (element.tag, element.style) in own_looks
 
     deleted = [element for element in recurring if not is_written(element)]
-    sections = _template_sections(page, templated, [weight * bool(depth) for weight, depth in zip(weights, inside)])
+    written = [weight * bool(depth) for weight, depth in zip(weights, inside)]
+    sections = _template_sections(page, templated, written) + _nested_articles(page, parts, written)
     gone = _covered(page, deleted + sections + furniture)
     kept = (block.text for place, block in enumerate(page.blocks) if inside[place] and not gone[place])
     return " ".join(kept), len(deleted)

@@ -9,12 +9,14 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 # Elements that hold running text, elements that group such blocks, and elements that have no content.
-PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+PROSE = frozenset([*HEADINGS, *"blockquote caption dd dt figcaption li p pre summary th".split()])
 LISTS = frozenset("dl ol table tbody tfoot thead tr ul".split())
 BOXES = frozenset(
     "address article aside body center details dialog div fieldset figure footer form header hgroup html main menu "
@@ -35,20 +37,28 @@ _ENDED_BY = {
 # Tags, and words in a class, id or role, by which a page says that something is not its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad adbox ads adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# What follows these in a name is a topic or a state, as in "tag-cookies" and "has-sidebar".
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
+# Words that may end a name without changing what it names, as in "comments-area".
+_CONTAINERS = frozenset("area block box container links list posts section thread wrap wrapper".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*+>|\Z)"
+    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])"
+    rf"(?:{_ATTRIBUTES}(?<=/)>|.*?(?:</\1\s*+>|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_NUMBERING = re.compile(r"(?<=[a-z])[0-9]$")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
@@ -69,22 +79,39 @@ class Block(NamedTuple):
     """A stretch of text between two block-level tags, with single spaces."""
 
     text: str
+    links: int
     link_chars: int
     holder: Element
 
 
+def _name_words(name: str) -> list[str]:
+    """The words by which one class or id says what its element is, without their numbers."""
+    words = (_NUMBERING.sub("", word.lower()) for word in _NAME_WORD.findall(name) if not word.isdigit())
+    return list(takewhile(lambda word: word not in _QUALIFIERS, words))
+
+
+def _id_words(tag: str, name: str) -> list[str]:
+    """The id of a heading or section is often made from its title, so only the noun of a section's counts."""
+    if tag == "section":
+        return [word for word in _name_words(name) if word not in _CONTAINERS][-1:]
+    return [] if tag in HEADINGS else _name_words(name)
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's class, and its role: ``furniture``, ``article``, ``main`` or nothing."""
+    """An element's class, and its role: ``furniture``, ``article``, ``main``, ``link`` or nothing."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     style = values.get("class", "")
-    names = f"{style} {values.get('id', '')} {values.get('role', '')}"
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", names)}
+    words = {word for name in f"{style} {values.get('role', '')}".split() for word in _name_words(name)}
+    if "id" in values:
+        words.update(_id_words(tag, values["id"]))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag == "main" or values.get("role") == "main":
         return style, "main"
     if tag not in ("html", "body") and (tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS):
         return style, "furniture"
+    if tag == "a":
+        return style, "link" if "href" in values or values.keys().isdisjoint(("name", "id")) else ""
     return style, "article" if tag == "article" or values.get("itemprop") == "articleBody" else ""
 
 
@@ -93,7 +120,7 @@ class Outline:
 
     A digest covers an element's tag, text and descendants. It leaves out attributes and inline markup,
     which often vary from page to page within one template. Scripts, styles, comments, and inline
-    furniture such as buttons are dropped while reading.
+    furniture such as buttons are dropped while reading. In preformatted code, classes only colour the text.
     """
 
     def __init__(self, html: str):
@@ -104,7 +131,8 @@ class Outline:
         self._open_counts = Counter({"": 1})
         self._contents: list[list[str]] = [[]]
         self._pieces: list[str] = []
-        self._link_chars = self._muted = 0
+        self._link_holder: Element | None = None
+        self._links = self._link_chars = self._muted = 0
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
@@ -123,23 +151,29 @@ class Outline:
         if "&" in text:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._pieces.append(text)
-        if self._open_counts.get("a"):
+        if self._link_holder:
             self._link_chars += len(text)
 
     def _finish_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._link_chars, len(text)), self._holder))
+                self.blocks.append(Block(text, self._links, min(self._link_chars, len(text)), self._holder))
                 self._contents[-1].append(text)
-            self._pieces, self._link_chars = [], 0
+            self._pieces, self._links, self._link_chars = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
+        """Open an element. Plain inline ones are not tracked, so a misplaced end tag of theirs closes no block."""
         if tag in VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             if tag in ("br", "hr"):
                 self._add_text(" ")
             return
         style, role = _describe(tag, attributes)
         element = None
+        if tag == "a":
+            self._link_holder = self._holder if role == "link" else None
+            self._links += role == "link"
+        elif tag == "span" and self._open_counts.get("pre"):
+            role = ""
         if tag in _BLOCKS:
             while self._holder.tag == "p" or self._holder.tag in _ENDED_BY.get(tag, ()):
                 self._end(self._holder.tag)
@@ -148,11 +182,15 @@ class Outline:
             self._contents.append([tag])
         elif role == "furniture":
             self._muted += 1
+        elif not self._open_counts.get(tag):
+            return
         self._open.append((tag, role, element))
         self._open_counts[tag] += 1
 
     def _end(self, tag: str) -> None:
         """Close the innermost open element with this tag, and all that are open inside it."""
+        if tag == "a":
+            self._link_holder = None
         if not self._open_counts.get(tag):
             if tag in _BLOCKS or tag == "br":
                 self._add_text(" ")
@@ -168,6 +206,8 @@ class Outline:
 
     def _finish_element(self, element: Element) -> None:
         self._finish_block()
+        if self._link_holder is element:
+            self._link_holder = None
         contents, element.end, self._holder = self._contents.pop(), len(self.blocks), element.parent
         if element.end > element.first:
             element.digest = xxh3_64_intdigest("\n".join(contents).encode()) >> 1
