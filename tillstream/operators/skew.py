@@ -32,6 +32,20 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return near.join(F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted, same, "left_semi")
 
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """The keys whose ``count`` of rows is too large for one task, and last the number of parts that each needs."""
+    sizes = counts.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_parts"))
+    return broadcast_if_small(cut_lineage(sizes.where("_parts > 1")))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the key columns of :func:`hot_keys`. A hot key's rows are dealt into parts, each with its own copy."""
+    keys, parts = hot.columns[:-1], F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_parts")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,12 +68,7 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     counts = lookup.withColumn("count", F.col(counted_in)) if counted_in else count_by(rows, keys)
-    sizes = counts.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_parts"))
-    hot = broadcast_if_small(cut_lineage(sizes.where("_parts > 1")))
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), parts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_parts")
+    return salted_join(rows, lookup, hot_keys(counts, keys, rows_per_task), how)
 
 
 def with_preceding(
