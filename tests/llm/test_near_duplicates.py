@@ -1,10 +1,11 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, edited, frame, numbered, prose, sample_texts, with_clashing_columns, words
@@ -12,6 +13,7 @@ from tillstream.llm import near_duplicates, queries
 from tillstream.llm.arrays import matrix
 from tillstream.llm.minhash import MinHash
 from tillstream.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tillstream.session import session_settings
 
 
 def shingles(text):
@@ -68,6 +70,28 @@ def test_documents_that_only_share_a_template_are_not_compared_in_pairs(spark, m
     assert len(tiled) < 60
 
 
+def test_no_single_task_hands_a_hub_to_all_of_its_tiles(spark, monkeypatch):
+    chance = random.Random(6)
+    original = prose(chance, 300)
+    texts = [original, *(edited(chance, original, 1) for _ in range(300))]
+    loads, map_groups = [], near_duplicates.map_groups
+
+    def noting_loads(rows, *arguments, **options):
+        if "text" in rows.columns and not loads:
+            tasks = rows.select("doc_id", F.spark_partition_id()).collect()
+            loads.extend(Counter(task for doc_id, task in tasks if doc_id == 0).values())
+        return map_groups(rows, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", noting_loads)
+    monkeypatch.setattr(near_duplicates, "SEATS_PER_TASK", 4)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+    with session_settings(spark, shuffled):
+        groups = near_duplicate_groups(numbered(spark, texts), MinHash(85), 3)
+        assert_rows(groups, brute_force(dict(enumerate(texts)), 85))
+    assert sum(loads) > 50 and max(loads) < sum(loads) / 2
+
+
 def test_the_threshold_is_exact(spark):
     chance = random.Random(2)
     on, under = words(chance, 104), words(chance, 104)

@@ -25,14 +25,16 @@ from tillstream.llm.arrays import list_array, matrix, run_starts
 from tillstream.llm.corpus import having_key, texts_of, unused_name
 from tillstream.llm.minhash import SIGNATURE_SCHEMA, MinHash, shingle_sets
 from tillstream.llm.tasks import group_bounds, map_batches, map_groups
-from tillstream.operators.aggregates import aggregate
+from tillstream.operators.aggregates import aggregate, count_by
 from tillstream.operators.components import connected_components
-from tillstream.operators.skew import join_lookup
+from tillstream.operators.skew import hot_keys, join_lookup, salted_join
 from tillstream.storage import cut_lineage, stage
 
 # One side of a tile holds about this many documents, and fewer if they would exceed this many shingles.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 200_000
+# A hub sits in every tile of its group. One task hands its signature and text to about this many of them.
+SEATS_PER_TASK = 1024
 
 
 def _screen(minhash: MinHash, batch: pa.RecordBatch) -> tuple:
@@ -188,10 +190,13 @@ def near_duplicate_groups(
 
     def connect(tiles: DataFrame) -> DataFrame:
         schema = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
+        tiles = cut_lineage(tiles)
+        busy = hot_keys(count_by(tiles, ["doc_id"]), ["doc_id"], SEATS_PER_TASK)
+        seated = salted_join(tiles, signatures, busy)
         # The order decides which side of a pair lists the other, and must be the same if a task runs again.
-        seated = tiles.join(signatures, "doc_id")
         plausible = map_groups(seated, "tile", partial(_screen, minhash), schema, order=["doc_id"])
-        links = map_groups(plausible.join(texts, "doc_id"), "tile", partial(_confirm, minhash), "a bigint, b bigint")
+        with_texts = salted_join(plausible, texts, busy)
+        links = map_groups(with_texts, "tile", partial(_confirm, minhash), "a bigint, b bigint")
         return connected_components(links, "a", "b")
 
     around_hubs = connect(_hub_tiles(members, block_documents))
