@@ -69,6 +69,11 @@ MISLEADING = {
     "comment as article": ("<article><h1>H</h1><p>{a}</article><section><article>{remarks}</article>", "H {a}"),
     "nested comments": ("<article><h1>H</h1><p>{a}<article><p>{b}</article><article><p>me too</article>", "H {a}"),
     "nested body": ("<article><h1>H</h1><article><p>{a}<p>{b}</article></article>", "H {a} {b}"),
+    "counted comments": ("<article><h1>H</h1><p>{a}<h3>5 Comments</h3><p>{b}</p>{remarks}</article>", "H {a}"),
+    "boxed comments": ("<div><h1>H</h1><p>{a}<h3>Comments</h3>{remarks}</div>", "H {a}"),
+    "section on comments": ("<article><h1>H</h1><p>{a}<h2>Comments</h2><p>{b}</article>", "H {a} Comments {b}"),
+    "labelled advert": ("<article><p>{a}<div><small>Sponsored</small><p>Buy now</div><p>{b}</article>", "{a} {b}"),
+    "empty advert": ("<article><p>{a}<div><p>Advertisement<p>{b}<p>{a}</div></article>", "{a} {b} {a}"),
     "self-closed": ("<script src='a.js'/><iframe src=x /><svg><title/></svg><p>{a}", "{a}"),
 }
 

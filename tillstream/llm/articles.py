@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from itertools import accumulate
 
 from tillstream.llm.html_outline import BOXES, HEADINGS, LISTS, PROSE, Element, Outline
@@ -12,6 +13,11 @@ _PARAGRAPH_CHARS = 80
 # How many times more the text counts that a headline leads into, or without one the page's first text.
 _AFTER_HEADLINE, _AT_START = 8, 2
 _OWN_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+# Labels over adverts and over readers' comments, in English, French, German and Spanish.
+_ADVERT_LABEL = re.compile(r"(?i)(?:advert(?:isement)?|sponsored(?: content)?|publicité|anzeige|publicidad):?")
+_COMMENTS_LABEL = re.compile(
+    r"(?i)(\d+ |readers?'? |leave a )?(?:comments?|repl(?:y|ies)|commentaires?|kommentare?|comentarios?)( \(\d+\))?:?"
+)
 
 
 def _covered(page: Outline, elements: Iterable[Element]) -> list[int]:
@@ -42,8 +48,28 @@ def _first_paragraph(weights: list[int], start: int) -> int:
     return next((at for at in range(start, len(weights)) if weights[at] >= _PARAGRAPH_CHARS), len(weights))
 
 
+def _labelled(page: Outline) -> list[Element]:
+    """What labels announce after the first paragraph: an advert's small box, and comments to the end of theirs.
+
+    A bare "Comments" with running text after it may be a section of the article, and so proves nothing.
+    """
+    lengths, found = [len(block.text) for block in page.blocks], []
+    paragraphs = _summed(length >= _PARAGRAPH_CHARS for length in lengths)
+    for place in range(_first_paragraph(lengths, 0), len(lengths) - 1):
+        label, following = page.blocks[place], page.blocks[place + 1].holder
+        box = label.holder.parent if label.holder.tag in PROSE else label.holder
+        if _ADVERT_LABEL.fullmatch(label.text):
+            is_own_box = box.first == place and paragraphs(box) < 2
+            found.append(box if is_own_box else replace(box, first=place, end=place + 1))
+        elif label.holder.tag in HEADINGS[1:] and (match := _COMMENTS_LABEL.fullmatch(label.text)):
+            if any(match.groups()) or following.tag not in PROSE or following.parent is not box:
+                found.append(replace(box, first=place))
+    headlines = _headlines(page)
+    return [section for section in found if not headlines(section)]
+
+
 def _furniture(page: Outline) -> list[Element]:
-    """The elements that markup gives away: menus by their links, the rest by tag, class or role.
+    """The elements that markup gives away: menus by their links, the rest by label, tag, class or role.
 
     A box is the page's layout, whatever it is called, if it wraps the main part, the only article with a
     headline, or a headline and most of the text. So is a form around the menu and most of the text, and the
@@ -71,7 +97,7 @@ def _furniture(page: Outline) -> list[Element]:
         may_be = element.tag in ("ul", "ol", "div", "table") or element.tag == "td" and links(element) > 1
         return may_be and link_chars(element) >= 0.8 * chars(element)
 
-    return [
+    return _labelled(page) + [
         element
         for element in page.elements
         if (not is_layout(element) if element.role == "furniture" else is_menu(element) and not headlines(element))
