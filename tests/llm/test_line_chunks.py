@@ -1,6 +1,8 @@
 import random
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
 from tests.comparing import assert_rows
@@ -13,23 +15,28 @@ def lines(chance: random.Random, count: int) -> str:
     return "\n".join(prose(chance, 6) for _ in range(count))
 
 
-def chunks_of(text: str, chunking: Chunking = Chunking()) -> list[tuple[int, bytes]]:
+class ChunksAlone(Chunking):
+    def _passages(self, hashes, before, after):
+        firsts = self._first_lines(hashes, before, after)
+        return firsts, np.diff(firsts, append=len(hashes))
+
+
+def chunks_of(text: str, **settings) -> list[tuple[int, bytes]]:
     data = f"{text}\n".encode()
-    _, starts, ends, _ = chunking.cut(pa.record_batch({"key": [0], "lines": [data]}))
+    _, starts, ends, *_ = ChunksAlone(**settings).cut(pa.record_batch({"key": [0], "lines": [data]}))
     return [(start, data[start:end]) for start, end in zip(starts, ends)]
 
 
 def brute_force(texts: dict) -> list[tuple]:
-    """One pass over the texts in order, with every chunk seen so far in memory."""
+    """One pass over the texts in order, with every pair of neighbouring lines seen so far in memory."""
     seen, results = set(), []
     for doc_id, text in sorted(texts.items()):
-        rest, place = [], 0
-        for start, chunk in chunks_of(text or ""):
-            if chunk in seen:
-                rest.append(text.encode()[place:start])
-                place = start + len(chunk)
-            seen.add(chunk)
-        results.append((doc_id, b"".join([*rest, f"{text}\n".encode()[place:]])[:-1].decode() if rest else text))
+        parts, gone = (text or "").split("\n"), set()
+        for place, pair in enumerate(pairwise(parts)):
+            if pair in seen and all(max(line, default="") > " " for line in pair):
+                gone |= {place, place + 1}
+            seen.add(pair)
+        results.append((doc_id, text and "\n".join(line for place, line in enumerate(parts) if place not in gone)))
     return results
 
 
@@ -43,7 +50,7 @@ def test_boundaries_follow_content_and_not_place():
 
 def test_chunks_cover_a_text_and_keep_within_their_sizes():
     text = lines(random.Random(2), 500)
-    chunks = [chunk for _, chunk in chunks_of(text, Chunking(min_lines=3, max_lines=100))]
+    chunks = [chunk for _, chunk in chunks_of(text, min_lines=3, max_lines=100)]
 
     assert b"".join(chunks) == f"{text}\n".encode()
     assert min(chunk.count(b"\n") for chunk in chunks) == 3
@@ -62,6 +69,18 @@ def test_only_the_first_of_equal_chunks_stays(spark):
     assert all(len(text) < len(whole) - len(passage) / 2 for (_, text), whole in zip(expected[1:], framed))
 
 
+def test_a_passage_goes_whole_whatever_surrounds_it(spark):
+    chance, texts, expected = random.Random(4), [], []
+    for size in [2, 3, 4, 5, 6, 40]:
+        passage = lines(chance, size)
+        for copy in range(8):
+            head, tail = lines(chance, 1 + copy), lines(chance, 8 - copy)
+            texts.append(f"{head}\n{passage}\n{tail}")
+            expected.append(f"{head}\n{tail}" if copy else texts[-1])
+
+    assert_rows(remove_repeated_chunks(numbered(spark, texts)), list(enumerate(expected)))
+
+
 def test_bytes_decide_where_hashes_collide(spark):
     @dataclass(frozen=True)
     class Colliding(Chunking):

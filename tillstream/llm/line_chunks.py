@@ -2,8 +2,9 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local minimum.
 A boundary thus depends on the few lines around it and not on their place, so a passage falls into the
-same chunks in every document that holds it, apart from those at its two edges. Chunk hashes are counted
-over the corpus, and only the bytes of chunks whose hash repeats are ever compared or shuffled.
+same chunks in every document that holds it, apart from those at its two edges. To catch these edges, and
+passages too short to fill a chunk, the shortest removable passage is hashed at every line as well. All hashes
+are counted over the corpus, and only the bytes of passages whose hash repeats are ever compared or shuffled.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import GOLDEN_RATIO, flat_bytes, mix, ranges, span_hashes
+from tillstream.llm.arrays import GOLDEN_RATIO, flat_bytes, mix, offsets_of, ranges, span_hashes
 from tillstream.llm.corpus import KEY_TYPE, document_key, texts_of, unused_name, with_list
-from tillstream.llm.spans import bytes_between, bytes_outside, merged, span
+from tillstream.llm.spans import bytes_between, bytes_outside, let, merged, span
 from tillstream.llm.tasks import map_batches
 from tillstream.operators.skew import join_lookup
 from tillstream.storage import stage
@@ -26,7 +27,7 @@ class Chunking:
     """How texts are cut. Chunks average ``2 * min_lines - 1`` lines.
 
     ``window`` is the number of lines under the rolling hash. ``min_lines`` is the least number of lines
-    between two boundaries, and of non-blank lines in a chunk that may be removed. A stretch without a
+    between two boundaries, and of non-blank lines in a passage that may be removed. A stretch without a
     minimum, such as one line over and over, is cut every ``max_lines`` lines.
     """
 
@@ -46,8 +47,15 @@ class Chunking:
         natural = np.flatnonzero((before == 0) | np.roll(closes, 1))
         return np.flatnonzero(ranges(0, np.diff(natural, append=len(hashes))) % self.max_lines == 0)
 
+    def _passages(self, hashes: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first line and the size of each passage of ``min_lines`` lines, and of each chunk that is longer."""
+        chunks = self._first_lines(hashes, before, after)
+        sizes = np.diff(chunks, append=len(hashes))
+        longer, short = sizes > self.min_lines, np.flatnonzero(after >= self.min_lines - 1)
+        return np.append(short, chunks[longer]), np.append(np.full(len(short), self.min_lines), sizes[longer])
+
     def cut(self, batch: pa.RecordBatch) -> tuple:
-        """The key, byte range and hash of each removable chunk. Every text must end with a line feed."""
+        """The key, byte range and hash of each removable passage. Every text must end with a line feed."""
         data, offsets = flat_bytes(batch["lines"])
         ends = np.flatnonzero(data == ord("\n")) + 1
         starts = np.concatenate([[0], ends[:-1]])
@@ -56,11 +64,11 @@ class Chunking:
         before = ranges(0, counts)
         hashes = span_hashes(data, starts, ends)
 
-        firsts = self._first_lines(hashes, before, counts[owners] - before - 1)
-        sizes = np.diff(firsts, append=len(hashes))
-        digests = np.add.reduceat(mix(hashes + ranges(0, sizes).view(np.uint64)), firsts).view(np.int64)
+        firsts, sizes = self._passages(hashes, before, counts[owners] - before - 1)
+        members, bounds = ranges(firsts, sizes), offsets_of(sizes)[:-1]
+        digests = np.add.reduceat(mix(hashes[members] + ranges(0, sizes).view(np.uint64)), bounds).view(np.int64)
         filled = np.maximum.reduceat(data, starts) > ord(" ")
-        wanted = np.add.reduceat(filled, firsts) >= self.min_lines
+        wanted = np.add.reduceat(filled[members], bounds) >= self.min_lines
         firsts, lasts = firsts[wanted], (firsts + sizes - 1)[wanted]
         origins = offsets[owners[firsts]]
         return batch["key"].take(owners[firsts]), starts[firsts] - origins, ends[lasts] - origins, digests[wanted]
@@ -72,19 +80,22 @@ def _terminated_lines() -> Column:
 
 
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The document ``key`` and byte range of each chunk that equals an earlier one, byte for byte.
+    """The document ``key`` and byte range of each passage that equals an earlier one, byte for byte.
 
-    A chunk in a third of all documents costs one row per task: its copies meet only in aggregates.
+    A passage in a third of all documents costs one row per task: its copies meet only in aggregates.
     """
     texts = texts_of(docs).dropna(subset="text").select(document_key().alias("key"), _terminated_lines().alias("lines"))
     chunks = stage(map_batches(texts, chunking.cut, f"key {KEY_TYPE}, start int, end int, digest bigint"))
     repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
     suspects = join_lookup(chunks, repeated, ["digest"]).select("key", span(chunks.start, chunks.end).alias("item"))
 
-    contents = F.transform(
-        "spans", lambda at: F.struct(at.alias("item"), bytes_between(texts.lines, at.start, at.end).alias("content"))
-    )
-    compared = with_list(texts, texts.key, suspects, "spans", "inner").select("key", F.inline(contents))
+    def contents(data: Column) -> Column:
+        return F.transform(
+            "spans", lambda at: F.struct(at.alias("item"), bytes_between(data, at.start, at.end).alias("content"))
+        )
+
+    listed = with_list(texts, texts.key, suspects, "spans", "inner")
+    compared = listed.select("key", F.inline(let(texts.lines, contents)))
     earliest = compared.groupBy("content").agg(F.min(F.struct("key", "item")).alias("first")).select("first.*")
     return suspects.join(earliest, ["key", "item"], "left_anti").select("key", "item.*")
 
@@ -92,7 +103,7 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), *, spans_as: str | None = None, drop_emptied: bool = False
 ) -> DataFrame:
-    """Cut every repeated multi-line chunk out of ``text``, but for its first occurrence in the corpus.
+    """Cut every repeated multi-line passage out of ``text``, but for its first occurrence in the corpus.
 
     The first is that with the smallest ``doc_id``, null before all, and then the earliest in its text.
     Lines end at line feeds and are compared exactly. Null, empty and one-line texts stay as they are, and
