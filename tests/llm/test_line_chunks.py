@@ -32,9 +32,11 @@ def brute_force(texts: dict) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(texts.items()):
         parts, gone = (text or "").split("\n"), set()
-        for place, pair in enumerate(pairwise(parts)):
-            if pair in seen and all(max(line, default="") > " " for line in pair):
-                gone |= {place, place + 1}
+        filled = [place for place, line in enumerate(parts) if max(line, default="") > " "]
+        edges = [0, *filled[1:], len(parts)]
+        for at, pair in enumerate(pairwise(parts[place] for place in filled)):
+            if pair in seen:
+                gone.update(range(edges[at], edges[at + 2]))
             seen.add(pair)
         results.append((doc_id, text and "\n".join(line for place, line in enumerate(parts) if place not in gone)))
     return results
@@ -81,6 +83,22 @@ def test_a_passage_goes_whole_whatever_surrounds_it(spark):
     assert_rows(remove_repeated_chunks(numbered(spark, texts)), list(enumerate(expected)))
 
 
+def test_a_copy_with_blank_lines_between_paragraphs_goes_whole(spark):
+    chance = random.Random(5)
+    spaced = [lines(chance, count).replace("\n", gap) for count in (2, 3, 30) for gap in ("\n\n", "\r\n \t\r\n\n")]
+    texts = [*spaced, f"\n \n{lines(chance, 1)}\n\n{lines(chance, 1)}\n\n\n"]
+
+    assert_rows(remove_repeated_chunks(numbered(spark, texts * 2), drop_emptied=True), list(enumerate(texts)))
+
+
+def test_blank_lines_neither_hide_a_passage_nor_make_one(spark):
+    texts = ["a\nb", "x\n\na\n \nb\n\ny", "a\n\n", "a\n\n", "a\n b"]
+    blanks = ["", "\n\n", "\n\n", " "]
+
+    assert_rows(remove_repeated_chunks(numbered(spark, texts)), list(enumerate(["a\nb", "x\n\ny", *texts[2:]])))
+    assert_rows(remove_repeated_chunks(numbered(spark, blanks)), list(enumerate(blanks)))
+
+
 def test_bytes_decide_where_hashes_collide(spark):
     @dataclass(frozen=True)
     class Colliding(Chunking):

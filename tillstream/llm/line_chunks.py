@@ -27,8 +27,9 @@ class Chunking:
     """How texts are cut. Chunks average ``2 * min_lines - 1`` lines.
 
     ``window`` is the number of lines under the rolling hash. ``min_lines`` is the least number of lines
-    between two boundaries, and of non-blank lines in a passage that may be removed. A stretch without a
-    minimum, such as one line over and over, is cut every ``max_lines`` lines.
+    between two boundaries, and in a passage that may be removed. A stretch without a minimum, such as
+    one line over and over, is cut every ``max_lines`` lines. Blank lines are neither hashed nor counted:
+    they belong to the line before, or at the start of a text to the line after.
     """
 
     window: int = 2
@@ -59,19 +60,21 @@ class Chunking:
         data, offsets = flat_bytes(batch["lines"])
         ends = np.flatnonzero(data == ord("\n")) + 1
         starts = np.concatenate([[0], ends[:-1]])
+        filled = np.maximum.reduceat(data, starts) > ord(" ")
+        starts, ends = starts[filled], ends[filled]
+        hashes = span_hashes(data, starts, ends)
         owners = np.searchsorted(offsets, starts, "right") - 1
         counts = np.bincount(owners)
         before = ranges(0, counts)
-        hashes = span_hashes(data, starts, ends)
+        after = counts[owners] - before - 1
+        starts = np.where(before == 0, 0, starts - offsets[owners])
+        ends = np.where(after == 0, np.diff(offsets)[owners], np.roll(starts, -1))
 
-        firsts, sizes = self._passages(hashes, before, counts[owners] - before - 1)
-        members, bounds = ranges(firsts, sizes), offsets_of(sizes)[:-1]
-        digests = np.add.reduceat(mix(hashes[members] + ranges(0, sizes).view(np.uint64)), bounds).view(np.int64)
-        filled = np.maximum.reduceat(data, starts) > ord(" ")
-        wanted = np.add.reduceat(filled[members], bounds) >= self.min_lines
-        firsts, lasts = firsts[wanted], (firsts + sizes - 1)[wanted]
-        origins = offsets[owners[firsts]]
-        return batch["key"].take(owners[firsts]), starts[firsts] - origins, ends[lasts] - origins, digests[wanted]
+        firsts, sizes = self._passages(hashes, before, after)
+        placed = mix(hashes[ranges(firsts, sizes)] + ranges(0, sizes).view(np.uint64))
+        digests = np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64)
+        lasts = firsts + sizes - 1
+        return batch["key"].take(owners[firsts]), starts[firsts], ends[lasts], digests
 
 
 def _terminated_lines() -> Column:
@@ -79,8 +82,14 @@ def _terminated_lines() -> Column:
     return F.concat(F.col("text").cast("string"), F.lit("\n")).cast("binary")
 
 
+def _filled_lines(data: Column, at: Column) -> Column:
+    """The bytes of a span without its blank lines. Read as Latin-1, every byte stays what it is."""
+    text = F.decode(bytes_between(data, at.start, at.end), "ISO-8859-1")
+    return F.encode(F.regexp_replace(text, r"(?dm)^[\x00-\x09\x0b-\x20]*+\n", ""), "ISO-8859-1")
+
+
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The document ``key`` and byte range of each passage that equals an earlier one, byte for byte.
+    """The document ``key`` and byte range of each passage whose non-blank lines came earlier, byte for byte.
 
     A passage in a third of all documents costs one row per task: its copies meet only in aggregates.
     """
@@ -90,9 +99,7 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     suspects = join_lookup(chunks, repeated, ["digest"]).select("key", span(chunks.start, chunks.end).alias("item"))
 
     def contents(data: Column) -> Column:
-        return F.transform(
-            "spans", lambda at: F.struct(at.alias("item"), bytes_between(data, at.start, at.end).alias("content"))
-        )
+        return F.transform("spans", lambda at: F.struct(at.alias("item"), _filled_lines(data, at).alias("content")))
 
     listed = with_list(texts, texts.key, suspects, "spans", "inner")
     compared = listed.select("key", F.inline(let(texts.lines, contents)))
@@ -106,8 +113,9 @@ def remove_repeated_chunks(
     """Cut every repeated multi-line passage out of ``text``, but for its first occurrence in the corpus.
 
     The first is that with the smallest ``doc_id``, null before all, and then the earliest in its text.
-    Lines end at line feeds and are compared exactly. Null, empty and one-line texts stay as they are, and
-    so do all other columns. Rows equal in id and text are one document, and each gets its result.
+    Lines end at line feeds and are compared exactly, except blank ones, which go or stay with the line before.
+    Null, empty and one-line texts stay as they are, and so do all other columns. Rows equal in id and text
+    are one document, and each gets its result.
 
     ``spans_as`` names a column for the removed byte ranges, in which a last line counts as ended by a
     line feed. With ``drop_emptied``, a document that loses all of its text is left out.
