@@ -29,15 +29,14 @@ def chunks_of(text: str, **settings) -> list[tuple[int, bytes]]:
 
 def brute_force(texts: dict) -> list[tuple]:
     """One pass over the texts in order, with every pair of neighbouring lines seen so far in memory."""
-    seen, results = set(), []
+    seen, results = {}, []
     for doc_id, text in sorted(texts.items()):
         parts, gone = (text or "").split("\n"), set()
         filled = [place for place, line in enumerate(parts) if max(line, default="") > " "]
         edges = [0, *filled[1:], len(parts)]
         for at, pair in enumerate(pairwise(parts[place] for place in filled)):
-            if pair in seen:
-                gone.update(range(edges[at], edges[at + 2]))
-            seen.add(pair)
+            own = {(doc_id, place) for place in range(edges[at], edges[at + 2])}
+            gone.update(place for _, place in own - seen.setdefault(pair, own))
         results.append((doc_id, text and "\n".join(line for place, line in enumerate(parts) if place not in gone)))
     return results
 
@@ -99,6 +98,18 @@ def test_blank_lines_neither_hide_a_passage_nor_make_one(spark):
     assert_rows(remove_repeated_chunks(numbered(spark, blanks)), list(enumerate(blanks)))
 
 
+def test_a_run_of_one_line_keeps_only_its_first_two(spark):
+    chance, texts, expected = random.Random(6), [], []
+    for count in [2, 3, 4, 5, 6, 7, 17, 30, 47, 20_001]:
+        line = f"{lines(chance, 1)}\n"
+        for kept in (2, 0):
+            head, tail = lines(chance, 3), lines(chance, 3)
+            texts.append(f"{head}\n{line * count}{tail}")
+            expected.append(f"{head}\n{line * kept}{tail}")
+
+    assert_rows(remove_repeated_chunks(numbered(spark, texts)), list(enumerate(expected)))
+
+
 def test_bytes_decide_where_hashes_collide(spark):
     @dataclass(frozen=True)
     class Colliding(Chunking):

@@ -7,6 +7,7 @@ passages too short to fill a chunk, the shortest removable passage is hashed at
 are counted over the corpus, and only the bytes of passages whose hash repeats are ever compared or shuffled.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import GOLDEN_RATIO, flat_bytes, mix, offsets_of, ranges, span_hashes
 from tillstream.llm.corpus import KEY_TYPE, document_key, texts_of, unused_name, with_list
-from tillstream.llm.spans import bytes_between, bytes_outside, let, merged, span
+from tillstream.llm.spans import bytes_outside, merged, span
 from tillstream.llm.tasks import map_batches
 from tillstream.operators.skew import join_lookup
 from tillstream.storage import stage
 
+_BLANK_LINES = re.compile(rb"\n[\x00-\x20]*\n")
+_PLACE = f"key {KEY_TYPE}, start int, end int, cut int"
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -56,7 +60,11 @@ class Chunking:
         return np.append(short, chunks[longer]), np.append(np.full(len(short), self.min_lines), sizes[longer])
 
     def cut(self, batch: pa.RecordBatch) -> tuple:
-        """The key, byte range and hash of each removable passage. Every text must end with a line feed."""
+        """Per passage: the key, its byte range, the byte from which a repeat is removed, and its hash.
+
+        In a run of one line over and over, a passage overlaps the equal one before it. It then removes only
+        its last line, so that the first of them stays whole. Every text must end with a line feed.
+        """
         data, offsets = flat_bytes(batch["lines"])
         ends = np.flatnonzero(data == ord("\n")) + 1
         starts = np.concatenate([[0], ends[:-1]])
@@ -74,7 +82,22 @@ class Chunking:
         placed = mix(hashes[ranges(firsts, sizes)] + ranges(0, sizes).view(np.uint64))
         digests = np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64)
         lasts = firsts + sizes - 1
-        return batch["key"].take(owners[firsts]), starts[firsts], ends[lasts], digests
+        in_run = (digests == np.roll(digests, 1)) & (firsts == np.roll(firsts, 1) + 1)
+        cuts = starts[np.where(in_run, lasts, firsts)]
+        return batch["key"].take(owners[firsts]), starts[firsts], ends[lasts], cuts, digests
+
+    def contents(self, batch: pa.RecordBatch) -> tuple:
+        """Like :meth:`cut`, for the passages within each text's ordered ``stretches``, with bytes instead of hashes."""
+        rows, starts, ends, cuts, _ = self.cut(pa.record_batch({"key": np.arange(len(batch)), "lines": batch["lines"]}))
+        (data, offsets), rows = flat_bytes(batch["lines"]), rows.to_numpy()
+        origins = np.repeat(offsets[:-1], batch["stretches"].value_lengths().to_numpy())
+        lows, highs = (origins + edges.to_numpy() for edges in batch["stretches"].flatten().flatten())
+        froms, tos = offsets[rows] + starts, offsets[rows] + ends
+        holders = np.searchsorted(lows, froms, "right") - 1
+        inside = (holders >= 0) & (tos <= highs[holders])
+        passages = (data[start:end].tobytes() for start, end in zip(froms[inside], tos[inside]))
+        filled = [_BLANK_LINES.sub(b"\n", b"\n" + passage) for passage in passages]
+        return batch["key"].take(rows[inside]), starts[inside], ends[inside], cuts[inside], filled
 
 
 def _terminated_lines() -> Column:
@@ -82,29 +105,24 @@ def _terminated_lines() -> Column:
     return F.concat(F.col("text").cast("string"), F.lit("\n")).cast("binary")
 
 
-def _filled_lines(data: Column, at: Column) -> Column:
-    """The bytes of a span without its blank lines. Read as Latin-1, every byte stays what it is."""
-    text = F.decode(bytes_between(data, at.start, at.end), "ISO-8859-1")
-    return F.encode(F.regexp_replace(text, r"(?dm)^[\x00-\x09\x0b-\x20]*+\n", ""), "ISO-8859-1")
-
-
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The document ``key`` and byte range of each passage whose non-blank lines came earlier, byte for byte.
+    """The document ``key`` and the bytes to remove for each passage whose non-blank lines came earlier.
 
-    A passage in a third of all documents costs one row per task: its copies meet only in aggregates.
+    Passages are compared byte for byte, and their ranges may overlap. One in a third of all documents costs
+    one row per task: its copies meet only in aggregates.
     """
     texts = texts_of(docs).dropna(subset="text").select(document_key().alias("key"), _terminated_lines().alias("lines"))
-    chunks = stage(map_batches(texts, chunking.cut, f"key {KEY_TYPE}, start int, end int, digest bigint"))
-    repeated = chunks.groupBy("digest").count().where("count > 1").select("digest")
-    suspects = join_lookup(chunks, repeated, ["digest"]).select("key", span(chunks.start, chunks.end).alias("item"))
-
-    def contents(data: Column) -> Column:
-        return F.transform("spans", lambda at: F.struct(at.alias("item"), _filled_lines(data, at).alias("content")))
-
-    listed = with_list(texts, texts.key, suspects, "spans", "inner")
-    compared = listed.select("key", F.inline(let(texts.lines, contents)))
+    item = F.struct("start", "end", "cut").alias("item")
+    passages = stage(map_batches(texts, chunking.cut, f"{_PLACE}, digest bigint"))
+    repeated = passages.groupBy("digest").count().where("count > 1").select("digest")
+    suspects = join_lookup(passages, repeated, ["digest"]).select("key", item)
+
+    # Suspects overlap heavily, so texts are given only the stretches that they cover, and are cut again.
+    listed = with_list(texts, texts.key, suspects, "stretches", "inner", summary=merged)
+    compared = map_batches(listed, chunking.contents, f"{_PLACE}, content binary").select("key", item, "content")
     earliest = compared.groupBy("content").agg(F.min(F.struct("key", "item")).alias("first")).select("first.*")
-    return suspects.join(earliest, ["key", "item"], "left_anti").select("key", "item.*")
+    repeats = suspects.join(earliest, ["key", "item"], "left_anti")
+    return repeats.select("key", F.col("item.cut").alias("start"), "item.end")
 
 
 def remove_repeated_chunks(
@@ -115,7 +133,7 @@ def remove_repeated_chunks(
     The first is that with the smallest ``doc_id``, null before all, and then the earliest in its text.
     Lines end at line feeds and are compared exactly, except blank ones, which go or stay with the line before.
     Null, empty and one-line texts stay as they are, and so do all other columns. Rows equal in id and text
-    are one document, and each gets its result.
+    are one document, and each gets its result. Of one line over and over, at most ``min_lines`` copies stay.
 
     ``spans_as`` names a column for the removed byte ranges, in which a last line counts as ended by a
     line feed. With ``drop_emptied``, a document that loses all of its text is left out.
