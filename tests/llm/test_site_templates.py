@@ -132,6 +132,19 @@ def test_adverts_and_long_comments_that_differ_on_every_page_go_too(spark):
     assert_rows(extract_articles(frame(spark, rows, SCHEMA)).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("max_broadcast_subtrees", [0, 1000])
+def test_the_notice_of_a_small_section_goes_on_a_large_host(spark, max_broadcast_subtrees):
+    chance = random.Random(5)
+    notice = f"<div class=n><p>{prose(chance, 15)}</p></div>"
+    stories = [[prose(chance, count) for count in (5, 40, 30)] for _ in range(400)]
+    layout = "<article><h1>{}</h1><p>{}</p>{box}<p>{}</p></article><div>Imprint</div>"
+    rows = [(at, "http://a.example/", layout.format(*story, box=notice * (at < 3))) for at, story in enumerate(stories)]
+
+    articles = extract_articles(frame(spark, rows, SCHEMA), max_broadcast_subtrees=max_broadcast_subtrees)
+
+    assert_rows(articles.select("page_id", "text"), enumerate(map(" ".join, stories)))
+
+
 def test_copies_of_a_page_make_no_template(spark):
     rows = [(number, f"http://a.example/{number}", f"<nav>{number}</nav><p>the same story") for number in range(20)]
 

@@ -22,19 +22,20 @@ from tillstream.storage import stage
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 PAGES_PER_TASK = 20_000
+# Subtrees on this share of a host's pages reach them in one list, at most ``1 / _LISTED_SHARE`` times as long as
+# the average page's. Rarer ones are joined to the pages that hold them. The result is the same either way.
+_LISTED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is part of a template if it is on ``min_pages`` pages and the share ``min_share`` of a host's.
+    """A subtree is part of a template if it is on ``min_pages`` pages of a host, however large the host is.
 
     It is site-wide, and then deleted even from the middle of an article, if it is on twice as many pages
-    and the share ``site_wide_share``. Copies of a page count once. By the least share, a host's template
-    has at most ``1 / min_share`` times as many subtrees as its average page, however large the host is.
+    and the share ``site_wide_share``. Copies of a page count once.
     """
 
     min_pages: int = 3
-    min_share: float = 0.02
     site_wide_share: float = 0.8
 
 
@@ -45,7 +46,7 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
         url.alias("url"),
         F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"),
         F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host"),
-    )
+    ).withColumn("version", F.xxhash64("html"))
 
 
 def _hash_subtrees(batch: pa.RecordBatch) -> tuple:
@@ -53,31 +54,42 @@ def _hash_subtrees(batch: pa.RecordBatch) -> tuple:
     for page in map(Outline, batch["html"].to_pylist()):
         contents.append(xxh3_64_intdigest(unfurnished_text(page).encode()) >> 1)
         digests.append(sorted({element.digest for element in page.elements}))
-    return batch["host"], contents, digests
+    return batch["host"], batch["version"], contents, digests
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Per ``host``, the ``digest`` of each recurring subtree, its number of ``pages``, and whether it is ``site_wide``.
+def _hashed(pages: DataFrame) -> DataFrame:
+    hosted = _with_hosts(pages).where("host != ''").select("host", "version", "html")
+    return map_batches(hosted, _hash_subtrees, "host string, version bigint, content bigint, digests array<bigint>")
 
-    All counts are combined before the shuffle, so a host may hold any part of the pages.
-    """
-    hosted = _with_hosts(pages).where("host != ''").select("host", "html")
-    hashed = map_batches(hosted, _hash_subtrees, "host string, content bigint, digests array<bigint>")
+
+def _recurring(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     distinct = stage(aggregate(hashed, ["host", "content"], digests=F.min("digests")))
     subtrees = count_by(distinct.select("host", F.explode("digests").alias("digest")), ["host", "digest"], "pages")
     totals = count_by(distinct, ["host"], "total")
     counted = join_lookup(subtrees.where(F.col("pages") >= recurrence.min_pages), totals, ["host"])
     share = F.col("pages") / F.col("total")
     site_wide = (share >= recurrence.site_wide_share) & (F.col("pages") >= 2 * recurrence.min_pages)
-    return counted.where(share >= recurrence.min_share).select("host", "digest", "pages", site_wide.alias("site_wide"))
+    return counted.select("host", "digest", "pages", site_wide.alias("site_wide"), share.alias("share"))
+
+
+def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """Per ``host``, the ``digest`` of each recurring subtree, its number of ``pages``, and whether it is ``site_wide``.
+
+    All counts are combined before the shuffle, so a host may hold any part of the pages.
+    """
+    return _recurring(_hashed(pages), recurrence).drop("share")
+
+
+def _entries(listed: pa.ListScalar) -> dict[int, bool]:
+    return {entry["digest"]: entry["site_wide"] for entry in listed.as_py() or ()}
 
 
 def _extract(batch: pa.RecordBatch) -> tuple:
-    templates, articles = {}, []
+    common, articles = {}, []
     for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
-        if host not in templates:
-            templates[host] = {entry["digest"]: entry["site_wide"] for entry in batch["template"][row].as_py() or ()}
-        articles.append(article_text(Outline(html), templates[host]))
+        if host not in common:
+            common[host] = _entries(batch["common"][row])
+        articles.append(article_text(Outline(html), common[host] | _entries(batch["rare"][row])))
     return batch["page_id"], batch["url"], *map(list, zip(*articles))
 
 
@@ -89,12 +101,25 @@ def extract_articles(
     Character references are decoded, white space becomes single spaces, and blocks are joined by one.
     A page that is null, empty or without an article gives an empty text. A page without a host is judged by
     its markup alone, repeated rows get a result each, and other columns are ignored. ``templates`` defaults
-    to those of these pages. They are broadcast if they prove few; otherwise a large host's pages are salted.
+    to those of these pages. They are broadcast if they prove few; otherwise pages are shuffled, and salted.
     """
-    templates = stage(site_templates(pages) if templates is None else templates)
-    by_host = aggregate(templates, ["host"], template=F.collect_list(F.struct("digest", "site_wide")))
-    max_hosts = max_broadcast_subtrees if templates.count() <= max_broadcast_subtrees else 0
-    joined = join_lookup(
-        _with_hosts(pages), by_host, ["host"], "left", max_broadcast_rows=max_hosts, rows_per_task=PAGES_PER_TASK
-    )
+
+    def with_subtrees(rows: DataFrame, subtrees: DataFrame, keys: list[str], name: str) -> DataFrame:
+        entries = F.sort_array(F.collect_set(F.struct("digest", "site_wide")))
+        lists = stage(aggregate(subtrees, keys, **{name: entries}))
+        total = lists.agg(F.zeroifnull(F.sum(F.size(name)))).first()[0]
+        max_lists = max_broadcast_subtrees if total <= max_broadcast_subtrees else 0
+        return join_lookup(rows, lists, keys, "left", max_broadcast_rows=max_lists, rows_per_task=PAGES_PER_TASK)
+
+    subtree = ["host", "digest"]
+    hashed = stage(_hashed(pages).distinct())
+    recurring = stage(_recurring(hashed, Recurrence()))
+    templates = (recurring if templates is None else stage(templates)).select(*subtree, "site_wide")
+    listed = recurring.where(F.col("share") >= _LISTED_SHARE).select(*subtree)
+    held = hashed.select("host", "version", F.explode("digests").alias("digest"))
+    unlisted = templates.join(listed, subtree, "left_anti")
+    rare = join_lookup(held, unlisted, subtree, max_broadcast_rows=max_broadcast_subtrees)
+
+    joined = with_subtrees(_with_hosts(pages), rare, ["host", "version"], "rare")
+    joined = with_subtrees(joined, templates.join(listed, subtree, "left_semi"), ["host"], "common")
     return map_batches(joined, _extract, "page_id bigint, url string, text string, n_template_subtrees int")
