@@ -16,6 +16,7 @@ from tillstream.operators.components import connected_components
 from tillstream.operators.outliers import clipped_prices
 from tillstream.operators.proximity import proximity_clusters
 from tillstream.plans import air, products
+from tillstream.session import session_settings
 
 SALES = "invoice_no bigint, stock_code bigint, quantity int"
 POINTS = "id bigint, latitude double, longitude double"
@@ -91,6 +92,19 @@ def test_frequent_sets_with_a_huge_basket_and_candidates_in_several_passes(spark
     assert_rows(frequent_sets(frame(spark, SALES, lines), candidates_per_pass=200), frequent_by_hand(lines))
 
 
+def test_candidate_sets_stay_on_the_executors(spark, monkeypatch):
+    rng = random.Random(4)
+    lines = [(invoice, product, 1) for invoice in range(40) for product in rng.sample(range(9), 6)]
+    sales = frame(spark, SALES, lines)
+
+    with monkeypatch.context() as patch, session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for owner, name in [(sales, "toArrow"), (sales, "collect"), (spark.sparkContext, "broadcast")]:
+            patch.setattr(type(owner), name, lambda *_: pytest.fail("rows left the executors"))
+        found = frequent_sets(sales)
+
+    assert_rows(found, frequent_by_hand(lines))
+
+
 def test_no_frequent_sets_in_too_few_baskets(spark):
     assert frequent_sets(frame(spark, SALES, [(1, 1, 1), (1, 2, 1)])).isEmpty()
 

@@ -7,12 +7,12 @@ basket is never expanded into larger subsets, of which one invoice with a thousa
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,46 +51,66 @@ def _frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     return cut_lineage(counts.select(F.array("one", "other").alias("products"), "basket_count"))
 
 
-def _counter(candidates: Broadcast) -> Callable[[Batches], Batches]:
-    """A task function that counts the baskets holding each set, by intersecting one bit set per product."""
+def _bit_sets(baskets: DataFrame) -> DataFrame:
+    """One row per block of baskets: its ordered ``products``, and for each a bit set of its ``holders``."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            step = max(1, _MATRIX_CELLS // len(batch["products"].flatten().unique()))
+            for block in (batch["products"].slice(at, step) for at in range(0, len(batch), step)):
+                products, places = np.unique(block.flatten().to_numpy().astype(np.int64), return_inverse=True)
+                matrix = np.zeros((len(products), math.ceil(len(block) / 64) * 64), bool)
+                matrix[places, block.value_parent_indices().to_numpy()] = True
+                yield pa.record_batch({"products": [products.tobytes()], "holders": [np.packbits(matrix).tobytes()]})
+
+    return baskets.mapInArrow(pack, "products binary, holders binary")
+
+
+def _packs(candidates: DataFrame, max_sets: int) -> DataFrame:
+    """The candidates as rows of ``sets``, each the bytes of a matrix of at most one Arrow batch and ``max_sets``."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            for at in range(0, len(batch), max_sets):
+                members = batch["products"].slice(at, max_sets).flatten().to_numpy()
+                yield pa.record_batch({"sets": [members.astype(np.int64).tobytes()]})
+
+    tasks = candidates.sparkSession.sparkContext.defaultParallelism
+    return candidates.mapInArrow(pack, "sets binary").repartition(tasks, F.xxhash64("sets"))
+
+
+def _counts(packs: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
+    """Each task's count of the baskets holding each set, found by intersecting one bit set per product."""
 
     def count(batches: Batches) -> Batches:
-        products, sets = candidates.value
-        counts, step = np.zeros(len(sets), np.int64), max(1, _MATRIX_CELLS // len(products))
-        for baskets in (batch["products"].slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            bought, buyers = baskets.flatten().to_numpy(), baskets.value_parent_indices().to_numpy()
-            wanted = np.isin(bought, products)
-            matrix = np.zeros((len(products), math.ceil(len(baskets) / 64) * 64), bool)
-            matrix[products.searchsorted(bought[wanted]), buyers[wanted]] = True
-            holders = np.packbits(matrix, axis=1).view(np.uint64)
-            for at in range(0, len(sets), _SETS_AT_A_TIME):
-                common = np.bitwise_and.reduce(holders[sets[at : at + _SETS_AT_A_TIME]], axis=1)
-                counts[at : at + _SETS_AT_A_TIME] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(counts)
-        lists = pa.FixedSizeListArray.from_arrays(products[sets[seen]].ravel(), sets.shape[1])
-        yield pa.record_batch({"products": lists.cast(pa.list_(pa.int64())), "basket_count": counts[seen]})
-
-    return count
-
-
-def _next_size(baskets: DataFrame, frequent: DataFrame, min_baskets: int, candidates_per_pass: int) -> DataFrame:
-    """The frequent sets with one product more.
-
-    The candidates are counted first, and broadcast ``candidates_per_pass`` at a time, once per executor.
+        rows = (row for batch in batches for row in zip(batch["sets"], batch["products"], batch["holders"]))
+        for pack, own in groupby(rows, lambda row: row[0].as_py()):
+            members, places = np.unique(np.frombuffer(pack, np.int64), return_inverse=True)
+            sets = places.reshape(-1, size)
+            counts = np.zeros(len(sets), np.int64)
+            for _, names, bits in own:
+                products = np.frombuffer(names.as_py(), np.int64)
+                nearest = products.searchsorted(members).clip(max=len(products) - 1)
+                holders = np.frombuffer(bits.as_py(), np.uint64).reshape(len(products), -1)[nearest]
+                holders[products[nearest] != members] = 0
+                for at in range(0, len(sets), _SETS_AT_A_TIME):
+                    common = np.bitwise_and.reduce(holders[sets[at : at + _SETS_AT_A_TIME]], axis=1)
+                    counts[at : at + _SETS_AT_A_TIME] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+            seen = np.flatnonzero(counts)
+            lists = pa.FixedSizeListArray.from_arrays(members[sets[seen]].ravel(), size)
+            yield pa.record_batch({"products": lists.cast(pa.list_(pa.int64())), "basket_count": counts[seen]})
+
+    return packs.hint("shuffle_replicate_nl").crossJoin(blocks).mapInArrow(count, _COUNTS)
+
+
+def _next_size(blocks: DataFrame, frequent: DataFrame, size: int, min_baskets: int, max_sets: int) -> DataFrame:
+    """The frequent sets of ``size`` products, from those with one less.
+
+    Every pack of candidates meets every block of baskets on the executors. Neither is collected or broadcast.
     """
-    candidates = cut_lineage(_candidates(frequent))
-    passes = math.ceil(candidates.count() / candidates_per_pass)
-    found = frequent.limit(0)
-    for pass_no in range(passes):
-        share = candidates.where(F.pmod(F.xxhash64("products"), F.lit(passes)) == pass_no).toArrow()
-        if len(share):
-            products, places = np.unique(share["products"].combine_chunks().flatten(), return_inverse=True)
-            sets = places.astype(np.int32).reshape(len(share), -1)
-            sent = baskets.sparkSession.sparkContext.broadcast((products, sets))
-            counts = sum_by(baskets.mapInArrow(_counter(sent), _COUNTS), ["products"], "basket_count", "basket_count")
-            found = found.unionByName(cut_lineage(counts.where(F.col("basket_count") >= min_baskets)))
-            sent.unpersist()
-    return found
+    counts = _counts(cut_lineage(_packs(_candidates(frequent), max_sets)), blocks, size)
+    totals = sum_by(counts, ["products"], "basket_count", "basket_count")
+    return cut_lineage(totals.where(F.col("basket_count") >= min_baskets))
 
 
 def frequent_sets(
@@ -100,6 +120,7 @@ def frequent_sets(
 
     A basket is the set of products sold on one invoice. At most ``one_in`` times the mean basket size
     of products can be frequent, and that bounds every list made here, however large the table is.
+    A task counts at most ``candidates_per_pass`` sets in one pass over its baskets.
     """
     sold = lines.where("invoice_no IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0")
     contents = stage(sold.select("invoice_no", "stock_code").distinct())
@@ -111,9 +132,9 @@ def frequent_sets(
     lists = aggregate(kept, ["invoice_no"], products=F.sort_array(F.collect_list("stock_code")))
     baskets = stage(lists.where("size(products) > 1").select("products"))
 
-    by_size = [_frequent_pairs(baskets, needed)]
-    for _ in range(2, max_size):
-        by_size.append(_next_size(baskets, by_size[-1], needed, candidates_per_pass))
+    by_size, blocks = [_frequent_pairs(baskets, needed)], cut_lineage(_bit_sets(baskets))
+    for size in range(3, max_size + 1):
+        by_size.append(_next_size(blocks, by_size[-1], size, needed, candidates_per_pass))
     return (
         reduce(DataFrame.unionByName, by_size)
         .select(
