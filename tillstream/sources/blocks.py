@@ -1,5 +1,6 @@
 """Restoring files that were archived as rows of blocks."""
 
+import shutil
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -12,34 +13,60 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import clock
 from tillstream.sources.files import ARRIVAL_FOLDER, FILE_ID_FOLDER
-from tillstream.storage import Location
+from tillstream.storage import Location, scratch_dir
+
+BLOCKS_PER_PART = 4096
+_BUFFER_BYTES = 1 << 20
+
+
+def _write_parts(blocks: DataFrame, uri: str) -> DataFrame:
+    """Write each range of a file's blocks under a new ``name`` in a folder, and give one row per such ``part``."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (file_id, part), own in groupby(rows, itemgetter("file_id", "part")):
+            name, modified = uuid.uuid4().hex, -(2**63)
+            with files.open_output_stream(f"{path}/{name}", buffer_size=_BUFFER_BYTES) as stream:
+                for block in own:
+                    stream.write(block["content"])
+                    modified = max(modified, block["modified"])
+            yield pa.record_batch({"file_id": [file_id], "part": [part], "name": [name], "modified": [modified]})
+
+    parted = blocks.withColumn("part", F.floor(F.col("block_no") / BLOCKS_PER_PART))
+    ordered = parted.repartition("file_id", "part").sortWithinPartitions("file_id", "block_no")
+    contents = ordered.select("file_id", "part", "content", clock.to_micros(F.col("modified_at")).alias("modified"))
+    return contents.mapInArrow(write, "file_id bigint, part bigint, name string, modified bigint")
 
 
 def restore_files(blocks: DataFrame, folder: str) -> None:
     """Write each ``file_id``'s ``content``, in ``block_no`` order and byte for byte, as one file in a folder.
 
     Parent folders state the file's id and its greatest ``modified_at``. Spark's own writers would add a
-    line end, so tasks write through Arrow, which must know the file system. A file has one writer, which
-    streams its blocks under a hidden name and then renames it, so a task that runs again does no harm.
+    line end, so tasks write through Arrow, which must know the file systems of the folder and of scratch space.
+    Ranges of ``BLOCKS_PER_PART`` blocks are sorted and assembled there side by side. A file's one writer only
+    joins these parts under a hidden name and then renames it, so a task that runs again does no harm.
     """
     root = Location(blocks.sparkSession, folder)
     root.make_dir()
-    uri = root.uri()
+    uri, parts_uri = root.uri(), Location(blocks.sparkSession, scratch_dir(blocks.sparkSession)).uri()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
+        part_files, parts_path = FileSystem.from_uri(parts_uri)
         rows = (row for batch in batches for row in batch.to_pylist())
         for file_id, own in groupby(rows, itemgetter("file_id")):
             hidden, arrival = f"{path}/.{uuid.uuid4().hex}", -(2**63)
             with files.open_output_stream(hidden) as stream:
-                for block in own:
-                    stream.write(block["content"])
-                    arrival = max(arrival, block["modified"])
+                for part in own:
+                    with part_files.open_input_stream(f"{parts_path}/{part['name']}") as source:
+                        shutil.copyfileobj(source, stream, _BUFFER_BYTES)
+                    arrival = max(arrival, part["modified"])
             home = f"{path}/{ARRIVAL_FOLDER}={arrival}/{FILE_ID_FOLDER}={file_id}"
             files.create_dir(home)
             files.move(hidden, f"{home}/restored.csv")
             yield pa.record_batch({"file_id": [file_id]})
 
-    ordered = blocks.repartition("file_id").sortWithinPartitions("file_id", "block_no")
-    contents = ordered.select("file_id", "content", clock.to_micros(F.col("modified_at")).alias("modified"))
-    contents.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+    parts = _write_parts(blocks, parts_uri)
+    ordered = parts.repartition("file_id").sortWithinPartitions("file_id", "part")
+    ordered.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
