@@ -99,3 +99,20 @@ def test_the_query_equals_brute_force(spark, sample_archive):
     ]
 
     assert_rows(queries.deduplicated_substrings(spark, sample_archive), expected)
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    chance, texts, expected = random.Random(3), [], []
+    # Made-up passages, each set into two documents that share nothing else.
+    for n_words, size, removed in [(60, 399, 0), (60, 400, 400), (10, 400, 400), (300, 2000, 2000), (0, 0, 0)]:
+        passage = " ".join("".join(chance.choices("qrstuvw", k=5)) for _ in range(n_words))
+        passage += "".join(chance.choices("qrstuvw", k=size - len(passage)))
+        for opening, closing in ("<>", "[]"):
+            before, after = prose(chance, 80) + opening, closing + prose(chance, 80)
+            text = before + passage + after
+            digest = hashlib.sha256((before + after if removed else text).encode()).hexdigest()
+            expected.append((len(texts), len(text.encode()), removed, int(removed > 0), digest))
+            texts.append(text)
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    assert_rows(queries.deduplicated_substrings(spark, str(tmp_path)), expected)
