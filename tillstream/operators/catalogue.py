enrich_order_lines: count keys once and run each join once

Symptom: Once master data outgrew a broadcast, ten times the order lines cost 14 times the CPU and 25 times the shuffle.
Evidence: At 36 million lines the plans held 9 sort-merge joins for 3 large lookups. Orders were cut down by shuffle three times, and all lines were joined to their orders an extra time only to count products.
Fix: Count each foreign key once, and use that both to cut its table down and to find hot keys. Skip a cutting shuffle that is not sure to halve the table, and join country names after the shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 937 -> 626 s, shuffle 4.51 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.26 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 508 -> 271 MB; at 6 GB of input CPU 4029 -> 2322 s, shuffle 29.69 -> 19.42 GB, spill 0.00 -> 0.00 GB, read 20.50 -> 14.11 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 866 -> 654 s, shuffle 4.38 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.18 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 608 -> 303 MB.

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import is_positive
 from tillstream.operators.aggregates import aggregate, count_by
 from tillstream.operators.skew import join_lookup, rows_with_keys
+from tillstream.storage import cut_lineage
 
 PRICE_POINT = ["stock_code", "invoice_date", "unit_price"]
 
@@ -21,29 +22,42 @@ class MasterData(NamedTuple):
     parts: DataFrame
 
 
-def _referred(table: DataFrame, key: str, referrers: DataFrame, foreign_key: str, *columns: str) -> DataFrame:
-    """The rows of a table that some referrer names, with their key also under the name ``foreign_key``."""
-    return rows_with_keys(table.select(F.col(key).alias(foreign_key), key, *columns), referrers.select(foreign_key))
+def _references(referrers: DataFrame, foreign_key: str) -> DataFrame:
+    """Each key that is named, with its ``count``. One count both cuts a table down and reveals the hot keys."""
+    return cut_lineage(count_by(referrers, [foreign_key]))
+
+
+def _referred(table: DataFrame, key: str, references: DataFrame, *columns: Column | str) -> DataFrame:
+    """A table without most of the rows that nothing refers to, and with its key under the referrers' name for it."""
+    keys = references.drop("count")
+    return rows_with_keys(table.select(F.col(key).alias(keys.columns[0]), *columns), keys, stored=True, exact=False)
 
 
 def enrich_order_lines(lines: DataFrame, master: MasterData) -> DataFrame:
     """Each order line as an invoice line. What is not found is null, and then ``matched`` is false.
 
-    Master tables are cut down to the rows that these lines refer to before they are joined, so the cost
-    follows the lines. A huge order or a best seller does not bring its lines together in one task.
+    Master tables are cut down to about the rows that these lines refer to before they are joined, so the cost
+    follows the lines. A huge order or a best seller does not bring its lines together in one task. Names of
+    products and countries are joined last, so that no line carries them through a shuffle.
     """
-    orders = _referred(master.orders, "o_orderkey", lines, "l_orderkey", "o_custkey", "o_orderdate")
-    customers = _referred(master.customers, "c_custkey", orders, "o_custkey", "c_nationkey")
+    per_order, per_part = _references(lines, "l_orderkey"), _references(lines, "l_partkey")
+    invoice_date = F.col("o_orderdate").cast("date").alias("invoice_date")
+    orders = _referred(master.orders, "o_orderkey", per_order, "o_custkey", invoice_date)
+    per_customer = _references(orders, "o_custkey")
+    customers = _referred(master.customers, "c_custkey", per_customer, "c_nationkey")
+    parts = _referred(master.parts, "p_partkey", per_part, "p_partkey", "p_name", "p_retailprice")
     nations = master.nations.select(F.col("n_nationkey").alias("c_nationkey"), "n_nationkey", "n_name")
-    parts = _referred(master.parts, "p_partkey", lines, "l_partkey", "p_name", "p_retailprice")
-    orders = join_lookup(orders, join_lookup(customers, nations, ["c_nationkey"], "left"), ["o_custkey"], "left")
-    return join_lookup(join_lookup(lines, orders, ["l_orderkey"], "left"), parts, ["l_partkey"], "left").selectExpr(
+
+    orders = join_lookup(orders, customers, ["o_custkey"], "left", counts=per_customer)
+    lines = join_lookup(lines, orders, ["l_orderkey"], "left", counts=per_order)
+    lines = join_lookup(lines, parts, ["l_partkey"], "left", counts=per_part)
+    return join_lookup(lines, nations, ["c_nationkey"], "left").selectExpr(
         "l_linenumber AS id",
         "l_orderkey AS invoice_no",
         "l_partkey AS stock_code",
         "p_name AS description",
         "l_quantity AS quantity",
-        "date(o_orderdate) AS invoice_date",
+        "invoice_date",
         "p_retailprice AS unit_price",
         "o_custkey AS customer_id",
         "n_name AS country",

@@ -17,16 +17,21 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_with_keys(rows: DataFrame, keys: DataFrame, *, stored: bool = False, exact: bool = True) -> DataFrame:
     """The rows of a stored table that equal a row of ``keys`` in all of its columns. Null equals null.
 
     The range of the first key, a number, date or time, is pushed down to the scan, so files in its order
     are mostly skipped. Keys that prove few are broadcast, and then none of the table is shuffled.
+
+    ``stored`` says that the keys are distinct and stored already. A cut that only prepares a join need not be
+    ``exact``: if a shuffle is not sure to remove half of the rows in the range, all of them are returned.
     """
-    keys, leading = cut_lineage(keys.distinct()), keys.schema[0]
+    keys, leading = keys if stored else cut_lineage(keys.distinct()), keys.schema[0]
     first = F.col(leading.name)
     count, *ends = keys.select(F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")).first()
     near = rows.where(first.isNull() | first.between(*(F.lit(end).cast(leading.dataType) for end in ends)))
+    if not exact and count > MAX_BROADCAST_ROWS and near.count() < 2 * count:
+        return near
     wanted = keys.toDF(*(f"_{name}" for name in keys.columns))
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
     return near.join(F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted, same, "left_semi")
@@ -55,19 +60,22 @@ def join_lookup(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     rows_per_task: int = ROWS_PER_TASK,
     counted_in: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a narrow table with one row per key, without bringing a hot key's rows together.
 
     A lookup that proves small is broadcast. Otherwise each hot key is salted into as many parts as its
     rows need, and only those keys' lookup rows are copied. Equal rows get equal salt, so collapse
     masses of copies first. ``how`` is ``inner`` or any left join. ``counted_in`` names a column of the
-    lookup that already holds each key's number of rows, which saves counting them.
+    lookup that already holds each key's number of rows, which saves counting them. So does ``counts``,
+    a table of the rows' keys with their ``count``.
     """
     keys, lookup = list(keys), cut_lineage(lookup)
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    counts = lookup.withColumn("count", F.col(counted_in)) if counted_in else count_by(rows, keys)
+    if counts is None:
+        counts = lookup.withColumn("count", F.col(counted_in)) if counted_in else count_by(rows, keys)
     return salted_join(rows, lookup, hot_keys(counts, keys, rows_per_task), how)
 
 
