@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.counting import counted_work
 from tests.made_up import frame
+from tillstream.jobs.catalogue import EnrichOrderLines
 from tillstream.operators import skew
 from tillstream.operators.catalogue import MasterData, enrich_order_lines
 from tillstream.schemas import ARCHIVED_TABLES, ORDER_LINES
@@ -51,6 +52,16 @@ def test_lines_are_shuffled_once_for_each_large_lookup(spark, no_broadcasts, mas
     assert 2 * LINES < work.rows_shuffled < 2.2 * LINES
 
 
+def test_few_state_partitions_do_not_narrow_the_joins(spark, no_broadcasts, master, folders):
+    order_lines(spark).write.parquet(folders["source"], mode="append")
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        enriched = EnrichOrderLines(spark, **folders, **master._asdict(), state_partitions=2).drain().result()
+
+    assert enriched.count() == LINES
+    assert len(enriched.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions")) > 2
+
+
 @pytest.mark.parametrize("part", ["7", "-1", "NULL"], ids=["known", "unknown", "null"])
 def test_the_lines_of_one_product_stay_spread_out(spark, no_broadcasts, master, part):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
