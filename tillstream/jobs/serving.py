@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +38,7 @@ class _FirstOccurrences(BatchLog):
     """A line is new if no earlier micro-batch has filed its digest.
 
     Copies share their invoice date, so digests are filed by it and a micro-batch reads only its own dates.
+    Its lines are read and hashed once. What is used twice waits on disk, which leaves the memory to the sorts.
     """
 
     def __init__(self, spark: SparkSession, path: str, ledger: str, lines: StructType):
@@ -45,14 +47,19 @@ class _FirstOccurrences(BatchLog):
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         day = F.zeroifnull(F.unix_date("invoice_date")).alias(DAY_NO)
-        seen = self.seen.read(self.seen.days_of(rows.select(day)), before=batch_no)
-        super().write(retail.first_occurrences(rows, seen), batch_no)
-        self.seen.write(self.written(batch_no).select(retail.line_digest().alias("digest"), day), batch_no)
+        with persisted(rows, StorageLevel.DISK_ONLY):
+            seen = self.seen.read(self.seen.days_of(rows.select(day)), before=batch_no)
+            with persisted(retail.first_occurrences(rows, seen, with_digest=True), StorageLevel.DISK_ONLY) as new:
+                super().write(new.drop("digest"), batch_no)
+                self.seen.write(new.select("digest", day), batch_no)
 
 
 class DeduplicateInvoiceLines(FromParquet, TableJob):
     """Pass each line on once, however late it or its whole file is sent again. Each costs 32 bytes to remember."""
 
+    # Else Spark does not merge the small partitions of a persisted result, and each would become a file.
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def stream(self) -> DataFrame:
         return self.read_source().drop("arrived_at")
 

@@ -123,20 +123,16 @@ def line_digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(",", *fields), 256))
 
 
-def first_occurrences(lines: DataFrame, seen: DataFrame) -> DataFrame:
+def first_occurrences(lines: DataFrame, seen: DataFrame, *, with_digest: bool = False) -> DataFrame:
     """Each distinct line once, with ``first_delivery_no``, unless ``seen`` holds its ``digest``.
 
     An aggregate collapses copies where they are read, so a line sent a million times is no hot key.
+    ``with_digest`` keeps the column ``digest``, so that a line need not be hashed again to be remembered.
     """
     fresh = lines.select(line_digest().alias("digest"), F.struct(*TEN_FIELDS).alias("line"), "delivery_no")
-    distinct = aggregate(
-        fresh.unionByName(seen.select("digest"), allowMissingColumns=True),
-        ["digest"],
-        line=F.any_value("line"),
-        first_delivery_no=F.min("delivery_no"),
-        is_new=F.every(F.isnotnull("line")),
-    )
-    return distinct.where("is_new").select("line.*", "first_delivery_no")
+    distinct = aggregate(fresh, ["digest"], line=F.any_value("line"), first_delivery_no=F.min("delivery_no"))
+    new = distinct.join(seen.select("digest"), "digest", "left_anti").select("line.*", "first_delivery_no", "digest")
+    return new if with_digest else new.drop("digest")
 
 
 def hourly_revisions(before: DataFrame, changed: DataFrame) -> DataFrame:

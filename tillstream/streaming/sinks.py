@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -57,10 +58,10 @@ class BatchSink(Sink):
 
 
 @contextmanager
-def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+def persisted(batch: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a micro-batch that is used twice. Each use would otherwise read its input and state again."""
     try:
-        yield batch.persist()
+        yield batch.persist(level)
     finally:
         batch.unpersist()
 
