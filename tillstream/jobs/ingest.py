@@ -22,6 +22,7 @@ from tillstream.schemas import (
 )
 from tillstream.sources.files import csv_stream, located_line_stream, numbered_line_stream, parquet_stream
 from tillstream.sources.topics import Subscription, open_broker
+from tillstream.storage import cut_lineage
 from tillstream.streaming.runner import RunningQueries
 from tillstream.streaming.sinks import persisted
 from tillstream.streaming.state import last_committed_batch
@@ -195,7 +196,8 @@ def compact_json_lines(spark: SparkSession, source: str, target: str) -> DataFra
     """Compact a stream's JSON invoice lines into a table partitioned by date, and return control figures.
 
     Only files that the stream has committed are read, and the table's rows are checked against
-    their lines. Each date is replaced whole, so compacting again adds no rows.
+    their lines. Each date is replaced whole, so compacting again adds no rows. The table is read
+    back once: its number of rows is the sum of the control figures.
     """
     schema = StructType.fromDDL(INVOICE_LINES)
     lines = AppendTable(spark, source, schema, file_format="json").read()
@@ -203,12 +205,8 @@ def compact_json_lines(spark: SparkSession, source: str, target: str) -> DataFra
     table = PartitionedTable(spark, target, "invoice_date", schema)
     table.replace(lines)
 
-    compacted = table.read()
-    expected, found = raw_lines.count(), compacted.count()
-    if expected != found:
-        raise RuntimeError(f"{source} has {expected} rows, but {target} has {found}")
-    return aggregate(
-        compacted.withColumn("file", F.input_file_name()),
+    per_date = aggregate(
+        table.read().withColumn("file", F.input_file_name()),
         ["invoice_date"],
         line_count=F.count("*"),
         total_quantity=F.sum("quantity"),
@@ -216,3 +214,8 @@ def compact_json_lines(spark: SparkSession, source: str, target: str) -> DataFra
         last_event=F.max("invoice_timestamp"),
         file_count=F.count_distinct("file"),
     )
+    figures = cut_lineage(per_date)
+    expected, (found,) = raw_lines.count(), figures.select(F.zeroifnull(F.sum("line_count"))).first()
+    if expected != found:
+        raise RuntimeError(f"{source} has {expected} rows, but {target} has {found}")
+    return figures
